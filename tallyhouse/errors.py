@@ -7,6 +7,10 @@ class JobError(Exception):
     """A job could not do its work. The command line prints the message and exits with 1."""
 
 
+class UsageError(JobError, ValueError):
+    """A job was asked for something unknown or out of range."""
+
+
 class MissingInputError(JobError):
     """An input that the job needs is absent, unfinished or empty."""
 

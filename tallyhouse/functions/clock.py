@@ -13,6 +13,16 @@ DAY = timedelta(days=1)
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
+def utc_now() -> datetime:
+    """Return the present time."""
+    return datetime.now(UTC)
+
+
+def days_between(first: date, end: date) -> list[date]:
+    """Return the days from `first` up to but not including `end`."""
+    return [first + DAY * number for number in range((end - first).days)]
+
+
 def midnight(day: date) -> datetime:
     """Return the instant at which a UTC day starts."""
     return datetime.combine(day, time(), UTC)
@@ -24,11 +34,6 @@ def to_micros(moment: datetime) -> int:
     return (aware - _EPOCH) // timedelta(microseconds=1)
 
 
-def from_micros(micros: int) -> datetime:
-    """Return the UTC time that lies this many microseconds after the epoch."""
-    return _EPOCH + timedelta(microseconds=micros)
-
-
 def instant(moment: datetime) -> Column:
     """Return a timestamp literal."""
     return F.timestamp_micros(F.lit(to_micros(moment)))

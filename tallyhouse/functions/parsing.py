@@ -10,6 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, TimestampType
 
+ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"
+# Options under which JSON keeps times in UTC and to the microsecond.
+EXACT_JSON = {"timeZone": "UTC", "timestampFormat": ISO_TIME_FORMAT}
+
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
@@ -46,14 +50,6 @@ def parse_iso_time(text: Column) -> Column:
     return zoned.try_cast("timestamp")
 
 
-def format_iso_time(timestamp: Column | str) -> Column:
-    """Write a timestamp as ISO-8601 text in UTC, to the microsecond."""
-    as_json = F.to_json(
-        F.array(timestamp), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"}
-    )
-    return F.btrim(as_json, F.lit('[]"'))
-
-
 def csv_cells(line: Column) -> Column:
     """Split one CSV line into unquoted cells; null if a quote stands where none belongs."""
     ended = F.concat(line, F.lit(","))
@@ -94,13 +90,12 @@ def json_object(text: Column, fields: Sequence[str]) -> Column:
 
 
 def json_string(field: Column) -> Column:
-    """Return a variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(field) == "STRING", field.try_cast("string"))
+    """Return a variant's text if it is a JSON string, else null. Only strings cast to bytes."""
+    return field.try_cast("binary").cast("string")
 
 
 def json_number(field: Column) -> Column:
     """Return a variant as a double if it is a JSON number, else null."""
-    is_number = F.substring_index(F.schema_of_variant(field), "(", 1).isin(
-        "BIGINT", "DECIMAL", "DOUBLE"
-    )
-    return F.when(is_number, field.try_cast("double"))
+    number = field.try_cast("double")
+    is_boolean = number.isin(0, 1) & field.try_cast("string").isin("true", "false")
+    return F.when(json_string(field).isNull() & ~is_boolean, number)

@@ -12,22 +12,19 @@ from pyspark.sql import functions as F
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's whole row that comes last by `order`, nulls being lowest."""
-    return _pick(rows, keys, order, F.max_by)
+    return _pick(rows, keys, order, F.max)
 
 
 def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's whole row that comes first by `order`, nulls being lowest."""
-    return _pick(rows, keys, order, F.min_by)
+    return _pick(rows, keys, order, F.min)
 
 
 def _pick(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    choose: Callable[[Column, Column], Column],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[[Column], Column]
 ) -> DataFrame:
-    values = [column for column in rows.columns if column not in keys]
-    picked = rows.groupBy(*keys).agg(choose(F.struct(*values), F.struct(*order)).alias("_row"))
+    rest = [column for column in rows.columns if column not in (*keys, *order)]
+    picked = rows.groupBy(*keys).agg(choose(F.struct(*order, *rest)).alias("_row"))
     return picked.select(*keys, "_row.*").select(*rows.columns)
 
 

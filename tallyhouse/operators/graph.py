@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize_measuring
+from tallyhouse.sources.scratch import materialize
 
 _LONGEST = 2**31 - 1
 
@@ -24,12 +24,12 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     paths = links.select("source_id", "target_id", F.lit(1).alias("hops"))
     reach = 1
     while True:
-        paths, longest = materialize_measuring(paths, "paths", F.max("hops"))
-        if longest != reach:
-            return paths
+        paths = materialize(paths, "paths")
         heads = paths.where(F.col("hops") == reach).select(
             "source_id", F.col("target_id").alias("via")
         )
+        if heads.isEmpty():
+            return paths
         longer = heads.join(paths.withColumnRenamed("source_id", "via"), "via").select(
             "source_id", "target_id", (F.col("hops") + reach).alias("hops")
         )
@@ -51,10 +51,8 @@ def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     useful = links.join(origins, F.col("target_id") == F.col("node_id"), "left_anti")
     state = _as_state(useful, origins)
     while True:
-        state, improved = materialize_measuring(
-            _advance(state, F.min), "origins", F.count_if("improved")
-        )
-        if not improved:
+        state = materialize(_advance(state, F.min), "origins")
+        if state.where("improved").isEmpty():
             return _labels(state).select("node_id", "hops", "origin_id")
 
 
@@ -67,10 +65,8 @@ def depths(links: DataFrame, nodes: DataFrame) -> DataFrame:
     roots = nodes.join(links, F.col("node_id") == F.col("target_id"), "left_anti")
     state = _as_state(links, roots)
     while True:
-        state, settled = materialize_measuring(
-            _advance(state, F.max), "depths", F.count_if("settled")
-        )
-        if not settled:
+        state = materialize(_advance(state, F.max), "depths")
+        if state.where("settled").isEmpty():
             break
     known = state.groupBy(F.col("target_id").alias("node_id")).agg(
         F.when(F.count("source_id") == 0, F.max("hops")).cast("int").alias("depth")

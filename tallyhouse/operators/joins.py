@@ -1,11 +1,15 @@
 """Joins and unions.
 
-No join in this package forces a broadcast of data that grows. Spark broadcasts a side once it has
-measured it to be small. Otherwise it shuffles, and adaptive execution splits the partitions of
-hot keys on the left side. That is why the table with repeated keys always stands on the left.
+No join in this library forces a broadcast of data that grows. Spark broadcasts a side once it has
+measured it to be small. Otherwise it shuffles, and adaptive execution splits the partitions of hot
+keys. Two habits keep that splitting possible, and `tests/test_scale.py` checks them:
+
+* The table with repeated keys stands on the left, the side that outer, semi and anti joins split.
+* An aggregate is stored before it is joined back to its own rows. Spark would otherwise reuse the
+  aggregate's partitioning for the join, and such a join cannot be split.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -29,4 +33,9 @@ def flag_known(rows: DataFrame, key: str, parent: DataFrame, flag: str) -> DataF
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames with the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda first, second: first.unionByName(second), frames)
+
+
+def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Stack frames with the same columns, behind a column `label` that holds each one's name."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())

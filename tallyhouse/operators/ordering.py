@@ -1,21 +1,26 @@
-"""Row numbers, ranks and running totals over a whole table.
+"""Running totals, row numbers and ranks over groups of any size, up to a whole table.
 
-A window function sends each of its partitions to one task. These operators cut the sort order
-into ranges of equal size instead, work within each range, and add what the earlier ranges hold.
-The ranges come from a sample, so they are written down before anything is built on them.
+A window function sends each of its partitions to one task. These operators cut every large group
+into slices along its sort order, run the window within each slice, and add what the earlier slices
+hold. A sample chooses the cuts. It decides only where rows are processed, never a result, and the
+cuts are fixed before use, so a task that is run again sees the same slices.
+
+The input is read more than once, so it should be a scan or a materialized frame.
 """
 
+import math
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from tallyhouse.functions.parsing import EXACT_JSON
 from tallyhouse.operators.joins import join_null_safe
-from tallyhouse.sources.scratch import materialize
 
-# `monotonically_increasing_id` keeps the partition above this bit and the row's place below it.
-_PLACE_BITS = 33
+_MOST_ROWS_PER_SLICE = 2_000_000
+_MOST_SLICES = 50_000
+_SAMPLES_PER_SLICE = 20
 
 
 def sort_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -23,74 +28,105 @@ def sort_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order, F.spark_partition_id())
 
 
-def with_row_number(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
-) -> DataFrame:
-    """Number the rows without gaps in the given order. Equal rows get numbers in any order."""
-    in_order = rows.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
-    placed = materialize(in_order.withColumn("_id", F.monotonically_increasing_id()), "numbered")
-    part = F.shiftright("_id", _PLACE_BITS).cast("int")
-    place = F.col("_id").bitwiseAND((1 << _PLACE_BITS) - 1)
+def nulls_last(*columns: str) -> list[Column]:
+    """Return sort keys for the operators below that put nulls after all values."""
+    return [key for column in columns for key in (F.isnull(column), F.col(column))]
 
-    # One count per shuffle partition, however many rows there are.
-    sizes = dict(placed.groupBy(part).count().collect())
-    firsts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=start)
-    first_number = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[part]
-    return placed.withColumn(name, first_number + place).drop("_id")
+
+def with_row_number(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number the rows from 1 without gaps. No two rows may be equal in `order`."""
+    return with_running_totals(rows, [], order, {name: F.lit(1)})
 
 
 def with_rank(rows: DataFrame, measure: str, name: str) -> DataFrame:
-    """Rank the rows by a measure, highest first and null last. Ties share a rank and leave a gap."""
-    numbered = with_row_number(rows, [F.desc_nulls_last(measure)], "_number")
-    ranks = numbered.groupBy(measure).agg(F.min("_number").alias(name))
-    return join_null_safe(numbered.drop("_number"), ranks, [measure])
+    """Rank rows by a measure, highest first and null last. Ties share a rank and leave a gap."""
+    counted = with_running_totals(
+        rows, [], [F.col(measure)], {"_at_most": F.lit(1)}, group_totals={"_all": "_at_most"}
+    )
+    return counted.select(*rows.columns, (F.col("_all") - F.col("_at_most") + 1).alias(name))
 
 
 def with_running_totals(
     rows: DataFrame,
     groups: Sequence[str],
-    order: str,
-    totals: Mapping[str, str],
+    order: Sequence[Column],
+    totals: Mapping[str, Column],
     group_totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add running sums within groups of any size.
+    """Add running sums within groups, in ascending `order` with nulls first.
 
-    `totals` maps each new column to the non-null column that it sums up to and including the row.
-    `group_totals` does the same for sums over the whole group. Each (groups, order) must stand
-    in one row only, so aggregate ties first.
+    `totals` maps each new column to the non-null value that it sums up to the row, ties included.
+    `group_totals` maps further columns to one of `totals`, whose last value in the group they get.
     """
-    group_totals = group_totals or {}
-    measures = sorted({*totals.values(), *group_totals.values()})
-    ranged = rows.repartitionByRange(*groups, order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged, "ranges")
-
-    # Only a group that is cut by a range boundary needs anything from other ranges. So this
-    # frame has at most two rows per range, which makes it safe to broadcast.
-    whole_group = Window.partitionBy(*groups)
-    earlier_ranges = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    keys = {f"_order_{number}": key for number, key in enumerate(order)}
+    sliced = _with_slices(rows.withColumns({**keys, **totals}), groups, list(keys))
+
+    # At most three rows per cut, whatever the input's size: safe to sort and to broadcast.
+    slices_of_group = Window.partitionBy(*groups)
+    slices_so_far = slices_of_group.orderBy("_slice")
     carried = (
-        ranged.groupBy("_range", *groups)
-        .agg(*(F.sum(measure).alias(measure) for measure in measures))
-        .select(
-            "_range",
-            *groups,
-            F.count("*").over(whole_group).alias("_pieces"),
-            *(F.sum(m).over(earlier_ranges).alias(f"_before_{m}") for m in measures),
-            *(F.sum(m).over(whole_group).alias(f"_whole_{m}") for m in measures),
-        )
-        .where(F.col("_pieces") > 1)
+        sliced.where("_is_large")
+        .groupBy(*groups, "_slice")
+        .agg(*(F.sum(name).alias(f"_own_{name}") for name in totals))
+        .withColumns({f"_through_{n}": F.sum(f"_own_{n}").over(slices_so_far) for n in totals})
+        .withColumns({f"_whole_{n}": F.sum(f"_own_{n}").over(slices_of_group) for n in totals})
+    )
+
+    # Rows that equal a cut all get their slice's last total, so they need not meet in one task.
+    is_tie = F.col("_slice") % 2 == 1
+    salted = sliced.withColumn("_salt", F.when(is_tie, F.spark_partition_id()).otherwise(0))
+    piece = Window.partitionBy(*groups, "_slice", "_salt")
+    within = salted.withColumns(
+        {
+            **{name: F.sum(name).over(piece.orderBy(*keys)) for name in totals},
+            **{name: F.sum(total).over(piece) for name, total in (group_totals or {}).items()},
+        }
     )
 
-    piece = Window.partitionBy("_range", *groups)
-    so_far = piece.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return join_null_safe(ranged, F.broadcast(carried), ["_range", *groups], "left").select(
+    def running(name: str) -> Column:
+        through = F.col(f"_through_{name}")
+        before = F.coalesce(through - F.col(f"_own_{name}"), F.lit(0))
+        return F.when(is_tie, through).otherwise(before + F.col(name)).alias(name)
+
+    return join_null_safe(within, F.broadcast(carried), [*groups, "_slice"], "left").select(
         *rows.columns,
-        *(
-            (F.sum(m).over(so_far) + F.coalesce(f"_before_{m}", F.lit(0))).alias(name)
-            for name, m in totals.items()
-        ),
-        *(
-            F.coalesce(f"_whole_{m}", F.sum(m).over(piece)).alias(name)
-            for name, m in group_totals.items()
-        ),
+        *(running(name) for name in totals),
+        *(F.coalesce(f"_whole_{t}", name).alias(name) for name, t in (group_totals or {}).items()),
+    )
+
+
+def _with_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `_is_large` and `_slice`, which is odd for rows on a cut and even between two cuts."""
+    row_count = rows.count()
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(max(4 * tasks, math.ceil(row_count / _MOST_ROWS_PER_SLICE)), _MOST_SLICES)
+    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(row_count, 1))
+
+    key = F.struct(*groups, *order)
+    # A small group that shares the hash of a large one is treated as large, which does no harm.
+    group_hash = F.xxhash64(F.lit(0), *groups)
+    place = F.row_number().over(Window.partitionBy("_group").orderBy("_key"))
+    sample = rows.select(group_hash.alias("_group"), key.alias("_key")).sample(fraction, seed=0)
+    distinct_cuts = F.sort_array(F.array_distinct(F.collect_list("_key")))
+    cuts_json, cut_count, large_groups = (
+        sample.withColumn("_place", place)
+        .where(F.col("_place") % _SAMPLES_PER_SLICE == 0)
+        .agg(F.to_json(distinct_cuts, EXACT_JSON), F.size(distinct_cuts), F.collect_set("_group"))
+        .first()
+    )
+
+    cuts = F.from_json(F.lit(cuts_json), ArrayType(sample.schema["_key"].dataType), EXACT_JSON)
+    is_large = group_hash.isin(large_groups)
+    slice_number = F.when(is_large, _search(cuts, cut_count, key)).otherwise(0)
+    return rows.withColumns({"_is_large": is_large, "_slice": slice_number})
+
+
+def _search(cuts: Column, cut_count: int, key: Column) -> Column:
+    """Return twice the number of sorted cuts below the key, plus 1 if the next one equals it."""
+    strides = [2**bit for bit in reversed(range(max(cut_count.bit_length(), 1)))]
+    return F.aggregate(
+        F.lit(strides),
+        F.lit(0),
+        lambda below, step: below + F.when(F.get(cuts, below + step - 1) < key, step).otherwise(0),
+        lambda below: 2 * below + F.when(F.get(cuts, below) == key, 1).otherwise(0),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import with_running_totals
+from tallyhouse.sources.scratch import materialize
 
 
 def exact_percentiles(
@@ -17,14 +18,13 @@ def exact_percentiles(
     Spark's `percentile` holds a whole group in the memory of one task. Here, equal values are
     counted, a running count gives their positions, and only the wanted positions are kept.
     """
-    counts = rows.groupBy(*groups, value).agg(F.count("*").alias("_copies"))
+    counts = materialize(rows.groupBy(*groups, value).count(), "value-counts")
     placed = with_running_totals(
-        counts, groups, value, {"_through": "_copies"}, group_totals={"value_count": "_copies"}
+        counts, groups, [F.col(value)], {"_through": F.col("count")}, {"value_count": "_through"}
     )
 
     def value_at(position: Column) -> Column:
-        first = F.col("_through") - F.col("_copies")
-        return F.max(F.when((first <= position) & (position < F.col("_through")), F.col(value)))
+        return F.min(F.when(position < F.col("_through"), F.col(value)))
 
     def interpolated(quantile: float) -> Column:
         position = (F.col("value_count") - 1) * quantile

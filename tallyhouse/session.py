@@ -55,9 +55,15 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def only_row(frame: DataFrame) -> dict[str, Any]:
+    """Fetch the one row of an aggregate. Unlike with `first`, times keep their zone."""
+    (row,) = frame.toArrow().to_pylist()
+    return row
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame cached while it is written to several places."""
+    """Keep a frame cached while it is used several times."""
     frame.persist()
     try:
         yield frame
@@ -75,3 +81,8 @@ def in_parallel(
     with ThreadPoolExecutor(max_workers=8) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run different actions side by side, as `in_parallel` runs one action on many items."""
+    return in_parallel(spark, lambda action: action(), actions)

@@ -1,11 +1,15 @@
 """Row-level changes to stored tables. Each rewrites only the folders that hold affected rows."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import instant
 from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.session import only_row
 from tallyhouse.sources.store import WRITE_ID, Partition, Snapshot, Transaction, partition_text
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -17,15 +21,19 @@ def partitions_of(rows: DataFrame, column: str) -> list[Partition]:
 
 
 def not_yet_stored(
-    state: Snapshot, name: str, rows: DataFrame, keys: Sequence[str]
+    state: Snapshot, name: str, rows: DataFrame, keys: Sequence[str], near: Sequence[str]
 ) -> DataFrame:
     """Keep the rows whose keys the table lacks. Null keys equal each other.
 
-    If the table's partition column is one of the keys, only the rows' own partitions are read.
+    `near` names non-null columns in which a row agrees with its stored copy, such as its day and
+    time. Only the rows' own range of these is searched, so the cost doesn't grow with the table.
     """
     if name not in state:
         return rows
-    stored = state.read(name, _partitions_to_search(state, name, rows, keys))
+    ranges = only_row(rows.agg(*(F.array(F.min(c), F.max(c)).alias(c) for c in near)))
+    stored = state.read(name)
+    for column, (lowest, highest) in ranges.items():
+        stored = stored.where(F.col(column).between(lowest, highest))
     return join_null_safe(rows, stored.select(*keys), keys, "left_anti")
 
 
@@ -36,20 +44,23 @@ def upsert(
     keys: Sequence[str],
     resolve: Transform | None = None,
     partition_by: str | None = None,
-) -> int:
-    """Merge updates into a table by key, and return the rows written.
+) -> DataFrame:
+    """Merge updates into a table by key, and return the rows that were written.
 
     By default, updates take the place of the stored rows with their keys. With `resolve`, stored
-    rows and updates are put together, and it reduces them to one row per key.
+    rows and updates are put together, and it reduces them to one row per key. A table without
+    partitions is rewritten whole.
     """
     if name not in changes:
         return changes.replace(name, resolve(updates) if resolve else updates, partition_by)
 
-    def matching(stored: DataFrame, how: str) -> DataFrame:
-        return join_null_safe(stored, updates.select(*keys), keys, how)
+    def matching(stored: DataFrame, how: str = "left_semi") -> DataFrame:
+        return join_null_safe(stored, updates.select(*keys).distinct(), keys, how)
 
-    partitions = _partitions_to_search(changes, name, updates, keys)
-    touched = _folders_where(changes, name, lambda rows: matching(rows, "left_semi"), partitions)
+    partitions = partitions_of(updates, partition_by) if partition_by in keys else None
+    touched = changes.folders(name, partitions)
+    if partition_by:
+        touched = folders_where(changes, name, touched, matching)
     stored = changes.scan(name, touched).drop(WRITE_ID)
     if resolve:
         merged = resolve(stored.unionByName(updates))
@@ -58,47 +69,57 @@ def upsert(
     return changes.append(name, merged, instead_of=touched)
 
 
-def delete_where(
+def add_totals(
     changes: Transaction,
     name: str,
-    condition: Column,
-    partitions: Collection[Partition] | None = None,
+    totals: DataFrame,
+    keys: Sequence[str],
+    partition_by: str | None = None,
+    derived: Mapping[str, Column] | None = None,
 ) -> None:
-    """Delete the rows for which the condition is true, looking only in `partitions` if given."""
-    touched = _folders_where(changes, name, lambda rows: rows.where(condition), partitions)
-    if touched:
-        kept = changes.scan(name, touched).where(~F.coalesce(condition, F.lit(False)))
-        changes.append(name, kept.drop(WRITE_ID), instead_of=touched)
+    """Add counts and sums to those stored under the same keys.
+
+    `derived` are further columns, such as means, that are computed anew from the sums.
+    """
 
+    def summed(rows: DataFrame) -> DataFrame:
+        measures = [column for column in totals.schema if column.name not in keys]
+        sums = (F.sum(m.name).cast(m.dataType).alias(m.name) for m in measures)
+        return rows.groupBy(*keys).agg(*sums).withColumns(derived or {})
 
-def compact(changes: Transaction, name: str, max_folders: int = 1) -> int:
-    """Rewrite the partitions that frequent appends have spread over more than `max_folders`.
+    upsert(changes, name, totals.withColumns(derived or {}), keys, summed, partition_by)
 
-    Returns the number of folders that were merged.
+
+def expire_before(changes: Transaction, name: str, time: str, cutoff: datetime) -> None:
+    """Take the rows before a cut-off out of a table that is partitioned by their UTC day.
+
+    Earlier days are dropped unread. Only the day of the cut-off is rewritten.
     """
-    partitioned = changes.entry(name).partition_by is not None
-    by_partition: dict[str, list[str]] = {}
+    last_day = cutoff.astimezone(UTC).date()
+    changes.drop_partitions(name, [day for day in changes.days(name) if day < last_day])
+    expired = F.col(time) < instant(cutoff)
+    candidates = changes.folders(name, [last_day])
+    if touched := folders_where(changes, name, candidates, lambda rows: rows.where(expired)):
+        kept = changes.scan(name, touched).where(~expired).drop(WRITE_ID)
+        changes.append(name, kept, instead_of=touched)
+
+
+def compact(changes: Transaction, name: str) -> int:
+    """Rewrite the partitions that appends have spread over several folders; count the folders."""
+    by_partition = defaultdict(list)
     for folder in changes.folders(name):
-        by_partition.setdefault(folder.partition("/")[2], []).append(folder)
-    crowded = [f for folders in by_partition.values() if len(folders) > max_folders for f in folders]
+        by_partition[folder.partition("/")[2]].append(folder)
+    crowded = [folder for group in by_partition.values() if len(group) > 1 for folder in group]
     if crowded:
         rows = changes.scan(name, crowded).drop(WRITE_ID)
-        changes.append(name, rows if partitioned else rows.hint("rebalance"), instead_of=crowded)
+        changes.append(name, rows.hint("rebalance"), instead_of=crowded)
     return len(crowded)
 
 
-def _partitions_to_search(
-    state: Snapshot, name: str, rows: DataFrame, keys: Sequence[str]
-) -> list[Partition] | None:
-    column = state.entry(name).partition_by
-    return partitions_of(rows, column) if column in keys else None
-
-
-def _folders_where(
-    state: Snapshot, name: str, find: Transform, partitions: Collection[Partition] | None
+def folders_where(
+    state: Snapshot, name: str, candidates: Sequence[str], find: Transform
 ) -> list[str]:
     """Return the folders in which `find` keeps a row. At most one row per folder is collected."""
-    candidates = state.folders(name, partitions)
     if not candidates:
         return []
     column = state.entry(name).partition_by

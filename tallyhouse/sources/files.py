@@ -23,12 +23,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Return the sorted names directly inside a folder; none if it doesn't exist."""
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """Return the sorted names with a prefix directly inside a folder; none if it doesn't exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if name.startswith(prefix))
 
 
 def qualified(spark: SparkSession, path: str) -> str:

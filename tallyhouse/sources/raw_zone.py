@@ -1,6 +1,7 @@
 """The raw zone: full extracts kept as CSV under `<root>/<table>/<yyyy-MM-dd>/`."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import urlparse
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingInputError
+from tallyhouse.functions.parsing import ISO_TIME_FORMAT
 from tallyhouse.schemas import SOURCE_TABLES
 from tallyhouse.session import empty_frame
 from tallyhouse.sources import files
@@ -18,7 +20,7 @@ from tallyhouse.sources import files
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n", "timeZone": "UTC"}
 
 # A file whose cells may hold line breaks is read by one task, so files are kept short.
-_ROWS_PER_FILE = 2_000_000
+_ROWS_PER_FILE = 500_000
 
 _DAY = r"\d{4}-\d\d-\d\d"
 _DAY_IN_PATH = rf"(?:^|[/=])({_DAY})/"
@@ -47,7 +49,7 @@ class RawDay:
             emptyValue='""',
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
-            timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSX",
+            timestampFormat=ISO_TIME_FORMAT,
             maxRecordsPerFile=_ROWS_PER_FILE,
         ).csv(self.folder(name))
 
@@ -77,14 +79,15 @@ def latest_day(spark: SparkSession, root: str, name: str) -> date:
     return date.fromisoformat(max(days))
 
 
-def inventory(spark: SparkSession, root: str) -> DataFrame:
-    """List the data files below a folder with their size and last change; mark the newest day.
+def inventory(spark: SparkSession, root: str, folders: Sequence[str] = ()) -> DataFrame:
+    """List the zone's data files, or those in some of its folders, and mark the newest day.
 
     Only the listing is read, never a file's contents. Markers, checksums and files of no bytes
     are left out. Date and file id come from the path, and are null where it names none.
     """
     if files.exists(spark, root):
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load(list(folders) or root)
     else:
         schema = "path string, length bigint, modificationTime timestamp"
         listing = empty_frame(spark, StructType.fromDDL(schema))

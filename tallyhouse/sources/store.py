@@ -1,38 +1,40 @@
 """Parquet tables that change together or not at all.
 
-An overwrite of a plain Parquet folder that stops halfway leaves the table empty. So jobs write
-new folders, and then publish one small JSON file that names the folders of every table::
+An overwrite of a plain Parquet folder that stops halfway leaves the table empty. So jobs let Spark
+write new folders, and then publish one small JSON file that names the folders of every table::
 
     <root>/<table>/write_id=<id>/[<partition column>=<value>/]part-*.parquet
     <root>/_commits/0000000007.json
 
 Readers see only what a commit names. A commit also carries a job's progress, such as a watermark,
-so data and progress never disagree. Earlier commits stay readable for as long as their folders
-are kept. One job writes to a store at a time; a second one fails at its commit.
+so data and progress never disagree. One job writes to a store at a time; a second one fails at its
+commit.
 """
 
 import json
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from tallyhouse.errors import ConcurrentWriteError, MissingInputError
+from tallyhouse.functions.clock import utc_now
 from tallyhouse.session import empty_frame, in_parallel
 from tallyhouse.sources import files
+from tallyhouse.sources.scratch import scratch_folder
 
 WRITE_ID = "write_id"
 
 Partition = date | int | bool | None
 
 
-def partition_text(value: Partition) -> str:
+def partition_text(value: Partition | str) -> str:
     """Return a partition value as Spark spells it in a folder name."""
     return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value).lower()
 
@@ -56,11 +58,15 @@ class Snapshot:
     version: int = 0
     committed_at: datetime | None = None
     tables: dict[str, TableEntry] = field(default_factory=dict)
-    properties: dict[str, Any] = field(default_factory=dict)
+    progress: dict[str, Any] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    def table_names(self) -> list[str]:
+        """Return the sorted names of the tables, without system tables, which start with `_`."""
+        return sorted(name for name in self.tables if not name.startswith("_"))
+
     def entry(self, name: str) -> TableEntry:
         """Return what is recorded about a table, or fail if there is no such table."""
         if name not in self.tables:
@@ -71,10 +77,6 @@ class Snapshot:
         """Read a table, or only some of its partitions."""
         return self.scan(name, self.folders(name, partitions)).drop(WRITE_ID)
 
-    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
-        """Read a table that a first run has yet to create with the columns of `like`."""
-        return self.read(name) if name in self else empty_frame(self.spark, like.schema)
-
     def folders(self, name: str, partitions: Collection[Partition] | None = None) -> list[str]:
         """Return the folders of a table, or of some of its partitions."""
         folders = self.entry(name).folders
@@ -84,9 +86,10 @@ class Snapshot:
         return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
 
     def days(self, name: str) -> list[date]:
-        """Return the sorted days that a table partitioned by date holds, without reading it."""
-        values = {folder.rpartition("=")[2] for folder in self.entry(name).folders}
-        return sorted(date.fromisoformat(value) for value in values - {partition_text(None)})
+        """Return the sorted days that a table partitioned by date holds; none if it is absent."""
+        folders = self.folders(name) if name in self else []
+        values = {folder.rpartition("=")[2] for folder in folders} - {partition_text(None)}
+        return sorted(map(date.fromisoformat, values))
 
     def scan(self, name: str, folders: Sequence[str]) -> DataFrame:
         """Read some folders of a table, with the id of the write that made each row."""
@@ -97,31 +100,49 @@ class Snapshot:
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
 
+    def unused_folders(self, name: str) -> list[str]:
+        """Return the folders of a table that earlier commits or failed runs have left behind.
+
+        The store never deletes. Hand these to the storage's own clean-up once no job is running
+        and nobody needs to look that far back.
+        """
+        base, entry = f"{self.root}/{name}", self.entry(name)
+        on_disk = []
+        for write in files.list_names(self.spark, base, prefix=f"{WRITE_ID}="):
+            parts = [part for part in files.list_names(self.spark, f"{base}/{write}") if "=" in part]
+            on_disk += [f"{write}/{part}" for part in parts] or [write]
+        return sorted(set(on_disk) - set(entry.folders))
+
 
 class Transaction(Snapshot):
-    """Changes on top of a snapshot. It reads its own writes; nobody else does until it commits."""
+    """Changes on top of a snapshot. It reads its own writes; nobody else does until it commits.
+
+    Each write returns the rows it wrote, read back from their files.
+    """
 
     def replace(
         self,
         name: str,
         rows: DataFrame,
         partition_by: str | None = None,
-        cluster_by: Sequence[Column | str] = (),
-    ) -> int:
-        """Make `rows` the whole table, and return how many there are."""
+        cluster_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Make `rows` the whole table. With `cluster_by`, each file holds one sorted range."""
         return self._write(name, rows, partition_by, cluster_by, keep=[])
 
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables side by side."""
+        stored = in_parallel(self.spark, lambda name: self.replace(name, tables[name]), tables)
+        return dict(zip(tables, stored, strict=True))
+
     def append(
         self,
         name: str,
         rows: DataFrame,
         partition_by: str | None = None,
         instead_of: Collection[str] = (),
-    ) -> int:
-        """Add rows to a table, creating it if need be, and return how many were added.
-
-        The folders named in `instead_of` leave the table in the same step.
-        """
+    ) -> DataFrame:
+        """Add rows to a table, creating it if need be. The folders in `instead_of` leave it."""
         if name not in self:
             return self.replace(name, rows, partition_by)
         entry = self.entry(name)
@@ -130,62 +151,51 @@ class Transaction(Snapshot):
             raise ValueError(
                 f"cannot add {rows.schema.simpleString()} to {name} {stored.simpleString()}"
             )
-        leaving = set(instead_of)
-        keep = [folder for folder in entry.folders if folder not in leaving]
+        keep = sorted(set(entry.folders) - set(instead_of))
         return self._write(name, rows.select(*stored.names), entry.partition_by, (), keep)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str, partitions: Collection[Partition]
-    ) -> int:
-        """Put `rows` in place of the given partitions, and return how many were written."""
+    ) -> DataFrame:
+        """Put `rows` in place of the given partitions."""
         leaving = self.folders(name, partitions) if name in self else []
         return self.append(name, rows, partition_by, instead_of=leaving)
 
     def drop_partitions(self, name: str, partitions: Collection[Partition]) -> None:
         """Take whole partitions out of a table without reading or writing any data."""
-        leaving = set(self.folders(name, partitions))
-        keep = [folder for folder in self.folders(name) if folder not in leaving]
+        keep = sorted(set(self.folders(name)) - set(self.folders(name, partitions)))
         self.tables[name] = replace(self.entry(name), folders=keep)
 
-    def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Replace several tables side by side, and return their row counts."""
-        counts = in_parallel(self.spark, lambda name: self.replace(name, tables[name]), tables)
-        return dict(zip(tables, counts, strict=True))
-
     def _write(
         self,
         name: str,
         rows: DataFrame,
         partition_by: str | None,
-        cluster_by: Sequence[Column | str],
+        cluster_by: Sequence[str],
         keep: list[str],
-    ) -> int:
+    ) -> DataFrame:
         partitioning = [partition_by] if partition_by else []
         if cluster_by:
             layout = [*partitioning, *cluster_by]
             # The last key lets the copies of a hot row spread over neighbouring files.
             spread = rows.repartitionByRange(*layout, F.spark_partition_id())
             rows = spread.sortWithinPartitions(*layout)
-        elif partition_by:
-            # Gives each partition few files, yet splits a hot one over many tasks.
+        elif partition_by and rows.schema[partition_by].dataType != BooleanType():
+            # Gives each partition few files, yet splits a hot one over many tasks. Two partitions
+            # aren't worth the shuffle.
             rows = rows.hint("rebalance", partition_by)
 
         folder = f"{WRITE_ID}={uuid4().hex[:16]}"
         path = f"{self.root}/{name}/{folder}"
-        observation = Observation()
-        counted = rows.observe(observation, F.count("*").alias("rows"))
-        counted.write.partitionBy(*partitioning).parquet(path)
-        count = observation.get["rows"]
-
+        rows.write.partitionBy(*partitioning).parquet(path)
+        written = [folder]
         if partition_by:
-            parts = files.list_names(self.spark, path)
-            written = [f"{folder}/{part}" for part in parts if part.startswith(f"{partition_by}=")]
-        else:
-            written = [folder] if count else []
+            parts = files.list_names(self.spark, path, prefix=f"{partition_by}=")
+            written = [f"{folder}/{part}" for part in parts]
         self.tables[name] = TableEntry(
-            rows.schema.jsonValue(), partition_by, keep + written, datetime.now(UTC).isoformat()
+            rows.schema.jsonValue(), partition_by, keep + written, utc_now().isoformat()
         )
-        return count
+        return self.scan(name, written).drop(WRITE_ID)
 
 
 class TableStore:
@@ -195,33 +205,24 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "TableStore":
+        """Return an empty store in the shared scratch folder, for this application only."""
+        return cls(spark, scratch_folder(spark, "store"))
+
     def latest(self) -> Snapshot:
         """Return the current state, which has no tables before the first commit."""
-        return next(self.history(), Snapshot(self.spark, self.root))
-
-    def read(self, name: str) -> DataFrame:
-        """Read a table as it is now."""
-        return self.latest().read(name)
-
-    def history(self) -> Iterator[Snapshot]:
-        """Yield every committed state, newest first."""
-        for name in reversed(files.list_names(self.spark, f"{self.root}/_commits")):
-            if not name.startswith("."):
-                commit = json.loads(files.read_text(self.spark, f"{self.root}/_commits/{name}"))
-                yield Snapshot(
-                    self.spark,
-                    self.root,
-                    commit["version"],
-                    datetime.fromisoformat(commit["committed_at"]),
-                    {table: TableEntry(**entry) for table, entry in commit["tables"].items()},
-                    commit["properties"],
-                )
+        return next(self._history(), Snapshot(self.spark, self.root))
 
     def as_of(self, moment: datetime) -> Snapshot:
         """Return the state that a reader saw at a past time."""
-        earlier = (state for state in self.history() if state.committed_at <= moment)
+        earlier = (state for state in self._history() if state.committed_at <= moment)
         return next(earlier, Snapshot(self.spark, self.root))
 
+    def read(self, name: str) -> DataFrame:
+        """Read a table as it is now."""
+        return self.latest().read(name)
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes, and commit them if the block ends without an error."""
@@ -229,35 +230,40 @@ class TableStore:
         yield changes
         commit = {
             "version": changes.version + 1,
-            "committed_at": datetime.now(UTC).isoformat(),
+            "committed_at": utc_now().isoformat(),
             "tables": {name: asdict(entry) for name, entry in changes.tables.items()},
-            "properties": changes.properties,
+            "progress": changes.progress,
         }
         path = f"{self.root}/_commits/{commit['version']:010d}.json"
         if not files.publish_text(self.spark, path, json.dumps(commit)):
             raise ConcurrentWriteError(f"{self.root} was changed by another job")
 
-    def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Replace several tables in one commit, and return their row counts."""
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        cluster_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Replace one table in a commit of its own, and return it as stored."""
         with self.transaction() as changes:
-            return changes.replace_tables(tables)
+            return changes.replace(name, rows, partition_by, cluster_by)
 
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace one table and return it as stored."""
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables in one commit, and return them as stored."""
         with self.transaction() as changes:
-            changes.replace(name, rows)
-        return changes.read(name)
-
-    def unused_folders(self, name: str) -> list[str]:
-        """Return the data folders of a table that only older commits, or none, name.
+            return changes.replace_tables(tables)
 
-        The store never deletes. Hand these paths to the storage's own clean-up once no job is
-        running and nobody needs to look that far back.
-        """
-        base = f"{self.root}/{name}"
-        in_use = set(self.latest().folders(name))
-        on_disk = []
-        for write in files.list_names(self.spark, base):
-            names = files.list_names(self.spark, f"{base}/{write}")
-            on_disk += [f"{write}/{part}" for part in names if "=" in part] or [write]
-        return [f"{base}/{folder}" for folder in on_disk if folder not in in_use]
+    def _history(self) -> Iterator[Snapshot]:
+        """Yield every committed state, newest first."""
+        for name in reversed(files.list_names(self.spark, f"{self.root}/_commits")):
+            if name.endswith(".json"):
+                commit = json.loads(files.read_text(self.spark, f"{self.root}/_commits/{name}"))
+                yield Snapshot(
+                    self.spark,
+                    self.root,
+                    commit["version"],
+                    datetime.fromisoformat(commit["committed_at"]),
+                    {table: TableEntry(**entry) for table, entry in commit["tables"].items()},
+                    commit["progress"],
+                )

@@ -1,5 +1,6 @@
 """The source tables, read from a folder of Parquet files or from a database."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -18,6 +19,12 @@ class Source(Protocol):
     def read(self, name: str) -> DataFrame: ...
 
 
+class Target(Protocol):
+    """Anything that can take whole tables by name: a table store or a database."""
+
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> object: ...
+
+
 @dataclass(frozen=True)
 class ParquetFolder:
     """A folder with one Parquet file or folder per source table, named `<table>.parquet`."""
@@ -47,6 +54,20 @@ class Shop:
         """Take the three tables from a source."""
         return cls(*(source.read(name) for name in SHOP_TABLES))
 
+    def with_orders(self, orders: DataFrame) -> "Shop":
+        """Return the same customers and products with other orders."""
+        return Shop(orders, self.customers, self.products)
+
     def tables(self) -> dict[str, DataFrame]:
         """Return the three tables under their source names."""
         return dict(zip(SHOP_TABLES, (self.orders, self.customers, self.products), strict=True))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one source table from a Parquet folder."""
+    return ParquetFolder(spark, data_dir).read(name)
+
+
+def read_shop(spark: SparkSession, data_dir: str) -> Shop:
+    """Read the shop's three tables from a Parquet folder."""
+    return Shop.read(ParquetFolder(spark, data_dir))
