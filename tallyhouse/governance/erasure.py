@@ -78,7 +78,7 @@ def erase_customer(store: TableStore, customer_id: int, as_of: date) -> DataFram
 
 
 def _has_customer_id(state: Snapshot, name: str) -> bool:
-    return any(field["name"].lower() == "customer_id" for field in state.entry(name).schema["fields"])
+    return "customer_id" in map(str.lower, state.schema(name).names)
 
 
 def _totals(state: Snapshot, names: list[str], moment: str) -> DataFrame:

@@ -68,7 +68,7 @@ def build_waves(datasets: DataFrame, runs: DataFrame) -> DataFrame:
 def personal_data_exposure(datasets: DataFrame, runs: DataFrame) -> DataFrame:
     """List the datasets that hold personal data or derive from one that does, with the nearest."""
     flagged = datasets.where(has_pii()).select(F.col("dataset_id").alias("node_id"))
-    reached = graph.nearest_origins(_links(runs), flagged).withColumnRenamed("node_id", "dataset_id")
+    reached = graph.nearest_origins(_links(runs), flagged).toDF("dataset_id", "hops", "origin_id")
     return reached.join(datasets.select("dataset_id", "name", "owner"), "dataset_id", "left")
 
 

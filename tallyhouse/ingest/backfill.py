@@ -18,7 +18,7 @@ def load_orders_by_day(store: TableStore, orders: DataFrame) -> None:
     store.replace(ORDERS_BY_DAY, dated_orders(orders), "order_day")
 
 
-def backfill(
+def restate_days(
     store: TableStore, orders: DataFrame, first: date, end: date, days_per_commit: int = 31
 ) -> None:
     """Restate the days from `first` up to but not including `end`. Other days stay as they are.

@@ -36,7 +36,8 @@ def _append_beyond_mark(store: TableStore, name: str, rows: DataFrame, column: s
         state["runs"] += 1
         mark = F.lit(state["mark"]).cast(rows.schema[column].dataType)
         is_new = F.isnotnull(column) if state["mark"] is None else F.col(column) > mark
-        written = changes.append(name, rows.where(is_new).withColumn("run_no", F.lit(state["runs"])))
+        new_rows = rows.where(is_new).withColumn("run_no", F.lit(state["runs"]))
+        written = changes.append(name, new_rows)
 
         taken, highest = only_row(written.agg(F.count("*"), F.max(column))).values()
         if taken:

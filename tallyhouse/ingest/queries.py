@@ -67,7 +67,7 @@ def partition_backfill(
     """Load orders by day as of an earlier date, restate a range of days, and total each day."""
     orders, store = read_table(spark, data_dir, "raw_orders"), TableStore.scratch(spark)
     backfill.load_orders_by_day(store, orders.where(F.col("load_date") < loaded_before))
-    backfill.backfill(store, orders, first, end)
+    backfill.restate_days(store, orders, first, end)
     restated = (F.col("order_day") >= first) & (F.col("order_day") < end)
     days = tally(store.read(backfill.ORDERS_BY_DAY), "order_day")
     return days.select("order_day", "row_count", "revenue", restated.alias("restated"))

@@ -61,7 +61,7 @@ class Preparation:
         """Learn the levels, in code point order with null last, and the moments of quantity."""
         levels = in_parallel(cells.sparkSession, lambda column: _levels(cells, column), CATEGORICAL)
         weight, quantity = F.col("weight").cast("decimal(18,0)"), F.col("quantity")
-        moments = cells.agg(F.sum(weight), F.sum(weight * quantity), F.sum(weight * quantity * quantity))
+        moments = cells.agg(*map(F.sum, (weight, weight * quantity, weight * quantity * quantity)))
         count, total, squares = (int(value or 0) for value in moments.first())
         deviation = math.sqrt(count * squares - total**2) / max(count, 1)
         mean = total / count if count else None

@@ -1,13 +1,13 @@
 """Latencies and rollout verdicts from the request log, in which a line may be shipped twice."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import shifted, window_start
+from tallyhouse.functions.clock import instant, shifted, to_micros, window_start
 from tallyhouse.functions.measures import is_finite
 from tallyhouse.operators.percentiles import exact_percentiles
 
@@ -51,7 +51,7 @@ def estimated_latency(requests: DataFrame, rank_error: float = 0.0005) -> DataFr
 
 @dataclass(frozen=True)
 class RolloutGate:
-    """A series of evaluations, `interval` apart, of the requests of the last `lookback` intervals."""
+    """Evaluations, `interval` apart, each of the requests of the last `lookback` intervals."""
 
     evaluations: int = 4
     interval: timedelta = timedelta(seconds=30)
@@ -79,6 +79,16 @@ class RolloutGate:
             .withColumn("promote", F.col("success_ok") & F.col("error_ok"))
         )
 
+    def latest_verdict(self, requests: DataFrame, service: str, now: datetime) -> Row | None:
+        """Return a service's row of the last gate that is over by now; None without requests."""
+        length = self.interval * self.evaluations
+        start = now - (self.evaluations - 1) * self.interval
+        start -= timedelta(microseconds=to_micros(start)) % length
+        first, last = instant(start - self.interval * self.lookback), instant(start + length)
+        relevant = (F.col("service") == service) & F.col("requested_at").between(first, last)
+        gates = self.judge(requests.where(relevant))
+        return gates.where(F.col("gate_start") == instant(start)).first()
+
     def _evaluations(self, requests: DataFrame) -> DataFrame:
         """Count per interval first, and hand only those counts to the overlapping evaluations."""
         slot = window_start("requested_at", self.interval).alias("slot")

@@ -42,7 +42,8 @@ def latency_quantile(samples: DataFrame, quantile: float, span: timedelta) -> Da
         .groupBy("endpoint", F.col("period").alias("window_start"), "le")
         .agg(F.sum("increase").alias("requests"))
     )
-    estimates = histogram_quantile(buckets, ["endpoint", "window_start"], "le", "requests", quantile)
+    window = ["endpoint", "window_start"]
+    estimates = histogram_quantile(buckets, window, "le", "requests", quantile)
     return estimates.withColumnsRenamed({"total": "request_count", "estimate": "seconds"})
 
 

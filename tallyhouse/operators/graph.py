@@ -122,7 +122,7 @@ def _advance(state: DataFrame, best: Callable[[Column], Column]) -> DataFrame:
 
     hops = F.col("hops")
     label = F.when(
-        F.col("label_hops").isNotNull(), row(no_id, hops + F.col("label_hops"), F.col("label_origin"))
+        F.isnotnull("label_hops"), row(no_id, hops + F.col("label_hops"), F.col("label_origin"))
     )
     link = F.when(feeders == 1, row(F.col("feeder"), hops + F.col("feeder_hops"), no_id)).when(
         feeders > 1, row(F.col("source_id"), hops, no_id)

@@ -102,7 +102,7 @@ class NightlyRun:
             log.info("step %s for %s is finished already", name, self.raw.day)
             return
         sizes = {record["target_table"]: record["records_out"] for record in lineage}
-        rows_in = self.source.read("raw_orders").count() if reads == _SOURCE_ORDERS else sizes[reads]
+        rows_in = sizes[reads] if reads in sizes else self.source.read("raw_orders").count()
         with self.warehouse.transaction() as changes:
             for table, rows_out, revenue in table_totals(step(changes)).collect():
                 log.info("step %s: %d rows in, %d rows to %s", name, rows_in, rows_out, table)

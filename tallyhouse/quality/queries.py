@@ -9,8 +9,8 @@ from tallyhouse.defaults import JUNE_FIRST, RUN_DATE
 from tallyhouse.functions.clock import utc_day
 from tallyhouse.operators.joins import stack, union_all
 from tallyhouse.quality import batches, declared, migration, profiles, quarantine
-from tallyhouse.quality.suites import run_suite
-from tallyhouse.quality.validation import POSITIVE_AMOUNTS, validate
+from tallyhouse.quality.suites import Suite, run_suite
+from tallyhouse.quality.validation import POSITIVE_AMOUNTS, validate_tables
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import ParquetFolder, Shop, read_shop, read_table
 from tallyhouse.warehouse.orders import enrich_orders, stage_orders
@@ -30,27 +30,25 @@ KEY_COLUMNS = {
 }
 
 
-def _warehouse_views(shop: Shop, as_of: date) -> dict[str, DataFrame]:
-    return {
+def _validate_warehouse(shop: Shop, suite: Suite, today: date) -> DataFrame:
+    tables = {
         "orders_enriched": enrich_orders(shop),
-        "revenue_by_customer": customer_revenue(shop, as_of),
-        "revenue_by_category": category_revenue(shop, as_of),
+        "revenue_by_customer": customer_revenue(shop, today),
+        "revenue_by_category": category_revenue(shop, today),
     }
+    reports = TableStore.scratch(shop.orders.sparkSession)
+    return validate_tables(reports, "report", suite, tables, today)
 
 
 def warehouse_validation(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
     """Run the fourteen completeness, validity and freshness checks on the warehouse tables."""
-    tables = _warehouse_views(read_shop(spark, data_dir), today)
-    suite = declared.WAREHOUSE_CHECKS
-    report = validate(TableStore.scratch(spark), "warehouse_checks", suite, tables, today)
+    report = _validate_warehouse(read_shop(spark, data_dir), declared.WAREHOUSE_CHECKS, today)
     return report.select("table_name", "column_name", "rule", "actual", "passed")
 
 
 def warehouse_expectations(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
     """Hold enriched orders and customer revenue to their expectations, with a verdict per table."""
-    tables = _warehouse_views(read_shop(spark, data_dir), today)
-    suite = declared.WAREHOUSE_EXPECTATIONS
-    report = validate(TableStore.scratch(spark), "warehouse_expectations", suite, tables, today)
+    report = _validate_warehouse(read_shop(spark, data_dir), declared.WAREHOUSE_EXPECTATIONS, today)
     return report.select(
         "table_name",
         "column_name",

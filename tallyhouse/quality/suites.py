@@ -56,8 +56,8 @@ def _applies(check: Check, rows: DataFrame) -> bool:
 def _run_pass(name: str, rows: DataFrame, checks: Sequence[Check], by: Sequence[str]) -> DataFrame:
     def result(check: Check) -> Column:
         if _applies(check, rows):
-            actual, evaluated, expected = check.measure(rows), check.evaluated(), check.expectation()
-            passed = check.verdict(actual, evaluated)
+            actual, evaluated = check.measure(rows), check.evaluated()
+            passed, expected = check.verdict(actual, evaluated), check.expectation()
         else:
             actual, evaluated, passed = F.lit(None), F.lit(0), F.lit(False)
             expected = f"the columns {', '.join(check.columns)} to exist"

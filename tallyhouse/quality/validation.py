@@ -10,7 +10,7 @@ from tallyhouse.quality.suites import Suite, run_suite, save_suite, write_readab
 from tallyhouse.sources.store import TableStore
 
 
-def validate(
+def validate_tables(
     reports: TableStore, name: str, suite: Suite, tables: Mapping[str, DataFrame], today: date
 ) -> DataFrame:
     """Run every check of a suite, and return the results.

@@ -44,7 +44,8 @@ def count_per_sensor(readings: DataFrame) -> DataFrame:
 def recent_mean(readings: DataFrame, field: str, now: datetime, span: timedelta) -> DataFrame:
     """Average each sensor's finite values of a field over the span that ends just before now."""
     time = F.col("event_time")
-    recent = readings.where((time >= instant(now - span)) & (time < instant(now)) & is_finite(field))
+    in_span = (time >= instant(now - span)) & (time < instant(now))
+    recent = readings.where(in_span & is_finite(field))
     return recent.groupBy("sensor_id").agg(
         F.count("*").alias("reading_count"), F.avg(field).alias(f"avg_{field}")
     )

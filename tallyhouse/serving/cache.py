@@ -46,9 +46,10 @@ def category_entries(revenue_by_category: DataFrame) -> DataFrame:
     return _entries(revenue_by_category, CATEGORY_PREFIX, "category")
 
 
-def customer_entries(revenue_by_customer: DataFrame) -> DataFrame:
-    """Return one entry per customer name. Namesakes in different countries share it."""
-    return _entries(revenue_by_customer, CUSTOMER_PREFIX, "customer_name", "country")
+def revenue_entries(revenue_by_category: DataFrame, revenue_by_customer: DataFrame) -> DataFrame:
+    """Return the category entries, and one per customer name, which namesakes have to share."""
+    customers = _entries(revenue_by_customer, CUSTOMER_PREFIX, "customer_name", "country")
+    return category_entries(revenue_by_category).unionByName(customers)
 
 
 @dataclass(frozen=True)

@@ -51,10 +51,8 @@ def order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_cache_load(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Publish category and customer revenue as cache entries, and read them back by key prefix."""
     shop, revenue_cache = read_shop(spark, data_dir), cache.Cache(TableStore.scratch(spark))
-    entries = cache.category_entries(category_revenue(shop, now.date())).unionByName(
-        cache.customer_entries(customer_revenue(shop, now.date()))
-    )
-    revenue_cache.put(entries, now)
+    tables = category_revenue(shop, now.date()), customer_revenue(shop, now.date())
+    revenue_cache.put(cache.revenue_entries(*tables), now)
 
     fields = F.col("fields")
     figures = ["country", "order_count", "total_revenue", "avg_order_value", "as_of_date"]

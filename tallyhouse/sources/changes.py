@@ -104,7 +104,7 @@ def expire_before(changes: Transaction, name: str, time: str, cutoff: datetime)
         changes.append(name, kept, instead_of=touched)
 
 
-def compact(changes: Transaction, name: str) -> int:
+def merge_folders(changes: Transaction, name: str) -> int:
     """Rewrite the partitions that appends have spread over several folders; count the folders."""
     by_partition = defaultdict(list)
     for folder in changes.folders(name):

@@ -53,3 +53,19 @@ def topic_records(kafka_rows: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("msg_value"),
         F.col("timestamp").alias("received_at"),
     )
+
+
+def kafka_records(messages: DataFrame, *order: str) -> DataFrame:
+    """Shape messages for Spark's Kafka sink, so that each key's arrive in the given order.
+
+    Kafka keeps an order only within one producer, so all messages of a key go through one task.
+    Send a bounded span at a time.
+    """
+    in_order = messages.repartition("msg_key").sortWithinPartitions("msg_key", *order)
+    return in_order.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+
+
+def send_to_kafka(records: DataFrame, servers: str, topic: str) -> None:
+    """Send keyed records to a topic. Needs Spark's Kafka connector on the class path."""
+    options = {"kafka.bootstrap.servers": servers, "topic": topic}
+    records.write.format("kafka").options(**options).save()

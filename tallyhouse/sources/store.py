@@ -73,6 +73,10 @@ class Snapshot:
             raise MissingInputError(f"no table {name!r} in {self.root}")
         return self.tables[name]
 
+    def schema(self, name: str) -> StructType:
+        """Return the schema of a table without touching its files."""
+        return StructType.fromJson(self.entry(name).schema)
+
     def read(self, name: str, partitions: Collection[Partition] | None = None) -> DataFrame:
         """Read a table, or only some of its partitions."""
         return self.scan(name, self.folders(name, partitions)).drop(WRITE_ID)
@@ -93,7 +97,7 @@ class Snapshot:
 
     def scan(self, name: str, folders: Sequence[str]) -> DataFrame:
         """Read some folders of a table, with the id of the write that made each row."""
-        schema = StructType.fromJson(self.entry(name).schema).add(WRITE_ID, "string")
+        schema = self.schema(name).add(WRITE_ID, "string")
         if not folders:
             return empty_frame(self.spark, schema)
         base = f"{self.root}/{name}"
@@ -109,8 +113,8 @@ class Snapshot:
         base, entry = f"{self.root}/{name}", self.entry(name)
         on_disk = []
         for write in files.list_names(self.spark, base, prefix=f"{WRITE_ID}="):
-            parts = [part for part in files.list_names(self.spark, f"{base}/{write}") if "=" in part]
-            on_disk += [f"{write}/{part}" for part in parts] or [write]
+            names = files.list_names(self.spark, f"{base}/{write}")
+            on_disk += [f"{write}/{part}" for part in names if "=" in part] or [write]
         return sorted(set(on_disk) - set(entry.folders))
 
 
@@ -145,8 +149,7 @@ class Transaction(Snapshot):
         """Add rows to a table, creating it if need be. The folders in `instead_of` leave it."""
         if name not in self:
             return self.replace(name, rows, partition_by)
-        entry = self.entry(name)
-        stored = StructType.fromJson(entry.schema)
+        entry, stored = self.entry(name), self.schema(name)
         if dict(rows.dtypes) != {f.name: f.dataType.simpleString() for f in stored}:
             raise ValueError(
                 f"cannot add {rows.schema.simpleString()} to {name} {stored.simpleString()}"

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ class FanOut:
         self,
         messages: DataFrame,
         only: Sequence[str] = SINKS,
-        every: timedelta | None = None,
+        every: float | None = None,
         stop: Event | None = None,
     ) -> None:
         """Run the sinks, each from where it stopped. See `run_sinks` for `every` and `stop`."""

@@ -5,8 +5,9 @@ holds its position in the stream.
 """
 
 import logging
-from collections.abc import Callable, Mapping
-from datetime import timedelta
+import signal
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from threading import Event
 
 from pyspark.errors import StreamingQueryException
@@ -41,16 +42,16 @@ def exactly_once(stream: DataFrame, store: TableStore, write: BatchWriter) -> Da
 
 
 def run_sinks(
-    sinks: Mapping[str, DataStreamWriter], every: timedelta | None = None, stop: Event | None = None
+    sinks: Mapping[str, DataStreamWriter], every: float | None = None, stop: Event | None = None
 ) -> None:
-    """Run sinks side by side until the waiting records are consumed, or with `every`, for good.
+    """Run sinks side by side until the waiting records are consumed, or `every` so many seconds.
 
     Setting `stop` ends them; a batch that was under way is done again by the next run. A sink that
     fails is logged and leaves the others running. Once all have ended, the failure is raised.
     """
     trigger = {"availableNow": True}
     if every:
-        trigger = {"processingTime": f"{every // timedelta(milliseconds=1)} milliseconds"}
+        trigger = {"processingTime": f"{round(every * 1000)} milliseconds"}
     running: dict[str, StreamingQuery] = {}
     failures: dict[str, Exception] = {}
     try:
@@ -70,3 +71,16 @@ def run_sinks(
             query.stop()
     if failures:
         raise JobError(f"failed sinks: {', '.join(failures)}") from next(iter(failures.values()))
+
+
+@contextmanager
+def stop_on_signals() -> Iterator[Event]:
+    """Yield an event that SIGINT and SIGTERM set, in place of ending the process."""
+    stop = Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    earlier = {number: signal.signal(number, lambda *_: stop.set()) for number in signals}
+    try:
+        yield stop
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)

@@ -135,11 +135,14 @@ def extract_changes(extracts: DataFrame) -> DataFrame:
     differing = names_where({c: ~F.col(c).eqNullSafe(F.col(f"earlier.{c}")) for c in _VALUES})
     was_missing = ~F.col("previous_date").eqNullSafe(F.col("earlier.load_date"))
     goes_missing = ~F.col("next_date").eqNullSafe(F.col("next_seen"))
-    on_arrival = F.when(
-        was_missing, change("load_date", "previous_date", "added", names_where({}))
-    ).when(F.size(differing) > 0, change("load_date", "previous_date", "changed", differing))
-    on_leaving = F.when(goes_missing, change("next_date", "load_date", "removed", names_where({})))
-    return rows.select(F.inline(F.array(on_arrival, on_leaving))).dropna(subset="change")
+    added = change("load_date", "previous_date", "added", names_where({}))
+    changed = change("load_date", "previous_date", "changed", differing)
+    removed = change("next_date", "load_date", "removed", names_where({}))
+    changes = F.array(
+        F.when(was_missing, added).when(F.size(differing) > 0, changed),
+        F.when(goes_missing, removed),
+    )
+    return rows.select(F.inline(changes)).dropna(subset="previous_date")
 
 
 def commit_versions(store: TableStore, extracts: DataFrame) -> None:

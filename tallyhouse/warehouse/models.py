@@ -10,7 +10,7 @@ from tallyhouse.errors import UsageError
 from tallyhouse.quality.checks import Check
 from tallyhouse.quality.suites import run_suite
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import Snapshot, TableStore
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,17 @@ def build_models(store: TableStore, models: Sequence[Model]) -> dict[str, DataFr
     return built
 
 
+def read_models(state: Snapshot, models: Sequence[Model]) -> dict[str, DataFrame]:
+    """Return built models by name: the tables as stored, and the views on top of their inputs."""
+    by_name = {model.name: model for model in models}
+
+    def read(name: str) -> DataFrame:
+        model = by_name[name]
+        return model.select(*map(read, model.refs)) if model.is_view else state.read(name)
+
+    return {name: read(name) for name in by_name}
+
+
 def run_model_tests(models: Sequence[Model], built: Mapping[str, DataFrame]) -> DataFrame:
     """Run the tests of all models, and return one report row for each."""
     return run_suite({model.name: model.tests for model in models}, built)
