@@ -4,9 +4,7 @@ Spark's casts and parsers are generous. They read '1e3' as a decimal and '2025-6
 stop at the end of the first JSON value. Each reader here checks the form first.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, TimestampType
 
@@ -19,6 +17,8 @@ _TIME = r"\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 # Possessive quantifiers keep the matcher from recursing on very long cells.
 _CSV_CELL = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_JSON_SPACE = " \t\r\n"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def matches_wholly(text: Column, pattern: str) -> Column:
@@ -62,40 +62,27 @@ def csv_cells(line: Column) -> Column:
     )
 
 
-def json_object(text: Column, fields: Sequence[str]) -> Column:
-    """Read the named fields of a text that is exactly one JSON object; otherwise null.
+def with_json_object(rows: DataFrame, name: str, text: str, fields: str) -> DataFrame:
+    """Add the declared `fields` of a text as a struct; null unless it is exactly one JSON object.
+
+    A field of the wrong JSON type is null. Spark reads any value as a string, so declare a field
+    that must be one as a variant, and pass it to `json_string`.
 
-    Each field comes as a variant, for `json_string` or `json_number`. The text is parsed inside
-    a list that ends with its own hash, so anything after its closing brace breaks the parse.
+    The text's own hash is put in as a last field, and is read back only if the first object ends
+    where the text does.
     """
     seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
-    item = ", ".join(f"`{field}`: variant" for field in fields)
+    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
+    members = F.btrim(F.left(trimmed, F.length(trimmed) - 1), F.lit(_JSON_SPACE))
+    comma = F.when(members == "{", "").otherwise(",")
+    sealed = F.concat(members, comma, F.lit('"_seal":'), seal, F.lit("}"))
     parsed = F.from_json(
-        wrapped,
-        f"items array<struct<{item}, _seal: bigint>>, _broken string",
-        {
-            "columnNameOfCorruptRecord": "_broken",
-            "allowSingleQuotes": "false",
-            "allowNonNumericNumbers": "false",
-        },
+        F.when(trimmed.endswith("}"), sealed), f"{fields}, _seal bigint", _STRICT_JSON
     )
-
-    def unwrap(result: Column) -> Column:
-        whole = result["_broken"].isNull() & (F.get(result["items"], 1)["_seal"] == seal)
-        return F.when(whole, F.get(result["items"], 0).dropFields("_seal"))
-
-    # Binding the parse to a lambda variable makes Spark run it once, not once per use.
-    return F.transform(F.array(parsed), unwrap)[0]
+    whole = F.when(F.col(name)["_seal"] == seal, F.col(name).dropFields("_seal"))
+    return rows.withColumn(name, parsed).withColumn(name, whole)
 
 
 def json_string(field: Column) -> Column:
     """Return a variant's text if it is a JSON string, else null. Only strings cast to bytes."""
     return field.try_cast("binary").cast("string")
-
-
-def json_number(field: Column) -> Column:
-    """Return a variant as a double if it is a JSON number, else null."""
-    number = field.try_cast("double")
-    is_boolean = number.isin(0, 1) & field.try_cast("string").isin("true", "false")
-    return F.when(json_string(field).isNull() & ~is_boolean, number)

@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import JobError
+from tallyhouse.errors import JobError, MissingInputError
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.summary import table_totals
 from tallyhouse.session import in_parallel, run_together
-from tallyhouse.sources.changes import folders_where
+from tallyhouse.sources.changes import delete_where, folders_where
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import WRITE_ID, Snapshot, TableStore, Transaction
+from tallyhouse.sources.store import WRITE_ID, Snapshot, TableStore
 from tallyhouse.sources.tables import Shop, Source
 from tallyhouse.warehouse.orders import enrich_orders
 from tallyhouse.warehouse.revenue import customer_revenue
@@ -50,15 +50,21 @@ def erase_customer(store: TableStore, customer_id: int, as_of: date) -> DataFram
     One commit first takes the customer out of every table with a `customer_id` and rebuilds the
     derived ones. Then the folders of older versions are rewritten in place without them. A run that
     stops at any point can be started again, and a finished one repeated without effect.
+
+    A store with another table that names customers is refused, as the erasure would be incomplete.
     """
     state = store.latest()
-    holders = [name for name in state.tables if _has_customer_id(state, name)]
+    holders = _tables_with(state, "customer_id")
     derived = [name for name in _DERIVED if name in state]
+    if not holders:
+        raise MissingInputError(f"no table with a customer_id in {store.root}")
+    if others := set(_tables_with(state, "customer_name")) - {*holders, *derived}:
+        raise JobError(f"cannot rebuild {', '.join(sorted(others))} without the customer")
     is_subject = F.col("customer_id").eqNullSafe(customer_id)
     before = materialize(_totals(state, holders + derived, "before"), "before-erasure")
 
     with store.transaction() as changes:
-        in_parallel(store.spark, lambda name: _delete(changes, name, is_subject), holders)
+        in_parallel(store.spark, lambda name: delete_where(changes, name, is_subject), holders)
         changes.replace_tables({n: _DERIVED[n](Shop.read(changes), as_of) for n in derived})
 
     state = store.latest()
@@ -77,8 +83,8 @@ def erase_customer(store: TableStore, customer_id: int, as_of: date) -> DataFram
     )
 
 
-def _has_customer_id(state: Snapshot, name: str) -> bool:
-    return "customer_id" in map(str.lower, state.schema(name).names)
+def _tables_with(state: Snapshot, column: str) -> list[str]:
+    return [name for name in state.tables if column in map(str.lower, state.schema(name).names)]
 
 
 def _totals(state: Snapshot, names: list[str], moment: str) -> DataFrame:
@@ -90,13 +96,6 @@ def _every_version(state: Snapshot, name: str) -> DataFrame:
     return state.scan(name, state.folders(name) + state.unused_folders(name))
 
 
-def _delete(changes: Transaction, name: str, unwanted: Column) -> None:
-    found = folders_where(changes, name, changes.folders(name), lambda rows: rows.where(unwanted))
-    if found:
-        kept = changes.scan(name, found).where(~unwanted).drop(WRITE_ID)
-        changes.append(name, kept, instead_of=found)
-
-
 def _redact_history(state: Snapshot, name: str, unwanted: Column) -> None:
     """Rewrite the folders that only older commits name, keeping all but the unwanted rows."""
     older = state.unused_folders(name)

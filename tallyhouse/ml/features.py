@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import JobError
@@ -34,18 +34,24 @@ def labelled_examples(enriched: DataFrame) -> DataFrame:
     return labelled.select("order_id", split.alias("split"), *FEATURES, target.alias("target"))
 
 
-def training_cells(examples: DataFrame) -> DataFrame:
-    """Reduce the training examples to one row per distinct features, with `weight` and mean target.
+def feature_cells(examples: DataFrame) -> DataFrame:
+    """Reduce examples to one row per split and features, with their `weight` and mean `target`.
 
     Least squares on these cells has the same solution as on the examples. So the orders are read
     once, however many models are fitted.
     """
-    cells = (
-        examples.where(F.col("split") == "train")
-        .groupBy(*FEATURES)
-        .agg(F.count("*").alias("weight"), F.avg("target").alias("target"))
+    cells = examples.groupBy("split", *FEATURES).agg(
+        F.count("*").alias("weight"),
+        F.avg("target").alias("target"),
+        F.min("target").alias("target_min"),
+        F.max("target").alias("target_max"),
     )
-    return materialize(cells, "training-cells")
+    return materialize(cells, "feature-cells")
+
+
+def is_training() -> Column:
+    """Test whether an example or cell belongs to the training split."""
+    return F.col("split") == "train"
 
 
 @dataclass(frozen=True)

@@ -11,12 +11,13 @@ from tallyhouse.errors import MissingInputError
 from tallyhouse.ml.features import (
     FEATURES,
     Preparation,
+    feature_cells,
+    is_training,
     labelled_examples,
     scorable,
-    training_cells,
 )
 from tallyhouse.ml.ridge import RidgeModel, evaluate, fit_ridge
-from tallyhouse.session import run_together, small_frame
+from tallyhouse.session import small_frame
 from tallyhouse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ _RUN_SCHEMA = (
 def prepare_training_set(store: TableStore, enriched: DataFrame) -> DataFrame:
     """Fit the preparation to the training split, save it, and return all examples prepared."""
     examples = labelled_examples(enriched)
-    preparation = Preparation.fit(training_cells(examples))
+    preparation = Preparation.fit(feature_cells(examples.where(is_training())))
     with store.transaction() as changes:
         changes.progress[PREPARATION] = asdict(preparation)
     return preparation.apply(examples)
@@ -50,13 +51,12 @@ def sweep(store: TableStore, enriched: DataFrame, alphas: Sequence[float] = ALPH
     The run with the lowest held-out error is marked, and becomes the model that scoring loads.
     """
     examples = labelled_examples(enriched)
-    is_training = F.col("split") == "train"
-    described = examples.agg(F.count_if(is_training), F.min("target"), F.max("target"))
-    models, data = run_together(
-        store.spark, lambda: fit_ridge(training_cells(examples), alphas), described.first
-    )
+    cells = feature_cells(examples)
+    train_rows = F.coalesce(F.sum(F.when(is_training(), F.col("weight"))), F.lit(0))
+    data = cells.agg(train_rows, F.min("target_min"), F.max("target_max")).first()
     log.info("%d training rows; the target runs from %s to %s", *data)
-    scores = evaluate(models, examples.where(~is_training))
+    models = fit_ridge(cells.where(is_training()), alphas)
+    scores = evaluate(models, examples.where(~is_training()))
     best = min(range(len(models)), key=lambda place: scores[place]["mae"] or 0)
 
     with store.transaction() as changes:

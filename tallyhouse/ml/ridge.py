@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.ml.features import Preparation
-from tallyhouse.session import in_parallel
+from tallyhouse.session import cached, in_parallel
 
 # MLlib solves the normal equations for up to this many features, and iterates beyond.
 _MOST_FEATURES_FOR_NORMAL_SOLVER = 4096
@@ -81,7 +81,8 @@ def fit_ridge(cells: DataFrame, alphas: Sequence[float]) -> list[RidgeModel]:
         level_weights = {column: list(islice(weights, size)) for column, size in sizes.items()}
         return RidgeModel(preparation, alpha, fitted.intercept, next(weights), level_weights)
 
-    return in_parallel(cells.sparkSession, fit, alphas)
+    with cached(vectors):
+        return in_parallel(cells.sparkSession, fit, alphas)
 
 
 def _vectors(prepared: DataFrame, columns: list[str]) -> DataFrame:
@@ -93,7 +94,8 @@ def _vectors(prepared: DataFrame, columns: list[str]) -> DataFrame:
         handleInvalid="keep",
     )
     assembler = VectorAssembler(inputCols=[*indicators, "quantity_scaled"], outputCol="features")
-    return assembler.transform(encoder.fit(prepared).transform(prepared))
+    encoded = encoder.fit(prepared).transform(prepared)
+    return assembler.transform(encoded).select("features", "target", "weight")
 
 
 def _reg_param_per_alpha(cells: DataFrame, unbiased: bool) -> float:

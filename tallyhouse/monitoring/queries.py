@@ -27,6 +27,11 @@ def dashboard_counters(spark: SparkSession, data_dir: str, now: datetime = NOW)
     return scrapes.dashboard_figures(read_table(spark, data_dir, "metric_samples"), now)
 
 
+def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the times at which an instance's scrapes failed, so that its charts can't be trusted."""
+    return scrapes.collection_gaps(read_table(spark, data_dir, "metric_samples"))
+
+
 def latency_percentiles(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Compute exact latency percentiles per endpoint and window, from the request log."""
     return requests.latency_by_window(read_table(spark, data_dir, "api_requests"), minutes * MINUTE)

@@ -60,19 +60,24 @@ class RolloutGate:
     error_share_limit: Decimal = Decimal("0.01")
     failures_allowed: int = 1
 
+    def has_low_success(self) -> Column:
+        """Test an evaluation's `requests` and `errors` for too small a share of successes."""
+        return F.col("requests") - F.col("errors") < F.col("requests") * self.least_success_share
+
+    def has_many_errors(self) -> Column:
+        """Test an evaluation's `requests` and `errors` for too large a share of errors."""
+        return F.col("errors") >= F.col("requests") * self.error_share_limit
+
     def judge(self, requests: DataFrame) -> DataFrame:
         """Run gates back to back over the log, and tell for each whether to promote the service."""
-        requests_seen, errors = F.col("requests"), F.col("errors")
-        low_success = requests_seen - errors < requests_seen * self.least_success_share
-        many_errors = errors >= requests_seen * self.error_share_limit
         gate_start = window_start("evaluated_at", self.interval * self.evaluations)
         return (
             self._evaluations(requests)
             .groupBy("service", gate_start.alias("gate_start"))
             .agg(
                 F.count("*").cast("int").alias("evaluations"),
-                F.count_if(low_success).cast("int").alias("success_failures"),
-                F.count_if(many_errors).cast("int").alias("error_failures"),
+                F.count_if(self.has_low_success()).cast("int").alias("success_failures"),
+                F.count_if(self.has_many_errors()).cast("int").alias("error_failures"),
             )
             .withColumn("success_ok", F.col("success_failures") <= self.failures_allowed)
             .withColumn("error_ok", F.col("error_failures") <= self.failures_allowed)

@@ -1,20 +1,8 @@
-WITH covered AS (
-    SELECT service, status, time_bucket(INTERVAL 30 SECOND, requested_at)
-           + to_seconds(unnest([30, 60, 90, 120])) AS evaluated_at
-    FROM (SELECT DISTINCT * FROM api_requests)
-    WHERE service IS NOT NULL
-),
-evaluations AS (
-    SELECT service, evaluated_at, count(*) AS requests,
-           count(*) FILTER (status BETWEEN 500 AND 599) AS errors
-    FROM covered
-    GROUP BY service, evaluated_at
-)
 SELECT service, time_bucket(INTERVAL 2 MINUTE, evaluated_at) AS gate_start,
        count(*)::INT AS evaluations,
        count(*) FILTER (100 * (requests - errors) < 95 * requests)::INT AS success_failures,
        count(*) FILTER (100 * errors >= requests)::INT AS error_failures,
        success_failures <= 1 AS success_ok, error_failures <= 1 AS error_ok,
        success_ok AND error_ok AS promote
-FROM evaluations
+FROM {{ service_evaluations }}
 GROUP BY service, gate_start

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.sources.scratch import materialize
 
 _LONGEST = 2**31 - 1
@@ -62,7 +63,8 @@ def depths(links: DataFrame, nodes: DataFrame) -> DataFrame:
     The depth is null for a node on a cycle or behind one, which has no longest chain. The
     working set never outgrows the links plus the nodes.
     """
-    roots = nodes.join(links, F.col("node_id") == F.col("target_id"), "left_anti")
+    fed = links.select(F.col("target_id").alias("node_id")).distinct()
+    roots = nodes.join(fed, "node_id", "left_anti")
     state = _as_state(links, roots)
     while True:
         state = materialize(_advance(state, F.max), "depths")
@@ -103,14 +105,15 @@ def _advance(state: DataFrame, best: Callable[[Column], Column]) -> DataFrame:
     `improved` marks labels that got better, and `settled` those fed by a link that went.
     """
     is_label = F.col("source_id").isNull()
-    senders = state.groupBy(F.col("target_id").alias("sender")).agg(
+    senders = state.groupBy("target_id").agg(
         F.max(F.when(is_label, F.col("hops"))).alias("label_hops"),
         F.max("origin_id").alias("label_origin"),
         F.count("source_id").alias("feeders"),
         F.max("source_id").alias("feeder"),
         F.max(F.when(~is_label, F.col("hops"))).alias("feeder_hops"),
     )
-    links = state.where(~is_label).join(senders, F.col("source_id") == F.col("sender"), "left")
+    senders = senders.withColumnRenamed("target_id", "source_id")
+    links = join_null_safe(state.where(~is_label), senders, ["source_id"], "left")
 
     feeders = F.coalesce("feeders", F.lit(0))
     no_id = F.lit(None).cast("bigint")

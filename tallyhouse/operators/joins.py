@@ -5,8 +5,8 @@ measured it to be small. Otherwise it shuffles, and adaptive execution splits th
 keys. Two habits keep that splitting possible, and `tests/test_scale.py` checks them:
 
 * The table with repeated keys stands on the left, the side that outer, semi and anti joins split.
-* An aggregate is stored before it is joined back to its own rows. Spark would otherwise reuse the
-  aggregate's partitioning for the join, and such a join cannot be split.
+* A join never shares its shuffle with an aggregate by the same key, for then Spark won't split it.
+  The aggregate is stored first, or the join is a `join_null_safe`, which has a shuffle of its own.
 """
 
 from collections.abc import Iterable, Mapping, Sequence

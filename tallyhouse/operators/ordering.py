@@ -24,8 +24,8 @@ _SAMPLES_PER_SLICE = 20
 
 
 def sort_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort for delivery. Unlike `orderBy`, this lets many equal rows spread over several tasks."""
-    return rows.orderBy(*order, F.spark_partition_id())
+    """Sort for delivery or storage. Unlike `orderBy`, this lets many ties spread over tasks."""
+    return rows.orderBy(*order, F.xxhash64(*rows.columns, F.spark_partition_id()))
 
 
 def nulls_last(*columns: str) -> list[Column]:

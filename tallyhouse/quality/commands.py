@@ -81,3 +81,13 @@ def compare(spark: SparkSession, reports: str, before: str, after: str) -> DataF
     if moved := compared.where(F.col("outcome") != "same").collect():
         raise QualityError([f"{row.table_name}.{row.item} ({row.delta:+})" for row in moved])
     return compared
+
+
+def compare_rows(
+    spark: SparkSession, before: str, after: str, table: str, key: str, reports: str
+) -> None:
+    """Compare a table in two stores by its key, keep the differences, and fail if there are any."""
+    copies = (TableStore(spark, store).read(table) for store in (before, after))
+    differences = migration.compare_rows(*copies, key)
+    if count := TableStore(spark, reports).replace(f"{table}_differences", differences).count():
+        raise QualityError([f"{table} ({count} differing keys)"])

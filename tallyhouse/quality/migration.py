@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingInputError
 from tallyhouse.functions.clock import utc_day
+from tallyhouse.functions.text import names_where
 from tallyhouse.operators.joins import union_all
 from tallyhouse.quality.profiles import count_nulls, count_orphans
 from tallyhouse.session import in_parallel, small_frame
@@ -107,3 +108,22 @@ def compare_audits(before: DataFrame, after: DataFrame, keys: Sequence[str]) ->
     )
     delta = F.coalesce(new, F.lit(0)) - F.coalesce(old, F.lit(0))
     return both.withColumns({"delta": delta, "outcome": outcome})
+
+
+def compare_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """List the keys that differ between two copies of a table, each unique by its non-null `key`.
+
+    Equal audits don't prove equal rows; this does. `outcome` is 'only_before', 'only_after' or
+    'changed', and `changed_columns` names the columns in which a changed row differs.
+    """
+    values = [column for column in before.columns if column != key]
+    both = before.select(key, F.struct(*values).alias("before")).join(
+        after.select(key, F.struct(*values).alias("after")), key, "full"
+    )
+    old, new = F.col("before"), F.col("after")
+    in_both = old.isNotNull() & new.isNotNull()
+    outcome = F.when(in_both, "changed").when(new.isNull(), "only_before").otherwise("only_after")
+    changed = names_where({name: in_both & ~old[name].eqNullSafe(new[name]) for name in values})
+    return both.where(~old.eqNullSafe(new)).select(
+        key, outcome.alias("outcome"), changed.alias("changed_columns")
+    )

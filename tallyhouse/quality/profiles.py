@@ -1,4 +1,4 @@
-"""Measurements of a table that describe it without judging: nulls, keys and orphans."""
+"""Measurements of a table that describe it without judging: nulls, keys, orphans and files."""
 
 from collections.abc import Sequence
 
@@ -81,3 +81,22 @@ def repeated_keys(landed: DataFrame, key: str) -> DataFrame:
         F.max("last_load").alias("last_load"),
     )
     return keys.where(F.col("copies") > 1)
+
+
+def storage_statistics(rows: DataFrame) -> DataFrame:
+    """Count the columns, rows, files and bytes of a table that is read straight from its files.
+
+    No column is read. A file without rows isn't counted.
+    """
+    files = rows.groupBy(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("bytes"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+    ).count()
+    return files.agg(
+        F.lit(len(rows.columns)).alias("column_count"),
+        F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
+        F.count("*").alias("file_count"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("size_bytes"),
+        F.max("written_at").alias("last_written_at"),
+    )

@@ -44,10 +44,10 @@ def with_reasons(shop: Shop) -> DataFrame:
 def screen_orders(store: TableStore, shop: Shop) -> dict[str, int]:
     """Store the clean orders and the quarantine, and return the quarantined rows per reason.
 
-    The two are partitions of one table, so that a single pass writes both.
+    The two are partitions of one table, so that a single pass without a shuffle writes both.
     """
     screened = with_reasons(shop).withColumn("is_clean", F.size("reasons") == 0)
-    store.replace(SCREENED_ORDERS, screened, "is_clean")
+    store.replace(SCREENED_ORDERS, screened, "is_clean", rebalance=False)
     reasons = quarantined_orders(store).select(F.explode("reasons").alias("reason"))
     counts = dict(sorted(reasons.groupBy("reason").count().collect()))
     log.info("quarantined rows per reason: %s", counts)

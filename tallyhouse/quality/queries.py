@@ -11,6 +11,7 @@ from tallyhouse.operators.joins import stack, union_all
 from tallyhouse.quality import batches, declared, migration, profiles, quarantine
 from tallyhouse.quality.suites import Suite, run_suite
 from tallyhouse.quality.validation import POSITIVE_AMOUNTS, validate_tables
+from tallyhouse.schemas import SOURCE_TABLES
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import ParquetFolder, Shop, read_shop, read_table
 from tallyhouse.warehouse.orders import enrich_orders, stage_orders
@@ -139,6 +140,13 @@ def approx_unique_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(estimates, "table_name")
 
 
+def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every source table's columns, rows, files, bytes and last write."""
+    source = ParquetFolder(spark, data_dir)
+    measured = {name: profiles.storage_statistics(source.read(name)) for name in SOURCE_TABLES}
+    return stack(measured, "table_name")
+
+
 def migration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the six warehouse tables, and save a baseline of their sizes, orphans and nulls."""
     warehouse = TableStore.scratch(spark)
@@ -156,3 +164,11 @@ def audit_diff(spark: SparkSession, data_dir: str, baseline_day: date = JUNE_FIR
     reports.replace("baseline", migration.audit_orders(earlier))
     later = migration.audit_orders(shop)
     return migration.compare_audits(reports.read("baseline"), later, ["item"])
+
+
+def migration_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the newest customer extract with the customer master, row by row."""
+    extracts = read_table(spark, data_dir, "customer_snapshots")
+    newest = extracts.where(F.col("load_date") == extracts.agg(F.max("load_date")).scalar())
+    master = read_table(spark, data_dir, "shop_customers")
+    return migration.compare_rows(newest.drop("load_date").distinct(), master, "customer_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.defaults import NOW
 from tallyhouse.functions.clock import HOUR
 from tallyhouse.operators.joins import stack
-from tallyhouse.sensors import readings, replay, series
+from tallyhouse.sensors import delivery, readings, replay, series
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table
 
@@ -56,3 +56,8 @@ def readings_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the readings as keyed JSON messages, each sensor's together and in time order."""
     outbox = replay.write_outbox(TableStore.scratch(spark), _readings(spark, data_dir))
     return outbox.drop("event_time")
+
+
+def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each topic partition's redeliveries, skipped offsets and keys without a sure order."""
+    return delivery.audit_delivery(read_table(spark, data_dir, "sensor_messages"))

@@ -32,5 +32,6 @@ def to_messages(readings: DataFrame) -> DataFrame:
 
 def write_outbox(store: TableStore, readings: DataFrame) -> DataFrame:
     """Store the messages by sensor and time. A busy sensor fills several consecutive files."""
-    order = ["msg_key", "event_time", "reading_id"]
-    return store.replace(OUTBOX, to_messages(readings), cluster_by=order)
+    # Readings are sorted before they are encoded, as they are a fraction of their JSON's size.
+    in_order = readings.orderBy("sensor_id", "event_time", "reading_id")
+    return store.replace(OUTBOX, to_messages(in_order))

@@ -79,14 +79,18 @@ class Workspace:
     def query(self, sql: str) -> DataFrame:
         """Run a query over the tables, which it names as they are listed.
 
-        The tables it mentions become temporary views of the session. Only a query is valid within
-        parentheses, so a statement that would change something is refused.
+        The tables that it mentions are bound for this query alone, so the session's own views stay
+        as they are. Only a query is valid within parentheses; a statement that would change
+        something is refused.
         """
         words = set(re.findall(r"\w+", sql.lower()))
-        for name in set().union(*self.list_tables().values()):
-            if name.lower() in words:
-                self.table(name).createOrReplaceTempView(name)
+        available = set().union(*self.list_tables().values())
+        names = sorted(name for name in available if name.lower() in words)
+        bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in names)
+        query = f"(\n{sql.strip().rstrip(';')}\n)"
+        if names:
+            query = f"WITH {bindings} " + query.replace("{", "{{").replace("}", "}}")
         try:
-            return self.source.spark.sql(f"(\n{sql.strip().rstrip(';')}\n)")
+            return self.source.spark.sql(query, **{name: self.table(name) for name in names})
         except AnalysisException as error:
             raise UsageError(f"cannot run the query: {error.getMessage()}") from error

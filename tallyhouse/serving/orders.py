@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import UsageError
 from tallyhouse.operators.dedup import greatest_per_key
+from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.ordering import nulls_last, with_running_totals
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Shop
@@ -75,8 +76,8 @@ def _deep_page(enriched: DataFrame, first: int, last: int) -> DataFrame:
 
 def look_up_orders(shop: Shop, wanted: DataFrame) -> DataFrame:
     """Return the newest version of each distinct `order_id` in `wanted`, or that it isn't found."""
-    ids = materialize(wanted.select("order_id").dropna().distinct(), "wanted-ids")
-    versions = without_cancelled(shop.orders).join(ids, "order_id", "left_semi")
+    ids = wanted.select("order_id").where(F.isnotnull("order_id")).distinct()
+    versions = join_null_safe(without_cancelled(shop.orders), ids, ["order_id"], "left_semi")
     newest = greatest_per_key(
         versions.select("order_id", *_VERSION_ORDER), ["order_id"], _VERSION_ORDER
     )

@@ -1,7 +1,7 @@
 """Row-level changes to stored tables. Each rewrites only the folders that hold affected rows."""
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import instant
 from tallyhouse.operators.joins import join_null_safe
-from tallyhouse.session import only_row
+from tallyhouse.session import cached, only_row
 from tallyhouse.sources.store import WRITE_ID, Partition, Snapshot, Transaction, partition_text
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -34,7 +34,10 @@ def not_yet_stored(
     stored = state.read(name)
     for column, (lowest, highest) in ranges.items():
         stored = stored.where(F.col(column).between(lowest, highest))
-    return join_null_safe(rows, stored.select(*keys), keys, "left_anti")
+    # An anti join can broadcast only its right side. Narrowing that side first lets a small batch
+    # be checked without shuffling the table.
+    known = join_null_safe(stored.select(*keys), rows.select(*keys).distinct(), keys, "left_semi")
+    return join_null_safe(rows, known, keys, "left_anti")
 
 
 def upsert(
@@ -49,7 +52,7 @@ def upsert(
 
     By default, updates take the place of the stored rows with their keys. With `resolve`, stored
     rows and updates are put together, and it reduces them to one row per key. A table without
-    partitions is rewritten whole.
+    partitions is rewritten whole. `updates` is read up to three times; cache it if it is costly.
     """
     if name not in changes:
         return changes.replace(name, resolve(updates) if resolve else updates, partition_by)
@@ -77,7 +80,7 @@ def add_totals(
     partition_by: str | None = None,
     derived: Mapping[str, Column] | None = None,
 ) -> None:
-    """Add counts and sums to those stored under the same keys.
+    """Add counts and sums, one row per key, to those stored under the same keys.
 
     `derived` are further columns, such as means, that are computed anew from the sums.
     """
@@ -87,7 +90,21 @@ def add_totals(
         sums = (F.sum(m.name).cast(m.dataType).alias(m.name) for m in measures)
         return rows.groupBy(*keys).agg(*sums).withColumns(derived or {})
 
-    upsert(changes, name, totals.withColumns(derived or {}), keys, summed, partition_by)
+    if name not in changes:
+        changes.replace(name, totals.withColumns(derived or {}), partition_by)
+        return
+    with cached(totals.withColumns(derived or {})) as updates:
+        upsert(changes, name, updates, keys, summed, partition_by)
+
+
+def delete_where(
+    changes: Transaction, name: str, unwanted: Column, partitions: Sequence[Partition] | None = None
+) -> None:
+    """Take out the rows for which a condition is true, optionally only in some partitions."""
+    candidates = changes.folders(name, partitions)
+    if touched := folders_where(changes, name, candidates, lambda rows: rows.where(unwanted)):
+        kept = changes.scan(name, touched).where(~unwanted.eqNullSafe(True)).drop(WRITE_ID)
+        changes.append(name, kept, instead_of=touched)
 
 
 def expire_before(changes: Transaction, name: str, time: str, cutoff: datetime) -> None:
@@ -97,17 +114,13 @@ def expire_before(changes: Transaction, name: str, time: str, cutoff: datetime)
     """
     last_day = cutoff.astimezone(UTC).date()
     changes.drop_partitions(name, [day for day in changes.days(name) if day < last_day])
-    expired = F.col(time) < instant(cutoff)
-    candidates = changes.folders(name, [last_day])
-    if touched := folders_where(changes, name, candidates, lambda rows: rows.where(expired)):
-        kept = changes.scan(name, touched).where(~expired).drop(WRITE_ID)
-        changes.append(name, kept, instead_of=touched)
+    delete_where(changes, name, F.col(time) < instant(cutoff), [last_day])
 
 
-def merge_folders(changes: Transaction, name: str) -> int:
-    """Rewrite the partitions that appends have spread over several folders; count the folders."""
+def merge_folders(changes: Transaction, name: str, leave: Collection[str] = ()) -> int:
+    """Merge each partition's folders, other than those in `leave`, and count how many went."""
     by_partition = defaultdict(list)
-    for folder in changes.folders(name):
+    for folder in sorted(set(changes.folders(name)) - set(leave)):
         by_partition[folder.partition("/")[2]].append(folder)
     crowded = [folder for group in by_partition.values() if len(group) > 1 for folder in group]
     if crowded:

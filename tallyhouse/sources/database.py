@@ -39,7 +39,10 @@ class Database:
         return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Truncate and reload tables, which keeps their keys, indexes and grants."""
+        """Truncate and reload tables, which keeps their keys, indexes and grants.
+
+        Each task commits its own rows, so readers see a table fill up. After a failure, run again.
+        """
         for name, rows in tables.items():
             rows.write.format("jdbc").mode("overwrite").options(
                 **self._options(

@@ -30,14 +30,17 @@ def open_target(spark: SparkSession, location: str) -> Target:
     return _database(spark, location) if is_database else TableStore(spark, location)
 
 
-def open_topic(spark: SparkSession, location: str, since: datetime | None = None) -> DataFrame:
+def open_topic(
+    spark: SparkSession, location: str, batch_size: int | None = None, since: datetime | None = None
+) -> DataFrame:
     """Stream sensor messages from a folder, or from `kafka://<servers>/<topic>`.
 
-    `since` lets a new Kafka consumer skip older records; a folder is always read whole.
+    `batch_size` bounds the files, or the Kafka records, of a micro-batch. `since` lets a new Kafka
+    consumer skip older records; a folder is always read whole.
     """
     if location.startswith(_KAFKA):
-        return kafka_feed(spark, kafka_options(*kafka_address(location), since))
-    return file_feed(spark, location, "sensor_messages")
+        return kafka_feed(spark, kafka_options(*kafka_address(location), since, batch_size))
+    return file_feed(spark, location, "sensor_messages", batch_size)
 
 
 def kafka_address(location: str) -> tuple[str, str]:

@@ -12,6 +12,7 @@ commit.
 """
 
 import json
+from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -21,7 +22,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from tallyhouse.errors import ConcurrentWriteError, MissingInputError
 from tallyhouse.functions.clock import utc_now
@@ -125,14 +126,14 @@ class Transaction(Snapshot):
     """
 
     def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        cluster_by: Sequence[str] = (),
+        self, name: str, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True
     ) -> DataFrame:
-        """Make `rows` the whole table. With `cluster_by`, each file holds one sorted range."""
-        return self._write(name, rows, partition_by, cluster_by, keep=[])
+        """Make `rows` the whole table.
+
+        A partitioned table is rebalanced first, which gives each partition few files and yet splits
+        a hot one over many tasks. Switch that off for rows that are laid out already.
+        """
+        return self._write(name, rows, partition_by, keep=[], rebalance=rebalance)
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side."""
@@ -155,7 +156,7 @@ class Transaction(Snapshot):
                 f"cannot add {rows.schema.simpleString()} to {name} {stored.simpleString()}"
             )
         keep = sorted(set(entry.folders) - set(instead_of))
-        return self._write(name, rows.select(*stored.names), entry.partition_by, (), keep)
+        return self._write(name, rows.select(*stored.names), entry.partition_by, keep)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str, partitions: Collection[Partition]
@@ -174,23 +175,14 @@ class Transaction(Snapshot):
         name: str,
         rows: DataFrame,
         partition_by: str | None,
-        cluster_by: Sequence[str],
         keep: list[str],
+        rebalance: bool = True,
     ) -> DataFrame:
-        partitioning = [partition_by] if partition_by else []
-        if cluster_by:
-            layout = [*partitioning, *cluster_by]
-            # The last key lets the copies of a hot row spread over neighbouring files.
-            spread = rows.repartitionByRange(*layout, F.spark_partition_id())
-            rows = spread.sortWithinPartitions(*layout)
-        elif partition_by and rows.schema[partition_by].dataType != BooleanType():
-            # Gives each partition few files, yet splits a hot one over many tasks. Two partitions
-            # aren't worth the shuffle.
+        if partition_by and rebalance:
             rows = rows.hint("rebalance", partition_by)
-
         folder = f"{WRITE_ID}={uuid4().hex[:16]}"
         path = f"{self.root}/{name}/{folder}"
-        rows.write.partitionBy(*partitioning).parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
         written = [folder]
         if partition_by:
             parts = files.list_names(self.spark, path, prefix=f"{partition_by}=")
@@ -215,12 +207,28 @@ class TableStore:
 
     def latest(self) -> Snapshot:
         """Return the current state, which has no tables before the first commit."""
-        return next(self._history(), Snapshot(self.spark, self.root))
-
-    def as_of(self, moment: datetime) -> Snapshot:
-        """Return the state that a reader saw at a past time."""
-        earlier = (state for state in self._history() if state.committed_at <= moment)
-        return next(earlier, Snapshot(self.spark, self.root))
+        return self.at_version(self._latest_version())
+
+    def as_of(self, moment: datetime, inclusive: bool = True) -> Snapshot:
+        """Return the state that a reader saw at a past time, or just before it."""
+        search = bisect_right if inclusive else bisect_left
+        versions = range(1, self._latest_version() + 1)
+        found = search(versions, moment, key=lambda version: self.at_version(version).committed_at)
+        return self.at_version(found)
+
+    def at_version(self, version: int) -> Snapshot:
+        """Return the state after so many commits."""
+        if version == 0:
+            return Snapshot(self.spark, self.root)
+        commit = json.loads(files.read_text(self.spark, self._commit_path(version)))
+        return Snapshot(
+            self.spark,
+            self.root,
+            version,
+            datetime.fromisoformat(commit["committed_at"]),
+            {name: TableEntry(**entry) for name, entry in commit["tables"].items()},
+            commit["progress"],
+        )
 
     def read(self, name: str) -> DataFrame:
         """Read a table as it is now."""
@@ -232,41 +240,36 @@ class TableStore:
         changes = Transaction(**vars(self.latest()))
         yield changes
         commit = {
-            "version": changes.version + 1,
             "committed_at": utc_now().isoformat(),
             "tables": {name: asdict(entry) for name, entry in changes.tables.items()},
             "progress": changes.progress,
         }
-        path = f"{self.root}/_commits/{commit['version']:010d}.json"
+        path = self._commit_path(changes.version + 1)
         if not files.publish_text(self.spark, path, json.dumps(commit)):
             raise ConcurrentWriteError(f"{self.root} was changed by another job")
 
     def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        cluster_by: Sequence[str] = (),
+        self, name: str, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True
     ) -> DataFrame:
         """Replace one table in a commit of its own, and return it as stored."""
         with self.transaction() as changes:
-            return changes.replace(name, rows, partition_by, cluster_by)
+            return changes.replace(name, rows, partition_by, rebalance)
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables in one commit, and return them as stored."""
         with self.transaction() as changes:
             return changes.replace_tables(tables)
 
-    def _history(self) -> Iterator[Snapshot]:
-        """Yield every committed state, newest first."""
-        for name in reversed(files.list_names(self.spark, f"{self.root}/_commits")):
-            if name.endswith(".json"):
-                commit = json.loads(files.read_text(self.spark, f"{self.root}/_commits/{name}"))
-                yield Snapshot(
-                    self.spark,
-                    self.root,
-                    commit["version"],
-                    datetime.fromisoformat(commit["committed_at"]),
-                    {table: TableEntry(**entry) for table, entry in commit["tables"].items()},
-                    commit["progress"],
-                )
+    def _commit_path(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:010d}.json"
+
+    def _latest_version(self) -> int:
+        """Probe for the last commit. A stream makes thousands a day, too many to list each time."""
+
+        def is_free(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(version))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1

@@ -1 +1 @@
-"""Structured Streaming jobs. Their results don't depend on batching, lateness or restarts."""
+"""Structured Streaming jobs that write each record exactly once, however they are restarted."""

@@ -3,32 +3,40 @@
 A feed is a folder in which Parquet files land; a topic may also be `kafka://<servers>/<topic>`.
 A run ends once the waiting records are consumed. With `every`, it looks for new ones every so many
 seconds until it gets SIGINT or SIGTERM. Either way, the next run goes on where this one stopped.
+`batch_size` bounds the files, or the Kafka records, that one micro-batch takes of a backlog.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.monitoring.requests import RolloutGate
 from tallyhouse.sources.feeds import file_feed
 from tallyhouse.sources.locations import open_source, open_topic
 from tallyhouse.sources.store import TableStore
-from tallyhouse.streaming import readings, totals
+from tallyhouse.streaming import health, readings, totals
 from tallyhouse.streaming.fan_out import SINKS, FanOut
 from tallyhouse.streaming.runner import run_sinks, stop_on_signals
 from tallyhouse.streaming.topic import join_group, key_count_sink, reading_sink, received_since
 
+Seconds = float | None
+Size = int | None
 
-def _run(name: str, sink: DataStreamWriter, every: float | None) -> None:
+
+def _run(name: str, sink: DataStreamWriter, every: Seconds) -> None:
     with stop_on_signals() as stop:
         run_sinks({name: sink}, every, stop)
 
 
-def decode(spark: SparkSession, topic: str, store: str, every: float | None = None) -> None:
+def decode(
+    spark: SparkSession, topic: str, store: str, every: Seconds = None, batch_size: Size = None
+) -> None:
     """Decode the sensor topic into typed readings and rejects."""
-    _run("decode", reading_sink(open_topic(spark, topic), TableStore(spark, store)), every)
+    messages = open_topic(spark, topic, batch_size)
+    _run("decode", reading_sink(messages, TableStore(spark, store)), every)
 
 
 def sinks(
@@ -36,11 +44,12 @@ def sinks(
     topic: str,
     root: str,
     only: Sequence[Literal["documents", "timeseries"]] = SINKS,
-    every: float | None = None,
+    every: Seconds = None,
+    batch_size: Size = None,
 ) -> None:
     """Run the document and time-series sinks, each with its own store under `root`."""
     with stop_on_signals() as stop:
-        FanOut(spark, root).run(open_topic(spark, topic), only, every, stop)
+        FanOut(spark, root).run(open_topic(spark, topic, batch_size), only, every, stop)
 
 
 def count_keys(
@@ -49,48 +58,67 @@ def count_keys(
     store: str,
     now: datetime,
     start: Literal["earliest", "latest"] = "earliest",
-    every: float | None = None,
+    every: Seconds = None,
+    batch_size: Size = None,
 ) -> None:
     """Count the topic's records per key. `start` matters only on a store's first run."""
     group = TableStore(spark, store)
     since = join_group(group, now if start == "latest" else None)
-    messages = received_since(open_topic(spark, topic, since), since)
+    messages = received_since(open_topic(spark, topic, batch_size, since), since)
     _run("count_keys", key_count_sink(messages, group), every)
 
 
-def _readings(spark: SparkSession, feed: str) -> DataFrame:
-    return file_feed(spark, feed, "sensor_readings")
-
-
-def hourly_means(spark: SparkSession, feed: str, store: str, every: float | None = None) -> None:
+def hourly_means(
+    spark: SparkSession, feed: str, store: str, every: Seconds = None, batch_size: Size = None
+) -> None:
     """Keep hourly means per sensor, and divert the readings that arrive too late."""
-    sink = readings.hourly_means_sink(_readings(spark, feed), TableStore(spark, store))
-    _run("hourly_means", sink, every)
+    stream = file_feed(spark, feed, "sensor_readings", batch_size)
+    _run("hourly_means", readings.hourly_means_sink(stream, TableStore(spark, store)), every)
 
 
-def latest(spark: SparkSession, feed: str, store: str, every: float | None = None) -> None:
+def latest(
+    spark: SparkSession, feed: str, store: str, every: Seconds = None, batch_size: Size = None
+) -> None:
     """Keep each sensor's newest reading."""
-    sink = readings.latest_reading_sink(_readings(spark, feed), TableStore(spark, store))
-    _run("latest", sink, every)
+    stream = file_feed(spark, feed, "sensor_readings", batch_size)
+    _run("latest", readings.latest_reading_sink(stream, TableStore(spark, store)), every)
 
 
-def deduplicate(spark: SparkSession, feed: str, store: str, every: float | None = None) -> None:
+def deduplicate(
+    spark: SparkSession, feed: str, store: str, every: Seconds = None, batch_size: Size = None
+) -> None:
     """Keep each reading exactly once."""
-    sink = readings.distinct_reading_sink(_readings(spark, feed), TableStore(spark, store))
-    _run("deduplicate", sink, every)
+    stream = file_feed(spark, feed, "sensor_readings", batch_size)
+    _run("deduplicate", readings.distinct_reading_sink(stream, TableStore(spark, store)), every)
 
 
-def request_metrics(spark: SparkSession, feed: str, store: str, every: float | None = None) -> None:
+def request_metrics(
+    spark: SparkSession, feed: str, store: str, every: Seconds = None, batch_size: Size = None
+) -> None:
     """Keep each endpoint's request figures per minute."""
-    requests = file_feed(spark, feed, "api_requests")
+    requests = file_feed(spark, feed, "api_requests", batch_size)
     _run("request_metrics", totals.request_metrics_sink(requests, TableStore(spark, store)), every)
 
 
+def service_health(
+    spark: SparkSession, feed: str, store: str, every: Seconds = None, batch_size: Size = None
+) -> None:
+    """Keep each service's success and error verdicts over its last two minutes."""
+    requests = file_feed(spark, feed, "api_requests", batch_size)
+    sink = health.service_health_sink(requests, TableStore(spark, store), RolloutGate())
+    _run("service_health", sink, every)
+
+
 def category_revenue(
-    spark: SparkSession, feed: str, source: str, store: str, every: float | None = None
+    spark: SparkSession,
+    feed: str,
+    source: str,
+    store: str,
+    every: Seconds = None,
+    batch_size: Size = None,
 ) -> None:
     """Keep the revenue per category and day, with the products of `source`."""
-    orders = file_feed(spark, feed, "raw_orders")
+    orders = file_feed(spark, feed, "raw_orders", batch_size)
     products = open_source(spark, source).read("shop_products")
     sink = totals.category_revenue_sink(orders, products, TableStore(spark, store))
     _run("category_revenue", sink, every)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import json_number, json_object, json_string, parse_iso_time
+from tallyhouse.functions.parsing import json_string, parse_iso_time, with_json_object
 
 # The fields of a message, each with the column it fills.
 MESSAGE_FIELDS = {
@@ -15,6 +15,9 @@ MESSAGE_FIELDS = {
     "humidity": "humidity",
     "timestamp": "event_time",
 }
+MESSAGE_SCHEMA = (
+    "sensor_id variant, location variant, temperature double, humidity double, timestamp string"
+)
 
 
 def decode(messages: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -24,17 +27,15 @@ def decode(messages: DataFrame, required: Sequence[str]) -> DataFrame:
     message is rejected.
     """
     payload = F.col("payload")
-    parsed = messages.withColumn("payload", json_object(F.col("msg_value"), list(MESSAGE_FIELDS)))
-    typed = parsed.withColumns(
+    typed = with_json_object(messages, "payload", "msg_value", MESSAGE_SCHEMA).withColumns(
         {
             "sensor_id": json_string(payload["sensor_id"]),
             "location": json_string(payload["location"]),
-            "temperature": json_number(payload["temperature"]),
-            "humidity": json_number(payload["humidity"]),
-            "event_time": json_string(payload["timestamp"]),
+            "temperature": payload["temperature"],
+            "humidity": payload["humidity"],
+            "event_time": parse_iso_time(payload["timestamp"]),
         }
-    ).withColumn("event_time", parse_iso_time(F.col("event_time")))
-
+    )
     reason = F.when(payload.isNull(), "not a JSON object")
     for field in required:
         reason = reason.when(F.isnull(MESSAGE_FIELDS[field]), f"no usable {field}")

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.defaults import NOW
+from tallyhouse.monitoring.requests import RolloutGate
 from tallyhouse.operators.joins import stack
 from tallyhouse.sources.feeds import file_feed
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import ParquetFolder, read_table
-from tallyhouse.streaming import readings, topic, totals
+from tallyhouse.streaming import health, readings, topic, totals
 from tallyhouse.streaming.runner import run_sinks
 
 
@@ -92,6 +93,12 @@ def stream_request_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each service's last two minutes every 30 seconds, as a running rollout would."""
+    sink = partial(health.service_health_sink, gate=RolloutGate())
+    return _drain(spark, data_dir, "api_requests", sink).read(health.SERVICE_HEALTH).drop("day")
+
+
 def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the revenue per category and day current as order files land."""
     products = read_table(spark, data_dir, "shop_products")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.clock import HOUR, shifted, utc_day, window_start
 from tallyhouse.functions.measures import finite
 from tallyhouse.sensors.series import FIELDS
-from tallyhouse.session import run_together
+from tallyhouse.session import cached, run_together
 from tallyhouse.sources.changes import add_totals, upsert
 from tallyhouse.sources.store import TableStore, Transaction
 from tallyhouse.streaming.ledger import Ledger
@@ -74,7 +74,8 @@ def latest_reading_sink(readings: DataFrame, store: TableStore) -> DataStreamWri
     )
 
     def write_batch(changes: Transaction, updated: DataFrame) -> None:
-        upsert(changes, LATEST, updated, ["sensor_id"])
+        with cached(updated):
+            upsert(changes, LATEST, updated, ["sensor_id"])
 
     return exactly_once(state, store, write_batch).outputMode("update")
 

@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.errors import JobError
-from tallyhouse.sources.store import TableStore, Transaction
+from tallyhouse.sources.changes import merge_folders
+from tallyhouse.sources.store import Snapshot, TableStore, Transaction
 
 log = logging.getLogger(__name__)
 
 BatchWriter = Callable[[Transaction, DataFrame], object]
 
+# Every micro-batch adds small folders, so those of this many commits are merged from time to time.
+COMMITS_PER_MERGE = 50
+
 _LAST_BATCH = "last_batch_id"
 _SECONDS_BETWEEN_LOOKS = 1
 
@@ -36,11 +40,18 @@ def exactly_once(stream: DataFrame, store: TableStore, write: BatchWriter) -> Da
         with store.transaction() as changes:
             write(changes, batch)
             changes.progress[_LAST_BATCH] = batch_id
+            if (changes.version + 1) % COMMITS_PER_MERGE == 0:
+                _merge_since(changes, store.at_version(changes.version + 1 - COMMITS_PER_MERGE))
 
     writer = stream.writeStream.foreachBatch(commit)
     return writer.option("checkpointLocation", f"{store.root}/_checkpoint")
 
 
+def _merge_since(changes: Transaction, earlier: Snapshot) -> None:
+    for name in list(changes.tables):
+        merge_folders(changes, name, leave=earlier.folders(name) if name in earlier else ())
+
+
 def run_sinks(
     sinks: Mapping[str, DataStreamWriter], every: float | None = None, stop: Event | None = None
 ) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import date_key, utc_day, utc_month
+from tallyhouse.operators.ordering import sort_rows
 from tallyhouse.sources.store import TableStore
 from tallyhouse.warehouse.orders import without_cancelled
 
@@ -17,7 +18,8 @@ def write_clustered_facts(store: TableStore, orders: DataFrame) -> None:
     facts = without_cancelled(orders).withColumns(
         {"date_key": date_key(utc_day("order_date")), "order_month": utc_month("order_date")}
     )
-    store.replace(CLUSTERED_FACTS, facts, "order_month", cluster_by=["date_key", "customer_id"])
+    clustered = sort_rows(facts, "order_month", "date_key", "customer_id")
+    store.replace(CLUSTERED_FACTS, clustered, "order_month", rebalance=False)
 
 
 def read_date_range(store: TableStore, first: date, last: date) -> DataFrame:
