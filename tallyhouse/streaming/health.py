@@ -8,10 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.clock import HOUR, utc_day
 from tallyhouse.monitoring.requests import RolloutGate, is_server_error
-from tallyhouse.session import cached
-from tallyhouse.sources.changes import upsert
-from tallyhouse.sources.store import TableStore, Transaction
-from tallyhouse.streaming.runner import exactly_once
+from tallyhouse.sources.store import TableStore
+from tallyhouse.streaming.runner import upserting
 
 SERVICE_HEALTH = "service_health"
 
@@ -49,10 +47,4 @@ def service_health_sink(
             utc_day("window.end").alias("day"),
         )
     )
-
-    def write_batch(changes: Transaction, updated: DataFrame) -> None:
-        keys = ["service", "evaluated_at", "day"]
-        with cached(updated):
-            upsert(changes, SERVICE_HEALTH, updated, keys, partition_by="day")
-
-    return exactly_once(evaluations, store, write_batch).outputMode("update")
+    return upserting(evaluations, store, SERVICE_HEALTH, ["service", "evaluated_at", "day"], "day")

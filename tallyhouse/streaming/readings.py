@@ -9,11 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.clock import HOUR, shifted, utc_day, window_start
 from tallyhouse.functions.measures import finite
 from tallyhouse.sensors.series import FIELDS
-from tallyhouse.session import cached, run_together
-from tallyhouse.sources.changes import add_totals, upsert
+from tallyhouse.session import run_together
+from tallyhouse.sources.changes import add_totals
 from tallyhouse.sources.store import TableStore, Transaction
 from tallyhouse.streaming.ledger import Ledger
-from tallyhouse.streaming.runner import exactly_once
+from tallyhouse.streaming.runner import exactly_once, upserting
 
 HOURLY_MEANS = "hourly_means"
 LATE_READINGS = "late_readings"
@@ -72,12 +72,7 @@ def latest_reading_sink(readings: DataFrame, store: TableStore) -> DataStreamWri
         .select("*", "newest.*")
         .select("sensor_id", *columns, "event_time", "readings_seen")
     )
-
-    def write_batch(changes: Transaction, updated: DataFrame) -> None:
-        with cached(updated):
-            upsert(changes, LATEST, updated, ["sensor_id"])
-
-    return exactly_once(state, store, write_batch).outputMode("update")
+    return upserting(state, store, LATEST, ["sensor_id"])
 
 
 def distinct_reading_sink(readings: DataFrame, store: TableStore) -> DataStreamWriter:

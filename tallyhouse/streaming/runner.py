@@ -6,7 +6,7 @@ holds its position in the stream.
 
 import logging
 import signal
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Event
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.errors import JobError
-from tallyhouse.sources.changes import merge_folders
+from tallyhouse.sources.changes import merge_folders, upsert
 from tallyhouse.sources.store import Snapshot, TableStore, Transaction
 
 log = logging.getLogger(__name__)
@@ -47,6 +47,25 @@ def exactly_once(stream: DataFrame, store: TableStore, write: BatchWriter) -> Da
     return writer.option("checkpointLocation", f"{store.root}/_checkpoint")
 
 
+def upserting(
+    aggregate: DataFrame,
+    store: TableStore,
+    name: str,
+    keys: Sequence[str],
+    partition_by: str | None = None,
+) -> DataStreamWriter:
+    """Return a sink that keeps a table current with the changed rows of a streaming aggregate."""
+
+    def write_batch(changes: Transaction, changed: DataFrame) -> None:
+        rows = changed.hint("rebalance")
+        if name in changes:
+            # An upsert reads its input several times, and each read would update the state again.
+            rows = changes.replace(f"_{name}_changes", rows)
+        upsert(changes, name, rows, keys, partition_by=partition_by)
+
+    return exactly_once(aggregate, store, write_batch).outputMode("update")
+
+
 def _merge_since(changes: Transaction, earlier: Snapshot) -> None:
     for name in list(changes.tables):
         merge_folders(changes, name, leave=earlier.folders(name) if name in earlier else ())

@@ -30,9 +30,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert result.dtypes == types, f"{result.dtypes} != {types}"
 
     found, wanted = _sorted_rows(result.toArrow()), _sorted_rows(expected)
-    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+    assert len(found) == len(wanted), f"{data_dir}: {len(found)} rows instead of {len(wanted)}"
     for ours, theirs in zip(found, wanted, strict=True):
-        assert ours == theirs or all(map(_same, ours, theirs)), f"{ours} != {theirs}"
+        assert ours == theirs or all(map(_same, ours, theirs)), f"{data_dir}: {ours} != {theirs}"
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
