@@ -17,7 +17,7 @@ _TIME = r"\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 # Possessive quantifiers keep the matcher from recursing on very long cells.
 _CSV_CELL = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-_JSON_SPACE = " \t\r\n"
+_LAST_BRACE = r"\}[ \t\r\n]*+\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -72,13 +72,10 @@ def with_json_object(rows: DataFrame, name: str, text: str, fields: str) -> Data
     where the text does.
     """
     seal = F.xxhash64(text)
-    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
-    members = F.btrim(F.left(trimmed, F.length(trimmed) - 1), F.lit(_JSON_SPACE))
-    comma = F.when(members == "{", "").otherwise(",")
-    sealed = F.concat(members, comma, F.lit('"_seal":'), seal, F.lit("}"))
-    parsed = F.from_json(
-        F.when(trimmed.endswith("}"), sealed), f"{fields}, _seal bigint", _STRICT_JSON
-    )
+    comma = F.when(F.col(text).contains(":"), ",").otherwise("")
+    ending = F.concat(comma, F.lit('"_seal":'), seal, F.lit("}"))
+    sealed = F.regexp_replace(text, _LAST_BRACE, ending)
+    parsed = F.from_json(sealed, f"{fields}, _seal bigint", _STRICT_JSON)
     whole = F.when(F.col(name)["_seal"] == seal, F.col(name).dropFields("_seal"))
     return rows.withColumn(name, parsed).withColumn(name, whole)
 

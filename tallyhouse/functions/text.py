@@ -21,8 +21,9 @@ def slug(text: Column | str) -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """Return the sorted names of the conditions that are true. A null condition is not."""
-    names = [F.when(conditions[name], name) for name in sorted(conditions)]
-    return F.array_compact(F.array(*names).cast("array<string>"))
+    names = [F.when(conditions[name], name).otherwise("") for name in sorted(conditions)]
+    # Unlike `array_compact`, this stays within generated code.
+    return F.array_remove(F.array(*names).cast("array<string>"), "")
 
 
 def hmac_sha256(text: Column, secret: bytes) -> Column:

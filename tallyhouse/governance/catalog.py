@@ -13,6 +13,7 @@ from tallyhouse.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 LISTING = "catalog_listing"
+FRESHNESS = "dataset_freshness"
 PAYLOAD_FOLDER = "payload_folder"
 
 DEFAULT_SCHEMA = "public"

@@ -1,16 +1,21 @@
 """Governance commands. A source is a Parquet folder or a JDBC URL."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import UsageError
+from tallyhouse.errors import QualityError, UsageError
 from tallyhouse.governance import catalog, erasure, lineage, masking
 from tallyhouse.sources.locations import open_source
 from tallyhouse.sources.store import TableStore
 
 
+def _catalog_and_runs(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    opened = open_source(spark, source)
+    return opened.read("catalog_datasets"), opened.read("lineage_runs")
+
+
 def register(spark: SparkSession, source: str, store: str) -> None:
     """Write the catalog listing, and each dataset's registration payload as JSON."""
     catalog.register(TableStore(spark, store), open_source(spark, source).read("catalog_datasets"))
@@ -18,11 +23,24 @@ def register(spark: SparkSession, source: str, store: str) -> None:
 
 def impact(spark: SparkSession, source: str, store: str) -> DataFrame:
     """Store every dataset's dependants, and show the datasets with the widest reach first."""
-    datasets, runs = map(open_source(spark, source).read, ("catalog_datasets", "lineage_runs"))
-    reach = lineage.analyse_impact(TableStore(spark, store), datasets, runs)
+    reach = lineage.analyse_impact(TableStore(spark, store), *_catalog_and_runs(spark, source))
     return reach.orderBy(F.desc("downstream_count"), "dataset_id")
 
 
+def trace(spark: SparkSession, source: str, dataset_id: int) -> DataFrame:
+    """Show what feeds one dataset and what depends on it, nearest first."""
+    related = lineage.trace(*_catalog_and_runs(spark, source), dataset_id)
+    return related.orderBy("direction", "hops", "dataset_id")
+
+
+def check_freshness(spark: SparkSession, source: str, store: str, now: datetime) -> None:
+    """Store every dataset's age against its limit, and fail if any is stale."""
+    ages = catalog.freshness(*_catalog_and_runs(spark, source), now)
+    report = TableStore(spark, store).replace(catalog.FRESHNESS, ages)
+    if stale := report.where(F.col("state") == "stale").count():
+        raise QualityError([f"freshness ({stale} stale datasets)"])
+
+
 def mask(spark: SparkSession, source: str, store: str, table: str = "shop_customers") -> None:
     """Publish a masked copy of a table. Needs the setting spark.tallyhouse.masking.secret."""
     secret = spark.conf.get(masking.SECRET_SETTING, None)

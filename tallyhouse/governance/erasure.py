@@ -34,7 +34,8 @@ def store_customer_tables(store: TableStore, source: Source, as_of: date, bucket
     with store.transaction() as changes:
 
         def copy(name: str) -> None:
-            changes.replace(name, source.read(name).withColumn(_BUCKET, bucket), _BUCKET)
+            rows = source.read(name).withColumn(_BUCKET, bucket)
+            changes.replace(name, rows, _BUCKET, rebalance=False)
 
         whole = {
             "shop_products": source.read("shop_products"),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.governance.catalog import has_pii
 from tallyhouse.operators import graph
+from tallyhouse.operators.joins import stack
+from tallyhouse.session import small_frame
 from tallyhouse.sources.store import TableStore
 
 DEPENDANTS = "dataset_dependants"
@@ -29,6 +31,20 @@ def downstream(runs: DataFrame) -> DataFrame:
     return graph.shortest_paths(_links(runs)).toDF("dataset_id", "dependant_id", "hops")
 
 
+def trace(datasets: DataFrame, runs: DataFrame, dataset_id: int) -> DataFrame:
+    """List the other datasets upstream and downstream of one, without working out all pairs."""
+    start = small_frame(runs.sparkSession, [(dataset_id,)], "node_id bigint")
+    forward = _links(runs)
+    directions = {"upstream": forward.toDF("target_id", "source_id"), "downstream": forward}
+    reached = {name: graph.nearest_origins(links, start) for name, links in directions.items()}
+    return (
+        stack(reached, "direction")
+        .where(F.col("hops") > 0)
+        .select(F.col("node_id").alias("dataset_id"), "direction", "hops")
+        .join(datasets.select("dataset_id", "name", "owner"), "dataset_id", "left")
+    )
+
+
 def analyse_impact(store: TableStore, datasets: DataFrame, runs: DataFrame) -> DataFrame:
     """Store each dataset's dependants, and count the datasets and owners a change would reach."""
     dependants = store.replace(DEPENDANTS, downstream(runs))

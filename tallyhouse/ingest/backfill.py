@@ -41,6 +41,17 @@ def restate_days(
         start = stop
 
 
+def fill_gaps(store: TableStore, orders: DataFrame, first: date, end: date) -> list[date]:
+    """Load the days from `first` up to `end` that the table lacks, and return those with orders."""
+    with store.transaction() as changes:
+        present = changes.days(ORDERS_BY_DAY)
+        if missing := sorted(set(days_between(first, end)) - set(present)):
+            in_span = within_days("order_date", missing[0], missing[-1] + DAY)
+            rows = dated_orders(orders).where(in_span & F.col("order_day").isin(missing))
+            changes.append(ORDERS_BY_DAY, rows, "order_day")
+        return sorted(set(changes.days(ORDERS_BY_DAY)) - set(present))
+
+
 def missing_days(rows: DataFrame, day: str) -> DataFrame:
     """Return each run of days without rows between a table's first day and its last."""
     days = rows.select(day).distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingInputError, QualityError
 from tallyhouse.ingest import incremental, merges, order_files
-from tallyhouse.ingest.backfill import restate_days
+from tallyhouse.ingest.backfill import fill_gaps, restate_days
 from tallyhouse.ingest.extract import extract_shop
 from tallyhouse.sources.locations import open_source
 from tallyhouse.sources.raw_zone import RawDay, inventory, latest_day
@@ -75,6 +75,12 @@ def backfill(spark: SparkSession, source: str, warehouse: str, first: date, end:
     restate_days(TableStore(spark, warehouse), orders, first, end)
 
 
+def load_missing(spark: SparkSession, source: str, warehouse: str, first: date, end: date) -> str:
+    """Load the order days from `first` up to `end` that are missing, and leave the others alone."""
+    orders = open_source(spark, source).read("raw_orders")
+    return f"loaded {len(fill_gaps(TableStore(spark, warehouse), orders, first, end))} days"
+
+
 def upsert(spark: SparkSession, source: str, warehouse: str, since: date) -> None:
     """Merge the orders landed since a date into the table of each order's newest version."""
     load = open_source(spark, source).read("raw_orders").where(F.col("load_date") >= since)

@@ -10,6 +10,8 @@ from tallyhouse.session import in_parallel
 from tallyhouse.sources.raw_zone import RawDay, inventory
 from tallyhouse.sources.tables import SHOP_TABLES, Shop, Source
 
+_CHECKSUM_BUCKETS = 1024
+
 
 def land_shop(source: Source, raw: RawDay) -> None:
     """Land the three tables whole under the date, leaving other dates alone."""
@@ -33,22 +35,50 @@ def extract_shop(source: Source, raw: RawDay) -> DataFrame:
     land_shop(source, raw)
     listing = inventory(raw.spark, raw.root, [raw.folder(name) for name in SHOP_TABLES])
     raw.land("_listing", listing.select("object_key", "size_bytes", "size_kb", "modified_at"))
-    return stack({name: _compare(source, raw, name) for name in SHOP_TABLES}, "table_name")
+    reports = in_parallel(raw.spark, lambda name: _compare(source, raw, name), SHOP_TABLES)
+    return stack(dict(zip(SHOP_TABLES, reports, strict=True)), "table_name")
 
 
 def _compare(source: Source, raw: RawDay, name: str) -> DataFrame:
-    def total(value: Column) -> Column:
+    """Compare checksums of buckets of rows, and then the rows of only those buckets that differ.
+
+    So an extract that is in order is read once on each side, and none of its rows is shuffled.
+    """
+
+    def total(value: Column | str) -> Column:
         return F.coalesce(F.sum(value), F.lit(0))
 
-    landed = raw.read(name)
+    original, landed = source.read(name), raw.read(name)
+    nulls = [F.isnull(column).cast("int") for column in landed.columns]
     texts = [column for column, kind in landed.dtypes if kind == "string"]
-    nulls = sum(F.isnull(column).cast("int") for column in landed.columns)
-    characters = sum(F.coalesce(F.length(column), F.lit(0)) for column in texts)
-    copies = F.col("right_copies")
-    return copies_per_side(source.read(name), landed).agg(
+    # Hashes skip nulls, so where they stand is hashed too.
+    row_hash = F.xxhash64(*landed.columns, *nulls)
+    bucket = F.pmod(row_hash, F.lit(_CHECKSUM_BUCKETS)).alias("bucket")
+    checksum = F.sum(row_hash.cast("decimal(20,0)"))
+
+    found = landed.groupBy(bucket).agg(
+        checksum.alias("found"),
+        F.count("*").alias("row_count"),
+        F.sum(sum(nulls)).alias("null_cells"),
+        F.sum(F.length(F.concat_ws("", *texts))).alias("text_chars"),
+    )
+    expected = original.groupBy(bucket).agg(checksum.alias("expected"))
+    is_suspect = ~F.col("found").eqNullSafe(F.col("expected"))
+    *figures, suspects = (
+        found.join(expected, "bucket", "full")
+        .agg(
+            *map(total, ("row_count", "null_cells", "text_chars")),
+            F.collect_list(F.when(is_suspect, F.col("bucket"))),
+        )
+        .first()
+    )
+
+    copies = copies_per_side(*(rows.where(bucket.isin(suspects)) for rows in (original, landed)))
+    row_count, null_cells, text_chars = (F.lit(figure).cast("bigint") for figure in figures)
+    return copies.agg(
         F.lit(raw.day).alias("extract_date"),
-        total(copies).alias("row_count"),
-        total(copies * nulls).alias("null_cells"),
-        total(copies * characters).alias("text_chars"),
-        total(F.abs(copies - F.col("left_copies"))).alias("differing_rows"),
+        row_count.alias("row_count"),
+        null_cells.alias("null_cells"),
+        text_chars.alias("text_chars"),
+        total(F.abs(F.col("left_copies") - F.col("right_copies"))).alias("differing_rows"),
     )

@@ -32,11 +32,11 @@ _VERSION_ORDER = [
 def upsert_orders(store: TableStore, load: DataFrame) -> None:
     """Merge a load into the table of each order's newest version, and set aside rows without id.
 
-    The table is kept by the month in which a version landed, so a load rewrites only the months
+    The table is kept by the week in which a version landed, so a load rewrites only the weeks
     that hold its orders. Loads may come in any order, and more than once.
     """
     has_id = F.col("order_id").isNotNull()
-    versions = load.where(has_id).withColumn("load_month", F.trunc("load_date", "month"))
+    versions = load.where(has_id).withColumn("load_week", F.trunc("load_date", "week"))
 
     def newest(rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, ["order_id"], _VERSION_ORDER)
@@ -44,7 +44,7 @@ def upsert_orders(store: TableStore, load: DataFrame) -> None:
     with store.transaction() as changes:
         run_together(
             store.spark,
-            lambda: upsert(changes, CURRENT_ORDERS, versions, ["order_id"], newest, "load_month"),
+            lambda: upsert(changes, CURRENT_ORDERS, versions, ["order_id"], newest, "load_week"),
             lambda: _set_aside(changes, load.where(~has_id)),
         )
 
@@ -57,7 +57,7 @@ def _set_aside(changes: Transaction, rejects: DataFrame) -> None:
 
 def current_orders(store: TableStore) -> DataFrame:
     """Read the newest version of every order."""
-    return store.read(CURRENT_ORDERS).drop("load_month")
+    return store.read(CURRENT_ORDERS).drop("load_week")
 
 
 def summarize_days(orders: DataFrame) -> DataFrame:

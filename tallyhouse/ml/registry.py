@@ -42,7 +42,15 @@ def prepare_training_set(store: TableStore, enriched: DataFrame) -> DataFrame:
     preparation = Preparation.fit(feature_cells(examples.where(is_training())))
     with store.transaction() as changes:
         changes.progress[PREPARATION] = asdict(preparation)
-    return preparation.apply(examples)
+    return load_preparation(store).apply(examples)
+
+
+def load_preparation(store: TableStore) -> Preparation:
+    """Load the levels and scaling of the last training set, to prepare other rows alike."""
+    saved = store.latest().progress.get(PREPARATION)
+    if saved is None:
+        raise MissingInputError(f"no training set was prepared in {store.root}")
+    return Preparation(**saved)
 
 
 def sweep(store: TableStore, enriched: DataFrame, alphas: Sequence[float] = ALPHAS) -> DataFrame:

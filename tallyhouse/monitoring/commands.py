@@ -1,12 +1,27 @@
-"""Monitoring commands. The dashboard's figures are under `query`."""
+"""Monitoring commands. A source is a Parquet folder or a JDBC URL."""
 
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.errors import JobError
+from tallyhouse.functions.clock import MINUTE
+from tallyhouse.monitoring import scrapes
 from tallyhouse.monitoring.requests import RolloutGate
 from tallyhouse.sources.locations import open_source
+from tallyhouse.sources.store import TableStore
+
+
+def dashboard(spark: SparkSession, source: str, store: str, now: datetime) -> None:
+    """Replace the tables behind the dashboard's panels, all in one commit."""
+    samples = open_source(spark, source).read("metric_samples")
+    panels = {
+        "request_rate": scrapes.request_rate(samples),
+        "latency_p95": scrapes.latency_quantile(samples, 0.95, 5 * MINUTE),
+        "instance_figures": scrapes.dashboard_figures(samples, now),
+        "scrape_gaps": scrapes.collection_gaps(samples),
+    }
+    TableStore(spark, store).replace_tables(panels)
 
 
 def gate(spark: SparkSession, source: str, service: str, now: datetime) -> str:

@@ -27,8 +27,16 @@ def daily(
 
 
 def nightly(
-    spark: SparkSession, source: str, raw_zone: str, warehouse: str, run_date: date
+    spark: SparkSession,
+    source: str,
+    raw_zone: str,
+    warehouse: str,
+    run_date: date,
+    resume: bool = True,
 ) -> DataFrame:
-    """Run all steps from extract to star schema and revenue, skipping those that are finished."""
+    """Run all steps from extract to star schema and revenue; by default only the unfinished."""
     raw = RawDay(spark, raw_zone, run_date)
-    return NightlyRun(open_source(spark, source), raw, TableStore(spark, warehouse)).run()
+    run = NightlyRun(open_source(spark, source), raw, TableStore(spark, warehouse))
+    if not resume:
+        run.reset()
+    return run.run()

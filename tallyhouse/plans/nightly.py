@@ -71,6 +71,11 @@ class NightlyRun:
             )
             return changes.replace_partitions(LINEAGE, rows, "run_date", [self.raw.day])
 
+    def reset(self) -> None:
+        """Forget which steps are finished, so that the next run starts with a new extract."""
+        with self.warehouse.transaction() as changes:
+            changes.progress.pop(LINEAGE, None)
+
     def land(self, changes: Transaction) -> Tables:
         """Extract the source tables to the raw zone."""
         land_shop(self.source, self.raw)

@@ -13,7 +13,7 @@ from tallyhouse.errors import MissingInputError
 from tallyhouse.functions.clock import utc_day
 from tallyhouse.functions.text import names_where
 from tallyhouse.operators.joins import union_all
-from tallyhouse.quality.profiles import count_nulls, count_orphans
+from tallyhouse.quality.profiles import count_orphans
 from tallyhouse.session import in_parallel, small_frame
 from tallyhouse.sources.store import Snapshot
 from tallyhouse.sources.tables import Shop
@@ -33,13 +33,9 @@ def _item(name: str, counts: DataFrame, column: str) -> DataFrame:
     return counts.select(F.lit(name).alias("item"), F.col(column).alias("value"))
 
 
-def _row_count(rows: DataFrame) -> DataFrame:
-    return _item("row_count", rows.groupBy().count(), "count")
-
-
-def _null_items(rows: DataFrame) -> DataFrame:
-    name = F.concat(F.lit("null_"), "column_name")
-    return count_nulls(rows).select(name.alias("item"), F.col("null_count").alias("value"))
+def _rows_and_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    nulls = (F.count_if(F.isnull(column)).alias(f"null_{column}") for column in columns)
+    return rows.agg(F.count("*").alias("row_count"), *nulls).unpivot([], None, "item", "value")
 
 
 def audit_warehouse(state: Snapshot) -> DataFrame:
@@ -67,9 +63,7 @@ def _measure(state: Snapshot, name: str) -> dict[str, int]:
     items = dict.fromkeys(wanted + [f"orphan_{dim.key}" for dim in dimensions], UNREADABLE)
     try:
         rows = state.read(name)
-        items.update(row_count=rows.count(), column_count=len(rows.columns))
-        if watched:
-            items.update(_null_items(rows.select(*watched)).collect())
+        items.update(_rows_and_nulls(rows, watched).collect(), column_count=len(rows.columns))
         for dim in dimensions:
             orphans = count_orphans(rows, dim.key, state.read(dim.table).select(dim.key).distinct())
             items[f"orphan_{dim.key}"] = orphans.first().orphans
@@ -91,7 +85,7 @@ def audit_orders(shop: Shop) -> DataFrame:
         F.concat(F.lit("day_"), F.col("day").cast("string")).alias("item"),
         F.col("count").alias("value"),
     )
-    return union_all([_row_count(orders), _null_items(orders), *orphans, day_items])
+    return union_all([_rows_and_nulls(orders, orders.columns), *orphans, day_items])
 
 
 def compare_audits(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

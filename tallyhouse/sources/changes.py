@@ -104,7 +104,7 @@ def delete_where(
     candidates = changes.folders(name, partitions)
     if touched := folders_where(changes, name, candidates, lambda rows: rows.where(unwanted)):
         kept = changes.scan(name, touched).where(~unwanted.eqNullSafe(True)).drop(WRITE_ID)
-        changes.append(name, kept, instead_of=touched)
+        changes.append(name, kept, instead_of=touched, rebalance=False)
 
 
 def expire_before(changes: Transaction, name: str, time: str, cutoff: datetime) -> None:

@@ -145,17 +145,18 @@ class Transaction(Snapshot):
         rows: DataFrame,
         partition_by: str | None = None,
         instead_of: Collection[str] = (),
+        rebalance: bool = True,
     ) -> DataFrame:
         """Add rows to a table, creating it if need be. The folders in `instead_of` leave it."""
         if name not in self:
-            return self.replace(name, rows, partition_by)
+            return self.replace(name, rows, partition_by, rebalance)
         entry, stored = self.entry(name), self.schema(name)
         if dict(rows.dtypes) != {f.name: f.dataType.simpleString() for f in stored}:
             raise ValueError(
                 f"cannot add {rows.schema.simpleString()} to {name} {stored.simpleString()}"
             )
         keep = sorted(set(entry.folders) - set(instead_of))
-        return self._write(name, rows.select(*stored.names), entry.partition_by, keep)
+        return self._write(name, rows.select(*stored.names), entry.partition_by, keep, rebalance)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str, partitions: Collection[Partition]
@@ -170,12 +171,7 @@ class Transaction(Snapshot):
         self.tables[name] = replace(self.entry(name), folders=keep)
 
     def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: str | None,
-        keep: list[str],
-        rebalance: bool = True,
+        self, name: str, rows: DataFrame, partition_by: str | None, keep: list[str], rebalance: bool
     ) -> DataFrame:
         if partition_by and rebalance:
             rows = rows.hint("rebalance", partition_by)

@@ -31,4 +31,5 @@ class Ledger:
     def record(self, changes: Transaction, rows: DataFrame, *further: str) -> DataFrame:
         """Enter distinct unseen rows, with some further columns, and return them as written."""
         columns = dict.fromkeys([*self.keys, self.time, *further, self.day])
-        return changes.append(self.table, rows.select(*columns), self.day)
+        # The rows come evenly spread from being made distinct, and a batch spans few days.
+        return changes.append(self.table, rows.select(*columns), self.day, rebalance=False)

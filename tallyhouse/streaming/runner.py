@@ -33,7 +33,10 @@ def exactly_once(stream: DataFrame, store: TableStore, write: BatchWriter) -> Da
     """Return a sink that commits each micro-batch together with its number, and skips replays."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.latest().progress.get(_LAST_BATCH, -1):
+        last_batch = store.latest().progress.get(_LAST_BATCH, -1)
+        if batch_id < last_batch:
+            raise JobError(f"the checkpoint of {store.root} is older than its tables")
+        if batch_id == last_batch:
             # A stateful stream saves its state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return

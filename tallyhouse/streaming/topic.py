@@ -38,12 +38,18 @@ def _consume(
     store: TableStore,
     required: Sequence[str],
     write: Callable[[Transaction, DataFrame], DataFrame],
+    keep_text: bool = False,
 ) -> DataStreamWriter:
-    """Decode each record once, hand the usable ones to `write`, and keep running counts."""
+    """Decode each record once, hand the usable ones to `write`, and keep running counts.
+
+    Only rejects keep their `msg_value`, the bulk of a record, unless `keep_text` asks for it.
+    """
     is_accepted = F.isnull("reject_reason")
+    text = F.when(~is_accepted | F.lit(keep_text), F.col("msg_value"))
 
     def write_batch(changes: Transaction, batch: DataFrame) -> None:
-        with cached(decode(CONSUMED.unseen(changes, batch).distinct(), required)) as records:
+        decoded = decode(CONSUMED.unseen(changes, batch).distinct(), required)
+        with cached(decoded.withColumn("msg_value", text)) as records:
             consumed, accepted = records.agg(F.count("*"), F.count_if(is_accepted)).first()
             rejects = records.where(~is_accepted).select(*messages.columns, "reject_reason")
             written, *_ = run_together(
@@ -90,9 +96,9 @@ def document_sink(
             F.col("msg_value").alias("document"),
             utc_day("event_time").alias("event_day"),
         )
-        return changes.append(DOCUMENTS, documents, "event_day")
+        return changes.append(DOCUMENTS, documents, "event_day", rebalance=False)
 
-    return _consume(messages, store, ["timestamp"], write)
+    return _consume(messages, store, ["timestamp"], write, keep_text=True)
 
 
 def timeseries_sink(messages: DataFrame, store: TableStore) -> DataStreamWriter:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ordering import nulls_last, with_row_number
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Transaction
+from tallyhouse.sources.tables import Shop
+from tallyhouse.warehouse.orders import with_customer, with_product, without_cancelled
 
 
 @dataclass(frozen=True)
@@ -46,3 +48,11 @@ class Dimension:
 CUSTOMER = Dimension("dim_customer", "customer_key", ["customer_name", "country"])
 PRODUCT = Dimension("dim_product", "product_key", ["product_name", "category"])
 DEVICE = Dimension("dim_devices", "device_key", ["sensor_id", "location"])
+
+
+def members_with_orders(shop: Shop, dimension: Dimension) -> DataFrame:
+    """Return the attributes of the customers, or products, in the orders that aren't cancelled."""
+    orders = without_cancelled(shop.orders)
+    if dimension == CUSTOMER:
+        return with_customer(orders.select("customer_id").distinct(), shop.customers)
+    return with_product(orders.select("product_id").distinct(), shop.products)

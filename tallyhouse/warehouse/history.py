@@ -69,7 +69,7 @@ def merge_history(store: TableStore, extracts: DataFrame) -> None:
             sightings = sightings.unionByName(_as_sightings(changes.read(HISTORY), merged[-1]))
             current_folders = changes.folders(HISTORY, [True])
         versions = _versions(sightings, merged[-1:] + new)
-        changes.append(HISTORY, versions, "is_current", instead_of=current_folders)
+        changes.append(HISTORY, versions, "is_current", instead_of=current_folders, rebalance=False)
         changes.progress[HISTORY] = [day.isoformat() for day in merged + new]
 
 

@@ -9,7 +9,9 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import UNKNOWN
 from tallyhouse.quality.checks import (
     AcceptedValues,
     Check,
@@ -18,7 +20,8 @@ from tallyhouse.quality.checks import (
     References,
     UniqueValues,
 )
-from tallyhouse.warehouse.dimensions import CUSTOMER, PRODUCT
+from tallyhouse.sources.tables import Shop
+from tallyhouse.warehouse.dimensions import CUSTOMER, PRODUCT, Dimension, members_with_orders
 from tallyhouse.warehouse.models import Model
 from tallyhouse.warehouse.orders import ACTIVE_STATUSES, ORDER_DETAILS, stage_orders
 from tallyhouse.warehouse.revenue import REVENUE_KEYS, revenue_table, tally
@@ -33,6 +36,12 @@ def facts_by_name(staged: DataFrame, customers: DataFrame, products: DataFrame)
     )
 
 
+def _staged_members(shop: Shop, dimension: Dimension) -> DataFrame:
+    with_ids = shop.with_orders(shop.orders.where(F.isnotnull("order_id")))
+    members = members_with_orders(with_ids, dimension)
+    return members.fillna(UNKNOWN, "country") if dimension == CUSTOMER else members
+
+
 def _revenue_mart(
     facts: DataFrame, members: DataFrame, key: str, by: list[str], as_of: date
 ) -> DataFrame:
@@ -43,8 +52,16 @@ def _identifies(column: str) -> list[Check]:
     return [NotNull(column), UniqueValues(column)]
 
 
-def mart_models(enriched: DataFrame, as_of: date) -> list[Model]:
-    """Declare the models over their one source, the enriched orders."""
+def mart_models(enriched: DataFrame, as_of: date, shop: Shop | None = None) -> list[Model]:
+    """Declare the models over their one source, the enriched orders.
+
+    If these aren't stored but computed from a `shop`, pass that too: the dimensions then find their
+    members per id, and the orders are joined only once.
+    """
+
+    def members(dimension: Dimension, staged: DataFrame) -> DataFrame:
+        return dimension.renumbered(_staged_members(shop, dimension) if shop else staged)
+
     order_tests = [
         *_identifies("order_id"),
         NotNull("customer_name"),
@@ -64,13 +81,13 @@ def mart_models(enriched: DataFrame, as_of: date) -> list[Model]:
         Model(
             "dim_customer",
             ["stg_orders_enriched"],
-            CUSTOMER.renumbered,
+            partial(members, CUSTOMER),
             tests=[*_identifies("customer_key"), NotNull("customer_name")],
         ),
         Model(
             "dim_product",
             ["stg_orders_enriched"],
-            PRODUCT.renumbered,
+            partial(members, PRODUCT),
             tests=[*_identifies("product_key"), NotNull("product_name")],
         ),
         Model(

@@ -37,7 +37,8 @@ def staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def _build_marts(
     spark: SparkSession, data_dir: str, *names: str, as_of: date = RUN_DATE
 ) -> dict[str, DataFrame]:
-    models = mart_models(enrich_orders(read_shop(spark, data_dir)), as_of)
+    shop = read_shop(spark, data_dir)
+    models = mart_models(enrich_orders(shop), as_of, shop)
     return build_models(TableStore.scratch(spark), with_upstream(models, *names))
 
 
@@ -84,7 +85,8 @@ def star_schema_load(spark: SparkSession, data_dir: str, cutoff: date = JUNE_FIR
     """Load the order star as of a cut-off and then in full, and list the facts with their keys."""
     shop, store = read_shop(spark, data_dir), TableStore.scratch(spark)
     for orders in growing_loads(shop.orders, [cutoff]):
-        star.load_order_star(store, enrich_orders(shop.with_orders(orders)))
+        landed = shop.with_orders(orders)
+        star.load_order_star(store, enrich_orders(landed), landed)
     return star.order_facts(store.latest())
 
 

@@ -10,22 +10,35 @@ from tallyhouse.session import in_parallel
 from tallyhouse.sources.changes import not_yet_stored
 from tallyhouse.sources.store import Snapshot, TableStore, Transaction
 from tallyhouse.sources.tables import Shop
-from tallyhouse.warehouse.dimensions import CUSTOMER, DEVICE, PRODUCT
+from tallyhouse.warehouse.dimensions import (
+    CUSTOMER,
+    DEVICE,
+    PRODUCT,
+    Dimension,
+    members_with_orders,
+)
 from tallyhouse.warehouse.orders import ORDER_DETAILS
 
 FACT_ORDERS = "fact_orders"
 FACT_READINGS = "fact_sensor_readings"
 
 
-def write_order_star(changes: Transaction, enriched: DataFrame) -> dict[str, DataFrame]:
+def write_order_star(
+    changes: Transaction, enriched: DataFrame, shop: Shop | None = None
+) -> dict[str, DataFrame]:
     """Add new customers and products, replace the facts, and return the three stored tables.
 
-    Null attributes become 'Unknown' first, so that every order finds its two members.
+    Null attributes become 'Unknown' first, so that every order finds its two members. If `enriched`
+    isn't stored but computed from a `shop`, pass that too: the members are then found per id, and
+    the orders are joined only once.
     """
+
+    def add_members(dimension: Dimension) -> DataFrame:
+        rows = members_with_orders(shop, dimension) if shop else enriched
+        return dimension.add_new_members(changes, rows.fillna(UNKNOWN, dimension.attributes))
+
+    customers, products = in_parallel(changes.spark, add_members, [CUSTOMER, PRODUCT])
     orders = enriched.fillna(UNKNOWN, CUSTOMER.attributes + PRODUCT.attributes)
-    customers, products = in_parallel(
-        changes.spark, lambda dim: dim.add_new_members(changes, orders), [CUSTOMER, PRODUCT]
-    )
     facts = (
         orders.join(customers, CUSTOMER.attributes, "left")
         .join(products, PRODUCT.attributes, "left")
@@ -35,10 +48,12 @@ def write_order_star(changes: Transaction, enriched: DataFrame) -> dict[str, Dat
     return {CUSTOMER.table: customers, PRODUCT.table: products, FACT_ORDERS: stored}
 
 
-def load_order_star(store: TableStore, enriched: DataFrame) -> dict[str, int]:
+def load_order_star(
+    store: TableStore, enriched: DataFrame, shop: Shop | None = None
+) -> dict[str, int]:
     """Load the order star in one commit, and return the row counts of its three tables."""
     with store.transaction() as changes:
-        return report_row_counts(write_order_star(changes, enriched))
+        return report_row_counts(write_order_star(changes, enriched, shop))
 
 
 def order_facts(state: Snapshot) -> DataFrame:

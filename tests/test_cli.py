@@ -141,8 +141,12 @@ def test_the_topic_sinks_and_their_upkeep(run, tables):
     assert "records_per_key" in tables("group")
 
 
-def test_the_rollout_gate_fails_without_a_healthy_service(run):
+def test_monitoring_and_freshness_alerts(run, tables):
     run("monitoring gate --source @odd --service unheard-of --now 2025-07-01", status=1)
+    run("monitoring dashboard --source @odd --store ~/panels --now 2025-07-01")
+    assert len(tables("panels")) == 4
+    run("governance check-freshness --source @odd --store ~/ages --now 2025-01-01")
+    run("governance check-freshness --source @odd --store ~/ages --now 2025-08-01", status=1)
 
 
 def test_masks_are_not_published_without_a_secret(spark, run, tables):

@@ -49,6 +49,17 @@ def test_impact_analysis_keeps_each_datasets_dependants(spark, store):
     assert bag(store.read(lineage.DEPENDANTS)) == [(1, 2, 1), (1, 3, 2), (2, 3, 1)]
 
 
+def test_a_trace_follows_the_links_of_one_dataset_both_ways(spark):
+    links = [(1, 2), (2, 3), (3, 4), (1, 9)]
+    runs = frame(spark, "lineage_runs", *(dict(source_id=a, target_id=b) for a, b in links))
+    datasets = frame(spark, "catalog_datasets", dict(dataset_id=4, name="mart"))
+    assert bag(lineage.trace(datasets, runs, dataset_id=2).drop("owner")) == [
+        (1, "upstream", 1, None),
+        (3, "downstream", 1, None),
+        (4, "downstream", 2, "mart"),
+    ]
+
+
 def test_masks_hide_the_flagged_columns_and_keep_equality_and_nulls(spark, data_dir):
     flagged = {
         column["name"]

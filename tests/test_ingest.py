@@ -68,6 +68,14 @@ def test_a_backfill_empties_a_day_whose_orders_are_gone(shop, store):
     assert bag(store.read(backfill.ORDERS_BY_DAY), "order_id") == [1, 5]
 
 
+def test_filling_gaps_loads_only_the_days_that_are_missing(shop, store):
+    backfill.load_orders_by_day(store, shop.orders.where("order_id = 2"))
+    filled = backfill.fill_gaps(store, shop.orders, MAY_FIRST, RUN_DATE)
+    assert filled == [date(2025, 5, 30), date(2025, 6, 3)]
+    assert backfill.fill_gaps(store, shop.orders, MAY_FIRST, RUN_DATE) == []
+    assert bag(store.read(backfill.ORDERS_BY_DAY), "order_id") == [1, 2, 5]
+
+
 def test_a_backfill_refuses_a_backward_range(shop, store):
     with pytest.raises(UsageError):
         backfill.restate_days(store, shop.orders, RUN_DATE, JUNE_FIRST)

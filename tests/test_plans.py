@@ -88,3 +88,13 @@ def test_the_next_night_keeps_the_keys_and_adds_its_own_lineage(spark, source, r
         (RUN_DATE, 5, 4),
         (next_day, 5, 4),
     ]
+
+
+def test_a_reset_nightly_run_extracts_anew(spark, source, odd_dir, raw, store):
+    with stopped_at_commit(2):
+        NightlyRun(ParquetFolder(spark, odd_dir), raw, store).run()
+    run = NightlyRun(source, raw, store)
+    run.reset()
+    with stopped_at_commit(2):
+        run.run()
+    assert raw.read("raw_orders").count() == 5

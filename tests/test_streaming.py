@@ -183,6 +183,15 @@ def test_a_failing_sink_is_logged_and_does_not_stop_the_other(spark, store, deli
     assert bag(store.read("copy"), "msg_offset") == [1, 2]
 
 
+def test_a_checkpoint_older_than_the_tables_is_refused(store, deliver, tmp_path, caplog):
+    deliver("sensor_messages", [message(1)])
+    sink = exactly_once(deliver("sensor_messages", [message(2)]), store, copy_rows)
+    run_sinks({"copy": sink})
+    with pytest.raises(JobError):
+        run_sinks({"copy": sink.option("checkpointLocation", str(tmp_path / "blank"))})
+    assert "older than its tables" in caplog.text
+
+
 def test_a_continuous_run_ends_on_request(spark, store, deliver):
     stop = Event()
     sink = exactly_once(deliver("sensor_messages", [message(1)]), store, lambda *_: stop.set())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import JUNE_FIRST, MAY_FIRST, NOW, RUN_DATE
 from tallyhouse.errors import JobError, UsageError
 from tallyhouse.functions.clock import midnight
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_shop, read_table
 from tallyhouse.sql_specs import sql_spec
 from tallyhouse.warehouse import clustering, history, models, queries, staging, star
 from tallyhouse.warehouse.dimensions import CUSTOMER, DEVICE, PRODUCT
@@ -75,6 +75,17 @@ def test_one_model_is_built_with_those_it_needs_and_views_are_not_stored(shop, s
         models.with_upstream(declared, "dim_weather")
 
 
+def test_members_found_per_id_are_those_of_the_staged_orders(spark, odd_dir, store):
+    shop, names = read_shop(spark, odd_dir), [CUSTOMER.table, PRODUCT.table]
+
+    def dimensions(**options):
+        declared = mart_models(enrich_orders(shop), RUN_DATE, **options)
+        built = models.build_models(store, models.with_upstream(declared, *names))
+        return [bag(built[name]) for name in names]
+
+    assert dimensions(shop=shop) == dimensions()
+
+
 def test_namesakes_multiply_the_facts_of_the_marts_but_not_of_the_star(shop, store):
     enriched = enrich_orders(shop).replace("Bo Park", "Ann Lee")
     declared = models.with_upstream(mart_models(enriched, RUN_DATE), "fact_orders")
