@@ -25,48 +25,81 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the catalog listing, and write the registration payload of each dataset."""
+    """Build the catalog listing, and write the registration payload of each dataset.
+
+    One row per dataset, with defaults for a missing schema, owner or freshness limit. No server is
+    called.
+    """
     return catalog.register(TableStore.scratch(spark), _datasets(spark, data_dir))
 
 
 def pii_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every catalogued column that is flagged as personal data."""
+    """List every catalogued column that is flagged as personal data.
+
+    Only the flag decides, not a column's name or its dataset's tags. The owner is whom to ask about
+    it.
+    """
     return catalog.personal_columns(_datasets(spark, data_dir))
 
 
 def freshness_sla(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Check each dataset's last update against its freshness limit."""
+    """Check each dataset's last update against its freshness limit.
+
+    An update is a recorded run that wrote the dataset. `state` is 'fresh', 'stale' or
+    'never_updated'.
+    """
     return catalog.freshness(_datasets(spark, data_dir), _runs(spark, data_dir), now)
 
 
 def lineage_upstream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for every dataset all that feed it, directly or through others."""
+    """List for every dataset all that feed it, directly or through others.
+
+    `hops` is the length of the shortest chain. A dataset lists itself only if it lies on a cycle.
+    """
     return lineage.upstream(_runs(spark, data_dir))
 
 
 def lineage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for every catalogued dataset the datasets and owners that a change would reach."""
+    """Count for every catalogued dataset the datasets and owners that a change would reach.
+
+    The dependants themselves are stored too, so that their owners can be told before the change.
+    """
     store = TableStore.scratch(spark)
     return lineage.analyse_impact(store, _datasets(spark, data_dir), _runs(spark, data_dir))
 
 
 def model_build_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order all datasets into build waves, and flag those that a cycle blocks."""
+    """Order all datasets into build waves, and flag those that a cycle blocks.
+
+    The datasets of one wave can be rebuilt side by side. Those on a cycle or behind one have no
+    wave.
+    """
     return lineage.build_waves(_datasets(spark, data_dir), _runs(spark, data_dir))
 
 
 def lineage_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each step of the lineage graph with its names, runs and records."""
+    """Show each step of the lineage graph with its names, runs and records.
+
+    A run that was reported twice counts once. Ids that the catalog lacks have no name.
+    """
     return lineage.step_summary(_datasets(spark, data_dir), _runs(spark, data_dir))
 
 
 def pii_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every dataset that holds personal data or derives from one that does."""
+    """Find every dataset that holds personal data or derives from one that does.
+
+    These are the targets of an erasure request. `origin_id` is the nearest flagged dataset, `hops`
+    links away.
+    """
     return lineage.personal_data_exposure(_datasets(spark, data_dir), _runs(spark, data_dir))
 
 
 def mask_pii(spark: SparkSession, data_dir: str, table: str = "shop_customers") -> DataFrame:
-    """Show a copy of a table in which the columns that the catalog flags are masked."""
+    """Show a copy of a table in which the columns that the catalog flags are masked.
+
+    Masks are keyed hashes, so the copy can still be joined and counted. Without a secret in the
+    session, a known key is used and a warning logged.
+    """
     secret = spark.conf.get(masking.SECRET_SETTING, None)
     if not secret:
         log.warning("%s is not set, so these masks must not be published", masking.SECRET_SETTING)
@@ -76,7 +109,10 @@ def mask_pii(spark: SparkSession, data_dir: str, table: str = "shop_customers")
 
 
 def erase_subject(spark: SparkSession, data_dir: str, customer_id: int = 42) -> DataFrame:
-    """Store the customer tables, erase one customer from them, and show the totals around it."""
+    """Store the customer tables, erase one customer from them, and show the totals around it.
+
+    One row per table. Namesakes stay, and the revenue table is rebuilt from the remaining orders.
+    """
     store = TableStore.scratch(spark)
     erasure.store_customer_tables(store, ParquetFolder(spark, data_dir), RUN_DATE)
     return erasure.erase_customer(store, customer_id, RUN_DATE)

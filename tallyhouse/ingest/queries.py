@@ -19,19 +19,31 @@ from tallyhouse.warehouse.revenue import tally
 
 
 def raw_zone_extract(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Land the shop's tables as dated CSV files, and show that they read back unchanged."""
+    """Land the shop's tables as dated CSV files, and show that they read back unchanged.
+
+    One row per table, counted on the files. Any `differing_rows` mean that the raw zone can't stand
+    in for the source.
+    """
     raw = RawDay(spark, scratch_folder(spark, "raw-zone"), run_date)
     return extract_shop(ParquetFolder(spark, data_dir), raw)
 
 
 def raw_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every landed order file for a renamed column or missing data, and store the report."""
+    """Check every landed order file for a renamed column or missing data, and store the report.
+
+    One row per file. Cells are read by position, so a changed header could fill the wrong columns
+    unnoticed; a day is in order only if all its files are.
+    """
     report = order_files.check_order_files(read_table(spark, data_dir, "order_csv_lines"))
     return TableStore.scratch(spark).replace(order_files.FILE_REPORT, report)
 
 
 def order_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the lines of the landed order files, set broken lines aside, and show the orders."""
+    """Type the lines of the landed order files, set broken lines aside, and show the orders.
+
+    One row per line of eight cells, with its file and line number. One bad value never fails a
+    load: it becomes null and counts in `bad_cells`.
+    """
     store = TableStore.scratch(spark)
     order_files.ingest_order_files(store, read_table(spark, data_dir, "order_csv_lines"))
     return store.read(order_files.FILE_ORDERS)
@@ -40,7 +52,11 @@ def order_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_extract(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = (MAY_FIRST, JUNE_FIRST)
 ) -> DataFrame:
-    """Extract orders by watermark, at each cut-off and now, and show which run took each."""
+    """Extract orders by watermark, at each cut-off and now, and show which run took each.
+
+    The watermark is the newest order time taken so far. This spares the source a full scan, at the
+    price of missing orders that land late or have no time.
+    """
     raw_zone = TableStore.scratch(spark)
     for orders in growing_loads(read_table(spark, data_dir, "raw_orders"), cutoffs):
         incremental.extract_new_orders(raw_zone, orders)
@@ -50,7 +66,11 @@ def incremental_extract(
 def incremental_append(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = (JUNE_FIRST,)
 ) -> DataFrame:
-    """Append orders by rising id, at each cut-off and now, and show which run loaded each."""
+    """Append orders by rising id, at each cut-off and now, and show which run loaded each.
+
+    Loaded rows are never rewritten, so a later version of an order stays out. Use `orders_upsert`
+    where those matter.
+    """
     store = TableStore.scratch(spark)
     for orders in growing_loads(read_table(spark, data_dir, "raw_orders"), cutoffs):
         incremental.append_new_orders(store, orders)
@@ -64,7 +84,11 @@ def partition_backfill(
     first: date = MAY_FIRST,
     end: date = RUN_DATE,
 ) -> DataFrame:
-    """Load orders by day as of an earlier date, restate a range of days, and total each day."""
+    """Load orders by day as of an earlier date, restate a range of days, and total each day.
+
+    Days from `first` up to `end` get the rows that have landed since. All other days keep what they
+    were first loaded with.
+    """
     orders, store = read_table(spark, data_dir, "raw_orders"), TableStore.scratch(spark)
     backfill.load_orders_by_day(store, orders.where(F.col("load_date") < loaded_before))
     backfill.restate_days(store, orders, first, end)
@@ -78,7 +102,10 @@ def missing_partitions(
     data_dir: str,
     tables: Sequence[str] = ("raw_orders", "order_csv_lines", "customer_snapshots"),
 ) -> DataFrame:
-    """List the runs of days on which nothing was loaded into a table."""
+    """List the runs of days on which nothing was loaded into a table.
+
+    Only days between a table's first and last load count. Each run is a range to backfill.
+    """
     source = ParquetFolder(spark, data_dir)
     gaps = {name: backfill.missing_days(source.read(name), "load_date") for name in tables}
     return stack(gaps, "table_name")
@@ -87,7 +114,11 @@ def missing_partitions(
 def orders_upsert(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = (MAY_FIRST, JUNE_FIRST)
 ) -> DataFrame:
-    """Merge the landed orders, load by load, into one row per order with its newest version."""
+    """Merge the landed orders, load by load, into one row per order with its newest version.
+
+    The version with the latest load date wins as a whole, nulls included. Rows without an id go to
+    a table of their own.
+    """
     store = TableStore.scratch(spark)
     for load in split_loads(read_table(spark, data_dir, "raw_orders"), cutoffs):
         merges.upsert_orders(store, load)
@@ -97,7 +128,11 @@ def orders_upsert(
 def daily_orders_refresh(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = (MAY_FIRST, JUNE_FIRST)
 ) -> DataFrame:
-    """Refresh the daily order summary after each load, and show it after the last."""
+    """Refresh the daily order summary after each load, and show it after the last.
+
+    One row per UTC order day. Each load recounts only the days it touches, so a late order corrects
+    its own day.
+    """
     orders, store = read_table(spark, data_dir, "raw_orders"), TableStore.scratch(spark)
     loads = zip(growing_loads(orders, cutoffs), split_loads(orders, cutoffs), strict=True)
     for landed, load in loads:

@@ -19,6 +19,7 @@ HOLD_OUT_EVERY = 5
 
 # Each level is a weight of the model, which every task holds. A column with more is no category.
 MOST_LEVELS = 1_000_000
+_MOST_LEVELS_TO_BROADCAST = 50_000
 
 
 def scorable(enriched: DataFrame) -> DataFrame:
@@ -78,7 +79,9 @@ class Preparation:
         for column, levels in self.levels.items():
             schema = f"{column}_index int, {column} string"
             indexes = small_frame(rows.sparkSession, list(enumerate(levels)), schema)
-            rows = join_null_safe(rows, F.broadcast(indexes), [column], "left")
+            if len(levels) <= _MOST_LEVELS_TO_BROADCAST:
+                indexes = F.broadcast(indexes)
+            rows = join_null_safe(rows, indexes, [column], "left")
         scaled = (F.col("quantity") - F.lit(self.quantity_mean)) / self.quantity_scale
         return rows.withColumn("quantity_scaled", scaled)
 

@@ -11,7 +11,11 @@ from tallyhouse.warehouse.orders import enrich_orders
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the orders, and encode and scale their features by the training rows alone."""
+    """Split the orders, and encode and scale their features by the training rows alone.
+
+    One row per order with an amount and a positive quantity. An index is null for a value that
+    training never saw.
+    """
     enriched = enrich_orders(read_shop(spark, data_dir))
     examples = registry.prepare_training_set(TableStore.scratch(spark), enriched)
     return examples.select(*examples.drop("target").columns, "target")
@@ -20,14 +24,22 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridge_sweep(
     spark: SparkSession, data_dir: str, alphas: Sequence[float] = registry.ALPHAS
 ) -> DataFrame:
-    """Train and register the order-value model for each penalty, and show its held-out error."""
+    """Train and register the order-value model for each penalty, and show its held-out error.
+
+    The model predicts an order's amount from its category, country and quantity. Orders whose id is
+    a multiple of five are held out.
+    """
     enriched = enrich_orders(read_shop(spark, data_dir))
     runs = registry.sweep(TableStore.scratch(spark), enriched, alphas)
     return runs.select("alpha", "train_rows", "test_rows", "mae", "r2")
 
 
 def order_value_scoring(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
-    """Train and register the order-value model, load it again, and predict every order's amount."""
+    """Train and register the order-value model, load it again, and predict every order's amount.
+
+    The saved model brings its own feature preparation, so scoring can't drift from training. Orders
+    need a positive quantity.
+    """
     enriched, store = enrich_orders(read_shop(spark, data_dir)), TableStore.scratch(spark)
     registry.sweep(store, enriched, [alpha])
     return registry.score_orders(store, enriched)

@@ -11,37 +11,61 @@ from tallyhouse.sources.tables import read_table
 
 
 def counter_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart requests per second by endpoint and minute, from counters that restarts reset."""
+    """Chart requests per second by endpoint and minute, from counters that restarts reset.
+
+    An increase counts wholly in the minute of the scrape that saw it; nothing is extrapolated.
+    """
     return scrapes.request_rate(read_table(spark, data_dir, "metric_samples"))
 
 
 def histogram_latency_p95(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
-    """Estimate each endpoint's 95th latency percentile per window, from histogram buckets."""
+    """Estimate each endpoint's 95th latency percentile per window, from histogram buckets.
+
+    The buckets of all instances are added up first. Beyond the last finite bound, the estimate is
+    that bound.
+    """
     samples = read_table(spark, data_dir, "metric_samples")
     estimates = scrapes.latency_quantile(samples, 0.95, minutes * MINUTE)
     return estimates.withColumnRenamed("seconds", "p95_seconds")
 
 
 def dashboard_counters(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Give each instance's cache hits and misses of the last hour, and its recent errors."""
+    """Give each instance's cache hits and misses of the last hour, and its recent errors.
+
+    Errors are the answers with a 5xx status in the last five minutes. An idle instance shows zeros.
+    """
     return scrapes.dashboard_figures(read_table(spark, data_dir, "metric_samples"), now)
 
 
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the times at which an instance's scrapes failed, so that its charts can't be trusted."""
+    """List the times at which an instance's scrapes failed, so that its charts can't be trusted.
+
+    One row per gap between two samples, with the number of scrapes that should have fallen into it.
+    """
     return scrapes.collection_gaps(read_table(spark, data_dir, "metric_samples"))
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
-    """Compute exact latency percentiles per endpoint and window, from the request log."""
+    """Compute exact latency percentiles per endpoint and window, from the request log.
+
+    Median, 95th and 99th percentile are interpolated between neighbouring latencies. Failed
+    requests count too.
+    """
     return requests.latency_by_window(read_table(spark, data_dir, "api_requests"), minutes * MINUTE)
 
 
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate latency percentiles per service and endpoint over the whole request log."""
+    """Estimate latency percentiles per service and endpoint over the whole request log.
+
+    Each estimate is a real latency whose rank is off by at most 0.05 percent of the requests.
+    """
     return requests.estimated_latency(read_table(spark, data_dir, "api_requests"))
 
 
 def rollout_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every two minutes whether each service is healthy enough to be promoted."""
+    """Judge every two minutes whether each service is healthy enough to be promoted.
+
+    A gate has four evaluations. Each wants at least 95 percent successes and under 1 percent server
+    errors, and either may be missed once.
+    """
     return requests.RolloutGate().judge(read_table(spark, data_dir, "api_requests"))

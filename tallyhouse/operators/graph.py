@@ -98,54 +98,15 @@ def _labels(state: DataFrame) -> DataFrame:
 
 
 def _advance(state: DataFrame, best: Callable[[Column], Column]) -> DataFrame:
-    """Pass every label along its node's links, and shorten the links that remain.
+    """Do one pass, and keep the `best` label of each node and the best of parallel links.
 
-    A link from a node that nothing feeds any more has done its work and goes. A link from a node
-    with one feeder is moved back to start at that feeder, so chains halve in each pass.
-    `improved` marks labels that got better, and `settled` those fed by a link that went.
+    `improved` marks the labels that got better, and `settled` those fed by a link that went.
     """
-    is_label = F.col("source_id").isNull()
-    senders = state.groupBy("target_id").agg(
-        F.max(F.when(is_label, F.col("hops"))).alias("label_hops"),
-        F.max("origin_id").alias("label_origin"),
-        F.count("source_id").alias("feeders"),
-        F.max("source_id").alias("feeder"),
-        F.max(F.when(~is_label, F.col("hops"))).alias("feeder_hops"),
-    )
-    senders = senders.withColumnRenamed("target_id", "source_id")
-    links = join_null_safe(state.where(~is_label), senders, ["source_id"], "left")
-
-    feeders = F.coalesce("feeders", F.lit(0))
-    no_id = F.lit(None).cast("bigint")
-
-    def row(source: Column, hops: Column, origin: Column) -> Column:
-        # Links on a cycle double for as long as the rest of the graph needs; keep them in range.
-        hops = F.least(hops, F.lit(_LONGEST))
-        return F.struct(source.alias("source_id"), hops.alias("hops"), origin.alias("origin_id"))
-
-    hops = F.col("hops")
-    label = F.when(
-        F.isnotnull("label_hops"), row(no_id, hops + F.col("label_hops"), F.col("label_origin"))
-    )
-    link = F.when(feeders == 1, row(F.col("feeder"), hops + F.col("feeder_hops"), no_id)).when(
-        feeders > 1, row(F.col("source_id"), hops, no_id)
-    )
-    sent = links.select(
-        "target_id",
-        F.inline(F.array_compact(F.array(label, link))),
-        F.lit(True).alias("is_new"),
-        (feeders == 0).alias("settled"),
-    )
-    kept = state.where(is_label).select(
-        "target_id",
-        "source_id",
-        "hops",
-        "origin_id",
-        F.lit(False).alias("is_new"),
-        F.lit(False).alias("settled"),
-    )
+    is_label = F.isnull("source_id")
+    unchanged = {"is_new": F.lit(False), "settled": F.lit(False)}
     return (
-        sent.unionByName(kept)
+        _follow_links(state)
+        .unionByName(state.where(is_label).drop("improved").withColumns(unchanged))
         .groupBy("source_id", "target_id")
         .agg(
             best(F.struct("hops", "origin_id", "is_new")).alias("best"),
@@ -160,3 +121,45 @@ def _advance(state: DataFrame, best: Callable[[Column], Column]) -> DataFrame:
             "settled",
         )
     )
+
+
+def _follow_links(state: DataFrame) -> DataFrame:
+    """Let each link pass its source's label on to its target, and shorten the link if possible.
+
+    A link from a node that nothing feeds any more has done its work and goes. A link from a node
+    with one feeder is moved back to start at that feeder, so chains halve in each pass.
+    """
+
+    def row(source: Column, added_hops: Column, origin: Column) -> Column:
+        # Links on a cycle double for as long as the rest of the graph needs; keep them in range.
+        hops = F.least(F.col("hops") + added_hops, F.lit(_LONGEST))
+        return F.struct(source.alias("source_id"), hops.alias("hops"), origin.alias("origin_id"))
+
+    no_id, feeders = F.lit(None).cast("bigint"), F.coalesce("feeders", F.lit(0))
+    passed_label = row(no_id, F.col("label_hops"), F.col("label_origin"))
+    moved_link = row(F.col("feeder"), F.col("feeder_hops"), no_id)
+    same_link = row(F.col("source_id"), F.lit(0), no_id)
+    outcomes = F.array(
+        F.when(F.isnotnull("label_hops"), passed_label),
+        F.when(feeders == 1, moved_link).when(feeders > 1, same_link),
+    )
+    links = state.where(F.isnotnull("source_id"))
+    return join_null_safe(links, _describe_sources(state), ["source_id"], "left").select(
+        "target_id",
+        F.inline(F.array_compact(outcomes)),
+        F.lit(True).alias("is_new"),
+        (feeders == 0).alias("settled"),
+    )
+
+
+def _describe_sources(state: DataFrame) -> DataFrame:
+    """Return each node's label, the number of its `feeders`, and the link from the only one."""
+    is_label = F.isnull("source_id")
+    nodes = state.groupBy("target_id").agg(
+        F.max(F.when(is_label, F.col("hops"))).alias("label_hops"),
+        F.max("origin_id").alias("label_origin"),
+        F.count("source_id").alias("feeders"),
+        F.max("source_id").alias("feeder"),
+        F.max(F.when(~is_label, F.col("hops"))).alias("feeder_hops"),
+    )
+    return nodes.withColumnRenamed("target_id", "source_id")

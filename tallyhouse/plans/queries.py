@@ -20,7 +20,12 @@ def _scratch_day(spark: SparkSession, run_date: date) -> RawDay:
 
 
 def batch_etl(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Extract a date, load the warehouse tables into two targets, and show the enriched orders."""
+    """Extract a date, load the warehouse tables into two targets, and show the enriched orders.
+
+    The job reads only the date's CSV files, so it can be repeated without touching the shop's
+    database. Orders that are cancelled or have no status are left out; an unknown customer or
+    product costs no order.
+    """
     raw = _scratch_day(spark, run_date)
     land_shop(ParquetFolder(spark, data_dir), raw)
     targets = [TableStore.scratch(spark), TableStore.scratch(spark)]
@@ -29,7 +34,11 @@ def batch_etl(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) ->
 
 
 def daily_ingestion(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Do the daily run, and show the rows and revenue of each table that it wrote."""
+    """Do the daily run, and show the rows and revenue of each table that it wrote.
+
+    An empty source table stops the run before it can wipe out the warehouse. Orders without a
+    status stay, and revenue groups with a null key don't.
+    """
     source, raw = ParquetFolder(spark, data_dir), _scratch_day(spark, run_date)
     return run_daily_ingestion(source, raw, TableStore.scratch(spark))
 
@@ -37,7 +46,11 @@ def daily_ingestion(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 def nightly_warehouse_run(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Do the nightly run, and show the rows and revenue of each table that it wrote."""
+    """Do the nightly run, and show the rows and revenue of each table that it wrote.
+
+    Every enriched order ends up in either the facts or the quarantine, so their figures add up. The
+    dimensions have no revenue.
+    """
     source, raw = ParquetFolder(spark, data_dir), _scratch_day(spark, run_date)
     lineage = NightlyRun(source, raw, TableStore.scratch(spark)).run()
     return lineage.select(

@@ -42,13 +42,20 @@ def _validate_warehouse(shop: Shop, suite: Suite, today: date) -> DataFrame:
 
 
 def warehouse_validation(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
-    """Run the fourteen completeness, validity and freshness checks on the warehouse tables."""
+    """Run the fourteen completeness, validity and freshness checks on the warehouse tables.
+
+    One row per check. `actual` is what it measured: all rows, offending rows, or an age in days.
+    """
     report = _validate_warehouse(read_shop(spark, data_dir), declared.WAREHOUSE_CHECKS, today)
     return report.select("table_name", "column_name", "rule", "actual", "passed")
 
 
 def warehouse_expectations(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
-    """Hold enriched orders and customer revenue to their expectations, with a verdict per table."""
+    """Hold enriched orders and customer revenue to their expectations, with a verdict per table.
+
+    One row per expectation, with the rows that offend it. The suite and a readable report are saved
+    beside the results.
+    """
     report = _validate_warehouse(read_shop(spark, data_dir), declared.WAREHOUSE_EXPECTATIONS, today)
     return report.select(
         "table_name",
@@ -61,7 +68,11 @@ def warehouse_expectations(spark: SparkSession, data_dir: str, today: date = RUN
 
 
 def extended_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check text patterns, a column pair and the shares of distinct values in the sources."""
+    """Check text patterns, a column pair and the shares of distinct values in the sources.
+
+    One row per check: the filled rows it `evaluated`, and how many of them are `matching` or
+    distinct.
+    """
     shop = read_shop(spark, data_dir)
     tables = shop.with_orders(shop.orders.withColumn("order_day", utc_day("order_date"))).tables()
     actual, evaluated = F.col("actual"), F.col("evaluated")
@@ -76,38 +87,60 @@ def extended_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def positive_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the staged orders with an amount of zero or less."""
+    """List the staged orders with an amount of zero or less.
+
+    It is an audit in the form of a query, which passes if no row comes back.
+    """
     staged = stage_orders(enrich_orders(read_shop(spark, data_dir)))
     return POSITIVE_AMOUNTS.run(TableStore.scratch(spark), {"stg_orders_enriched": staged})
 
 
 def batch_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold each batch of the order feed to eleven expectations, and store the results."""
+    """Hold each batch of the order feed to eleven expectations, and store the results.
+
+    One row per batch with the names of the expectations it failed. A single offending row fails
+    one.
+    """
     results = batches.validate_batches(read_table(spark, data_dir, "order_batches"))
     return TableStore.scratch(spark).replace(batches.BATCH_RESULTS, results)
 
 
 def batch_quick_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run four quick checks on each batch of the order feed."""
+    """Run four quick checks on each batch of the order feed.
+
+    One row per batch with its error messages. It takes one scan, for a look before the full suite
+    runs.
+    """
     return batches.quick_check_batches(read_table(spark, data_dir, "order_batches"))
 
 
 def quality_gate_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feed's passing batches, hold back the others, and show what was loaded."""
+    """Load the feed's passing batches, hold back the others, and show what was loaded.
+
+    A batch is loaded whole or not at all. Each held batch raises an alert that names its failed
+    rules.
+    """
     store = TableStore.scratch(spark)
     batches.load_through_gate(store, read_table(spark, data_dir, "order_batches"))
     return store.read(batches.LOADED_ORDERS)
 
 
 def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the landed orders into clean ones and a quarantine, and show the quarantine."""
+    """Split the landed orders into clean ones and a quarantine, and show the quarantine.
+
+    Files don't enforce the constraints of the shop's database, so they are applied again. `reasons`
+    names all that a row breaks.
+    """
     store = TableStore.scratch(spark)
     quarantine.screen_orders(store, read_shop(spark, data_dir))
     return quarantine.quarantined_orders(store)
 
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the child rows without a parent for each foreign key."""
+    """Count the child rows without a parent for each foreign key.
+
+    Two verdicts are given: the strict one takes a null key for an orphan, the other doesn't.
+    """
     source = ParquetFolder(spark, data_dir)
     return union_all(
         profiles.count_orphans(source.read(child), key, source.read(parent)).select(
@@ -121,18 +154,29 @@ def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the order ids that landed more than once, as exact repeats or in several versions."""
+    """List the order ids that landed more than once, as exact repeats or in several versions.
+
+    `versions` is 1 for a harmless repeat. More means that the copies disagree in something other
+    than their load date.
+    """
     return profiles.repeated_keys(read_table(spark, data_dir, "raw_orders"), "order_id")
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the null count and null rate of every column of the shop's tables."""
+    """Give the null count and null rate of every column of the shop's tables.
+
+    Only true nulls count; empty text, zero and 'Unknown' don't.
+    """
     tables = read_shop(spark, data_dir).tables()
     return stack({name: profiles.count_nulls(rows) for name, rows in tables.items()}, "table_name")
 
 
 def approx_unique_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of the key columns of the two largest tables."""
+    """Estimate the distinct values of the key columns of the two largest tables.
+
+    The estimates are within about one percent, and cheap enough for every run because no row is
+    shuffled.
+    """
     estimates = {
         name: profiles.estimate_distinct(read_table(spark, data_dir, name), columns)
         for name, columns in KEY_COLUMNS.items()
@@ -141,14 +185,21 @@ def approx_unique_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every source table's columns, rows, files, bytes and last write."""
+    """Give every source table's columns, rows, files, bytes and last write.
+
+    This sizes a migration, and shows tables that are stale or split into too many files.
+    """
     source = ParquetFolder(spark, data_dir)
     measured = {name: profiles.storage_statistics(source.read(name)) for name in SOURCE_TABLES}
     return stack(measured, "table_name")
 
 
 def migration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the six warehouse tables, and save a baseline of their sizes, orphans and nulls."""
+    """Build the six warehouse tables, and save a baseline of their sizes, orphans and nulls.
+
+    One row per table and item, plus the total of all rows. Take one before a migration and one
+    after it.
+    """
     warehouse = TableStore.scratch(spark)
     with warehouse.transaction() as changes:
         tables = rebuild_warehouse(changes, enrich_orders(read_shop(spark, data_dir)), RUN_DATE)
@@ -158,7 +209,11 @@ def migration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_diff(spark: SparkSession, data_dir: str, baseline_day: date = JUNE_FIRST) -> DataFrame:
-    """Save an audit of the orders landed before a day, and compare it with one of all orders."""
+    """Save an audit of the orders landed before a day, and compare it with one of all orders.
+
+    One row per item of either audit, with both counts and their difference. A faithful migration
+    leaves every outcome 'same'.
+    """
     shop, reports = read_shop(spark, data_dir), TableStore.scratch(spark)
     earlier = shop.with_orders(shop.orders.where(F.col("load_date") < baseline_day))
     reports.replace("baseline", migration.audit_orders(earlier))
@@ -167,7 +222,10 @@ def audit_diff(spark: SparkSession, data_dir: str, baseline_day: date = JUNE_FIR
 
 
 def migration_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the newest customer extract with the customer master, row by row."""
+    """Compare the newest customer extract with the customer master, row by row.
+
+    One row per customer that only one side has or that differs, with the columns in which it does.
+    """
     extracts = read_table(spark, data_dir, "customer_snapshots")
     newest = extracts.where(F.col("load_date") == extracts.agg(F.max("load_date")).scalar())
     master = read_table(spark, data_dir, "shop_customers")

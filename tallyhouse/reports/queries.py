@@ -15,59 +15,98 @@ def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all orders with their customer and product, oldest first, and log the table sizes."""
+    """List all orders with their customer and product, oldest first, and log the table sizes.
+
+    Every status is listed, but only orders whose customer and product both exist.
+    """
     shop = read_shop(spark, data_dir)
     report_row_counts(shop.tables())
     return orders.list_orders(shop)
 
 
 def open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pending and shipped orders with the address to alert, oldest first."""
+    """List the pending and shipped orders with the address to alert, oldest first.
+
+    Each landed row is judged alone, so a later version of an order doesn't close an earlier one.
+    """
     return orders.list_open_orders(read_shop(spark, data_dir))
 
 
 def source_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the orders of known products by category, with an unrounded mean."""
+    """Total the orders of known products by category, with an unrounded mean.
+
+    This is the figure that analysts get from the shop's own database, to hold the warehouse
+    against.
+    """
     return orders.known_category_revenue(read_shop(spark, data_dir))
 
 
 def category_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the product categories by revenue."""
+    """Rank the product categories by revenue.
+
+    Equal revenues share a rank and leave a gap. Orders without a category count as 'Unknown'.
+    """
     return rankings.rank_categories(read_shop(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all customers by their spend."""
+    """Rank all customers by their spend.
+
+    One row per name and country, with no cut-off. Equal spends share a rank and leave a gap.
+    """
     return rankings.rank_customers(read_shop(spark, data_dir))
 
 
 def category_country_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total revenue by category and country, with each cell's place and chart bar."""
+    """Total revenue by category and country, with each cell's place and chart bar.
+
+    `place` counts within the category, highest revenue first. A bar has one unit per full 200 of
+    revenue.
+    """
     return rankings.heatmap(read_shop(spark, data_dir))
 
 
 def category_country_pivot(
     spark: SparkSession, data_dir: str, countries: Sequence[str] = ("UK", "IE", "NL", "ES", "IS")
 ) -> DataFrame:
-    """Cross-tabulate revenue with a row per category and a column per chosen country."""
+    """Cross-tabulate revenue with a row per category and a column per chosen country.
+
+    All other countries share one more column, and the last is the total. A cell without any amount
+    is null.
+    """
     return rankings.country_pivot(read_shop(spark, data_dir), countries)
 
 
 def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the orders not cancelled by status, with each status's share."""
+    """Count the orders not cancelled by status, with each status's share.
+
+    Statuses are compared exactly, so misspelt ones show up. Each share is rounded alone, to a tenth
+    of a percent.
+    """
     return rankings.status_shares(read_table(spark, data_dir, "raw_orders"))
 
 
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each category's revenue by month, with the change against the month before."""
+    """Show each category's revenue by month, with the change against the month before.
+
+    Months without orders have no row, and the comparison skips them.
+    """
     return trends.monthly_trend(read_shop(spark, data_dir))
 
 
 def running_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every order the running total of its customer's spend."""
+    """Give every order the running total of its customer's spend.
+
+    Orders of one checkout share their time, and so their totals. Orders without a customer or a
+    time are left out.
+    """
     return trends.running_spend(read_table(spark, data_dir, "raw_orders"))
 
 
 def date_spine_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show daily and cumulative revenue for every calendar day, with or without orders."""
+    """Show daily and cumulative revenue for every calendar day, with or without orders.
+
+    The days run from the first order to the last. Empty ones show 0, so that charts don't bridge
+    them.
+    """
     return trends.calendar_revenue(read_table(spark, data_dir, "raw_orders"))

@@ -1,4 +1,8 @@
-"""Declared schemas of the source tables. Nothing is ever inferred from files."""
+"""Declared schemas of the source tables. Nothing is ever inferred from files.
+
+The jobs rely on no more than each table's comment says. Any other column may be null, and any row
+may come twice.
+"""
 
 from pyspark.sql.types import (
     ArrayType,
@@ -46,7 +50,9 @@ _ORDER = dict(
 ORDER_FILE = _struct(**_ORDER)
 
 SOURCE_TABLES = {
+    # The customer master, unique by its id.
     "shop_customers": _struct(**_CUSTOMER),
+    # The product master, unique by its id.
     "shop_products": _struct(
         product_id=LongType(),
         name=StringType(),
@@ -54,14 +60,18 @@ SOURCE_TABLES = {
         unit_price=PRICE,
         created_at=TimestampType(),
     ),
+    # Orders as they landed, each on its load date. One order may land in several versions.
     "raw_orders": _struct(**_ORDER, load_date=DateType()),
+    # Full extracts of the customer master. Rows with the same id and load date are copies.
     "customer_snapshots": _struct(**_CUSTOMER, load_date=DateType()),
+    # The lines of landed order files, unique by file and number. Line 1 is the header.
     "order_csv_lines": _struct(
         file_id=LongType(),
         line_no=LongType(),
         load_date=DateType(),
         line=StringType(),
     ),
+    # A second order feed, whose batches are checked before loading. Every row has its batch.
     "order_batches": _struct(
         batch_id=LongType(),
         order_id=LongType(),
@@ -69,6 +79,8 @@ SOURCE_TABLES = {
         amount=PRICE,
         processed_timestamp=TimestampType(),
     ),
+    # The sensor topic. Records have a time of arrival, and those with the same partition and offset
+    # are copies.
     "sensor_messages": _struct(
         msg_offset=LongType(),
         topic_partition=IntegerType(),
@@ -76,6 +88,7 @@ SOURCE_TABLES = {
         msg_value=StringType(),
         received_at=TimestampType(),
     ),
+    # Typed readings, unique by their id, with the times of measurement and of arrival.
     "sensor_readings": _struct(
         reading_id=LongType(),
         sensor_id=StringType(),
@@ -85,6 +98,7 @@ SOURCE_TABLES = {
         event_time=TimestampType(),
         stored_at=TimestampType(),
     ),
+    # The API's request log. Lines have an id and a time, and those with the same id are copies.
     "api_requests": _struct(
         request_id=LongType(),
         requested_at=TimestampType(),
@@ -96,6 +110,7 @@ SOURCE_TABLES = {
         latency_seconds=DoubleType(),
         cache_result=StringType(),
     ),
+    # Scraped counters. The first five columns name a series; labels that a metric lacks are null.
     "metric_samples": _struct(
         metric_name=StringType(),
         instance=StringType(),
@@ -105,6 +120,7 @@ SOURCE_TABLES = {
         scraped_at=TimestampType(),
         sample_value=DoubleType(),
     ),
+    # The data catalog, unique by its id. Every dataset has a name and a platform.
     "catalog_datasets": _struct(
         dataset_id=LongType(),
         name=StringType(),
@@ -127,6 +143,7 @@ SOURCE_TABLES = {
         freshness_sla_hours=IntegerType(),
         created_at=TimestampType(),
     ),
+    # Runs of processes, each of which read one dataset and wrote another at a known time.
     "lineage_runs": _struct(
         source_id=LongType(),
         target_id=LongType(),

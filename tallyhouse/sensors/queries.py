@@ -17,47 +17,75 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_readings(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Show the most recent readings of each sensor, and mark the most recent overall."""
+    """Show the most recent readings of each sensor, and mark the most recent overall.
+
+    Recency goes by the time of measurement and then by id, not by arrival.
+    """
     return readings.newest_readings(_readings(spark, data_dir), count)
 
 
 def readings_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the readings of each sensor, to see which are busiest and which fell silent."""
+    """Count the readings of each sensor, to see which are busiest and which fell silent.
+
+    The busiest comes first. Readings without a sensor count under null.
+    """
     return readings.count_per_sensor(_readings(spark, data_dir))
 
 
 def mean_temperature_last_hour(
     spark: SparkSession, data_dir: str, now: datetime = NOW
 ) -> DataFrame:
-    """Give each sensor's mean temperature over the last hour."""
+    """Give each sensor's mean temperature over the last hour.
+
+    The hour ends just before `now`. Null, NaN and infinite values are skipped; fault codes are not.
+    """
     return readings.recent_mean(_readings(spark, data_dir), "temperature", now, HOUR)
 
 
 def reading_anomalies(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
-    """Flag temperatures that lie many standard deviations from their sensor's mean."""
+    """Flag temperatures that lie many standard deviations from their sensor's mean.
+
+    Mean and population deviation are taken over all finite temperatures of the sensor, outliers
+    included.
+    """
     return readings.temperature_anomalies(_readings(spark, data_dir), deviations)
 
 
 def readings_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly and daily series per sensor, location and field, and show both."""
+    """Store hourly and daily series per sensor, location and field, and show both.
+
+    The series outlive the raw readings. Each bucket has the count, minimum, maximum and mean of its
+    finite values.
+    """
     return stack(series.downsample(TableStore.scratch(spark), _readings(spark, data_dir)), "grain")
 
 
 def readings_retention(
     spark: SparkSession, data_dir: str, now: datetime = datetime(2025, 6, 30, 18, 30, tzinfo=UTC)
 ) -> DataFrame:
-    """Store the readings, purge those older than seven days, and account for each day."""
+    """Store the readings, purge those older than seven days, and account for each day.
+
+    Age goes by the time of measurement, and a reading of exactly seven days stays.
+    """
     store = TableStore.scratch(spark)
     series.store_readings(store, _readings(spark, data_dir))
     return series.purge(store, now)
 
 
 def readings_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the readings as keyed JSON messages, each sensor's together and in time order."""
+    """Write the readings as keyed JSON messages, each sensor's together and in time order.
+
+    Replaying them to the topic lets a new sink catch up. Readings without a sensor have no key and
+    are left out.
+    """
     outbox = replay.write_outbox(TableStore.scratch(spark), _readings(spark, data_dir))
     return outbox.drop("event_time")
 
 
 def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each topic partition's redeliveries, skipped offsets and keys without a sure order."""
+    """Show each topic partition's redeliveries, skipped offsets and keys without a sure order.
+
+    One row per partition. The sinks put up with all three, but a rise points to trouble at a
+    producer or broker.
+    """
     return delivery.audit_delivery(read_table(spark, data_dir, "sensor_messages"))

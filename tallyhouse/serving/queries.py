@@ -38,18 +38,29 @@ FROM cancellations LEFT JOIN revenue_by_category USING (category)
 def orders_page(
     spark: SparkSession, data_dir: str, limit: int = 200, offset: int = 400
 ) -> DataFrame:
-    """Serve one page of the enriched orders in id order, by limit and offset."""
+    """Serve one page of the enriched orders in id order, by limit and offset.
+
+    Orders with equal ids are sorted by their other columns, so pages never overlap. `position`
+    counts from the first order.
+    """
     return orders.page_of_orders(read_shop(spark, data_dir), limit, offset)
 
 
 def order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up every order id that API callers asked for, and tell found from not found."""
+    """Look up every order id that API callers asked for, and tell found from not found.
+
+    One row per id, with the newest version of the order that isn't cancelled.
+    """
     asked_for = read_table(spark, data_dir, "api_requests")
     return orders.look_up_orders(read_shop(spark, data_dir), asked_for)
 
 
 def revenue_cache_load(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Publish category and customer revenue as cache entries, and read them back by key prefix."""
+    """Publish category and customer revenue as cache entries, and read them back by key prefix.
+
+    Entries hold text and live for 24 hours. A key is made from the name alone, so of groups with
+    similar names only that with the lowest revenue stays.
+    """
     shop, revenue_cache = read_shop(spark, data_dir), cache.Cache(TableStore.scratch(spark))
     tables = category_revenue(shop, now.date()), customer_revenue(shop, now.date())
     revenue_cache.put(cache.revenue_entries(*tables), now)
@@ -74,7 +85,10 @@ def cache_aside_read(
     filled_on: date = JUNE_FIRST,
     hours_later: Sequence[int] = (12, 36),
 ) -> DataFrame:
-    """Fill the cache at a day's start, and serve category revenue some hours later, cache first."""
+    """Fill the cache at a day's start, and serve category revenue some hours later, cache first.
+
+    A read gets all live entries or else the whole table, never a mix. `served_from` tells which.
+    """
     shop, revenue_cache = read_shop(spark, data_dir), cache.Cache(TableStore.scratch(spark))
     landed_then = shop.with_orders(shop.orders.where(F.col("load_date") < filled_on))
     entries = cache.category_entries(category_revenue(landed_then, filled_on))
@@ -95,12 +109,18 @@ def table_select(
     where: str = "quantity > 2 AND total_amount < 500",
     limit: int | None = None,
 ) -> DataFrame:
-    """Select chosen columns of a named table under a filter given as SQL text."""
+    """Select chosen columns of a named table under a filter given as SQL text.
+
+    An unknown table or column is refused before any data is read.
+    """
     workspace = Workspace(ParquetFolder(spark, data_dir), RUN_DATE)
     log.info("available tables: %s", workspace.list_tables())
     return workspace.select(table, columns, where, limit)
 
 
 def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = CANCELLATION_REPORT) -> DataFrame:
-    """Run an analyst's SQL over the source tables and the warehouse models."""
+    """Run an analyst's SQL over the source tables and the warehouse models.
+
+    The default sets each category's cancellations per country against its revenue.
+    """
     return Workspace(ParquetFolder(spark, data_dir), RUN_DATE).query(sql)

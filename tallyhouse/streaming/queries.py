@@ -30,19 +30,31 @@ def _drain(
 
 
 def stream_decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the sensor topic into typed readings, and set aside what can't be decoded."""
+    """Decode the sensor topic into typed readings, and set aside what can't be decoded.
+
+    One row per record whose JSON has all five fields in their types. A record that is delivered
+    again counts once.
+    """
     return _drain(spark, data_dir, "sensor_messages", topic.reading_sink).read(topic.DECODED)
 
 
 def stream_document_sink(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Store the sensor topic as documents that expire after seven days, and list the live ones."""
+    """Store the sensor topic as documents that expire after seven days, and list the live ones.
+
+    A message needs only a usable time to be kept. `extra_fields` names what it holds beyond the
+    five known fields.
+    """
     sink = partial(topic.document_sink, clock=lambda: now)
     documents = _drain(spark, data_dir, "sensor_messages", sink).read(topic.DOCUMENTS)
     return documents.drop("document", "event_day")
 
 
 def stream_timeseries_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the sensor topic into a time series with one point per sensor, location and second."""
+    """Upsert the sensor topic into a time series with one point per sensor, location and second.
+
+    Of several records for one point, that with the highest offset wins, in whatever order they are
+    read.
+    """
     points = _drain(spark, data_dir, "sensor_messages", topic.timeseries_sink).read(topic.POINTS)
     return points.drop("point_day", *topic.RECORD_KEY)
 
@@ -50,7 +62,10 @@ def stream_timeseries_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_start_latest(
     spark: SparkSession, data_dir: str, joined_at: datetime = datetime(2025, 6, 28, tzinfo=UTC)
 ) -> DataFrame:
-    """Count what a group at the topic's earliest record and one that joined later each receive."""
+    """Count what a group at the topic's earliest record and one that joined later each receive.
+
+    One row per group and message key. Each group keeps its own position, and nothing is decoded.
+    """
     starts = {"earliest": None, "latest": joined_at}
     stores = {group: TableStore.scratch(spark) for group in starts}
     messages = _feed(spark, data_dir, "sensor_messages")
@@ -64,7 +79,10 @@ def stream_start_latest(
 
 
 def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly means per sensor, without the readings that arrived over ten minutes late."""
+    """Keep hourly means per sensor, without the readings that arrived over ten minutes late.
+
+    Those go to a table of their own. The means skip null, NaN and infinite values.
+    """
     store = _drain(spark, data_dir, "sensor_readings", readings.hourly_means_sink)
     figures = ["reading_count", "avg_temperature", "avg_humidity"]
     return store.read(readings.HOURLY_MEANS).select(
@@ -73,19 +91,29 @@ def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each sensor's newest reading, which late arrivals never overwrite."""
+    """Keep each sensor's newest reading, which late arrivals never overwrite.
+
+    One row per sensor, with the number of readings seen from it.
+    """
     store = _drain(spark, data_dir, "sensor_readings", readings.latest_reading_sink)
     return store.read(readings.LATEST)
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the readings, delivered at least once, into a table that holds each exactly once."""
+    """Turn the readings, delivered at least once, into a table that holds each exactly once.
+
+    Copies agree in sensor, location, both measures and time. They are dropped however far apart
+    they arrive.
+    """
     store = _drain(spark, data_dir, "sensor_readings", readings.distinct_reading_sink)
     return store.read(readings.DISTINCT.table).drop(readings.DISTINCT.day)
 
 
 def stream_request_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each endpoint's request rate, server errors and cache results per minute."""
+    """Keep each endpoint's request rate, server errors and cache results per minute.
+
+    A request counts once and in its own minute, however late or often its line is shipped.
+    """
     store = _drain(spark, data_dir, "api_requests", totals.request_metrics_sink)
     counts = ["server_errors", "cache_hits", "cache_misses"]
     return store.read(totals.REQUEST_METRICS).select(
@@ -94,13 +122,20 @@ def stream_request_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each service's last two minutes every 30 seconds, as a running rollout would."""
+    """Judge each service's last two minutes every 30 seconds, as a running rollout would.
+
+    One row per service and evaluation with requests. `rollout_gate` sums up such evaluations after
+    the fact.
+    """
     sink = partial(health.service_health_sink, gate=RolloutGate())
     return _drain(spark, data_dir, "api_requests", sink).read(health.SERVICE_HEALTH).drop("day")
 
 
 def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the revenue per category and day current as order files land."""
+    """Keep the revenue per category and day current as order files land.
+
+    This fills the hours between nightly rebuilds. A late order counts in its own day.
+    """
     products = read_table(spark, data_dir, "shop_products")
     sink = partial(totals.category_revenue_sink, products=products)
     return _drain(spark, data_dir, "raw_orders", sink).read(totals.CATEGORY_REVENUE)

@@ -18,19 +18,31 @@ from tallyhouse.warehouse.orders import enrich_orders, stage_orders
 
 
 def revenue_by_customer(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Store the revenue per customer name and country, and serve it highest first."""
+    """Store the revenue per customer name and country, and serve it highest first.
+
+    Namesakes in one country share a row, and orders of unknown customers count under null.
+    Cancelled orders and those without a status are left out.
+    """
     table = revenue.customer_revenue(read_shop(spark, data_dir), as_of)
     return revenue.highest_first(TableStore.scratch(spark).replace("revenue_by_customer", table))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Store the revenue per product category, and serve it highest first."""
+    """Store the revenue per product category, and serve it highest first.
+
+    Orders of unknown or uncategorised products count under null. Cancelled orders and those without
+    a status are left out.
+    """
     table = revenue.category_revenue(read_shop(spark, data_dir), as_of)
     return revenue.highest_first(TableStore.scratch(spark).replace("revenue_by_category", table))
 
 
 def staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the staging view on which all marts are built."""
+    """Show the staging view on which all marts are built.
+
+    One row per enriched order that has an id, without the email, and with a default country, a
+    lower-case status and the UTC day in place of the time.
+    """
     return stage_orders(enrich_orders(read_shop(spark, data_dir)))
 
 
@@ -43,7 +55,11 @@ def _build_marts(
 
 
 def dimension_keys_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild both mart dimensions with gapless keys in name order, and list their members."""
+    """Rebuild both mart dimensions with gapless keys in name order, and list their members.
+
+    The keys depend on the members alone, so two builds from equal data agree. A new member shifts
+    the keys after it.
+    """
     names = ["dim_customer", "dim_product"]
     built = _build_marts(spark, data_dir, *names)
     columns = ["member_key", "member_name", "attribute"]
@@ -51,13 +67,21 @@ def dimension_keys_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_orders_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the marts' facts, which repeat an order for every namesake of its members."""
+    """Show the marts' facts, which repeat an order for every namesake of its members.
+
+    Members are matched by name alone, and an order without a name gets a null key.
+    `star_schema_load` keeps one fact per order instead.
+    """
     built = _build_marts(spark, data_dir, "dim_customer", "dim_product")
     return facts_by_name(built["stg_orders_enriched"], built["dim_customer"], built["dim_product"])
 
 
 def mart_build(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Build all models in the order of their references, and list both revenue marts."""
+    """Build all models in the order of their references, and list both revenue marts.
+
+    `mart` tells which of the two a row comes from; the other one's keys are null. Namesakes inflate
+    these totals, as they do the facts.
+    """
     built = _build_marts(spark, data_dir, *revenue.REVENUE_KEYS, as_of=as_of)
     by_customer, by_category = (
         built[name].withColumn("mart", F.lit(name)) for name in revenue.REVENUE_KEYS
@@ -68,7 +92,11 @@ def mart_build(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> Da
 
 
 def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all models and run their 28 data tests."""
+    """Build all models and run their 28 data tests.
+
+    One row per test, also after a failure. `failures` counts distinct values for the unique and
+    accepted-values tests, and rows for the others.
+    """
     store = TableStore.scratch(spark)
     enriched = store.replace("orders_enriched", enrich_orders(read_shop(spark, data_dir)))
     models = mart_models(enriched, RUN_DATE)
@@ -82,7 +110,11 @@ def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_load(spark: SparkSession, data_dir: str, cutoff: date = JUNE_FIRST) -> DataFrame:
-    """Load the order star as of a cut-off and then in full, and list the facts with their keys."""
+    """Load the order star as of a cut-off and then in full, and list the facts with their keys.
+
+    Each order is one fact, with 'Unknown' for attributes that are missing. Members keep their keys
+    from load to load, so reports may save them.
+    """
     shop, store = read_shop(spark, data_dir), TableStore.scratch(spark)
     for orders in growing_loads(shop.orders, [cutoff]):
         landed = shop.with_orders(orders)
@@ -93,7 +125,10 @@ def star_schema_load(spark: SparkSession, data_dir: str, cutoff: date = JUNE_FIR
 def sensor_star_load(
     spark: SparkSession, data_dir: str, cutoff: date = date(2025, 6, 28)
 ) -> DataFrame:
-    """Load the sensor star with the readings stored before a cut-off and then with the rest."""
+    """Load the sensor star with the readings stored before a cut-off and then with the rest.
+
+    Returns one fact per reading with its device, which is a sensor at one location.
+    """
     readings, store = read_table(spark, data_dir, "sensor_readings"), TableStore.scratch(spark)
     for load in split_loads(readings, [midnight(cutoff)], arrival="stored_at"):
         star.load_sensor_star(store, load)
@@ -106,7 +141,10 @@ def clustered_fact_write(
     first: date = date(2025, 3, 1),
     last: date = date(2025, 3, 31),
 ) -> DataFrame:
-    """Store all facts clustered, and total one date range of them by day and customer."""
+    """Store all facts clustered, and total one date range of them by day and customer.
+
+    Most reports ask for a span of days, and this layout lets them skip the rest of the table.
+    """
     store = TableStore.scratch(spark)
     clustering.write_clustered_facts(store, read_table(spark, data_dir, "raw_orders"))
     keys = ["date_key", "customer_id"]
@@ -115,14 +153,22 @@ def clustered_fact_write(
 
 
 def staging_load(spark: SparkSession, data_dir: str, loaded_at: datetime = NOW) -> DataFrame:
-    """Load the whole order feed into the staging table, and show that table."""
+    """Load the whole order feed into the staging table, and show that table.
+
+    Nothing is cleaned here. Column names become upper case, as cloud warehouses spell them, and
+    every row gets the load time.
+    """
     store = TableStore.scratch(spark)
     staging.load_staging(store, read_table(spark, data_dir, "order_batches"), loaded_at)
     return store.read(staging.STAGED_ORDERS)
 
 
 def customer_dim_merge(spark: SparkSession, data_dir: str, cutoff: date = JUNE_FIRST) -> DataFrame:
-    """Merge the feed's customers into their dimension: recent orders first, then all others."""
+    """Merge the feed's customers into their dimension: recent orders first, then all others.
+
+    A merge only inserts, so `join_date` is the earliest order of the load that first brought the
+    customer.
+    """
     orders, store = read_table(spark, data_dir, "order_batches"), TableStore.scratch(spark)
     is_recent = (F.col("processed_timestamp") >= instant(midnight(cutoff))).eqNullSafe(True)
     for load in (orders.where(is_recent), orders.where(~is_recent)):
@@ -132,7 +178,10 @@ def customer_dim_merge(spark: SparkSession, data_dir: str, cutoff: date = JUNE_F
 
 
 def customer_scd1_merge(spark: SparkSession, data_dir: str, cutoff: date = MAY_FIRST) -> DataFrame:
-    """Merge the customer extracts, in two loads, into a dimension of newest values."""
+    """Merge the customer extracts, in two loads, into a dimension of newest values.
+
+    One row per customer ever seen, with the dates of the first and the last extract that held them.
+    """
     store = TableStore.scratch(spark)
     for load in split_loads(read_table(spark, data_dir, "customer_snapshots"), [cutoff]):
         history.merge_latest_values(store, load)
@@ -142,7 +191,11 @@ def customer_scd1_merge(spark: SparkSession, data_dir: str, cutoff: date = MAY_F
 def customer_scd2_history(
     spark: SparkSession, data_dir: str, cutoff: date = MAY_FIRST
 ) -> DataFrame:
-    """Merge the customer extracts, in two loads, into versions with validity dates."""
+    """Merge the customer extracts, in two loads, into versions with validity dates.
+
+    A version holds from `valid_from` up to but not including `valid_to`. A change of name, email or
+    country ends it, and so does the customer's absence.
+    """
     store = TableStore.scratch(spark)
     for load in split_loads(read_table(spark, data_dir, "customer_snapshots"), [cutoff]):
         history.merge_history(store, load)
@@ -152,7 +205,11 @@ def customer_scd2_history(
 def customer_snapshot_read(
     spark: SparkSession, data_dir: str, day: date = JUNE_FIRST, now: datetime = NOW
 ) -> DataFrame:
-    """Version the customer table, and read it at a day's start, just before, and an hour ago."""
+    """Version the customer table, and read it at a day's start, just before, and an hour ago.
+
+    Each read sees one whole extract and nothing of the others, as someone would who asked at that
+    time.
+    """
     store = TableStore.scratch(spark)
     history.commit_versions(store, read_table(spark, data_dir, "customer_snapshots"))
     state = store.latest()
@@ -165,12 +222,20 @@ def customer_snapshot_read(
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the customers that each extract added, removed or changed."""
+    """List the customers that each extract added, removed or changed.
+
+    Each extract is set against the one before it. For a change, `changed_columns` names what
+    differs.
+    """
     return history.extract_changes(read_table(spark, data_dir, "customer_snapshots"))
 
 
 def orders_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum monthly revenue by the country that each customer had when ordering."""
+    """Sum monthly revenue by the country that each customer had when ordering.
+
+    Unlike a join with today's customers, this doesn't move past revenue when a customer moves.
+    Without a country in the extract of that time it is 'Unknown'.
+    """
     return history.revenue_by_country_at_order_time(
         read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "customer_snapshots")
     )
