@@ -39,46 +39,47 @@ def extract_shop(source: Source, raw: RawDay) -> DataFrame:
     return stack(dict(zip(SHOP_TABLES, reports, strict=True)), "table_name")
 
 
-def _compare(source: Source, raw: RawDay, name: str) -> DataFrame:
+def _compare(source: Source, raw: RawDay, table: str) -> DataFrame:
     """Compare checksums of buckets of rows, and then the rows of only those buckets that differ.
 
     So an extract that is in order is read once on each side, and none of its rows is shuffled.
     """
-
-    def total(value: Column | str) -> Column:
-        return F.coalesce(F.sum(value), F.lit(0))
-
-    original, landed = source.read(name), raw.read(name)
-    nulls = [F.isnull(column).cast("int") for column in landed.columns]
-    texts = [column for column, kind in landed.dtypes if kind == "string"]
-    # Hashes skip nulls, so where they stand is hashed too.
-    row_hash = F.xxhash64(*landed.columns, *nulls)
+    original, landed = source.read(table), raw.read(table)
+    row_hash = _row_hash(landed)
     bucket = F.pmod(row_hash, F.lit(_CHECKSUM_BUCKETS)).alias("bucket")
     checksum = F.sum(row_hash.cast("decimal(20,0)"))
+    contents = _contents(landed)
 
-    found = landed.groupBy(bucket).agg(
-        checksum.alias("found"),
-        F.count("*").alias("row_count"),
-        F.sum(sum(nulls)).alias("null_cells"),
-        F.sum(F.length(F.concat_ws("", *texts))).alias("text_chars"),
-    )
     expected = original.groupBy(bucket).agg(checksum.alias("expected"))
-    is_suspect = ~F.col("found").eqNullSafe(F.col("expected"))
-    *figures, suspects = (
-        found.join(expected, "bucket", "full")
-        .agg(
-            *map(total, ("row_count", "null_cells", "text_chars")),
-            F.collect_list(F.when(is_suspect, F.col("bucket"))),
-        )
-        .first()
+    found = landed.groupBy(bucket).agg(
+        checksum.alias("found"), *(F.sum(value).alias(name) for name, value in contents.items())
     )
+    suspect = F.when(~F.col("found").eqNullSafe(F.col("expected")), F.col("bucket"))
+    buckets = found.join(expected, "bucket", "full")
+    suspects, *totals = buckets.agg(F.collect_list(suspect), *map(_total, contents)).first()
 
     copies = copies_per_side(*(rows.where(bucket.isin(suspects)) for rows in (original, landed)))
-    row_count, null_cells, text_chars = (F.lit(figure).cast("bigint") for figure in figures)
     return copies.agg(
         F.lit(raw.day).alias("extract_date"),
-        row_count.alias("row_count"),
-        null_cells.alias("null_cells"),
-        text_chars.alias("text_chars"),
-        total(F.abs(F.col("left_copies") - F.col("right_copies"))).alias("differing_rows"),
+        *(F.lit(n).cast("bigint").alias(name) for name, n in zip(contents, totals, strict=True)),
+        _total(F.abs(F.col("left_copies") - F.col("right_copies"))).alias("differing_rows"),
     )
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Hash a row's values and, as hashes skip nulls, also where its nulls stand."""
+    return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+
+
+def _contents(rows: DataFrame) -> dict[str, Column]:
+    """Return what one row adds to each figure of the report."""
+    texts = [column for column, kind in rows.dtypes if kind == "string"]
+    return {
+        "row_count": F.lit(1),
+        "null_cells": sum(F.isnull(column).cast("int") for column in rows.columns),
+        "text_chars": F.length(F.concat_ws("", *texts)),
+    }
+
+
+def _total(value: Column | str) -> Column:
+    return F.coalesce(F.sum(value), F.lit(0))

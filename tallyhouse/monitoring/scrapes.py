@@ -5,8 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import HOUR, MINUTE, instant, to_micros, window_start
-from tallyhouse.operators.counters import counter_increases
+from tallyhouse.functions.clock import HOUR, MINUTE, to_micros, window_start
+from tallyhouse.operators.counters import counter_increases, samples_of_range
 from tallyhouse.operators.percentiles import histogram_quantile
 
 # The metrics that the API exposes.
@@ -55,9 +55,9 @@ def dashboard_figures(samples: DataFrame, now: datetime) -> DataFrame:
     age = to_micros(now) - F.unix_micros("scraped_at")
     period = -F.floor(age / (_ERROR_RANGE // timedelta(microseconds=1)))
     metric = F.col("metric_name")
-    needed = samples.where(F.col("scraped_at") <= instant(now)).where(
-        (metric != REQUESTS) | F.col("status").like("5__")
-    )
+    is_error = (metric == REQUESTS) & F.col("status").like("5__")
+    counters = samples.where(metric.isin(CACHE_HITS, CACHE_MISSES) | is_error)
+    needed = samples_of_range(counters, _SERIES, "scraped_at", "sample_value", now - HOUR, now)
 
     def increase(name: str, span: timedelta) -> Column:
         in_range = F.col("period") > -(span // _ERROR_RANGE)

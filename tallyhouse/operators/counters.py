@@ -1,11 +1,14 @@
 """Increases of scraped counters, which only rise until a restart sets them back to zero."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import instant
 from tallyhouse.functions.measures import is_finite
+from tallyhouse.operators.dedup import greatest_per_key
 
 
 def counter_increases(
@@ -42,5 +45,19 @@ def counter_increases(
     return periods.select(*series, "period", increase.alias("increase")).dropna(subset="increase")
 
 
+def samples_of_range(
+    samples: DataFrame, series: Sequence[str], time: str, value: str, start: datetime, end: datetime
+) -> DataFrame:
+    """Keep what the increases after `start` and up to `end` depend on.
+
+    That is the samples of the range and each series' last one before it, so a long history is
+    reduced within its tasks instead of being shuffled.
+    """
+    usable = samples.where(is_finite(value) & (F.col(time) <= instant(end)))
+    in_range = F.col(time) > instant(start)
+    last_before = greatest_per_key(usable.where(~in_range), series, [time, value])
+    return usable.where(in_range).unionByName(last_before)
+
+
 def _increase(before: Column, after: Column) -> Column:
     return F.when(after < before, after).otherwise(after - before)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 def audit_delivery(messages: DataFrame) -> DataFrame:
     """Account for the records of each topic partition.
 
-    `redeliveries` are further copies of a record, and `skipped_offsets` lie between the first
-    record and the last without holding one. `busiest_key_records` shows whether one key fills the
-    partition. `split_keys` also stand in another partition, so their messages have no sure order.
+    `redeliveries` are further copies of a record, and `busiest_key_records` shows whether one key
+    fills the partition. Two kinds of message have no sure order: `keyless_records`, and those of
+    the `split_keys`, which also stand in another partition.
     """
     per_key = (
         messages.groupBy("topic_partition", "msg_key", "msg_offset")
@@ -24,14 +24,14 @@ def audit_delivery(messages: DataFrame) -> DataFrame:
         # By now a key has one row per partition at most.
         .withColumn("partitions", F.count("msg_key").over(Window.partitionBy("msg_key")))
     )
-    first, last, records = F.min("first_offset"), F.max("last_offset"), F.sum("records")
+    has_key, records = F.isnotnull("msg_key"), F.col("records")
     return per_key.groupBy("topic_partition").agg(
-        records.alias("records"),
+        F.sum(records).alias("records"),
         F.sum("redeliveries").alias("redeliveries"),
-        first.alias("first_offset"),
-        last.alias("last_offset"),
-        (last - first + 1 - records).alias("skipped_offsets"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        F.sum(F.when(has_key, 0).otherwise(records)).alias("keyless_records"),
         F.count("msg_key").alias("key_count"),
-        F.max(F.when(F.isnotnull("msg_key"), F.col("records"))).alias("busiest_key_records"),
+        F.max(F.when(has_key, records)).alias("busiest_key_records"),
         F.count_if(F.col("partitions") > 1).alias("split_keys"),
     )

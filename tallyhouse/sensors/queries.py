@@ -83,7 +83,7 @@ def readings_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each topic partition's redeliveries, skipped offsets and keys without a sure order.
+    """Show each topic partition's redeliveries, its busiest key, and what has no sure order.
 
     One row per partition. The sinks put up with all three, but a rise points to trouble at a
     producer or broker.

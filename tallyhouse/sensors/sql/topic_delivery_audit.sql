@@ -10,7 +10,7 @@ sizes AS (
 )
 SELECT topic_partition, count(DISTINCT msg_offset) AS records, count(*) - records AS redeliveries,
        min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
-       last_offset - first_offset + 1 - records AS skipped_offsets,
+       count(DISTINCT msg_offset) FILTER (msg_key IS NULL) AS keyless_records,
        count(DISTINCT msg_key) AS key_count, max(key_records) AS busiest_key_records,
        count(DISTINCT msg_key) FILTER (is_split) AS split_keys
 FROM sensor_messages

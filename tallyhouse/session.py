@@ -1,5 +1,6 @@
 """Session settings, and small helpers for running work in a session."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,7 +16,14 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results don't depend on these settings, only speed does.
+# Results don't depend on any of these settings, only speed does. The first can't be changed later.
+STARTUP_SETTINGS = {
+    # Jobs of many steps would otherwise compile the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -33,23 +41,40 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Jobs of many steps would otherwise compile the same generated code again and again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
+}
+
+# On one machine the data is smaller, and listing folders quicker, than Spark's defaults expect.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether a session runs everything in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(
     app_name: str = "tallyhouse",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session with `SETTINGS`. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    """Start a session. Leave `master` out under spark-submit.
+
+    `SETTINGS` and `LOCAL_SETTINGS` apply only where neither `settings` nor the cluster's own
+    configuration says otherwise.
+    """
+    given = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=given)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in (SETTINGS | LOCAL_SETTINGS if is_local(spark) else SETTINGS).items():
+        if key not in given and not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:

@@ -9,6 +9,9 @@ from tallyhouse.functions.clock import to_micros
 from tallyhouse.schemas import SOURCE_TABLES
 from tallyhouse.sources import files
 
+# A backlog is worked off in steps, so that a failure never costs more than one of them.
+_MOST_BYTES_PER_BATCH = 256 * 2**30
+
 
 def file_feed(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
@@ -17,6 +20,8 @@ def file_feed(
     reader = spark.readStream.schema(SOURCE_TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _MOST_BYTES_PER_BATCH)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, but not a single file.
         folder, slash, name = path.rpartition("/")

@@ -25,10 +25,7 @@ TEST_SETTINGS = {
     "spark.sql.session.timeZone": "America/Los_Angeles",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
-    # Tiny jobs are over before the optimizing compiler pays off.
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn1g"
-    ),
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms2g",
 }
 
 

@@ -66,7 +66,7 @@ def test_a_purge_rewrites_only_the_day_of_its_cutoff_and_can_be_repeated(spark,
     assert store.latest().folders(series.READINGS, [date(2025, 6, 3)]) == last_day
 
 
-def test_the_delivery_audit_finds_copies_holes_and_split_keys(spark):
+def test_the_delivery_audit_finds_copies_keyless_records_and_split_keys(spark):
     delivered = [(0, 10, "a"), (0, 10, "a"), (0, 11, "a"), (0, 14, "b"), (0, 15, None), (1, 0, "b")]
     rows = (dict(topic_partition=p, msg_offset=offset, msg_key=key) for p, offset, key in delivered)
     audit = audit_delivery(frame(spark, "sensor_messages", *rows))
@@ -77,7 +77,7 @@ def test_the_delivery_audit_finds_copies_holes_and_split_keys(spark):
             redeliveries=1,
             first_offset=10,
             last_offset=15,
-            skipped_offsets=2,
+            keyless_records=1,
             key_count=2,
             busiest_key_records=2,
             split_keys=1,

@@ -70,6 +70,11 @@ def test_an_empty_zone_has_an_empty_inventory(spark, tmp_path, folder):
     assert records(inventory(spark, str(tmp_path / folder))) == []
 
 
+def test_the_session_fills_in_only_the_settings_that_were_not_given(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
+
+
 def test_a_cluster_never_falls_back_to_a_local_scratch_folder():
     cluster = MagicMock(conf={})
     cluster.sparkContext.master = "yarn"
