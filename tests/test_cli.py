@@ -154,3 +154,28 @@ def test_masks_are_not_published_without_a_secret(spark, run, tables):
     with settings(spark, {SECRET_SETTING: "made up for the test"}):
         run("governance mask --source @odd --store ~/masked")
     assert tables("masked") == ["shop_customers_masked"]
+
+
+@pytest.mark.parametrize(
+    ("line", "table"),
+    [
+        ("ingest extract-new --source @shop --raw-zone", "order_increments"),
+        ("warehouse cluster-facts --source @shop --warehouse", "fact_orders_clustered"),
+        ("warehouse load-sensor-star --source @odd --since 2025-06-28 --warehouse", "dim_devices"),
+        ("warehouse merge-extracts --source @odd --since 20250601 --warehouse", "customer_history"),
+        ("quality gate-feed --source @odd --warehouse", "feed_alerts"),
+        ("quality quarantine --source @shop --warehouse", "orders_screened"),
+        ("sensors load --source @odd --store", "readings"),
+        ("sensors downsample --source @odd --store", "readings_daily"),
+        ("sensors fill-outbox --source @odd --store", "sensor_outbox"),
+        ("governance register --source @odd --store", "catalog_listing"),
+        ("streaming hourly-means --feed @odd/sensor_readings.parquet --store", "hourly_means"),
+        ("streaming latest --feed @odd/sensor_readings.parquet --store", "latest_per_sensor"),
+        ("streaming deduplicate --feed @odd/sensor_readings.parquet --store", "distinct_readings"),
+        ("streaming request-metrics --feed @odd/api_requests.parquet --store", "request_metrics"),
+        ("streaming service-health --feed @odd/api_requests.parquet --store", "service_health"),
+    ],
+)
+def test_a_command_writes_its_table(run, tables, line, table):
+    run(f"{line} ~/target")
+    assert table in tables("target")
