@@ -39,7 +39,12 @@ AREAS = [
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status: 1 if the job failed on purpose."""
-    options = vars(build_parser().parse_args(arguments))
+    return run_command(build_parser(), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> int:
+    """Run the function that the arguments choose among those added with `add_functions`."""
+    options = vars(parser.parse_args(arguments))
     command, master, output, show = (options.pop(k) for k in ("run", "master", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
@@ -64,9 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
     areas = parser.add_subparsers(required=True, metavar="AREA")
     for area in AREAS:
         about = import_module(f"tallyhouse.{area}").__doc__
-        _add_functions(areas.add_parser(area, help=about), public_functions(area, "commands"))
+        add_functions(areas.add_parser(area, help=about), public_functions(area, "commands"))
     about = "Run a query on a folder of source tables, and keep nothing but its result."
-    _add_functions(areas.add_parser("query", help=about), all_queries())
+    add_functions(areas.add_parser("query", help=about), all_queries())
     return parser
 
 
@@ -82,7 +87,7 @@ def all_queries() -> list[Callable[..., DataFrame]]:
     return [query for area in AREAS for query in public_functions(area, "queries")]
 
 
-def _add_functions(parent: argparse.ArgumentParser, functions: list[Callable[..., Any]]) -> None:
+def add_functions(parent: argparse.ArgumentParser, functions: list[Callable[..., Any]]) -> None:
     commands = parent.add_subparsers(required=True, metavar="COMMAND")
     clock = {"now": utc_now(), "run_date": utc_now().date()}
     for function in functions:

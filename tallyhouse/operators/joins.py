@@ -7,14 +7,22 @@ keys. Two habits keep that splitting possible, and `tests/test_scale.py` checks
 * The table with repeated keys stands on the left, the side that outer, semi and anti joins split.
 * A join never shares its shuffle with an aggregate by the same key, for then Spark won't split it.
   The aggregate is stored first, or the join is a `join_null_safe`, which has a shuffle of its own.
+
+Adaptive execution goes by compressed bytes, so it can overlook a hot key whose rows are narrow and
+alike. Such joins use `join_salted`, which counts rows instead.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SAMPLED_SHARE = 1 / 16
+_FEWEST_SIGHTINGS = 8
+_SALTS_PER_TASK = 8
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -25,6 +33,59 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def join_salted(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot: Mapping[int, int] | None = None,
+    spot_by: str | None = None,
+) -> DataFrame:
+    """Join on a key, dealing the left rows of each hot value, null included, over many tasks.
+
+    `how` is an inner or left kind of join. `hot` is what `hot_keys` found in the column `spot_by`,
+    which is the key or a part of it that is cheaper to read. Without `hot`, the left side is
+    sampled first, so it should be a scan. A row's salt follows from its values and its input
+    partition, so a task that is run again deals its rows alike.
+    """
+    spot_by = spot_by or key
+    hot = hot_keys(left, spot_by) if hot is None else hot
+    if not hot:
+        return left.join(right, key, how)
+
+    key_hash = F.xxhash64(spot_by)
+    salts_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.when(key_hash.isin(list(hot)), salts_of[key_hash])
+    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *_hashable_columns(left)), salts)
+    dealt = left.withColumn("_salt", F.coalesce(own_salt.cast("int"), F.lit(0)))
+    every_salt = F.sequence(F.lit(0), F.coalesce(salts - 1, F.lit(0)))
+    copied = right.withColumn("_salt", F.explode(every_salt))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
+    """Return the hash of each value that would fill half a task, and the salts that it needs.
+
+    There are at most two such values, and about ten salts, per shuffle partition. They come from
+    a sample, which decides only where rows are joined.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.select(F.xxhash64(key).alias("key")).sample(_SAMPLED_SHARE, seed=0)
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(2 * tasks + 1))
+    task_load = counts.pop(None, 0) / tasks
+    return {
+        key_hash: math.ceil(_SALTS_PER_TASK * count / task_load)
+        for key_hash, count in counts.items()
+        if count >= max(task_load / 2, _FEWEST_SIGHTINGS)
+    }
+
+
+def _hashable_columns(rows: DataFrame) -> list[Column]:
+    """Leave out maps and variants, which Spark refuses to hash."""
+    kinds = enumerate(kind for _, kind in rows.dtypes)
+    return [rows[place] for place, kind in kinds if "map<" not in kind and "variant" not in kind]
+
+
 def flag_known(rows: DataFrame, key: str, parent: DataFrame, flag: str) -> DataFrame:
     """Add a column that tells whether `parent`, unique by `key`, has the row's key."""
     known = parent.select(key, F.lit(True).alias(flag))

@@ -7,10 +7,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import JobError
-from tallyhouse.session import is_local
+from tallyhouse.session import is_local, settings
 from tallyhouse.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,9 +39,11 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Write a frame to scratch and read it back.
 
     This cuts its lineage in a way that survives lost executors, fixes any values that depend on
-    partitioning, and tells the optimizer its true size.
+    partitioning, and tells the optimizer its true size. The shuffles that led to it are never
+    read again, so Spark is told to free their disk space at once.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, label)
-    frame.write.parquet(folder)
+    with settings(spark, _RELEASE_SHUFFLES):
+        frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

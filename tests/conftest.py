@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.schemas import SOURCE_TABLES
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, settings
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import ParquetFolder, Shop
 from tests.odd_tables import odd_tables
-from tests.rows import at, settings, write_tables
+from tests.rows import at, write_tables
 
 # On a few rows these cost more than they save. Tests that need them ask for `production_plans`.
 PLAN_FEATURES = ["spark.sql.adaptive.enabled", "spark.sql.codegen.wholeStage"]

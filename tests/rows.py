@@ -71,22 +71,6 @@ def bag(result: DataFrame, *columns: str) -> list[Any]:
     return listed(result.orderBy(*columns or result.columns), *columns)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def stopped_at_commit(number: int = 1) -> Iterator[None]:
     """Stop the job inside at its n-th commit: its files are written, but not yet published."""

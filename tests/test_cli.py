@@ -6,8 +6,9 @@ import pytest
 
 from tallyhouse.cli import AREAS, build_parser, main, public_functions
 from tallyhouse.governance.masking import SECRET_SETTING
+from tallyhouse.session import settings
 from tallyhouse.sources.store import TableStore
-from tests.rows import at, bag, settings
+from tests.rows import at, bag
 
 
 @pytest.fixture

@@ -14,10 +14,11 @@ from tallyhouse.reports.trends import running_spend
 from tallyhouse.sensors import queries as sensor_queries
 from tallyhouse.sensors.readings import temperature_anomalies
 from tallyhouse.serving.orders import look_up_orders
+from tallyhouse.session import settings
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.warehouse.orders import enrich_orders
 from tallyhouse.warehouse.revenue import category_revenue
-from tests.rows import listed, settings
+from tests.rows import listed
 
 pytestmark = pytest.mark.usefixtures("production_plans")
 

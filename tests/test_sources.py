@@ -8,13 +8,13 @@ import pytest
 
 from tallyhouse.errors import JobError, MissingInputError, UsageError
 from tallyhouse.schemas import SOURCE_TABLES
-from tallyhouse.session import small_frame
+from tallyhouse.session import settings, small_frame
 from tallyhouse.sources import feeds, locations
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.raw_zone import RawDay, inventory, latest_day
 from tallyhouse.sources.scratch import CHECKPOINT_SETTING, shared_folder
 from tests.odd_tables import TEXTS
-from tests.rows import at, bag, frame, listed, records, settings
+from tests.rows import at, bag, frame, listed, records
 
 MONDAY, TUESDAY = date(2025, 6, 2), date(2025, 6, 3)
 
