@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import flag_known
 from tallyhouse.quality.checks import COPIES, rows_where
+from tallyhouse.sources import files
 
 # A sketch of 2^14 buckets has a standard error of 0.8 %.
 _SKETCH_BITS = 14
@@ -83,20 +84,12 @@ def repeated_keys(landed: DataFrame, key: str) -> DataFrame:
     return keys.where(F.col("copies") > 1)
 
 
-def storage_statistics(rows: DataFrame) -> DataFrame:
-    """Count the columns, rows, files and bytes of a table that is read straight from its files.
-
-    No column is read. A file without rows isn't counted.
-    """
-    files = rows.groupBy(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_size").alias("bytes"),
-        F.col("_metadata.file_modification_time").alias("written_at"),
-    ).count()
-    return files.agg(
+def storage_statistics(rows: DataFrame, path: str) -> DataFrame:
+    """Count the columns, rows, files and bytes of a Parquet table, without reading a column."""
+    return files.list_files(rows.sparkSession, [path]).agg(
         F.lit(len(rows.columns)).alias("column_count"),
-        F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
+        F.lit(rows.count()).cast("bigint").alias("row_count"),
         F.count("*").alias("file_count"),
-        F.coalesce(F.sum("bytes"), F.lit(0)).alias("size_bytes"),
-        F.max("written_at").alias("last_written_at"),
+        F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("size_bytes"),
+        F.max("modified_at").alias("last_written_at"),
     )

@@ -12,6 +12,7 @@ from tallyhouse.quality import batches, declared, migration, profiles, quarantin
 from tallyhouse.quality.suites import Suite, run_suite
 from tallyhouse.quality.validation import POSITIVE_AMOUNTS, validate_tables
 from tallyhouse.schemas import SOURCE_TABLES
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import ParquetFolder, Shop, read_shop, read_table
 from tallyhouse.warehouse.orders import enrich_orders, stage_orders
@@ -190,8 +191,11 @@ def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     This sizes a migration, and shows tables that are stale or split into too many files.
     """
     source = ParquetFolder(spark, data_dir)
-    measured = {name: profiles.storage_statistics(source.read(name)) for name in SOURCE_TABLES}
-    return stack(measured, "table_name")
+
+    def measure(name: str) -> tuple[str, DataFrame]:
+        return name, profiles.storage_statistics(source.read(name), source.path(name))
+
+    return stack(dict(in_parallel(spark, measure, SOURCE_TABLES)), "table_name")
 
 
 def migration_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import DAY, HOUR, utc_day, window_start
 from tallyhouse.functions.measures import finite
 from tallyhouse.sources.changes import expire_before
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 
 READINGS = "readings"
@@ -72,8 +73,8 @@ def purge(
 ) -> DataFrame:
     """Take out the rows that are older than the retention, and account for each day."""
     before = store.read(table).groupBy("event_day").agg(F.count("*").alias("rows_before"))
-    with store.transaction() as changes:
-        expire_before(changes, table, "event_time", now - retention)
+    before = materialize(before, "before-purge")
+    expire_before(store, table, "event_time", now - retention)
     after = (
         store.read(table)
         .groupBy("event_day")

@@ -1,5 +1,6 @@
 """Row-level changes to stored tables. Each rewrites only the folders that hold affected rows."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import UTC, datetime
@@ -10,7 +11,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import instant
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.session import cached, only_row
-from tallyhouse.sources.store import WRITE_ID, Partition, Snapshot, Transaction, partition_text
+from tallyhouse.sources.store import (
+    WRITE_ID,
+    Partition,
+    Snapshot,
+    TableStore,
+    Transaction,
+    partition_text,
+)
+
+log = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -25,8 +35,8 @@ def not_yet_stored(
 ) -> DataFrame:
     """Keep the rows whose keys the table lacks. Null keys equal each other.
 
-    `near` names non-null columns in which a row agrees with its stored copy, such as its day and
-    time. Only the rows' own range of these is searched, so the cost doesn't grow with the table.
+    `near` names non-null columns in which a row agrees with its stored copy, such as a rising id.
+    Only the range from the rows' lowest to their highest value is searched.
     """
     if name not in state:
         return rows
@@ -34,6 +44,11 @@ def not_yet_stored(
     stored = state.read(name)
     for column, (lowest, highest) in ranges.items():
         stored = stored.where(F.col(column).between(lowest, highest))
+    return without_known(rows, stored, keys)
+
+
+def without_known(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose keys are not among the stored ones. Null keys equal each other."""
     # An anti join can broadcast only its right side. Narrowing that side first lets a small batch
     # be checked without shuffling the table.
     known = join_null_safe(stored.select(*keys), rows.select(*keys).distinct(), keys, "left_semi")
@@ -107,14 +122,24 @@ def delete_where(
         changes.append(name, kept, instead_of=touched, rebalance=False)
 
 
-def expire_before(changes: Transaction, name: str, time: str, cutoff: datetime) -> None:
-    """Take the rows before a cut-off out of a table that is partitioned by their UTC day.
+def expire_before(store: TableStore, name: str, time: str, cutoff: datetime) -> None:
+    """Take the rows before a cut-off out of a table, and free their folders as far as a run may.
 
-    Earlier days are dropped unread. Only the day of the cut-off is rewritten.
+    The table has no partitions, or one per UTC day of `time`; then earlier days are dropped unread,
+    and only the day of the cut-off is rewritten. If nothing has expired, nothing is committed.
     """
-    last_day = cutoff.astimezone(UTC).date()
-    changes.drop_partitions(name, [day for day in changes.days(name) if day < last_day])
-    delete_where(changes, name, F.col(time) < instant(cutoff), [last_day])
+    state, last_day = store.latest(), cutoff.astimezone(UTC).date()
+    if name not in state:
+        return
+    is_expired = F.col(time) < instant(cutoff)
+    edge = [last_day] if state.entry(name).partition_by else None
+    past_days = [day for day in state.days(name) if day < last_day] if edge else []
+    if past_days or not state.read(name, edge).where(is_expired).isEmpty():
+        with store.transaction() as changes:
+            changes.drop_partitions(name, past_days)
+            delete_where(changes, name, is_expired, edge)
+    if left := store.free(name):
+        log.warning("earlier runs left %d unused folders in %s/%s", len(left), store.root, name)
 
 
 def merge_folders(changes: Transaction, name: str, leave: Collection[str] = ()) -> int:

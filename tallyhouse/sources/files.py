@@ -1,9 +1,19 @@
 """Small control files and folder listings, on any file system that Spark can reach."""
 
+import re
+from collections.abc import Sequence
+from datetime import UTC, datetime
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.session import small_frame
+
+_SCHEME = r"^[^/]*(//[^/]*)?"
+_LISTING = "path string, size_bytes bigint, modified_at timestamp"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -23,13 +33,52 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[Any]:
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    return system.globStatus(location) or []
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Tell whether a name directly inside a folder fits a pattern, without fetching the names."""
+    return len(_matches(spark, folder, pattern)) > 0
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
-    """Return the sorted names with a prefix directly inside a folder; none if it doesn't exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if name.startswith(prefix))
+    """Return the sorted names directly inside a folder that start with a pattern.
+
+    Each name is a call to the JVM, so this is for days and tables, not for data files.
+    """
+    return sorted(status.getPath().getName() for status in _matches(spark, folder, f"{prefix}*"))
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """List `path` (without scheme), `size_bytes` and `modified_at` of the data files at some paths.
+
+    Spark does the listing, and reads no contents. It gives no row for a file without bytes, so
+    only those are looked up one by one.
+    """
+    if not paths:
+        return small_frame(spark, [], _LISTING)
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    columns = F.regexp_replace("path", _SCHEME, ""), "length", "modificationTime"
+    listing = found.select(*columns).toDF("path", "size_bytes", "modified_at")
+
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found._jdf.inputFiles())
+    if uris.length() == found.count():
+        return listing
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    known = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    filled = found.select(F.regexp_replace("_metadata.file_path", _SCHEME, "").alias("filled"))
+    empty = known.join(filled, F.regexp_replace("value", _SCHEME, "") == F.col("filled"), "anti")
+    described = [_describe(spark, unquote(uri)) for (uri,) in empty.collect()]
+    return listing.union(small_frame(spark, described, _LISTING))
+
+
+def _describe(spark: SparkSession, path: str) -> tuple[str, int, datetime]:
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+    return re.sub(_SCHEME, "", path), status.getLen(), modified_at
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -67,6 +116,19 @@ def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     return not system.exists(location) and system.rename(_locate(spark, draft)[1], location)
 
 
+def make_private_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that only its owner can enter, where the file system has permissions."""
+    system, location = _locate(spark, path)
+    permission = getattr(spark._jvm, "org.apache.hadoop.fs.permission.FsPermission")("700")
+    system.mkdirs(location, permission)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new folder under `parent` that goes away when this application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"

@@ -9,12 +9,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingInputError
 from tallyhouse.functions.parsing import ISO_TIME_FORMAT
 from tallyhouse.schemas import SOURCE_TABLES
-from tallyhouse.session import empty_frame
 from tallyhouse.sources import files
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n", "timeZone": "UTC"}
@@ -59,8 +57,7 @@ class RawDay:
         Fails if the date's files are missing or still being written; an older date never
         stands in for them.
         """
-        names = files.list_names(self.spark, self.folder(name))
-        if "_temporary" in names or not any(file.endswith(".csv") for file in names):
+        if not self._is_finished(self.folder(name)):
             raise MissingInputError(f"no finished files in {self.folder(name)}")
         # Spark turns empty cells into `nullValue` and then all text equal to it into null.
         # A value that no cell holds therefore keeps null and "" apart.
@@ -70,6 +67,13 @@ class RawDay:
             .csv(self.folder(name))
         )
 
+    def _is_finished(self, folder: str) -> bool:
+        """Go by Spark's markers. Files that something else delivered have none."""
+        if files.exists(self.spark, f"{folder}/_temporary"):
+            return False
+        is_marked = files.exists(self.spark, f"{folder}/_SUCCESS")
+        return is_marked or files.has_match(self.spark, folder, "*.csv")
+
 
 def latest_day(spark: SparkSession, root: str, name: str) -> date:
     """Return the newest date for which a table was landed."""
@@ -82,28 +86,21 @@ def latest_day(spark: SparkSession, root: str, name: str) -> date:
 def inventory(spark: SparkSession, root: str, folders: Sequence[str] = ()) -> DataFrame:
     """List the zone's data files, or those in some of its folders, and mark the newest day.
 
-    Only the listing is read, never a file's contents. Markers, checksums and files of no bytes
-    are left out. Date and file id come from the path, and are null where it names none.
+    Only the listing is read, never a file's contents. Markers and checksums are left out. Date and
+    file id come from the path, and are null where it names none.
     """
-    if files.exists(spark, root):
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = reader.load(list(folders) or root)
-    else:
-        schema = "path string, length bigint, modificationTime timestamp"
-        listing = empty_frame(spark, StructType.fromDDL(schema))
-
+    listing = files.list_files(spark, (folders or [root]) if files.exists(spark, root) else [])
     root_path = urlparse(files.qualified(spark, root)).path.rstrip("/")
-    file_path = F.regexp_replace("path", r"^[^/]*(//[^/]*)?", "")
-    key = F.substring(file_path, len(root_path) + 2, F.length("path"))
+    key = F.substring("path", len(root_path) + 2, F.length("path"))
     objects = listing.select(
         F.regexp_extract(key, _DAY_IN_PATH, 1).try_cast("date").alias("load_date"),
         F.regexp_extract(key, _FILE_ID_IN_PATH, 1).try_cast("bigint").alias("file_id"),
         key.alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.round(F.col("length").cast("decimal(19,0)") / 1024, 1)
+        "size_bytes",
+        F.round(F.col("size_bytes").cast("decimal(19,0)") / 1024, 1)
         .cast("decimal(18,1)")
         .alias("size_kb"),
-        F.col("modificationTime").alias("modified_at"),
+        "modified_at",
     )
     newest = objects.agg(F.max("load_date")).scalar()
     return objects.withColumn("is_latest", F.coalesce(F.col("load_date") == newest, F.lit(False)))

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -42,8 +44,21 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     partitioning, and tells the optimizer its true size. The shuffles that led to it are never
     read again, so Spark is told to free their disk space at once.
     """
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def temporarily_stored(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """As `materialize`, for a large frame whose disk space is given back when the block ends."""
+    folder = scratch_folder(frame.sparkSession, label)
+    try:
+        yield _write_and_read(frame, folder)
+    finally:
+        files.delete_folder(frame.sparkSession, folder)
+
+
+def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
     spark = frame.sparkSession
-    folder = scratch_folder(spark, label)
     with settings(spark, _RELEASE_SHUFFLES):
         frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

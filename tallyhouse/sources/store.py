@@ -9,14 +9,18 @@ write new folders, and then publish one small JSON file that names the folders o
 Readers see only what a commit names. A commit also carries a job's progress, such as a watermark,
 so data and progress never disagree. One job writes to a store at a time; a second one fails at its
 commit.
+
+A run deletes only folders that it wrote itself. Those that earlier runs left are listed, for the
+storage's own clean-up.
 """
 
 import json
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date, datetime
+from datetime import date
+from threading import RLock
 from typing import Any
 from uuid import uuid4
 
@@ -33,6 +37,9 @@ WRITE_ID = "write_id"
 
 Partition = date | int | bool | None
 
+# The folders of the writes that this process has begun.
+_own_writes: set[str] = set()
+
 
 def partition_text(value: Partition | str) -> str:
     """Return a partition value as Spark spells it in a folder name."""
@@ -51,14 +58,14 @@ class TableEntry:
 
 @dataclass
 class Snapshot:
-    """The tables of a store as one commit left them."""
+    """The tables of a store as one commit left them, and the `draft` of an unfinished job."""
 
     spark: SparkSession
     root: str
     version: int = 0
-    committed_at: datetime | None = None
     tables: dict[str, TableEntry] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
+    draft: dict[str, Any] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -104,18 +111,26 @@ class Snapshot:
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
 
-    def unused_folders(self, name: str) -> list[str]:
-        """Return the folders of a table that earlier commits or failed runs have left behind.
+    def folders_up_to(self, name: str, version: int) -> list[str]:
+        """Return the folders of a table that were written for a commit up to some version."""
+        later = f"{WRITE_ID}=v{version + 1:010d}"
+        return [folder for folder in self.folders(name) if folder < later]
 
-        The store never deletes. Hand these to the storage's own clean-up once no job is running
-        and nobody needs to look that far back.
-        """
-        base, entry = f"{self.root}/{name}", self.entry(name)
-        on_disk = []
+    def with_draft(self) -> "Snapshot":
+        """Return the state that publishing the draft would bring."""
+        drafted = _entries(self.draft.get("tables", {}))
+        progress = self.progress | self.draft.get("progress", {})
+        return Snapshot(self.spark, self.root, self.version, self.tables | drafted, progress)
+
+    def unused_folders(self, name: str) -> list[str]:
+        """Return the folders of a table that earlier commits or failed runs have left behind."""
+        base, on_disk = f"{self.root}/{name}", set()
         for write in files.list_names(self.spark, base, prefix=f"{WRITE_ID}="):
-            names = files.list_names(self.spark, f"{base}/{write}")
-            on_disk += [f"{write}/{part}" for part in names if "=" in part] or [write]
-        return sorted(set(on_disk) - set(entry.folders))
+            parts = files.list_names(self.spark, f"{base}/{write}", prefix="*=")
+            if parts or files.has_match(self.spark, f"{base}/{write}", "{*.parquet,_temporary}"):
+                on_disk.update([f"{write}/{part}" for part in parts] or [write])
+        in_use = (state.folders(name) for state in (self, self.with_draft()) if name in state)
+        return sorted(on_disk.difference(*in_use))
 
 
 class Transaction(Snapshot):
@@ -170,13 +185,31 @@ class Transaction(Snapshot):
         keep = sorted(set(self.folders(name)) - set(self.folders(name, partitions)))
         self.tables[name] = replace(self.entry(name), folders=keep)
 
+    @contextmanager
+    def drafting(self) -> Iterator["Transaction"]:
+        """Collect changes that this commit keeps, but that no reader sees until `publish_draft`.
+
+        A job of many steps can so resume after any of them, and yet show all its tables at once.
+        """
+        drafted = Transaction(**vars(self.with_draft()))
+        yield drafted
+        tables = {n: asdict(e) for n, e in drafted.tables.items() if e != self.tables.get(n)}
+        progress = {k: v for k, v in drafted.progress.items() if v != self.progress.get(k)}
+        self.draft = {"tables": tables, "progress": progress}
+
+    def publish_draft(self) -> None:
+        """Make the drafted tables and progress the current ones."""
+        drafted = self.with_draft()
+        self.tables, self.progress, self.draft = drafted.tables, drafted.progress, {}
+
     def _write(
         self, name: str, rows: DataFrame, partition_by: str | None, keep: list[str], rebalance: bool
     ) -> DataFrame:
         if partition_by and rebalance:
             rows = rows.hint("rebalance", partition_by)
-        folder = f"{WRITE_ID}={uuid4().hex[:16]}"
+        folder = f"{WRITE_ID}=v{self.version + 1:010d}-{uuid4().hex[:16]}"
         path = f"{self.root}/{name}/{folder}"
+        _own_writes.add(path)
         rows.write.parquet(path, partitionBy=partition_by)
         written = [folder]
         if partition_by:
@@ -194,6 +227,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Threads that share this object, such as a stream and its upkeep, take turns.
+        self._turn = RLock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "TableStore":
@@ -202,28 +237,12 @@ class TableStore:
 
     def latest(self) -> Snapshot:
         """Return the current state, which has no tables before the first commit."""
-        return self.at_version(self._latest_version())
-
-    def as_of(self, moment: datetime, inclusive: bool = True) -> Snapshot:
-        """Return the state that a reader saw at a past time, or just before it."""
-        search = bisect_right if inclusive else bisect_left
-        versions = range(1, self._latest_version() + 1)
-        found = search(versions, moment, key=lambda version: self.at_version(version).committed_at)
-        return self.at_version(found)
-
-    def at_version(self, version: int) -> Snapshot:
-        """Return the state after so many commits."""
+        version = self._latest_version()
         if version == 0:
             return Snapshot(self.spark, self.root)
         commit = json.loads(files.read_text(self.spark, self._commit_path(version)))
-        return Snapshot(
-            self.spark,
-            self.root,
-            version,
-            datetime.fromisoformat(commit["committed_at"]),
-            {name: TableEntry(**entry) for name, entry in commit["tables"].items()},
-            commit["progress"],
-        )
+        state = _entries(commit["tables"]), commit["progress"], commit.get("draft", {})
+        return Snapshot(self.spark, self.root, version, *state)
 
     def read(self, name: str) -> DataFrame:
         """Read a table as it is now."""
@@ -232,16 +251,31 @@ class TableStore:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes, and commit them if the block ends without an error."""
-        changes = Transaction(**vars(self.latest()))
-        yield changes
-        commit = {
-            "committed_at": utc_now().isoformat(),
-            "tables": {name: asdict(entry) for name, entry in changes.tables.items()},
-            "progress": changes.progress,
-        }
-        path = self._commit_path(changes.version + 1)
-        if not files.publish_text(self.spark, path, json.dumps(commit)):
-            raise ConcurrentWriteError(f"{self.root} was changed by another job")
+        with self._turn:
+            changes = Transaction(**vars(self.latest()))
+            yield changes
+            commit = {
+                "tables": {name: asdict(entry) for name, entry in changes.tables.items()},
+                "progress": changes.progress,
+                "draft": changes.draft,
+            }
+            path = self._commit_path(changes.version + 1)
+            if not files.publish_text(self.spark, path, json.dumps(commit)):
+                raise ConcurrentWriteError(f"{self.root} was changed by another job")
+
+    def free(self, name: str) -> list[str]:
+        """Delete a table's unused folders that this run wrote, and return the other unused ones.
+
+        Frames that were read from the deleted folders can no longer be computed.
+        """
+        base, left = f"{self.root}/{name}", []
+        with self._turn:
+            for folder in self.latest().unused_folders(name):
+                if f"{base}/{folder.partition('/')[0]}" in _own_writes:
+                    files.delete_folder(self.spark, f"{base}/{folder}")
+                else:
+                    left.append(folder)
+        return left
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True
@@ -268,3 +302,7 @@ class TableStore:
         while not is_free(bound):
             bound *= 2
         return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
+
+
+def _entries(recorded: Mapping[str, dict[str, Any]]) -> dict[str, TableEntry]:
+    return {name: TableEntry(**entry) for name, entry in recorded.items()}

@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.schemas import SOURCE_TABLES
 
@@ -41,6 +43,26 @@ class ParquetFolder:
         return self.spark.read.schema(SOURCE_TABLES[name]).parquet(self.path(name))
 
 
+@dataclass(frozen=True)
+class AsLanded:
+    """The shop as it was extracted on a past day: that day's customers, and the orders so far."""
+
+    source: Source
+    day: date
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.source.spark
+
+    def read(self, name: str) -> DataFrame:
+        """Read a table. A day on which no customers were extracted has none."""
+        if name == "shop_customers":
+            extract = self.source.read("customer_snapshots").where(F.col("load_date") == self.day)
+            return extract.drop("load_date").distinct()
+        rows = self.source.read(name)
+        return rows.where(F.col("load_date") <= self.day) if name == "raw_orders" else rows
+
+
 @dataclass(frozen=True)
 class Shop:
     """The three tables of the shop that most jobs start from."""

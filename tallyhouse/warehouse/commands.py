@@ -68,12 +68,9 @@ def merge_extracts(spark: SparkSession, source: str, warehouse: str, since: date
         merge(TableStore(spark, warehouse), extracts.where(F.col("load_date") >= since))
 
 
-def read(
-    spark: SparkSession, store: str, table: str, at: datetime | None = None, inclusive: bool = True
-) -> DataFrame:
-    """Read a table of any store as it is, or as it was at a past time or just before."""
-    opened = TableStore(spark, store)
-    return (opened.as_of(at, inclusive) if at else opened.latest()).read(table)
+def read(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """Read a table of any store."""
+    return TableStore(spark, store).read(table)
 
 
 def compact(spark: SparkSession, store: str, table: str) -> str:

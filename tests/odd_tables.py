@@ -218,10 +218,10 @@ def odd_tables(seed: int = 7) -> dict[str, list[Record]]:
             keyed(
                 "request_id",
                 range(200),
-                requested_at=seconds_ago(3000, 300, 300.000001, 120, 90, 30.5, 0),
+                requested_at=seconds_ago(10_801, 10_800, 3000, 300, 300.000001, 120, 90, 30.5, 0),
                 service=[None, "", "blue", "blue"],
                 method=["GET"],
-                endpoint=[None, "/a", "/A"],
+                endpoint=[None, "/orders", "/ORDERS", "/orders/{order_id}"],
                 order_id=[None, -5, 999, *range(40)],
                 status=[None, 499, 500, 599, 600, *[200] * 20],
                 latency_seconds=[*MEASURES, 0.25, 30.0],

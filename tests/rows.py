@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.errors import JobError
 from tallyhouse.schemas import SOURCE_TABLES
-from tallyhouse.sources import files
+from tallyhouse.sources import files, store
 
 Record = dict[str, Any]
 
@@ -47,6 +47,12 @@ def read_records(data_dir: str, table: str) -> list[Record]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def rows_in_files(folder: str) -> list[Record]:
+    """Read every Parquet file below a folder, whether a table still uses it or not."""
+    paths = Path(folder).rglob("*.parquet")
+    return [row for path in paths for row in pq.ParquetFile(path).read().to_pylist()]
+
+
 def land_file(feed: Path, table: str, rows: Sequence[Record]) -> None:
     """Let one more file appear in a feed's folder."""
     feed.mkdir(exist_ok=True)
@@ -71,6 +77,13 @@ def bag(result: DataFrame, *columns: str) -> list[Any]:
     return listed(result.orderBy(*columns or result.columns), *columns)
 
 
+@contextmanager
+def later_run() -> Iterator[None]:
+    """Act as a new process, which has written none of the folders that exist so far."""
+    with patch.object(store, "_own_writes", set()):
+        yield
+
+
 @contextmanager
 def stopped_at_commit(number: int = 1) -> Iterator[None]:
     """Stop the job inside at its n-th commit: its files are written, but not yet published."""

@@ -11,7 +11,16 @@ from tallyhouse.sensors import queries, replay, series
 from tallyhouse.sensors.delivery import audit_delivery
 from tallyhouse.sources.feeds import kafka_records
 from tallyhouse.sources.tables import read_table
-from tests.rows import at, bag, frame, listed, read_records, records, stopped_at_commit
+from tests.rows import (
+    at,
+    bag,
+    frame,
+    listed,
+    read_records,
+    records,
+    rows_in_files,
+    stopped_at_commit,
+)
 
 
 def test_every_message_decodes_to_its_reading(spark, data_dir):
@@ -63,6 +72,7 @@ def test_a_purge_rewrites_only_the_day_of_its_cutoff_and_can_be_repeated(spark,
     assert listed(series.purge(store, now).orderBy("event_day"), "rows_purged") == [1, 1, 0]
     assert listed(series.purge(store, now), "rows_purged") == [0, 0]
     assert bag(store.read(series.READINGS), "reading_id") == [2, 3]
+    assert sorted(row["reading_id"] for row in rows_in_files(store.root)) == [2, 3]
     assert store.latest().folders(series.READINGS, [date(2025, 6, 3)]) == last_day
 
 

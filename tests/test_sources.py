@@ -2,7 +2,7 @@
 
 from datetime import date
 from pathlib import Path
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pytest
 
@@ -65,6 +65,32 @@ def test_an_unreadable_number_is_read_as_null(spark, tmp_path):
     assert listed(raw.read("shop_products")) == [(1, "Kettle", "Kitchen", None, None)]
 
 
+def test_a_day_of_many_files_is_opened_with_as_few_calls_as_a_day_of_one(spark, shop, tmp_path):
+    raw, client = RawDay(spark, str(tmp_path), MONDAY), spark.sparkContext._gateway._gateway_client
+    raw.land("raw_orders", shop.orders)
+
+    def calls():
+        with patch.object(client, "send_command", wraps=client.send_command) as send:
+            raw.read("raw_orders")
+        return sum(call.args[0].startswith("c\n") for call in send.call_args_list)
+
+    few = calls()
+    for number in range(200):
+        Path(raw.folder("raw_orders"), f"part-{number}.csv").touch()
+    assert 0 < calls() <= few
+
+
+def test_the_inventory_shows_a_file_without_bytes(spark, tmp_path):
+    for day, content in ((MONDAY, "1,2"), (TUESDAY, "")):
+        (tmp_path / "my orders" / str(day)).mkdir(parents=True)
+        (tmp_path / "my orders" / str(day) / "50%+é.csv").write_text(content)
+    listing = inventory(spark, str(tmp_path)).where("modified_at > '2020-01-01'")
+    assert bag(listing, "object_key", "size_bytes", "is_latest") == [
+        (f"my orders/{MONDAY}/50%+é.csv", 3, False),
+        (f"my orders/{TUESDAY}/50%+é.csv", 0, True),
+    ]
+
+
 @pytest.mark.parametrize("folder", ["", "absent"])
 def test_an_empty_zone_has_an_empty_inventory(spark, tmp_path, folder):
     assert records(inventory(spark, str(tmp_path / folder))) == []

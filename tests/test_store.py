@@ -1,6 +1,6 @@
 """Stored tables change together or not at all, and changes rewrite no more than they must."""
 
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from tallyhouse.sources.changes import (
     not_yet_stored,
     upsert,
 )
-from tests.rows import bag, stopped_at_commit
+from tests.rows import bag, later_run, rows_in_files, stopped_at_commit
 
 MONDAY, TUESDAY = date(2025, 6, 2), date(2025, 6, 3)
 
@@ -51,28 +51,49 @@ def test_the_second_of_two_writers_fails(store):
     assert store.latest().progress == {"writer": "quick"}
 
 
-def test_every_commit_is_found_as_the_latest_and_by_its_time(store):
-    times = []
+def test_every_commit_is_found_as_the_latest(store):
     for number in range(1, 10):
         with store.transaction() as changes:
             changes.progress["number"] = number
-        assert store.latest().progress == {"number": number}
-        times.append(store.latest().committed_at)
+        assert (store.latest().version, store.latest().progress) == (number, {"number": number})
 
-    assert [store.as_of(time).version for time in times] == list(range(1, 10))
-    assert [store.as_of(time, inclusive=False).version for time in times] == list(range(9))
-    assert store.as_of(times[-1] + timedelta(days=1)).version == 9
 
+def test_a_draft_is_kept_but_not_seen_until_it_is_published(store, rows):
+    store.replace("table", rows(("old", 1, MONDAY)))
+    for key in "ab":
+        with store.transaction() as changes, changes.drafting() as draft:
+            draft.append("table", rows((key, 1, MONDAY)))
+            draft.progress[key] = True
+    assert store.free("table") == []
+    assert (bag(store.read("table"), "key"), store.latest().progress) == (["old"], {})
 
-def test_replacing_a_partition_leaves_the_others_and_the_past_alone(store, rows):
+    with store.transaction() as changes:
+        changes.publish_draft()
+    assert bag(store.read("table"), "key") == ["a", "b", "old"]
+    assert store.latest().progress == {"a": True, "b": True}
+
+
+def test_a_run_deletes_only_the_unused_folders_that_it_wrote(store, rows):
+    store.replace("table", rows(("earlier run", 1, MONDAY)), "day")
+    earlier = store.latest().folders("table")
+    with later_run():
+        store.replace("table", rows(("superseded", 1, MONDAY)))
+        with stopped_at_commit():
+            store.replace("table", rows(("never committed", 1, None)), "day")
+        store.replace("table", rows(("current", 1, MONDAY)))
+        assert store.free("table") == earlier
+    assert sorted(row["key"] for row in rows_in_files(store.root)) == ["current", "earlier run"]
+
+
+def test_replacing_a_partition_leaves_the_others_and_running_readers_alone(store, rows):
     before = [("a", 1, MONDAY), ("b", 2, TUESDAY), ("c", 3, None)]
-    store.replace("table", rows(*before), "day")
+    being_read = store.replace("table", rows(*before), "day")
     with store.transaction() as changes:
         changes.replace_partitions("table", rows(("z", 9, TUESDAY)), "day", [TUESDAY])
 
     assert bag(store.read("table"), "key") == ["a", "c", "z"]
     assert bag(store.latest().read("table", [None]), "key") == ["c"]
-    assert bag(store.at_version(1).read("table")) == before
+    assert bag(being_read) == before
 
 
 def test_rows_of_another_shape_are_not_appended(store, rows):
