@@ -19,7 +19,7 @@ def dashboard(spark: SparkSession, source: str, store: str, now: datetime) -> No
         "request_rate": scrapes.request_rate(samples),
         "latency_p95": scrapes.latency_quantile(samples, 0.95, 5 * MINUTE),
         "instance_figures": scrapes.dashboard_figures(samples, now),
-        "scrape_gaps": scrapes.collection_gaps(samples),
+        "scrape_gaps": scrapes.collection_gaps(samples, now),
     }
     TableStore(spark, store).replace_tables(panels)
 

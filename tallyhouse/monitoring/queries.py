@@ -37,12 +37,13 @@ def dashboard_counters(spark: SparkSession, data_dir: str, now: datetime = NOW)
     return scrapes.dashboard_figures(read_table(spark, data_dir, "metric_samples"), now)
 
 
-def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def scrape_gaps(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """List the times at which an instance's scrapes failed, so that its charts can't be trusted.
 
-    One row per gap between two samples, with the number of scrapes that should have fallen into it.
+    One row per gap after a sample, with the number of scrapes that should have fallen into it.
+    `is_open` marks an instance that is still silent.
     """
-    return scrapes.collection_gaps(read_table(spark, data_dir, "metric_samples"))
+    return scrapes.collection_gaps(read_table(spark, data_dir, "metric_samples"), now)
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:

@@ -72,7 +72,7 @@ class RolloutGate:
         """Run gates back to back over the log, and tell for each whether to promote the service."""
         gate_start = window_start("evaluated_at", self.interval * self.evaluations)
         return (
-            self._evaluations(requests)
+            self.count_requests(_once_each(requests, "service", "status", "requested_at"))
             .groupBy("service", gate_start.alias("gate_start"))
             .agg(
                 F.count("*").cast("int").alias("evaluations"),
@@ -94,12 +94,14 @@ class RolloutGate:
         gates = self.judge(requests.where(relevant))
         return gates.where(F.col("gate_start") == instant(start)).first()
 
-    def _evaluations(self, requests: DataFrame) -> DataFrame:
-        """Count per interval first, and hand only those counts to the overlapping evaluations."""
-        slot = window_start("requested_at", self.interval).alias("slot")
+    def count_requests(self, requests: DataFrame) -> DataFrame:
+        """Return the `requests` and `errors` that distinct log lines add to each evaluation.
+
+        They are counted per interval first, and only those counts go to the evaluations.
+        """
         slots = (
-            _once_each(requests.where(F.isnotnull("service")), "service", "status", slot)
-            .groupBy("service", "slot")
+            requests.where(F.isnotnull("service"))
+            .groupBy("service", window_start("requested_at", self.interval).alias("slot"))
             .agg(F.count("*").alias("requests"), F.count_if(is_server_error()).alias("errors"))
         )
         times = [shifted("slot", self.interval * (step + 1)) for step in range(self.lookback)]

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import HOUR, MINUTE, to_micros, window_start
+from tallyhouse.functions.clock import HOUR, MINUTE, instant, to_micros, window_start
 from tallyhouse.operators.counters import counter_increases, samples_of_range
 from tallyhouse.operators.percentiles import histogram_quantile
 
@@ -75,21 +75,26 @@ def dashboard_figures(samples: DataFrame, now: datetime) -> DataFrame:
     return samples.select("instance").distinct().join(figures, "instance", "left").fillna(0.0)
 
 
-def collection_gaps(samples: DataFrame, interval: timedelta = SCRAPE_INTERVAL) -> DataFrame:
+def collection_gaps(
+    samples: DataFrame, now: datetime, interval: timedelta = SCRAPE_INTERVAL
+) -> DataFrame:
     """List the spans of at least one and a half intervals in which an instance gave no sample.
 
+    The silence since an instance's last sample `is_open`: it has no end, and is measured to `now`.
     The samples are first reduced to a row per instance and interval, however many series it has.
     """
     scrapes = samples.groupBy("instance", window_start("scraped_at", interval)).agg(
         F.min("scraped_at").alias("first_sample"), F.max("scraped_at").alias("last_sample")
     )
     following = F.lead("first_sample").over(Window.partitionBy("instance").orderBy("first_sample"))
-    seconds = (F.unix_micros(following) - F.unix_micros("last_sample")) / 1e6
+    silent_until = F.coalesce(following, instant(now))
+    seconds = (F.unix_micros(silent_until) - F.unix_micros("last_sample")) / 1e6
     gaps = scrapes.select(
         "instance",
         F.col("last_sample").alias("gap_start"),
         following.alias("gap_end"),
         seconds.alias("gap_seconds"),
         F.floor(seconds / interval.total_seconds() - 0.5).alias("missed_scrapes"),
+        F.isnull(following).alias("is_open"),
     )
     return gaps.where(F.col("missed_scrapes") > 0)

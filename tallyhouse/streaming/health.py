@@ -1,50 +1,32 @@
 """The evaluations of the rollout gate, kept live from the request log."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.clock import HOUR, utc_day
-from tallyhouse.monitoring.requests import RolloutGate, is_server_error
-from tallyhouse.sources.store import TableStore
-from tallyhouse.streaming.runner import upserting
+from tallyhouse.functions.clock import utc_day
+from tallyhouse.monitoring.requests import RolloutGate
+from tallyhouse.sources.changes import add_totals
+from tallyhouse.sources.store import TableStore, Transaction
+from tallyhouse.streaming.runner import exactly_once
+from tallyhouse.streaming.totals import REQUESTS
 
 SERVICE_HEALTH = "service_health"
 
 
-def _duration(span: timedelta) -> str:
-    return f"{int(span.total_seconds())} seconds"
-
-
 def service_health_sink(
-    requests: DataFrame, store: TableStore, gate: RolloutGate, allowed_delay: timedelta = HOUR
+    requests: DataFrame, store: TableStore, gate: RolloutGate
 ) -> DataStreamWriter:
     """Keep each service's requests, errors and verdicts over the gate's sliding windows.
 
-    A rollout is decided within minutes, so unlike the other sinks this one has a watermark. A line
-    that lags more than `allowed_delay` behind an earlier batch no longer counts, and the stream's
-    state never holds more than that span. `RolloutGate.judge` counts every line, after the fact.
+    A request counts once, however late or often its line is shipped. A late line corrects the
+    verdicts of its own windows, since a gate that loses errors could promote a bad release.
     """
-    window = F.window(
-        "requested_at", _duration(gate.interval * gate.lookback), _duration(gate.interval)
-    )
-    evaluations = (
-        requests.where(F.isnotnull("service"))
-        .select("request_id", "requested_at", "service", "status")
-        .withWatermark("requested_at", _duration(allowed_delay))
-        .dropDuplicates(["request_id", "requested_at"])
-        .groupBy("service", window)
-        .agg(F.count("*").alias("requests"), F.count_if(is_server_error()).alias("errors"))
-        .select(
-            "service",
-            F.col("window.end").alias("evaluated_at"),
-            "requests",
-            "errors",
-            (~gate.has_low_success()).alias("success_ok"),
-            (~gate.has_many_errors()).alias("error_ok"),
-            utc_day("window.end").alias("day"),
-        )
-    )
-    return upserting(evaluations, store, SERVICE_HEALTH, ["service", "evaluated_at", "day"], "day")
+    details, evaluation = ["service", "status"], ["service", "evaluated_at", "day"]
+    verdicts = {"success_ok": ~gate.has_low_success(), "error_ok": ~gate.has_many_errors()}
+
+    def write_batch(changes: Transaction, batch: DataFrame) -> None:
+        new = REQUESTS.record(changes, REQUESTS.unseen(changes, batch).distinct(), *details)
+        counts = gate.count_requests(new).withColumn("day", utc_day("evaluated_at"))
+        add_totals(changes, SERVICE_HEALTH, counts, evaluation, "day", derived=verdicts)
+
+    return exactly_once(requests.select("request_id", "requested_at", *details), store, write_batch)

@@ -1,17 +1,18 @@
 """The record of what a consumer has taken in, by which it drops redelivered rows.
 
 Spark's own `dropDuplicates` either keeps every key in its state for good, or forgets keys after a
-watermark and lets later copies through. A ledger is a plain table kept by day. A copy carries its
-original's time, so each batch is compared only with that span of the ledger.
+watermark and lets later copies through. A ledger is a plain table, kept by day and sorted by time.
+A copy carries its original's time, so a batch opens only its own days and reads only its own hours.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import utc_day
-from tallyhouse.sources.changes import not_yet_stored
-from tallyhouse.sources.store import Transaction
+from tallyhouse.functions.clock import HOUR, utc_day, window_start
+from tallyhouse.sources.changes import without_known
+from tallyhouse.sources.store import Snapshot, Transaction
 
 
 @dataclass(frozen=True)
@@ -23,13 +24,27 @@ class Ledger:
     time: str
     day: str
 
-    def unseen(self, changes: Transaction, batch: DataFrame) -> DataFrame:
+    def unseen(self, state: Snapshot, batch: DataFrame) -> DataFrame:
         """Return the rows that no earlier batch held. Copies within the batch remain."""
         dated = batch.withColumn(self.day, utc_day(self.time))
-        return not_yet_stored(changes, self.table, dated, self.keys, near=[self.day, self.time])
+        if self.table not in state:
+            return dated
+        micros = F.unix_micros(self.time)
+        hours = (
+            dated.groupBy(F.col(self.day).alias("day"), window_start(self.time, HOUR))
+            .agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
+            .collect()
+        )
+        spans = (
+            f"{self.time} BETWEEN timestamp_micros({hour.first}) AND timestamp_micros({hour.last})"
+            for hour in hours
+        )
+        nearby = state.read(self.table, {hour.day for hour in hours})
+        return without_known(dated, nearby.where(" OR ".join(spans) or "false"), self.keys)
 
     def record(self, changes: Transaction, rows: DataFrame, *further: str) -> DataFrame:
         """Enter distinct unseen rows, with some further columns, and return them as written."""
         columns = dict.fromkeys([*self.keys, self.time, *further, self.day])
         # The rows come evenly spread from being made distinct, and a batch spans few days.
-        return changes.append(self.table, rows.select(*columns), self.day, rebalance=False)
+        in_order = rows.select(*columns).sortWithinPartitions(self.day, self.time)
+        return changes.append(self.table, in_order, self.day, rebalance=False)

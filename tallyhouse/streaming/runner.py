@@ -5,10 +5,13 @@ holds its position in the stream.
 """
 
 import logging
+import math
 import signal
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from threading import Event
+from time import monotonic
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -16,19 +19,28 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.errors import JobError
 from tallyhouse.sources.changes import merge_folders, upsert
-from tallyhouse.sources.store import Snapshot, TableStore, Transaction
+from tallyhouse.sources.store import TableStore, Transaction
 
 log = logging.getLogger(__name__)
 
 BatchWriter = Callable[[Transaction, DataFrame], object]
 
-# Every micro-batch adds small folders, so those of this many commits are merged from time to time.
+# Every micro-batch adds small folders. Those of this many commits are merged, then as many of the
+# merged ones, and so on, so that a partition's folders grow only with the logarithm of its commits.
 COMMITS_PER_MERGE = 50
 
 _LAST_BATCH = "last_batch_id"
 _SECONDS_BETWEEN_LOOKS = 1
 
 
+@dataclass(frozen=True)
+class TendedSink:
+    """A sink with work that the clock alone makes due, to be done at each trigger and the end."""
+
+    writer: DataStreamWriter
+    upkeep: Callable[[], object] = lambda: None
+
+
 def exactly_once(stream: DataFrame, store: TableStore, write: BatchWriter) -> DataStreamWriter:
     """Return a sink that commits each micro-batch together with its number, and skips replays."""
 
@@ -43,8 +55,7 @@ def exactly_once(stream: DataFrame, store: TableStore, write: BatchWriter) -> Da
         with store.transaction() as changes:
             write(changes, batch)
             changes.progress[_LAST_BATCH] = batch_id
-            if (changes.version + 1) % COMMITS_PER_MERGE == 0:
-                _merge_since(changes, store.at_version(changes.version + 1 - COMMITS_PER_MERGE))
+            _merge_due_folders(changes)
 
     writer = stream.writeStream.foreachBatch(commit)
     return writer.option("checkpointLocation", f"{store.root}/_checkpoint")
@@ -69,13 +80,18 @@ def upserting(
     return exactly_once(aggregate, store, write_batch).outputMode("update")
 
 
-def _merge_since(changes: Transaction, earlier: Snapshot) -> None:
-    for name in list(changes.tables):
-        merge_folders(changes, name, leave=earlier.folders(name) if name in earlier else ())
+def _merge_due_folders(changes: Transaction) -> None:
+    version, span = changes.version + 1, 1
+    while version % (span * COMMITS_PER_MERGE) == 0:
+        span *= COMMITS_PER_MERGE
+    for name in list(changes.tables) if span > 1 else []:
+        merge_folders(changes, name, leave=changes.folders_up_to(name, version - span))
 
 
 def run_sinks(
-    sinks: Mapping[str, DataStreamWriter], every: float | None = None, stop: Event | None = None
+    sinks: Mapping[str, DataStreamWriter | TendedSink],
+    every: float | None = None,
+    stop: Event | None = None,
 ) -> None:
     """Run sinks side by side until the waiting records are consumed, or `every` so many seconds.
 
@@ -87,18 +103,23 @@ def run_sinks(
         trigger = {"processingTime": f"{round(every * 1000)} milliseconds"}
     running: dict[str, StreamingQuery] = {}
     failures: dict[str, Exception] = {}
+    tended = {n: s if isinstance(s, TendedSink) else TendedSink(s) for n, s in sinks.items()}
+    upkeep_due = dict.fromkeys(sinks, monotonic() + (every or math.inf))
     try:
-        for name, sink in sinks.items():
-            running[name] = sink.trigger(**trigger).start()
+        for name, sink in tended.items():
+            running[name] = sink.writer.trigger(**trigger).start()
         while running and not (stop and stop.is_set()):
             for name, query in list(running.items()):
                 try:
-                    if query.awaitTermination(_SECONDS_BETWEEN_LOOKS):
-                        del running[name]
-                except StreamingQueryException as error:
+                    has_ended = query.awaitTermination(_SECONDS_BETWEEN_LOOKS)
+                    if has_ended or monotonic() >= upkeep_due[name]:
+                        tended[name].upkeep()
+                        upkeep_due[name] = monotonic() + (every or math.inf)
+                except (StreamingQueryException, JobError) as error:
                     log.error("sink %s failed: %s", name, error)
-                    failures[name] = error
-                    del running[name]
+                    failures[name], has_ended = error, True
+                if has_ended:
+                    running.pop(name).stop()
     finally:
         for query in running.values():
             query.stop()

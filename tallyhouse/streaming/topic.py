@@ -16,7 +16,7 @@ from tallyhouse.sources.changes import expire_before, upsert
 from tallyhouse.sources.store import TableStore, Transaction
 from tallyhouse.streaming.ledger import Ledger
 from tallyhouse.streaming.messages import MESSAGE_FIELDS, decode
-from tallyhouse.streaming.runner import exactly_once
+from tallyhouse.streaming.runner import TendedSink, exactly_once
 
 log = logging.getLogger(__name__)
 
@@ -80,16 +80,16 @@ def document_sink(
     store: TableStore,
     clock: Callable[[], datetime] = utc_now,
     retention: timedelta = RETENTION,
-) -> DataStreamWriter:
-    """Keep every message with a usable time as a whole document, until it is too old."""
+) -> TendedSink:
+    """Keep every message with a usable time as a whole document, until it is too old.
+
+    Documents expire by the clock, whether or not new messages arrive.
+    """
     names = F.json_object_keys("msg_value")
     extra_fields = F.sort_array(F.array_except(names, F.lit(list(MESSAGE_FIELDS))))
 
     def write(changes: Transaction, records: DataFrame) -> DataFrame:
-        cutoff = clock() - retention
-        if DOCUMENTS in changes:
-            expire_before(changes, DOCUMENTS, "event_time", cutoff)
-        documents = records.where(F.col("event_time") >= instant(cutoff)).select(
+        documents = records.where(F.col("event_time") >= instant(clock() - retention)).select(
             *RECORD_KEY,
             *_READING,
             extra_fields.alias("extra_fields"),
@@ -98,7 +98,10 @@ def document_sink(
         )
         return changes.append(DOCUMENTS, documents, "event_day", rebalance=False)
 
-    return _consume(messages, store, ["timestamp"], write, keep_text=True)
+    def expire() -> None:
+        expire_before(store, DOCUMENTS, "event_time", clock() - retention)
+
+    return TendedSink(_consume(messages, store, ["timestamp"], write, keep_text=True), expire)
 
 
 def timeseries_sink(messages: DataFrame, store: TableStore) -> DataStreamWriter:

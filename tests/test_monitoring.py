@@ -56,5 +56,11 @@ def test_the_gate_compares_shares_exactly(spark, requests, errors, success_ok, e
 def test_a_slow_scrape_is_no_gap_but_a_missed_one_is(spark):
     seconds = [0, 14.9, 37.3, 67.3, 67.3, 217.3]
     rows = (dict(instance="a", scraped_at=NOW + timedelta(seconds=second)) for second in seconds)
-    gaps = collection_gaps(frame(spark, "metric_samples", *rows))
-    assert bag(gaps, "gap_seconds", "missed_scrapes") == [(30, 1), (150, 9)]
+    samples = frame(spark, "metric_samples", *rows)
+
+    def gaps_at(second):
+        gaps = collection_gaps(samples, NOW + timedelta(seconds=second))
+        return bag(gaps, "gap_seconds", "missed_scrapes", "is_open")
+
+    assert gaps_at(239.7) == [(30, 1, False), (150, 9, False)]
+    assert gaps_at(277.3) == [(30, 1, False), (60, 3, True), (150, 9, False)]

@@ -5,7 +5,7 @@ from datetime import timedelta
 from functools import partial
 from pathlib import Path
 from random import Random
-from threading import Event
+from threading import Event, Timer
 
 import pytest
 
@@ -19,7 +19,7 @@ from tallyhouse.sql_specs import sql_spec
 from tallyhouse.streaming import health, readings, runner, topic, totals
 from tallyhouse.streaming.runner import exactly_once, run_sinks, stop_on_signals
 from tests.compare import assert_matches_sql, run_sql
-from tests.rows import at, bag, land_file, read_records, stopped_at_commit
+from tests.rows import at, bag, frame, land_file, read_records, rows_in_files, stopped_at_commit
 
 # For each statement: the stream's source table, its sink, and the table that the sink keeps.
 SINKS = {
@@ -134,9 +134,41 @@ def test_documents_keep_unknown_fields_and_expire_as_time_goes_on(store, deliver
     run_sinks({"documents": topic.document_sink(stream, store, lambda: NOW)})
     assert bag(store.read(topic.DOCUMENTS), "document") == [older, newer]
 
-    stream = deliver("sensor_messages", [message(3)])
     run_sinks({"documents": topic.document_sink(stream, store, lambda: NOW + timedelta(hours=12))})
     assert bag(store.read(topic.DOCUMENTS), "document", "extra_fields") == [(newer, ["radio"])]
+    assert [row["document"] for row in rows_in_files(f"{store.root}/{topic.DOCUMENTS}")] == [newer]
+
+
+def test_documents_expire_while_a_running_stream_is_idle(store, deliver):
+    stop = Event()
+
+    def clock():
+        """Jump a month ahead once the document is stored, and stop once it has gone."""
+        state = store.latest()
+        if topic.DOCUMENTS in state and not state.folders(topic.DOCUMENTS):
+            stop.set()
+        return NOW + timedelta(days=30 * (topic.DOCUMENTS in state))
+
+    stream = deliver("sensor_messages", [message(1, '{"timestamp": "2025-06-30T12:00:00Z"}')])
+    (give_up := Timer(60, stop.set)).start()
+    run_sinks({"documents": topic.document_sink(stream, store, clock)}, every=0.1, stop=stop)
+    give_up.cancel()
+    assert store.latest().progress["totals"]["written"] == 1
+    assert rows_in_files(f"{store.root}/{topic.DOCUMENTS}") == []
+
+
+def test_a_batch_opens_only_its_own_days_of_the_ledger(spark, store):
+    def requests(*ages):
+        rows = (dict(request_id=key, requested_at=NOW - timedelta(days=age)) for key, age in ages)
+        return frame(spark, "api_requests", *rows)
+
+    ledger = totals.REQUESTS
+    with store.transaction() as changes:
+        ledger.record(changes, ledger.unseen(changes, requests(*enumerate(range(30)))))
+    unseen = ledger.unseen(store.latest(), requests((0, 0), (20, 20), (100, 0), (101, 20)))
+    assert bag(unseen, "request_id") == [100, 101]
+    opened = {Path(path).parent.name for path in unseen.inputFiles()}
+    assert opened == {"request_day=2025-07-01", "request_day=2025-06-11"}
 
 
 def test_a_reading_is_diverted_only_if_it_is_more_than_ten_minutes_late(store, deliver):
@@ -147,12 +179,14 @@ def test_a_reading_is_diverted_only_if_it_is_more_than_ten_minutes_late(store, d
     assert bag(store.read(readings.LATE_READINGS), "reading_id") == [1]
 
 
-def test_service_health_ignores_lines_behind_its_watermark(store, deliver):
-    for number, time in enumerate([NOW, NOW, NOW - timedelta(hours=2)]):
-        request = dict(request_id=number, requested_at=time, service="blue", status=200)
+def test_service_health_counts_an_error_that_is_shipped_hours_late_and_twice(store, deliver):
+    earlier = NOW - timedelta(hours=5)
+    for key, time, status in [(1, earlier, 200), (2, NOW, 200), *[(3, earlier, 500)] * 2]:
+        request = dict(request_id=key, requested_at=time, service="blue", status=status)
         stream = deliver("api_requests", [request])
     run_sinks({"health": health.service_health_sink(stream, store, RolloutGate())})
-    assert bag(store.read(health.SERVICE_HEALTH), "requests") == [2, 2, 2, 2]
+    verdicts = bag(store.read(health.SERVICE_HEALTH), "requests", "errors", "error_ok")
+    assert verdicts == [(1, 0, True)] * 4 + [(2, 1, False)] * 4
 
 
 def test_a_restarted_group_goes_on_from_its_saved_position(store, deliver):
@@ -207,12 +241,12 @@ def test_a_signal_asks_for_a_stop_and_its_handler_is_put_back():
     assert signal.getsignal(signal.SIGTERM) == handler
 
 
-def test_the_folders_of_recent_batches_are_merged_once(store, deliver, monkeypatch):
+def test_the_folders_of_batches_are_merged_in_ever_larger_spans(store, deliver, monkeypatch):
     monkeypatch.setattr(runner, "COMMITS_PER_MERGE", 2)
-    for offset in range(5):
+    for offset in range(7):
         stream = deliver("sensor_messages", [message(offset)])
     run_sinks({"copy": exactly_once(stream, store, copy_rows)})
 
-    assert bag(store.read("copy"), "msg_offset") == list(range(5))
-    assert len(store.latest().folders("copy")) == 3
-    assert set(store.at_version(2).folders("copy")) < set(store.latest().folders("copy"))
+    state = store.latest()
+    assert bag(state.read("copy"), "msg_offset") == list(range(7))
+    assert [state.scan("copy", [folder]).count() for folder in state.folders("copy")] == [4, 2, 1]
