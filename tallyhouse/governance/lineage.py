@@ -26,9 +26,17 @@ def upstream(runs: DataFrame) -> DataFrame:
     )
 
 
-def downstream(runs: DataFrame) -> DataFrame:
-    """List for each dataset all that depend on it, with the fewest links between them."""
-    return graph.shortest_paths(_links(runs)).toDF("dataset_id", "dependant_id", "hops")
+def store_dependants(store: TableStore, runs: DataFrame) -> DataFrame:
+    """Store for each dataset all that depend on it, with the fewest links between them."""
+    with store.transaction() as changes:
+        changes.tables.pop(DEPENDANTS, None)
+
+        def append(paths: DataFrame) -> DataFrame:
+            named = paths.toDF("dataset_id", "dependant_id", "hops")
+            return changes.append(DEPENDANTS, named).toDF(*paths.columns)
+
+        graph.shortest_paths(_links(runs), append)
+        return changes.read(DEPENDANTS)
 
 
 def trace(datasets: DataFrame, runs: DataFrame, dataset_id: int) -> DataFrame:
@@ -47,7 +55,7 @@ def trace(datasets: DataFrame, runs: DataFrame, dataset_id: int) -> DataFrame:
 
 def analyse_impact(store: TableStore, datasets: DataFrame, runs: DataFrame) -> DataFrame:
     """Store each dataset's dependants, and count the datasets and owners a change would reach."""
-    dependants = store.replace(DEPENDANTS, downstream(runs))
+    dependants = store_dependants(store, runs)
     owners = datasets.where(F.col("owner") != "").select(
         F.col("dataset_id").alias("dependant_id"), "owner"
     )

@@ -5,6 +5,7 @@ pass is written to shared scratch, so plans stay small and a lost executor costs
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,31 +16,27 @@ from tallyhouse.sources.scratch import materialize
 _LONGEST = 2**31 - 1
 
 
-def shortest_paths(links: DataFrame) -> DataFrame:
+def shortest_paths(
+    links: DataFrame, write: Callable[[DataFrame], DataFrame] = partial(materialize, label="paths")
+) -> DataFrame:
     """Return every (`source_id`, `target_id`) that links connect, with the fewest `hops`.
 
     A node reaches itself only by a cycle. Once all paths of up to n hops are known, those of
     exactly n are extended by each of them, which gives all of up to 2n. So a depth of 45 takes
-    six passes, and each shortest path is put together in one way only.
+    six passes. Each pass hands its new pairs, and no others, to `write`, which returns them stored.
     """
-    paths = links.select("source_id", "target_id", F.lit(1).alias("hops"))
+    known = newest = write(links.select("source_id", "target_id", F.lit(1).alias("hops")))
     reach = 1
-    while True:
-        paths = materialize(paths, "paths")
-        heads = paths.where(F.col("hops") == reach).select(
-            "source_id", F.col("target_id").alias("via")
-        )
-        if heads.isEmpty():
-            return paths
-        longer = heads.join(paths.withColumnRenamed("source_id", "via"), "via").select(
-            "source_id", "target_id", (F.col("hops") + reach).alias("hops")
-        )
-        paths = (
-            paths.unionByName(longer)
+    while not (heads := newest.where(F.col("hops") == reach)).isEmpty():
+        longer = (
+            heads.select("source_id", F.col("target_id").alias("via"))
+            .join(known.withColumnRenamed("source_id", "via"), "via")
             .groupBy("source_id", "target_id")
-            .agg(F.min("hops").alias("hops"))
+            .agg((F.min("hops") + reach).alias("hops"))
         )
-        reach *= 2
+        newest = write(longer.join(known, ["source_id", "target_id"], "left_anti"))
+        known, reach = known.unionByName(newest), 2 * reach
+    return known
 
 
 def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:

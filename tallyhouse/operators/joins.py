@@ -36,41 +36,41 @@ def join_null_safe(
 def join_salted(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "inner",
-    hot: Mapping[int, int] | None = None,
+    like: DataFrame | None = None,
     spot_by: str | None = None,
 ) -> DataFrame:
-    """Join on a key, dealing the left rows of each hot value, null included, over many tasks.
+    """Join, dealing the left rows of each hot key, null included, over many tasks.
 
-    `how` is an inner or left kind of join. `hot` is what `hot_keys` found in the column `spot_by`,
-    which is the key or a part of it that is cheaper to read. Without `hot`, the left side is
-    sampled first, so it should be a scan. A row's salt follows from its values and its input
-    partition, so a task that is run again deals its rows alike.
+    `how` is an inner or left kind of join. Unless Spark will broadcast the right side anyway, hot
+    keys are sought in the left side, or in a cheaper frame that holds its keys `like` it does.
+    `spot_by` names a part of the key that is cheaper to read than all of it. A row's salt follows
+    from its values and its partition, so a task that is run again deals its rows alike.
     """
-    spot_by = spot_by or key
-    hot = hot_keys(left, spot_by) if hot is None else hot
+    keys = [on] if isinstance(on, str) else list(on)
+    key_hash = F.xxhash64(*([spot_by] if spot_by else keys))
+    hot = {} if _will_be_broadcast(right) else hot_keys(left if like is None else like, key_hash)
     if not hot:
-        return left.join(right, key, how)
+        return left.join(right, keys, how)
 
-    key_hash = F.xxhash64(spot_by)
     salts_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     salts = F.when(key_hash.isin(list(hot)), salts_of[key_hash])
     own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *_hashable_columns(left)), salts)
     dealt = left.withColumn("_salt", F.coalesce(own_salt.cast("int"), F.lit(0)))
     every_salt = F.sequence(F.lit(0), F.coalesce(salts - 1, F.lit(0)))
     copied = right.withColumn("_salt", F.explode(every_salt))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """Return the hash of each value that would fill half a task, and the salts that it needs.
+def hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """Return the hash of each key that would fill half a task, and the salts that it needs.
 
-    There are at most two such values, and about ten salts, per shuffle partition. They come from
-    a sample, which decides only where rows are joined.
+    There are at most two such keys, and about ten salts, per shuffle partition. They come from a
+    sample, which decides only where rows are processed.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(F.xxhash64(key).alias("key")).sample(_SAMPLED_SHARE, seed=0)
+    sample = rows.select(key_hash.alias("key")).sample(_SAMPLED_SHARE, seed=0)
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(2 * tasks + 1))
     task_load = counts.pop(None, 0) / tasks
     return {
@@ -80,6 +80,11 @@ def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
     }
 
 
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _hashable_columns(rows: DataFrame) -> list[Column]:
     """Leave out maps and variants, which Spark refuses to hash."""
     kinds = enumerate(kind for _, kind in rows.dtypes)

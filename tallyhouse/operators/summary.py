@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import money_sum, or_zero
+from tallyhouse.functions.measures import money_sum
 from tallyhouse.operators.joins import stack
 from tallyhouse.schemas import MONEY
 
@@ -15,13 +15,21 @@ log = logging.getLogger(__name__)
 _AMOUNT_COLUMNS = ("total_amount", "total_revenue", "amount")
 
 
-def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Return each table's `row_count` and `revenue`, which is null for a table without amounts."""
+def amount_column(rows: DataFrame) -> str | None:
+    """Return the column that holds a table's revenue, if it has one."""
+    return next((column for column in rows.columns if column.lower() in _AMOUNT_COLUMNS), None)
+
+
+def table_totals(tables: Mapping[str, DataFrame], if_none: int | None = 0) -> DataFrame:
+    """Return each table's `row_count` and `revenue`, which is null without a column for it.
+
+    `if_none` is the revenue of a table that has such a column, but no amount in it.
+    """
 
     def totals(rows: DataFrame) -> DataFrame:
-        amount = next((column for column in _AMOUNT_COLUMNS if column in rows.columns), None)
-        revenue = or_zero(money_sum(amount)) if amount else F.lit(None).cast(MONEY)
-        return rows.agg(F.count("*").alias("row_count"), revenue.alias("revenue"))
+        amount = amount_column(rows)
+        revenue = F.coalesce(money_sum(amount), F.lit(if_none)) if amount else F.lit(None)
+        return rows.agg(F.count("*").alias("row_count"), revenue.cast(MONEY).alias("revenue"))
 
     return stack({name: totals(rows) for name, rows in tables.items()}, "table_name")
 

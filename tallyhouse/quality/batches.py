@@ -1,12 +1,15 @@
 """Validation of the order feed, batch by batch, and the gate in front of the warehouse."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.quality.declared import BATCH_EXPECTATIONS
 from tallyhouse.quality.suites import run_suite, suite_statistics
 from tallyhouse.session import run_together
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import TableStore, Transaction
 
 BATCH_RESULTS = "batch_results"
 LOADED_ORDERS = "feed_orders"
@@ -48,27 +51,42 @@ def quick_check_batches(batches: DataFrame) -> DataFrame:
 
 
 def load_through_gate(store: TableStore, batches: DataFrame) -> DataFrame:
-    """Load the batches that pass validation, hold the others in staging, and return the alerts.
-
-    A batch that was loaded before is skipped. A held batch that comes again is judged anew, and
-    leaves staging and the alerts if it now passes.
-    """
+    """Load the batches that pass validation, hold the others in staging, and return the alerts."""
     with store.transaction() as changes:
-        if BATCH_RESULTS in changes:
-            loaded_before = changes.read(BATCH_RESULTS).where("success")
-            batches = batches.join(loaded_before, "batch_id", "left_anti")
-        verdicts = changes.append(BATCH_RESULTS, validate_batches(batches))
-        failed = verdicts.where(~F.col("success"))
-
-        def renew(name: str, rows: DataFrame) -> None:
-            if name in changes:
-                rows = changes.read(name).join(verdicts, "batch_id", "left_anti").unionByName(rows)
-            changes.replace(name, rows)
-
-        run_together(
-            store.spark,
-            lambda: changes.append(LOADED_ORDERS, batches.join(failed, "batch_id", "left_anti")),
-            lambda: renew(HELD_ORDERS, batches.join(failed, "batch_id", "left_semi")),
-            lambda: renew(ALERTS, failed.select("batch_id", "row_count", "failed_expectations")),
-        )
+        pass_gate(changes, batches, lambda passing: changes.append(LOADED_ORDERS, passing))
         return changes.read(ALERTS)
+
+
+def pass_gate(
+    changes: Transaction,
+    batches: DataFrame,
+    load: Callable[[DataFrame], object],
+    results: str = BATCH_RESULTS,
+) -> None:
+    """Hand the rows of passing batches to `load`, and hold back the others with an alert each.
+
+    A batch that the table `results` knows to have passed is skipped. A held batch that comes again
+    is judged anew, and leaves staging and the alerts if it now passes.
+    """
+    unjudged = batches
+    if results in changes:
+        loaded_before = changes.read(results).where("success").select("batch_id")
+        unjudged = join_salted(batches, loaded_before, "batch_id", "left_anti")
+    verdicts = changes.append(results, validate_batches(unjudged))
+    failed = verdicts.where(~F.col("success"))
+
+    def sorted_out(how: str) -> DataFrame:
+        return join_salted(unjudged, failed.select("batch_id"), "batch_id", how, like=batches)
+
+    def renew(name: str, rows: DataFrame) -> None:
+        if name in changes:
+            judged = verdicts.select("batch_id")
+            rows = join_salted(changes.read(name), judged, "batch_id", "anti").unionByName(rows)
+        changes.replace(name, rows)
+
+    run_together(
+        changes.spark,
+        lambda: load(sorted_out("left_anti")),
+        lambda: renew(HELD_ORDERS, sorted_out("left_semi")),
+        lambda: renew(ALERTS, failed.select("batch_id", "row_count", "failed_expectations")),
+    )

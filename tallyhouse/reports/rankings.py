@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import UsageError
 from tallyhouse.functions.measures import money_sum
 from tallyhouse.functions.text import UNKNOWN
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.ordering import with_rank
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Shop
-from tallyhouse.warehouse.orders import with_customer, with_product, without_cancelled
+from tallyhouse.warehouse.orders import product_attributes, with_customer, without_cancelled
 from tallyhouse.warehouse.revenue import (
     customer_tallies,
     mean_order,
@@ -51,7 +52,8 @@ def rank_customers(shop: Shop) -> DataFrame:
 
 
 def _category_country_totals(shop: Shop) -> DataFrame:
-    orders = with_product(without_cancelled(shop.orders), shop.products)
+    products = product_attributes(shop.products)
+    orders = join_salted(without_cancelled(shop.orders), products, "product_id", "left")
     tallies = with_customer(tally(orders, "customer_id", "category"), shop.customers)
     return _totals(tallies, "category", "country")
 

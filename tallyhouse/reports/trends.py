@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import date_key, utc_month
 from tallyhouse.functions.measures import or_zero
 from tallyhouse.functions.text import or_unknown
+from tallyhouse.operators.joins import hot_keys
 from tallyhouse.operators.ordering import with_running_totals
 from tallyhouse.schemas import MONEY
 from tallyhouse.sources.tables import Shop
@@ -34,15 +35,35 @@ def monthly_trend(shop: Shop) -> DataFrame:
 
 
 def running_spend(orders: DataFrame) -> DataFrame:
-    """Give each order its customer's count and spend up to that moment, that moment included."""
-    rows = (
-        dated_orders(orders)
-        .where(F.col("customer_id").isNotNull())
-        .select("customer_id", "order_id", "order_date", "total_amount")
-    )
-    totals = {"running_orders": F.lit(1), "running_revenue": or_zero("total_amount")}
-    running = with_running_totals(rows, ["customer_id"], [F.col("order_date")], totals)
-    return running.withColumn("running_revenue", F.col("running_revenue").cast(MONEY))
+    """Give each order its customer's count and spend up to that moment, that moment included.
+
+    The sums run within each customer's day, on top of the totals of their earlier days.
+    """
+    columns = ["customer_id", "order_id", "order_date", "total_amount"]
+    day = ["customer_id", "order_day"]
+    rows = dated_orders(orders).dropna(subset="customer_id").select(*columns, "order_day")
+    terms = {"running_orders": F.lit(1), "running_revenue": or_zero("total_amount")}
+
+    days_so_far = Window.partitionBy("customer_id").orderBy("order_day")
+    days = rows.groupBy(*day).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    earlier = (F.sum(name).over(days_so_far) - F.col(name) for name in terms)
+    carried = days.select(*day, *earlier).toDF(*day, "earlier_orders", "earlier_revenue")
+
+    def with_earlier_days(running: DataFrame, before: DataFrame) -> DataFrame:
+        count = F.col("earlier_orders") + F.col("running_orders")
+        revenue = (F.col("earlier_revenue") + F.col("running_revenue")).cast(MONEY)
+        return running.join(before, day).select(*columns, count, revenue).toDF(*columns, *terms)
+
+    hot_days = list(hot_keys(rows, F.xxhash64(*day)))
+    is_hot = F.xxhash64(*day).isin(hot_days)
+    in_day = Window.partitionBy(*day).orderBy("order_date")
+    sums = {name: F.sum(term).over(in_day) for name, term in terms.items()}
+    ordinary = with_earlier_days(rows.where(~is_hot).withColumns(sums), carried)
+    if not hot_days:
+        return ordinary
+    # The few days that would overfill a task are cut into slices.
+    sliced = with_running_totals(rows.where(is_hot), day, [F.col("order_date")], terms)
+    return ordinary.union(with_earlier_days(sliced, F.broadcast(carried.where(is_hot))))
 
 
 def date_dimension(rows: DataFrame, day: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import nulls_last, with_row_number
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import Transaction
+from tallyhouse.sources.store import Snapshot, Transaction
 from tallyhouse.sources.tables import Shop
 from tallyhouse.warehouse.orders import with_customer, with_product, without_cancelled
 
@@ -26,14 +26,25 @@ class Dimension:
         Attributes must not be null. A member keeps its key for good, and new keys lie above all
         earlier ones. They have gaps, because each task numbers its own rows.
         """
+        changes.append(self.table, self._new_members(changes, rows))
+        return changes.read(self.table)
+
+    def members_of(self, state: Snapshot, rows: DataFrame) -> DataFrame:
+        """Return just the members of `rows`: the stored ones under their keys, and new ones."""
+        new = self._new_members(state, rows)
+        if self.table not in state:
+            return new
+        wanted = rows.select(*self.attributes).distinct()
+        return new.unionByName(state.read(self.table).join(wanted, self.attributes, "left_semi"))
+
+    def _new_members(self, state: Snapshot, rows: DataFrame) -> DataFrame:
         members, highest_key = rows.select(*self.attributes).distinct(), 0
-        if self.table in changes:
-            stored = changes.read(self.table)
+        if self.table in state:
+            stored = state.read(self.table)
             members = members.join(stored, self.attributes, "left_anti")
             highest_key = stored.agg(F.max(self.key)).first()[0] or 0
         key = F.monotonically_increasing_id() + highest_key + 1
-        changes.append(self.table, members.select(key.alias(self.key), *self.attributes))
-        return changes.read(self.table)
+        return members.select(key.alias(self.key), *self.attributes)
 
     def renumbered(self, rows: DataFrame) -> DataFrame:
         """Return the members of `rows`, numbered 1, 2, 3 in attribute order with nulls last.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import UNKNOWN
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.quality.checks import (
     AcceptedValues,
     Check,
@@ -29,11 +30,11 @@ from tallyhouse.warehouse.revenue import REVENUE_KEYS, revenue_table, tally
 
 def facts_by_name(staged: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Give staged orders the keys of all members with their names; a null name gets a null key."""
-    return (
-        staged.join(customers.select(CUSTOMER.key, "customer_name"), "customer_name", "left")
-        .join(products.select(PRODUCT.key, "product_name"), "product_name", "left")
-        .select("order_id", CUSTOMER.key, PRODUCT.key, *ORDER_DETAILS)
-    )
+    facts = staged
+    for dimension, members in ((CUSTOMER, customers), (PRODUCT, products)):
+        name = dimension.attributes[0]
+        facts = join_salted(facts, members.select(dimension.key, name), name, "left", like=staged)
+    return facts.select("order_id", CUSTOMER.key, PRODUCT.key, *ORDER_DETAILS)
 
 
 def _staged_members(shop: Shop, dimension: Dimension) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import utc_day
 from tallyhouse.functions.text import or_unknown
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.sources.tables import Shop
 
 # The statuses of an order, in the order of its life.
@@ -27,26 +28,29 @@ def dated_orders(orders: DataFrame) -> DataFrame:
     return dated.withColumn("order_day", utc_day("order_date"))
 
 
-def with_customer(rows: DataFrame, customers: DataFrame, how: str = "left") -> DataFrame:
-    """Add `customer_name`, `customer_email` and `country` by `customer_id`."""
-    attributes = customers.select(
-        "customer_id",
-        F.col("name").alias("customer_name"),
-        F.col("email").alias("customer_email"),
-        "country",
-    )
-    return rows.join(attributes, "customer_id", how)
+def customer_attributes(customers: DataFrame) -> DataFrame:
+    names = F.col("name").alias("customer_name"), F.col("email").alias("customer_email")
+    return customers.select("customer_id", *names, "country")
+
+
+def product_attributes(products: DataFrame) -> DataFrame:
+    return products.select("product_id", F.col("name").alias("product_name"), "category")
+
+
+def with_customer(totals: DataFrame, customers: DataFrame, how: str = "left") -> DataFrame:
+    """Add `customer_name`, `customer_email` and `country` to totals per `customer_id`."""
+    return totals.join(customer_attributes(customers), "customer_id", how)
 
 
-def with_product(rows: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
-    """Add `product_name` and `category` by `product_id`."""
-    attributes = products.select("product_id", F.col("name").alias("product_name"), "category")
-    return rows.join(attributes, "product_id", how)
+def with_product(totals: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
+    """Add `product_name` and `category` to totals per `product_id`."""
+    return totals.join(product_attributes(products), "product_id", how)
 
 
-def with_attributes(rows: DataFrame, shop: Shop, how: str = "left") -> DataFrame:
-    """Add the attributes of both customer and product."""
-    return with_product(with_customer(rows, shop.customers, how), shop.products, how)
+def with_attributes(orders: DataFrame, shop: Shop, how: str = "left") -> DataFrame:
+    """Add the attributes of customer and product to single orders, however many share an id."""
+    named = join_salted(orders, customer_attributes(shop.customers), "customer_id", how)
+    return join_salted(named, product_attributes(shop.products), "product_id", how, like=orders)
 
 
 def enrich_orders(shop: Shop, keep_null_status: bool = False) -> DataFrame:

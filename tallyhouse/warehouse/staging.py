@@ -13,14 +13,17 @@ STAGED_ORDERS = "STG_ORDERS"
 FEED_CUSTOMERS = "DIM_CUSTOMERS"
 
 
-def load_staging(store: TableStore, orders: DataFrame, loaded_at: datetime) -> int:
-    """Replace the staging table with the given rows, and return how many there are.
-
-    Column names become upper case. Rows without a `LOADED_AT` of their own get the load time.
-    """
+def as_staged(orders: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Put column names in upper case, and give rows without a `LOADED_AT` the load time."""
     staged = orders.toDF(*(column.upper() for column in orders.columns))
-    if "LOADED_AT" not in staged.columns:
-        staged = staged.withColumn("LOADED_AT", instant(loaded_at))
+    if "LOADED_AT" in staged.columns:
+        return staged
+    return staged.withColumn("LOADED_AT", instant(loaded_at))
+
+
+def load_staging(store: TableStore, orders: DataFrame, loaded_at: datetime) -> int:
+    """Replace the staging table with the given rows, and return how many there are."""
+    staged = as_staged(orders, loaded_at)
     return report_row_counts(store.replace_tables({STAGED_ORDERS: staged}))[STAGED_ORDERS]
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import date_key, utc_day
 from tallyhouse.functions.text import UNKNOWN
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.summary import report_row_counts
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.changes import not_yet_stored
@@ -38,16 +39,32 @@ def write_order_star(
         return dimension.add_new_members(changes, rows.fillna(UNKNOWN, dimension.attributes))
 
     customers, products = in_parallel(changes.spark, add_members, [CUSTOMER, PRODUCT])
-    orders = enriched.fillna(UNKNOWN, CUSTOMER.attributes + PRODUCT.attributes)
-    facts = (
-        orders.join(customers, CUSTOMER.attributes, "left")
-        .join(products, PRODUCT.attributes, "left")
-        .select("order_id", CUSTOMER.key, PRODUCT.key, *ORDER_DETAILS)
-    )
-    stored = changes.replace(FACT_ORDERS, facts)
+    stored = changes.replace(FACT_ORDERS, keyed_orders(changes, enriched))
     return {CUSTOMER.table: customers, PRODUCT.table: products, FACT_ORDERS: stored}
 
 
+def keyed_orders(state: Snapshot, enriched: DataFrame) -> DataFrame:
+    """Return one fact per enriched order, with its keys in the dimensions that are stored."""
+    dimensions = [dimension for dimension in (CUSTOMER, PRODUCT) if dimension.table in state]
+    facts = orders = enriched.fillna(UNKNOWN, CUSTOMER.attributes + PRODUCT.attributes)
+    for dimension in dimensions:
+        members = state.read(dimension.table)
+        facts = join_salted(facts, members, dimension.attributes, "left", like=orders)
+    return facts.select("order_id", *(dimension.key for dimension in dimensions), *ORDER_DETAILS)
+
+
+def unresolved_keys(state: Snapshot) -> list[str]:
+    """Name the keys for which some order fact finds no member in a stored dimension."""
+
+    def check(dimension: Dimension) -> str | None:
+        used = state.read(FACT_ORDERS).select(dimension.key).distinct()
+        orphans = used.join(state.read(dimension.table), dimension.key, "left_anti")
+        return None if orphans.isEmpty() else dimension.key
+
+    dimensions = [dimension for dimension in (CUSTOMER, PRODUCT) if dimension.table in state]
+    return [key for key in in_parallel(state.spark, check, dimensions) if key]
+
+
 def load_order_star(
     store: TableStore, enriched: DataFrame, shop: Shop | None = None
 ) -> dict[str, int]:
@@ -89,7 +106,7 @@ def load_sensor_star(store: TableStore, readings: DataFrame) -> None:
     with store.transaction() as changes:
         devices = DEVICE.add_new_members(changes, readings)
         new = not_yet_stored(changes, FACT_READINGS, readings, ["reading_id"], near=["reading_id"])
-        facts = new.join(devices, DEVICE.attributes, "left").select(
+        facts = join_salted(new, devices, DEVICE.attributes, "left", like=readings).select(
             "reading_id",
             DEVICE.key,
             date_key(utc_day("event_time")).alias("date_key"),

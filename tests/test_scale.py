@@ -1,12 +1,15 @@
 """Plans that hold at scale: filters reach the scan, and hot keys are split over tasks."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import NOW, RUN_DATE
+from tallyhouse.operators.joins import hot_keys, join_salted
 from tallyhouse.operators.ordering import sort_rows, with_rank
+from tallyhouse.quality.batches import load_through_gate
 from tallyhouse.quality.declared import WAREHOUSE_CHECKS
 from tallyhouse.quality.quarantine import with_reasons
 from tallyhouse.quality.suites import run_suite
@@ -16,9 +19,12 @@ from tallyhouse.sensors.readings import temperature_anomalies
 from tallyhouse.serving.orders import look_up_orders
 from tallyhouse.session import settings
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.warehouse.dimensions import CUSTOMER, PRODUCT
+from tallyhouse.warehouse.marts import facts_by_name
 from tallyhouse.warehouse.orders import enrich_orders
 from tallyhouse.warehouse.revenue import category_revenue
-from tests.rows import listed
+from tallyhouse.warehouse.star import load_order_star
+from tests.rows import bag, listed
 
 pytestmark = pytest.mark.usefixtures("production_plans")
 
@@ -82,15 +88,69 @@ def lookups(shop):
     return look_up_orders(shop, shop.orders)
 
 
-@pytest.mark.parametrize(
-    ("job", "hot_joins"), [(enrich_orders, 2), (with_reasons, 3), (anomalies, 1), (lookups, 1)]
-)
+@pytest.mark.parametrize(("job", "hot_joins"), [(with_reasons, 3), (anomalies, 1), (lookups, 1)])
 def test_joins_split_their_hot_key(skewed_shop, plan_of, job, hot_joins):
     result = job(skewed_shop)
     result.toArrow()
     assert plan_of(result).count("(skew=true)") >= hot_joins
 
 
+def busiest_task(rows):
+    """Return how many rows the fullest task of their last stage produces."""
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist())
+
+
+def named(shop):
+    """Stored enriched orders in which every id has a name of its own."""
+    names = {"customer_name": "customer_id", "product_name": "product_id"}
+    names |= {"country": "status", "category": "status"}
+    texts = {name: F.col(source).cast("string") for name, source in names.items()}
+    return materialize(shop.orders.withColumns(texts), "named")
+
+
+def facts_of_marts(shop, store):
+    staged = named(shop)
+    return facts_by_name(staged, CUSTOMER.renumbered(staged), PRODUCT.renumbered(staged))
+
+
+def gated_feed(shop, store):
+    names = dict(product_id="batch_id", total_amount="amount", order_date="processed_timestamp")
+    feed = shop.orders.withColumnsRenamed(names).select("order_id", "customer_id", *names.values())
+    return load_through_gate(store, feed)
+
+
+@pytest.mark.parametrize(
+    ("module", "job"),
+    [
+        ("warehouse.orders", lambda shop, store: enrich_orders(shop)),
+        ("warehouse.marts", facts_of_marts),
+        ("warehouse.star", lambda shop, store: load_order_star(store, named(shop))),
+        ("quality.batches", gated_feed),
+    ],
+)
+def test_salted_joins_spread_a_hot_key_on_their_own(spark, skewed_shop, store, module, job):
+    loads = []
+
+    def measured(*arguments, **options):
+        joined = join_salted(*arguments, **options)
+        loads.append(busiest_task(joined))
+        return joined
+
+    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        with patch(f"tallyhouse.{module}.join_salted", measured):
+            job(skewed_shop, store)
+    assert len(loads) == 2 and max(loads) < ROWS / 4
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_row_even_if_null_is_the_hot_key(spark, skewed_shop, how):
+    left = spark.range(ROWS).selectExpr("CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END key", "id")
+    right = spark.range(0, 4000).selectExpr("nullif(id DIV 2, 0) AS key", "-id AS value")
+    assert len(hot_keys(left, F.xxhash64("key"))) == 2
+    assert bag(join_salted(left, right, "key", how)) == bag(left.join(right, "key", how))
+
+
 @pytest.mark.parametrize(
     "job",
     [
