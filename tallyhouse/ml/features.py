@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import JobError
 from tallyhouse.operators.joins import join_null_safe
-from tallyhouse.session import in_parallel, small_frame
+from tallyhouse.operators.ordering import nulls_last, with_running_totals
 from tallyhouse.sources.scratch import materialize
 
 CATEGORICAL = ["category", "country"]
@@ -17,10 +16,6 @@ FEATURES = [*CATEGORICAL, "quantity"]
 # One order in five is held out. Its id decides, so all versions of an order fall on one side.
 HOLD_OUT_EVERY = 5
 
-# Each level is a weight of the model, which every task holds. A column with more is no category.
-MOST_LEVELS = 1_000_000
-_MOST_LEVELS_TO_BROADCAST = 50_000
-
 
 def scorable(enriched: DataFrame) -> DataFrame:
     """Keep the orders that the model applies to, with the columns it knows."""
@@ -56,38 +51,49 @@ def is_training() -> Column:
 
 
 @dataclass(frozen=True)
-class Preparation:
-    """What training fixed about the features: each column's levels, and the scale of quantity."""
+class Scaling:
+    """The mean and deviation of quantity in training. Without training rows there is no mean."""
 
-    levels: dict[str, list[str | None]]
-    quantity_mean: float | None
-    quantity_scale: float
+    mean: float | None
+    deviation: float
 
     @classmethod
-    def fit(cls, cells: DataFrame) -> "Preparation":
-        """Learn the levels, in code point order with null last, and the moments of quantity."""
-        levels = in_parallel(cells.sparkSession, lambda column: _levels(cells, column), CATEGORICAL)
+    def fit(cls, cells: DataFrame) -> "Scaling":
+        """Take the moments from exact sums. A deviation of 0 counts as 1."""
         weight, quantity = F.col("weight").cast("decimal(18,0)"), F.col("quantity")
         moments = cells.agg(*map(F.sum, (weight, weight * quantity, weight * quantity * quantity)))
         count, total, squares = (int(value or 0) for value in moments.first())
         deviation = math.sqrt(count * squares - total**2) / max(count, 1)
-        mean = total / count if count else None
-        return cls(dict(zip(CATEGORICAL, levels, strict=True)), mean, deviation or 1.0)
+        return cls(total / count if count else None, deviation or 1.0)
+
+    def quantity(self) -> Column:
+        """Return the scaled quantity."""
+        return (F.col("quantity") - F.lit(self.mean)) / self.deviation
+
+
+def number_levels(cells: DataFrame) -> DataFrame:
+    """Give each `feature`'s every `level` an `index` from 0, in code point order with null last."""
+    levels = materialize(cells.unpivot([], CATEGORICAL, "feature", "level").distinct(), "levels")
+    numbered = with_running_totals(levels, ["feature"], nulls_last("level"), {"index": F.lit(1)})
+    return numbered.withColumn("index", (F.col("index") - 1).cast("int"))
+
+
+def look_up_levels(rows: DataFrame, levels: DataFrame, value: str) -> DataFrame:
+    """Add `<feature>_<value>` from a table of levels, or null for a level that it lacks."""
+    for feature in CATEGORICAL:
+        own = levels.where(F.col("feature") == feature).select("level", value)
+        rows = join_null_safe(rows, own.toDF(feature, f"{feature}_{value}"), [feature], "left")
+    return rows
+
+
+@dataclass(frozen=True)
+class Preparation:
+    """What training fixed about the features: the table of levels, and the scale of quantity."""
+
+    levels: DataFrame
+    scaling: Scaling
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add `quantity_scaled` and each column's `_index`, which is null for an unseen level."""
-        for column, levels in self.levels.items():
-            schema = f"{column}_index int, {column} string"
-            indexes = small_frame(rows.sparkSession, list(enumerate(levels)), schema)
-            if len(levels) <= _MOST_LEVELS_TO_BROADCAST:
-                indexes = F.broadcast(indexes)
-            rows = join_null_safe(rows, indexes, [column], "left")
-        scaled = (F.col("quantity") - F.lit(self.quantity_mean)) / self.quantity_scale
-        return rows.withColumn("quantity_scaled", scaled)
-
-
-def _levels(cells: DataFrame, column: str) -> list[str | None]:
-    found = [row[0] for row in cells.select(column).distinct().limit(MOST_LEVELS + 1).collect()]
-    if len(found) > MOST_LEVELS:
-        raise JobError(f"{column} has over {MOST_LEVELS} values, too many for one indicator each")
-    return sorted(found, key=lambda level: (level is None, level))
+        indexed = look_up_levels(rows, self.levels, "index")
+        return indexed.withColumn("quantity_scaled", self.scaling.quantity())

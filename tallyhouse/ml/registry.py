@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, astuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +11,23 @@ from tallyhouse.errors import MissingInputError
 from tallyhouse.ml.features import (
     FEATURES,
     Preparation,
+    Scaling,
     feature_cells,
     is_training,
     labelled_examples,
+    number_levels,
     scorable,
 )
 from tallyhouse.ml.ridge import RidgeModel, evaluate, fit_ridge
-from tallyhouse.session import small_frame
+from tallyhouse.operators.joins import union_all
+from tallyhouse.session import run_together, small_frame
 from tallyhouse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
 RUNS = "model_runs"
+WEIGHTS = "model_weights"
+LEVELS = "feature_levels"
 PREDICTIONS = "order_value_predictions"
 BEST_VERSION = "best_model_version"
 PREPARATION = "feature_preparation"
@@ -32,25 +37,25 @@ ALPHAS = (0.01, 0.1, 1.0, 10.0)
 _LAST_VERSION = "last_model_version"
 _RUN_SCHEMA = (
     "version int, alpha double, features array<string>, train_rows bigint, target_min double, "
-    "target_max double, test_rows bigint, mae double, r2 double, is_best boolean, model string"
+    "target_max double, test_rows bigint, mae double, r2 double, is_best boolean, "
+    "model array<double>"
 )
 
 
 def prepare_training_set(store: TableStore, enriched: DataFrame) -> DataFrame:
     """Fit the preparation to the training split, save it, and return all examples prepared."""
     examples = labelled_examples(enriched)
-    preparation = Preparation.fit(feature_cells(examples.where(is_training())))
+    cells = feature_cells(examples.where(is_training()))
     with store.transaction() as changes:
-        changes.progress[PREPARATION] = asdict(preparation)
+        changes.replace(LEVELS, number_levels(cells))
+        changes.progress[PREPARATION] = asdict(Scaling.fit(cells))
     return load_preparation(store).apply(examples)
 
 
 def load_preparation(store: TableStore) -> Preparation:
     """Load the levels and scaling of the last training set, to prepare other rows alike."""
-    saved = store.latest().progress.get(PREPARATION)
-    if saved is None:
-        raise MissingInputError(f"no training set was prepared in {store.root}")
-    return Preparation(**saved)
+    state = store.latest()
+    return Preparation(state.read(LEVELS), Scaling(**state.progress[PREPARATION]))
 
 
 def sweep(store: TableStore, enriched: DataFrame, alphas: Sequence[float] = ALPHAS) -> DataFrame:
@@ -64,18 +69,24 @@ def sweep(store: TableStore, enriched: DataFrame, alphas: Sequence[float] = ALPH
     data = cells.agg(train_rows, F.min("target_min"), F.max("target_max")).first()
     log.info("%d training rows; the target runs from %s to %s", *data)
     models = fit_ridge(cells.where(is_training()), alphas)
-    scores = evaluate(models, examples.where(~is_training()))
-    best = min(range(len(models)), key=lambda place: scores[place]["mae"] or 0)
 
     with store.transaction() as changes:
-        first = changes.progress.get(_LAST_VERSION, 0) + 1
-        runs = []
-        for place, (model, score) in enumerate(zip(models, scores, strict=True)):
-            log.info("version %d: alpha %s, %s", first + place, model.alpha, score)
-            parameters = (first + place, model.alpha, FEATURES, *data)
-            runs.append((*parameters, *score.values(), place == best, model.to_json()))
-        changes.progress.update({_LAST_VERSION: first + len(runs) - 1, BEST_VERSION: first + best})
-        return changes.append(RUNS, small_frame(store.spark, runs, _RUN_SCHEMA))
+        versions = dict(enumerate(models, start=changes.progress.get(_LAST_VERSION, 0) + 1))
+        weights = (m.level_weights.withColumn("version", F.lit(v)) for v, m in versions.items())
+        measured, _ = run_together(
+            store.spark,
+            lambda: evaluate(models, examples.where(~is_training())),
+            lambda: changes.append(WEIGHTS, union_all(weights).hint("rebalance")),
+        )
+        scores = dict(zip(versions, measured, strict=True))
+        best, runs = min(versions, key=lambda version: scores[version]["mae"] or 0), []
+        for version, model in versions.items():
+            log.info("version %d: alpha %s, %s", version, model.alpha, scores[version])
+            numbers = [model.intercept, model.quantity_weight, *astuple(model.scaling)]
+            figures = (*data, *scores[version].values(), version == best)
+            runs.append((version, model.alpha, FEATURES, *figures, numbers))
+        changes.progress.update({_LAST_VERSION: max(versions), BEST_VERSION: best})
+        return changes.append(RUNS, small_frame(store.spark, runs, _RUN_SCHEMA).coalesce(1))
 
 
 def load_model(store: TableStore, version: int | None = None) -> RidgeModel:
@@ -83,10 +94,12 @@ def load_model(store: TableStore, version: int | None = None) -> RidgeModel:
     state = store.latest()
     runs = state.read(RUNS)
     wanted = version or state.progress[BEST_VERSION]
-    run = runs.where(F.col("version") == wanted).select("model").first()
+    run = runs.where(F.col("version") == wanted).first()
     if run is None:
         raise MissingInputError(f"no model of version {wanted} in {store.root}")
-    return RidgeModel.from_json(run.model)
+    weights = state.read(WEIGHTS).where(F.col("version") == wanted).drop("version")
+    intercept, quantity_weight, *scaling = run.model
+    return RidgeModel(run.alpha, intercept, quantity_weight, Scaling(*scaling), weights)
 
 
 def score_orders(store: TableStore, enriched: DataFrame, version: int | None = None) -> DataFrame:

@@ -1,131 +1,85 @@
 """Ridge regression of an order's amount on its category, country and quantity."""
 
-import json
-import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from itertools import islice
+from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.ml.features import Preparation
-from tallyhouse.session import cached, in_parallel
+from tallyhouse.ml.features import CATEGORICAL, Scaling, look_up_levels, number_levels
+from tallyhouse.ml.least_squares import solve_ridge
+from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import materialize
 
-# MLlib solves the normal equations for up to this many features, and iterates beyond.
-_MOST_FEATURES_FOR_NORMAL_SOLVER = 4096
+# The first unknowns. Those of the levels follow, with the features taking turns.
+_INTERCEPT, _QUANTITY, _FIRST_LEVEL = range(3)
 
 
 @dataclass(frozen=True)
 class RidgeModel:
-    """A fitted model with its feature preparation. Without training rows it has no intercept."""
+    """A fitted model with its feature preparation. Without training rows it predicts null.
+
+    `level_weights` is a table of `feature`, `level` and `weight`, of any size.
+    """
 
-    preparation: Preparation
     alpha: float
-    intercept: float | None
+    intercept: float
     quantity_weight: float
-    level_weights: dict[str, list[float]]
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `predicted_amount` to rows with the raw feature columns."""
-        prediction = self.on_prepared().alias("predicted_amount")
-        return self.preparation.apply(rows).select(*rows.columns, prediction)
-
-    def on_prepared(self) -> Column:
-        """Return the prediction for prepared rows. An unseen level adds nothing."""
-        prediction = F.col("quantity_scaled") * self.quantity_weight + F.lit(self.intercept)
-        for column, weights in self.level_weights.items():
-            as_array = F.from_json(F.lit(json.dumps(weights)), "array<double>")
-            prediction += F.coalesce(F.get(as_array, f"{column}_index"), F.lit(0.0))
-        return prediction
+    scaling: Scaling
+    level_weights: DataFrame
 
-    def to_json(self) -> str:
-        """Write the model and its preparation as JSON."""
-        return json.dumps(asdict(self))
-
-    @classmethod
-    def from_json(cls, text: str) -> "RidgeModel":
-        """Read what `to_json` wrote."""
-        saved = json.loads(text)
-        return cls(Preparation(**saved.pop("preparation")), **saved)
+    def predict(self, rows: DataFrame, name: str = "predicted_amount") -> DataFrame:
+        """Add the prediction to rows with the raw feature columns. An unseen level adds nothing."""
+        levels = sum(F.coalesce(f"{feature}_weight", F.lit(0.0)) for feature in CATEGORICAL)
+        prediction = self.scaling.quantity() * self.quantity_weight + self.intercept + levels
+        weighted = look_up_levels(rows, self.level_weights, "weight")
+        return weighted.select(*rows.columns, prediction.alias(name))
 
 
 def fit_ridge(cells: DataFrame, alphas: Sequence[float]) -> list[RidgeModel]:
-    """Fit one model per alpha to the training cells.
+    """Fit one model per alpha to the training cells, all in the same passes.
 
     Each minimises the summed squared errors plus alpha times the summed squared weights, and
     leaves the intercept unpenalised.
     """
-    preparation = Preparation.fit(cells)
-    if preparation.quantity_mean is None:
-        return [RidgeModel(preparation, alpha, None, 0.0, {}) for alpha in alphas]
-
-    sizes = {column: len(levels) for column, levels in preparation.levels.items()}
-    is_narrow = sum(sizes.values()) < _MOST_FEATURES_FOR_NORMAL_SOLVER
-    vectors = _vectors(preparation.apply(cells), list(sizes))
-    per_alpha = _reg_param_per_alpha(cells, unbiased=not is_narrow)
-
-    def fit(alpha: float) -> RidgeModel:
-        fitted = LinearRegression(
-            labelCol="target",
-            weightCol="weight",
-            regParam=alpha * per_alpha,
-            standardization=False,
-            solver="normal" if is_narrow else "l-bfgs",
-            maxIter=2000,
-            tol=1e-15,
-        ).fit(vectors)
-        weights = iter(fitted.coefficients.toArray().tolist())
-        level_weights = {column: list(islice(weights, size)) for column, size in sizes.items()}
-        return RidgeModel(preparation, alpha, fitted.intercept, next(weights), level_weights)
-
-    with cached(vectors):
-        return in_parallel(cells.sparkSession, fit, alphas)
-
-
-def _vectors(prepared: DataFrame, columns: list[str]) -> DataFrame:
-    indicators = [f"{column}_indicators" for column in columns]
-    # With a slot for unseen levels, which is then dropped, every seen level keeps its indicator.
-    encoder = OneHotEncoder(
-        inputCols=[f"{column}_index" for column in columns],
-        outputCols=indicators,
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(inputCols=[*indicators, "quantity_scaled"], outputCol="features")
-    encoded = encoder.fit(prepared).transform(prepared)
-    return assembler.transform(encoded).select("features", "target", "weight")
-
-
-def _reg_param_per_alpha(cells: DataFrame, unbiased: bool) -> float:
-    """Undo two scalings: MLlib averages the errors, and divides by the target's deviation.
-
-    Its iterative solver takes the unbiased deviation, the other that of the population.
-    """
-    weight, target = F.col("weight").cast("double"), F.col("target")
-    total, squared_weights, mean = cells.agg(
-        F.sum(weight), F.sum(weight * weight), F.sum(weight * target) / F.sum(weight)
-    ).first()
-    (spread,) = cells.agg(F.sum(weight * (target - mean) ** 2)).first()
-    divisor = total - squared_weights / total if unbiased else total
-    return math.sqrt(spread / divisor) / total
+    spark = cells.sparkSession
+    levels, scaling = run_together(spark, lambda: _unknowns(cells), lambda: Scaling.fit(cells))
+    (last,) = levels.agg(F.max("unknown")).first()
+    penalties = np.tile(np.array(alphas, float), ((last or _QUANTITY) + 1, 1))
+    penalties[_INTERCEPT] = 0
 
+    def term(unknown: Column, factor: Column) -> Column:
+        return F.struct(unknown.cast("bigint").alias("unknown"), factor.alias("factor"))
 
-def evaluate(models: Sequence[RidgeModel], held_out: DataFrame) -> list[dict[str, float | None]]:
-    """Return `test_rows`, `mae` and `r2` for each of some models with one preparation.
+    terms = [term(F.lit(_INTERCEPT), F.lit(1.0)), term(F.lit(_QUANTITY), scaling.quantity())]
+    terms += [term(F.col(f"{feature}_unknown"), F.lit(1.0)) for feature in CATEGORICAL]
+    design = look_up_levels(cells, levels, "unknown").withColumn("terms", F.array(*terms))
+    design = materialize(design.select("terms", "weight", "target"), "design")
+
+    def model(alpha: float, weights: np.ndarray) -> RidgeModel:
+        table = pa.table({"unknown": np.arange(len(weights)), "weight": weights})
+        named = levels.join(spark.createDataFrame(table), "unknown").drop("unknown")
+        return RidgeModel(alpha, *weights[:_FIRST_LEVEL].tolist(), scaling, named)
+
+    return list(map(model, alphas, solve_ridge(design, len(terms), penalties).T))
 
-    All are measured in one pass. A figure that is undefined is None.
-    """
 
-    def scores(model: RidgeModel) -> Column:
-        error = model.on_prepared() - F.col("target")
-        r2 = 1 - F.try_divide(F.avg(error * error), F.var_pop("target"))
-        return F.struct(
-            F.count("*").alias("test_rows"),
-            F.round(F.avg(F.abs(error)), 4).alias("mae"),
-            F.round(r2, 4).alias("r2"),
-        )
-
-    measured = models[0].preparation.apply(held_out).agg(*map(scores, models))
-    return [figures.asDict() for figures in measured.first()]
+def _unknowns(cells: DataFrame) -> DataFrame:
+    turn = F.array_position(F.lit(CATEGORICAL), F.col("feature")) - 1
+    unknown = F.col("index").cast("bigint") * len(CATEGORICAL) + turn + _FIRST_LEVEL
+    levels = number_levels(cells).select("feature", "level", unknown.alias("unknown"))
+    return materialize(levels, "unknowns")
+
+
+def evaluate(models: Sequence[RidgeModel], held_out: DataFrame) -> list[dict[str, float | None]]:
+    """Return `test_rows`, `mae` and `r2` for each model, from one pass. Undefined ones are None."""
+    scores = []
+    for number, model in enumerate(models):
+        held_out = model.predict(held_out, f"prediction_{number}")
+        error = F.col(f"prediction_{number}") - F.col("target")
+        r2 = F.round(1 - F.try_divide(F.avg(error * error), F.var_pop("target")), 4)
+        mae = F.round(F.avg(F.abs(error)), 4)
+        scores.append(F.struct(F.count("*").alias("test_rows"), mae.alias("mae"), r2.alias("r2")))
+    return [figures.asDict() for figures in held_out.agg(*scores).first()]

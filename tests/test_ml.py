@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import MissingInputError
-from tallyhouse.ml import queries, registry, ridge
+from tallyhouse.errors import JobError, MissingInputError
+from tallyhouse.ml import least_squares, queries, registry
 from tallyhouse.sources.tables import read_shop
 from tallyhouse.sql_specs import sql_spec
 from tallyhouse.warehouse.orders import enrich_orders
@@ -60,13 +60,32 @@ def test_the_saved_model_predicts_as_the_exact_solution_does(spark, filled_dir):
     assert [row["predicted_amount"] for row in scored] == pytest.approx(expected, rel=1e-9)
 
 
-def test_the_iterative_solver_for_many_levels_finds_the_same_model(shop, store, monkeypatch):
-    monkeypatch.setattr(ridge, "_MOST_FEATURES_FOR_NORMAL_SOLVER", 0)
-    registry.sweep(store, enrich_orders(shop), [1.0])
-    scored = records(registry.score_orders(store, enrich_orders(shop)))
-    train = [row | {"target": float(row["total_amount"])} for row in scored if row["order_id"] % 5]
-    expected = closed_form(train, alpha=1)(scored)
-    assert [row["predicted_amount"] for row in scored] == pytest.approx(expected, rel=1e-6)
+@pytest.fixture
+def many_levels(spark):
+    """Made-up orders from so many countries that several share each of the solver's groups."""
+    return spark.range(3000, numPartitions=2).selectExpr(
+        "id AS order_id",
+        "string(pmod(hash(id, 1), 30)) AS category",
+        "string(pmod(hash(id, 2), 500)) AS country",
+        "int(1 + id % 7) AS quantity",
+        "decimal(pmod(hash(id, 3), 900)) AS total_amount",
+    )
+
+
+def test_with_many_levels_the_solver_still_reaches_the_exact_solution(many_levels, store):
+    registry.sweep(store, many_levels, [0.01, 10.0])
+    for version, alpha in ((1, 0.01), (2, 10)):
+        scored = records(registry.score_orders(store, many_levels, version))
+        train = [r | {"target": float(r["total_amount"])} for r in scored if r["order_id"] % 5]
+        expected = closed_form(train, alpha)(scored)
+        assert [row["predicted_amount"] for row in scored] == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_solver_that_does_not_converge_registers_nothing(many_levels, store, monkeypatch):
+    monkeypatch.setattr(least_squares, "MOST_PASSES", 2)
+    with pytest.raises(JobError, match="did not converge"):
+        registry.sweep(store, many_levels, [1.0])
+    assert store.latest().version == 0
 
 
 def test_each_sweep_adds_versions_and_scoring_takes_the_best_of_the_last(shop, store):
