@@ -1,23 +1,23 @@
 """Revenue as keyed cache entries with text fields and an expiry, and reads that prefer them."""
 
-import logging
-from collections import Counter
-from dataclasses import dataclass, field
+import json
+from dataclasses import dataclass
 from datetime import datetime, timedelta
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import MissingInputError
 from tallyhouse.functions.clock import instant
 from tallyhouse.functions.text import slug
 from tallyhouse.operators.dedup import least_per_key
 from tallyhouse.schemas import MONEY
-from tallyhouse.sources.changes import upsert
+from tallyhouse.sources import files
+from tallyhouse.sources.changes import expire_before, upsert
 from tallyhouse.sources.store import TableStore
 from tallyhouse.warehouse.revenue import highest_first
 
-log = logging.getLogger(__name__)
-
 ENTRIES = "cache_entries"
 
 CATEGORY_PREFIX = "revenue:category:"
@@ -46,10 +46,34 @@ def category_entries(revenue_by_category: DataFrame) -> DataFrame:
     return _entries(revenue_by_category, CATEGORY_PREFIX, "category")
 
 
+def customer_entries(revenue_by_customer: DataFrame) -> DataFrame:
+    """Return one entry per customer name, which namesakes have to share."""
+    return _entries(revenue_by_customer, CUSTOMER_PREFIX, "customer_name", "country")
+
+
 def revenue_entries(revenue_by_category: DataFrame, revenue_by_customer: DataFrame) -> DataFrame:
-    """Return the category entries, and one per customer name, which namesakes have to share."""
-    customers = _entries(revenue_by_customer, CUSTOMER_PREFIX, "customer_name", "country")
-    return category_entries(revenue_by_category).unionByName(customers)
+    """Return the entries of both categories and customers."""
+    return category_entries(revenue_by_category).unionByName(customer_entries(revenue_by_customer))
+
+
+@dataclass(frozen=True)
+class ReadLog:
+    """The hits and misses of a cache, as a JSON table outside it. Readers need not take turns."""
+
+    spark: SparkSession
+    folder: str
+
+    def record(self, result: str, now: datetime) -> None:
+        """Add one read."""
+        line = json.dumps({"result": result, "read_at": now.isoformat()})
+        files.publish_text(self.spark, f"{self.folder}/day={now.date()}/{uuid4().hex}.json", line)
+
+    def counts(self) -> DataFrame:
+        """Count the reads of each day by their result."""
+        if not files.exists(self.spark, self.folder):
+            raise MissingInputError(f"no reads were logged in {self.folder}")
+        reads = self.spark.read.schema("result string, day date").json(self.folder)
+        return reads.groupBy("day", "result").count()
 
 
 @dataclass(frozen=True)
@@ -57,13 +81,16 @@ class Cache:
     """Entries (`cache_key`, `fields`, `expires_at`) in a store. `reads` counts hits and misses."""
 
     store: TableStore
-    reads: Counter[str] = field(default_factory=Counter)
+    reads: ReadLog | None = None
 
     def put(self, entries: DataFrame, now: datetime, life: timedelta = TIME_TO_LIVE) -> None:
-        """Insert or overwrite entries by key, and start their life anew."""
+        """Insert or overwrite entries by key, start their life anew, and drop the dead ones."""
         expiring = entries.withColumn("expires_at", instant(now + life))
+        is_reload = ENTRIES in self.store.latest()
         with self.store.transaction() as changes:
             upsert(changes, ENTRIES, expiring, ["cache_key"])
+        if is_reload:
+            expire_before(self.store, ENTRIES, "expires_at", now)
 
     def scan(self, prefix: str, now: datetime) -> DataFrame:
         """Return the live entries whose key starts with a prefix."""
@@ -76,8 +103,8 @@ class Cache:
         A miss writes nothing: only the cache load fills the cache.
         """
         is_hit = ENTRIES in self.store.latest() and not self.scan(CATEGORY_PREFIX, now).isEmpty()
-        self.reads["hit" if is_hit else "miss"] += 1
-        log.info("cache reads so far: %s", dict(self.reads))
+        if self.reads:
+            self.reads.record("hit" if is_hit else "miss", now)
         if is_hit:
             typed = {n: F.col("fields")[n].cast(kind) for n, kind in _CATEGORY_FIELDS.items()}
             table = self.scan(CATEGORY_PREFIX, now).withColumns(typed)

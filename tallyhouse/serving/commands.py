@@ -4,16 +4,18 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.serving import orders
 from tallyhouse.serving.access import DEFAULT_ROW_LIMIT, Workspace
-from tallyhouse.serving.cache import Cache, revenue_entries
+from tallyhouse.serving.cache import Cache, ReadLog, revenue_entries
 from tallyhouse.session import small_frame
-from tallyhouse.sources.locations import open_source
 from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.tables import ParquetFolder, Shop
+from tallyhouse.sources.tables import ParquetFolder
 from tallyhouse.warehouse.revenue import highest_first
 
+_READ_LOG = "_cache_reads"
+
 
 def load_cache(spark: SparkSession, warehouse: str, cache: str, now: datetime) -> None:
     """Publish the warehouse's revenue tables as cache entries that live for 24 hours."""
@@ -22,10 +24,18 @@ def load_cache(spark: SparkSession, warehouse: str, cache: str, now: datetime) -
     Cache(TableStore(spark, cache)).put(entries, now)
 
 
-def category_revenue(spark: SparkSession, warehouse: str, cache: str, now: datetime) -> DataFrame:
+def category_revenue(
+    spark: SparkSession, warehouse: str, cache: str, now: datetime, read_log: str | None = None
+) -> DataFrame:
     """Serve the revenue per category from the cache, or from the warehouse if that has expired."""
     table = TableStore(spark, warehouse).read("revenue_by_category")
-    return Cache(TableStore(spark, cache)).category_revenue(table, now)
+    reads = ReadLog(spark, read_log or f"{warehouse}/{_READ_LOG}")
+    return Cache(TableStore(spark, cache), reads).category_revenue(table, now)
+
+
+def cache_reads(spark: SparkSession, warehouse: str, read_log: str | None = None) -> DataFrame:
+    """Count each day's cache hits and misses."""
+    return ReadLog(spark, read_log or f"{warehouse}/{_READ_LOG}").counts().orderBy("day", "result")
 
 
 def customer_revenue(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -33,24 +43,29 @@ def customer_revenue(spark: SparkSession, warehouse: str) -> DataFrame:
     return highest_first(TableStore(spark, warehouse).read("revenue_by_customer"))
 
 
+def _enriched(spark: SparkSession, warehouse: str) -> DataFrame:
+    return TableStore(spark, warehouse).read("orders_enriched")
+
+
 def page(
-    spark: SparkSession, source: str, limit: int = orders.DEFAULT_PAGE_SIZE, offset: int = 0
+    spark: SparkSession, warehouse: str, limit: int = orders.DEFAULT_PAGE_SIZE, offset: int = 0
 ) -> DataFrame:
-    """Serve a page of enriched orders by limit and offset."""
-    return orders.page_of_orders(Shop.read(open_source(spark, source)), limit, offset)
+    """Serve a page of the warehouse's enriched orders by limit and offset."""
+    return orders.page_of(_enriched(spark, warehouse), limit, offset)
 
 
 def next_page(
-    spark: SparkSession, source: str, last_id: int, limit: int = orders.DEFAULT_PAGE_SIZE
+    spark: SparkSession, warehouse: str, last_id: int, limit: int = orders.DEFAULT_PAGE_SIZE
 ) -> DataFrame:
-    """Serve the page of enriched orders that follows an order id."""
-    return orders.page_after(Shop.read(open_source(spark, source)), last_id, limit)
+    """Serve the page of the warehouse's enriched orders that follows an order id."""
+    return orders.page_after(_enriched(spark, warehouse), last_id, limit)
 
 
-def look_up(spark: SparkSession, source: str, order_ids: Sequence[int]) -> DataFrame:
-    """Look up orders by their ids."""
-    wanted = small_frame(spark, [(order_id,) for order_id in order_ids], "order_id bigint")
-    return orders.look_up_orders(Shop.read(open_source(spark, source)), wanted)
+def look_up(spark: SparkSession, warehouse: str, order_ids: Sequence[int]) -> DataFrame:
+    """Look up orders in the warehouse by their ids."""
+    wanted = small_frame(spark, [(order_id,) for order_id in set(order_ids)], "order_id bigint")
+    found = orders.first_rows(_enriched(spark, warehouse), wanted).withColumn("found", F.lit(True))
+    return wanted.join(found, "order_id", "left").fillna({"found": False}).orderBy("order_id")
 
 
 def _workspace(spark: SparkSession, data_dir: str, day: date, warehouse: str | None) -> Workspace:

@@ -1,12 +1,16 @@
 """Pages of enriched orders, and lookups by order id."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import UsageError
 from tallyhouse.operators.dedup import greatest_per_key
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_null_safe, join_salted
 from tallyhouse.operators.ordering import nulls_last, with_running_totals
+from tallyhouse.schemas import MONEY
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Shop
 from tallyhouse.warehouse.orders import enrich_orders, with_attributes, without_cancelled
@@ -14,6 +18,10 @@ from tallyhouse.warehouse.orders import enrich_orders, with_attributes, without_
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 200
 
+# The routes of the API, as its log spells them.
+PAGE_ROUTE = "/orders"
+LOOKUP_ROUTE = "/orders/{order_id}"
+
 # The columns of a served order. Sorting by all of them keeps pages from overlapping.
 SERVED = [
     "order_id",
@@ -26,52 +34,109 @@ SERVED = [
     "status",
 ]
 
-# Up to this many rows, the top of a sorted table may pass through one task.
-_SHALLOW_ROWS = 10_000
+# A pass over the ids counts them in up to 2**12 ranges, so any id is found in six passes at most.
+_RANGE_BITS = 12
 
 _VERSION_ORDER = ["load_date", "status", "total_amount", "quantity", "customer_id", "product_id"]
 
 
 def page_of_orders(shop: Shop, limit: int = DEFAULT_PAGE_SIZE, offset: int = 0) -> DataFrame:
-    """Skip `offset` enriched orders in id order, and return the next ones with their `position`."""
+    """Serve a page from the source tables. Only the orders with the page's own ids are joined."""
+    orders = without_cancelled(shop.orders)
+    return page_of(orders, limit, offset, lambda rows: enrich_orders(shop.with_orders(rows)))
+
+
+def page_of(
+    orders: DataFrame,
+    limit: int = DEFAULT_PAGE_SIZE,
+    offset: int = 0,
+    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Skip `offset` enriched orders in id order, and return the next ones with their `position`.
+
+    Counts of ids tell which ids the page holds, at any depth, and only their rows are sorted. One
+    id may have very many rows, so even these don't pass through a single task.
+    """
     if not 1 <= limit <= MAX_PAGE_SIZE or offset < 0:
         raise UsageError(f"limit must be 1 to {MAX_PAGE_SIZE} and offset at least 0")
-    if offset + limit > _SHALLOW_ROWS:
-        return _deep_page(enrich_orders(shop), offset + 1, offset + limit)
-
-    order = [F.asc_nulls_last(column) for column in SERVED]
-    candidates = shop.with_orders(_lowest_ids(without_cancelled(shop.orders), offset + limit))
-    page = enrich_orders(candidates).select(*SERVED).orderBy(*order).offset(offset).limit(limit)
-    position = F.row_number().over(Window.orderBy(*order)).cast("bigint") + offset
-    return page.select(position.alias("position"), *SERVED)
+    on_page, skipped = _ids_of_places(orders.select("order_id"), offset, offset + limit - 1)
+    rows = materialize(enrich(orders.where(on_page)).groupBy(*SERVED).count(), "page-rows")
+    placed = with_running_totals(rows, [], nulls_last(*SERVED), {"through": F.col("count")})
+    through = F.col("through") + skipped
+    start = F.greatest(through - F.col("count") + 1, F.lit(offset + 1))
+    end = F.least(through, F.lit(offset + limit))
+    positions = F.explode(F.sequence(start, end)).alias("position")
+    return placed.where(start <= end).select(positions, *SERVED).orderBy("position").limit(limit)
 
 
-def page_after(shop: Shop, last_id: int, limit: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Return the enriched orders that follow an id. Unlike an offset, this is cheap at any depth.
+def page_after(enriched: DataFrame, last_id: int, limit: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Return the enriched orders that follow an id. Unlike an offset, an id survives a reload.
 
     A page never ends amid the rows of one id, so it can be longer than `limit`.
     """
     if not 1 <= limit <= MAX_PAGE_SIZE:
         raise UsageError(f"limit must be 1 to {MAX_PAGE_SIZE}")
-    later = without_cancelled(shop.orders).where(F.col("order_id") > last_id)
-    page = enrich_orders(shop.with_orders(_lowest_ids(later, limit))).select(*SERVED)
-    return page.orderBy(*map(F.asc_nulls_last, SERVED))
-
-
-def _lowest_ids(orders: DataFrame, count: int) -> DataFrame:
-    """Keep the first `count` orders by id and their ties, so that only these need be joined."""
-    top = orders.select("order_id").orderBy(F.asc_nulls_last("order_id")).limit(count)
-    reaches_nulls, last_id = top.agg(F.bool_or(F.isnull("order_id")), F.max("order_id")).first()
-    return orders if reaches_nulls else orders.where(F.col("order_id") <= F.lit(last_id))
-
+    later = enriched.where(F.col("order_id") > last_id).select(*SERVED)
+    (end,) = later.orderBy("order_id").limit(limit).agg(F.max("order_id")).first()
+    return later.where(F.col("order_id") <= F.lit(end)).orderBy(*map(F.asc_nulls_last, SERVED))
+
+
+def _ids_of_places(ids: DataFrame, first: int, last: int) -> tuple[Column, int]:
+    """Return a test for the ids at some places of the order, from 0, and the rows before those."""
+    key = F.col("order_id")
+    count, lowest, highest = ids.agg(F.count(key), F.min(key), F.max(key)).first()
+    if first >= count:
+        return key.isNull(), count
+
+    def find(place: int) -> tuple[int, int]:
+        low, high, before = lowest, highest, 0
+        while low < high:
+            shift = max((high - low).bit_length() - _RANGE_BITS, 0)
+            ranges = ids.where(key.between(low, high)).groupBy(F.shiftright(key, shift)).count()
+            for number, rows in sorted(ranges.collect()):
+                if before + rows > place:
+                    low, high = number << shift, ((number + 1) << shift) - 1
+                    break
+                before += rows
+        return low, before
+
+    (start, skipped), (end, _) = in_parallel(ids.sparkSession, find, [first, min(last, count - 1)])
+    return key.between(start, end) | (key.isNull() & F.lit(last >= count)), skipped
+
+
+def first_rows(enriched: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Return, for each `order_id` in `wanted` that exists, its first row in the order of pages."""
+    ids = wanted.select("order_id").dropna().distinct()
+    found = join_salted(enriched.select(*SERVED).dropna(subset="order_id"), ids, "order_id", "semi")
+    first = F.min_by(F.struct(*SERVED), F.struct(*nulls_last(*SERVED)))
+    return found.groupBy("order_id").agg(first.alias("first")).select("first.*")
+
+
+def answer_requests(enriched: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer each distinct logged request for the first page or for one order.
+
+    Returns the answer's `http_status`, `row_count` and `answer_amount`, and its last row.
+    """
+    asked = requests.select("request_id", "endpoint", "order_id").distinct()
+    page = page_of(enriched).agg(
+        F.count("*").alias("row_count"),
+        F.sum("total_amount").alias("amount"),
+        *(F.max_by(column, "position").alias(column) for column in SERVED),
+    )
+    answer = materialize(page, "first-page").select(F.struct("*")).scalar().alias("answer")
+    pages = asked.where(F.col("endpoint") == PAGE_ROUTE).select("request_id", answer)
+    pages = pages.select("request_id", F.lit(200).alias("http_status"), "answer.*")
+
+    is_lookup, is_found = F.col("endpoint") == LOOKUP_ROUTE, F.isnotnull("row")
+    logged = requests.where(is_lookup)
+    found = first_rows(enriched, logged).select("order_id", F.struct(*SERVED).alias("row"))
+    status = F.when(is_found, 200).otherwise(404)
+    lookups = join_salted(asked.where(is_lookup), found, "order_id", "left", like=logged).select(
+        "request_id", status, is_found.cast("int"), "row.total_amount", "row.*"
+    )
 
-def _deep_page(enriched: DataFrame, first: int, last: int) -> DataFrame:
-    rows = materialize(enriched.groupBy(*SERVED).count(), "page-rows")
-    placed = with_running_totals(rows, [], nulls_last(*SERVED), {"through": F.col("count")})
-    start = F.greatest(F.col("through") - F.col("count") + 1, F.lit(first))
-    end = F.least("through", F.lit(last))
-    positions = F.explode(F.sequence(start, end)).alias("position")
-    return placed.where(start <= end).select(positions, *SERVED).orderBy("position")
+    figures = F.col("row_count").cast("int"), F.col("amount").cast(MONEY).alias("answer_amount")
+    return pages.union(lookups).select("request_id", "http_status", *figures, *SERVED)
 
 
 def look_up_orders(shop: Shop, wanted: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,10 @@ from tallyhouse.functions.clock import HOUR, instant, midnight
 from tallyhouse.operators.joins import union_all
 from tallyhouse.serving import cache, orders
 from tallyhouse.serving.access import Workspace
+from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import ParquetFolder, read_shop, read_table
+from tallyhouse.warehouse.orders import enrich_orders
 from tallyhouse.warehouse.revenue import category_revenue, customer_revenue
 
 log = logging.getLogger(__name__)
@@ -55,6 +57,27 @@ def order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.look_up_orders(read_shop(spark, data_dir), asked_for)
 
 
+def serve_from_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    reloaded_at: datetime = datetime(2025, 6, 30, 21, tzinfo=UTC),
+) -> DataFrame:
+    """Answer the logged page and lookup requests from the warehouse as it stood at their time.
+
+    Until the reload it holds the orders that landed before that day, and from then on all. One row
+    per request, with the size and amount of the answer and its last row.
+    """
+    shop, warehouse = read_shop(spark, data_dir), TableStore.scratch(spark)
+    requests = read_table(spark, data_dir, "api_requests")
+    is_early = F.col("requested_at") < instant(reloaded_at)
+    landed_early = shop.with_orders(shop.orders.where(F.col("load_date") < reloaded_at.date()))
+    answers = []
+    for loaded, sees_it in ((landed_early, is_early), (shop, ~is_early)):
+        stored = warehouse.replace("orders_enriched", enrich_orders(loaded))
+        answers.append(orders.answer_requests(stored, requests.where(sees_it)))
+    return union_all(answers)
+
+
 def revenue_cache_load(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Publish category and customer revenue as cache entries, and read them back by key prefix.
 
@@ -89,7 +112,8 @@ def cache_aside_read(
 
     A read gets all live entries or else the whole table, never a mix. `served_from` tells which.
     """
-    shop, revenue_cache = read_shop(spark, data_dir), cache.Cache(TableStore.scratch(spark))
+    shop, reads = read_shop(spark, data_dir), cache.ReadLog(spark, scratch_folder(spark, "reads"))
+    revenue_cache = cache.Cache(TableStore.scratch(spark), reads)
     landed_then = shop.with_orders(shop.orders.where(F.col("load_date") < filled_on))
     entries = cache.category_entries(category_revenue(landed_then, filled_on))
     revenue_cache.put(entries, midnight(filled_on))

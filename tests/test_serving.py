@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.defaults import NOW, RUN_DATE
 from tallyhouse.errors import UsageError
@@ -11,7 +12,7 @@ from tallyhouse.serving.access import Workspace
 from tallyhouse.sources.tables import read_shop
 from tallyhouse.warehouse.orders import enrich_orders
 from tallyhouse.warehouse.revenue import category_revenue, customer_revenue
-from tests.rows import bag, listed
+from tests.rows import bag, frame, listed, rows_in_files
 
 
 @pytest.fixture(scope="module")
@@ -30,18 +31,43 @@ def workspace(source):
     return Workspace(source, RUN_DATE)
 
 
-@pytest.mark.parametrize("shallow_rows", [10_000, 0], ids=["shallow", "deep"])
-def test_pages_neither_overlap_nor_skip_a_row(odd_shop, all_in_order, monkeypatch, shallow_rows):
-    monkeypatch.setattr(orders, "_SHALLOW_ROWS", shallow_rows)
+def test_pages_neither_overlap_nor_skip_a_row(odd_shop, all_in_order):
     offsets = range(0, len(all_in_order), 101)
     pages = [listed(orders.page_of_orders(odd_shop, 101, offset)) for offset in offsets]
     served = [row for page in pages for row in page]
     assert served == [(position, *row) for position, row in enumerate(all_in_order, start=1)]
 
 
+@pytest.mark.parametrize(
+    ("offset", "ids", "joined"),
+    [(20_001, [30_000, 30_003, 30_003], 4), (49_999, [74_997, None, None], 12), (50_011, [], 10)],
+)
+def test_a_deep_page_joins_only_its_own_ids(spark, offset, ids, joined):
+    stored = spark.range(50_010).selectExpr("if(id < 50000, id DIV 2 * 3, NULL) AS order_id")
+
+    def enrich(rows):
+        assert rows.count() == joined
+        return rows.withColumns(dict.fromkeys(orders.SERVED[1:], F.lit("any")))
+
+    page = orders.page_of(stored, 3, offset, enrich)
+    assert listed(page, "position", "order_id") == list(enumerate(ids, start=offset + 1))
+
+
+def test_requests_are_answered_from_the_stored_table(spark, shop, store):
+    asked = [("/orders", 2), ("/orders/{order_id}", 2), ("/orders/{order_id}", 4), ("/health", 2)]
+    rows = [dict(request_id=n, endpoint=to, order_id=key) for n, (to, key) in enumerate(asked)]
+    stored = store.replace("orders_enriched", enrich_orders(shop))
+    answers = orders.answer_requests(stored, frame(spark, "api_requests", *rows, *rows))
+    assert [row[:6] for row in bag(answers)] == [
+        (0, 200, 4, 490.5, 5, "Cy Diaz"),
+        (1, 200, 1, 15, 2, "Ann Lee"),
+        (2, 404, 0, None, None, None),
+    ]
+
+
 def test_paging_by_id_serves_every_order_with_an_id_once(odd_shop, all_in_order):
     served, last_id = [], -(2**63)
-    while page := listed(orders.page_after(odd_shop, last_id, 101)):
+    while page := listed(orders.page_after(enrich_orders(odd_shop), last_id, 101)):
         served, last_id = served + page, page[-1][0]
     assert served == [row for row in all_in_order if row[0] is not None]
 
@@ -52,18 +78,30 @@ def test_a_page_out_of_range_is_refused(shop, limit, offset):
         orders.page_of_orders(shop, limit, offset)
 
 
-def test_the_cache_serves_until_it_expires_and_a_miss_writes_nothing(shop, store):
+def test_the_cache_serves_until_it_expires_and_a_miss_writes_nothing(spark, shop, store, tmp_path):
     table, revenue_cache = category_revenue(shop, RUN_DATE), cache.Cache(store)
+    reads = cache.ReadLog(spark, str(tmp_path / "reads"))
 
     def read(now):
-        return listed(revenue_cache.category_revenue(table, now), "served_from", "total_revenue")
+        served = cache.Cache(store, reads).category_revenue(table, now)
+        return listed(served, "served_from", "total_revenue")
 
     assert read(NOW) == [("table", 445.5), ("table", 45)]
     revenue_cache.put(cache.revenue_entries(table, customer_revenue(shop, RUN_DATE)), NOW)
     expiry = NOW + cache.TIME_TO_LIVE
     assert read(expiry - timedelta(seconds=1)) == [("cache", 445.5), ("cache", 45)]
     assert read(expiry) == [("table", 445.5), ("table", 45)]
-    assert (revenue_cache.reads, store.latest().version) == ({"hit": 1, "miss": 2}, 1)
+    assert store.latest().version == 1
+    today, tomorrow = NOW.date(), expiry.date()
+    assert bag(reads.counts()) == [(today, "hit", 1), (today, "miss", 1), (tomorrow, "miss", 1)]
+
+
+def test_a_load_drops_dead_entries_from_table_and_files(shop, store):
+    table, revenue_cache = category_revenue(shop, RUN_DATE), cache.Cache(store)
+    revenue_cache.put(cache.category_entries(table), NOW)
+    kitchen = cache.category_entries(table.where("category = 'Kitchen'"))
+    revenue_cache.put(kitchen, NOW + timedelta(days=2))
+    assert [row["cache_key"] for row in rows_in_files(store.root)] == ["revenue:category:kitchen"]
 
 
 def test_a_reload_renews_only_the_entries_that_it_brings(shop, store):
