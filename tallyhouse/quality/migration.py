@@ -6,12 +6,13 @@ from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingInputError
 from tallyhouse.functions.clock import utc_day
 from tallyhouse.functions.text import names_where
+from tallyhouse.operators.dedup import copies_per_side
 from tallyhouse.operators.joins import union_all
 from tallyhouse.quality.profiles import count_orphans
 from tallyhouse.session import in_parallel, small_frame
@@ -105,19 +106,24 @@ def compare_audits(before: DataFrame, after: DataFrame, keys: Sequence[str]) ->
 
 
 def compare_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """List the keys that differ between two copies of a table, each unique by its non-null `key`.
+    """List the keys whose rows differ between two copies of a table. Keys may repeat or be null.
 
     Equal audits don't prove equal rows; this does. `outcome` is 'only_before', 'only_after' or
-    'changed', and `changed_columns` names the columns in which a changed row differs.
+    'changed', and `changed_columns` names the columns in which a changed key's values differ.
     """
     values = [column for column in before.columns if column != key]
-    both = before.select(key, F.struct(*values).alias("before")).join(
-        after.select(key, F.struct(*values).alias("after")), key, "full"
-    )
-    old, new = F.col("before"), F.col("after")
-    in_both = old.isNotNull() & new.isNotNull()
-    outcome = F.when(in_both, "changed").when(new.isNull(), "only_before").otherwise("only_after")
-    changed = names_where({name: in_both & ~old[name].eqNullSafe(new[name]) for name in values})
-    return both.where(~old.eqNullSafe(new)).select(
-        key, outcome.alias("outcome"), changed.alias("changed_columns")
+    surplus = F.col("left_copies") - F.col("right_copies")
+    in_before, in_after = F.max("left_copies") > 0, F.max("right_copies") > 0
+    outcome = F.when(~in_after, "only_before").when(~in_before, "only_after").otherwise("changed")
+
+    def has_changed(column: str) -> Column:
+        balance = F.sum(surplus * F.xxhash64(column).cast("decimal(20,0)"))
+        return in_before & in_after & (balance != 0)
+
+    keys = copies_per_side(before, after).groupBy(key)
+    compared = keys.agg(
+        outcome.alias("outcome"),
+        names_where({column: has_changed(column) for column in values}).alias("changed_columns"),
+        F.bool_or(surplus != 0).alias("_differs"),
     )
+    return compared.where("_differs").drop("_differs")

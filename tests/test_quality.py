@@ -162,11 +162,28 @@ def test_estimates_stay_close_for_many_values(spark):
     assert estimates == [pytest.approx(400_000, rel=0.03)]
 
 
-def test_table_statistics_agree_with_the_files(spark, sample_dir):
-    statistics = {name: rest for name, *rest in listed(queries.table_statistics(spark, sample_dir))}
+def test_table_statistics_agree_with_the_files(spark, data_dir):
+    statistics = {name: rest for name, *rest in listed(queries.table_statistics(spark, data_dir))}
     assert statistics.keys() == SOURCE_TABLES.keys()
     for name, (*counts, written_at) in statistics.items():
-        path = Path(sample_dir, f"{name}.parquet")
+        path = Path(data_dir, f"{name}.parquet")
         footer, file = pq.ParquetFile(path), path.stat()
         assert counts == [len(footer.schema_arrow), footer.metadata.num_rows, 1, file.st_size]
         assert abs(written_at - datetime.fromtimestamp(file.st_mtime, UTC)) < timedelta(seconds=1)
+
+
+def test_rows_are_compared_under_repeated_and_null_keys(spark):
+    def orders(*rows):
+        named = (dict(order_id=key, status=status) for key, status in rows)
+        return frame(spark, "raw_orders", *named)
+
+    before = orders((None, "a"), (1, "a"), (1, "b"), (2, "a"), (2, "b"), (3, "a"))
+    after = orders((None, "a"), (1, "b"), (1, "a"), (2, "a"), (2, None), (4, "a"))
+    assert migration.compare_rows(before, before, "order_id").isEmpty()
+    assert bag(migration.compare_rows(before, after, "order_id")) == [
+        (2, "changed", ["status"]),
+        (3, "only_before", []),
+        (4, "only_after", []),
+    ]
+    one_more = before.union(orders((None, "a")))
+    assert bag(migration.compare_rows(before, one_more, "order_id"), "order_id") == [None]
