@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import QualityError, UsageError
-from tallyhouse.governance import catalog, erasure, lineage, masking
+from tallyhouse.governance import catalog, derivations, erasure, lineage, masking, retention
+from tallyhouse.sensors.series import READINGS
 from tallyhouse.sources.locations import open_source
 from tallyhouse.sources.store import TableStore
 
@@ -51,10 +52,26 @@ def mask(spark: SparkSession, source: str, store: str, table: str = "shop_custom
 
 
 def store_customers(spark: SparkSession, source: str, store: str, run_date: date) -> None:
-    """Store the tables that hold customers, in a layout that keeps erasures cheap."""
-    erasure.store_customer_tables(TableStore(spark, store), open_source(spark, source), run_date)
+    """Store the customer tables and their marts, with catalog and lineage, ready for erasures."""
+    opened, copies = open_source(spark, source), [*derivations.CUSTOMER_TABLES, "shop_products"]
+    marts, datasets = derivations.CUSTOMER_MARTS, opened.read("catalog_datasets")
+    derivations.build(TableStore(spark, store), opened, copies, marts, run_date, datasets)
 
 
-def erase(spark: SparkSession, store: str, customer_id: int, run_date: date) -> DataFrame:
-    """Erase a customer from a store for good, older versions of its tables included."""
-    return erasure.erase_customer(TableStore(spark, store), customer_id, run_date)
+def erase(
+    spark: SparkSession, store: str, customer_id: int, run_date: date, by_lineage: bool = False
+) -> DataFrame:
+    """Erase a customer from all tables of a store, or from those that its lineage points to.
+
+    Fails, naming them, as long as unused folders of earlier runs may still hold the customer.
+    """
+    opened = TableStore(spark, store)
+    targets = erasure.exposed_tables(opened.latest()) if by_lineage else None
+    return erasure.erase_customer(opened, customer_id, run_date, targets)
+
+
+def sweep(
+    spark: SparkSession, documents: str, cache: str, now: datetime, table: str = READINGS
+) -> DataFrame:
+    """Expire documents and cache entries by the clock, and show what their files still hold."""
+    return retention.sweep(TableStore(spark, documents), TableStore(spark, cache), now, table)

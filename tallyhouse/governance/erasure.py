@@ -1,107 +1,150 @@
 """Erasure of one customer from a table store, derived tables and older versions included."""
 
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import JobError, MissingInputError
+from tallyhouse.functions.text import UNKNOWN
+from tallyhouse.governance import derivations
+from tallyhouse.operators.graph import nearest_origins
 from tallyhouse.operators.joins import stack
-from tallyhouse.operators.summary import table_totals
-from tallyhouse.session import in_parallel, run_together
+from tallyhouse.operators.summary import amount_column, table_totals
+from tallyhouse.session import in_parallel, small_frame
 from tallyhouse.sources.changes import delete_where, folders_where
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import WRITE_ID, Snapshot, TableStore
-from tallyhouse.sources.tables import Shop, Source
-from tallyhouse.warehouse.orders import enrich_orders
-from tallyhouse.warehouse.revenue import customer_revenue
+from tallyhouse.sources.store import Partition, Snapshot, TableStore
+from tallyhouse.warehouse.orders import without_cancelled
+from tallyhouse.warehouse.star import FACT_ORDERS, unresolved_keys
 
-CUSTOMER_TABLES = ["shop_customers", "customer_snapshots", "raw_orders", "order_batches"]
+REPORT = "_erasure_report"
 
-_BUCKET = "customer_bucket"
+_LAST_ERASURE = "last_erasure"
+_REPORT_SCHEMA = (
+    "table_name string, hops int, rows_before bigint, rows_after bigint, "
+    "amount_before decimal(18,2), amount_after decimal(18,2)"
+)
 
-# Tables that know a customer only by name, and how each is rebuilt.
-_DERIVED = {
-    "orders_enriched": lambda shop, as_of: enrich_orders(shop),
-    "revenue_by_customer": customer_revenue,
-}
 
+@dataclass
+class _WithoutCustomer(Snapshot):
+    """The tables of a store, read as if a customer had never been in them."""
 
-def store_customer_tables(store: TableStore, source: Source, as_of: date, buckets: int = 8) -> None:
-    """Store the tables that hold customers, bucketed so that an erasure rewrites only one part."""
-    bucket = F.pmod(F.hash("customer_id"), F.lit(buckets))
-    with store.transaction() as changes:
+    customer_id: int = 0
 
-        def copy(name: str) -> None:
-            rows = source.read(name).withColumn(_BUCKET, bucket)
-            changes.replace(name, rows, _BUCKET, rebalance=False)
+    def read(self, name: str, partitions: Collection[Partition] | None = None) -> DataFrame:
+        rows = super().read(name, partitions)
+        if not _has_column(self, name, "customer_id"):
+            return rows
+        return rows.where(~F.col("customer_id").eqNullSafe(self.customer_id))
 
-        whole = {
-            "shop_products": source.read("shop_products"),
-            "revenue_by_customer": customer_revenue(Shop.read(source), as_of),
-        }
-        copies = (partial(copy, name) for name in CUSTOMER_TABLES)
-        run_together(store.spark, *copies, lambda: changes.replace_tables(whole))
 
+def exposed_tables(state: Snapshot) -> dict[str, int]:
+    """Return the tables that the recorded lineage leads to from a flagged one, with their hops."""
+    catalog = state.read(derivations.CATALOG)
+    flagged = catalog.where("has_pii").select("node_id")
+    reached = nearest_origins(state.read(derivations.LINKS), flagged)
+    return dict(reached.join(catalog, "node_id").select("name", "hops").collect())
 
-def erase_customer(store: TableStore, customer_id: int, as_of: date) -> DataFrame:
-    """Erase a customer, verify that nothing is left, and return each table's totals.
 
-    One commit first takes the customer out of every table with a `customer_id` and rebuilds the
-    derived ones. Then the folders of older versions are rewritten in place without them. A run that
-    stops at any point can be started again, and a finished one repeated without effect.
+def erase_customer(
+    store: TableStore,
+    customer_id: int,
+    as_of: date,
+    targets: Mapping[str, int | None] | None = None,
+) -> DataFrame:
+    """Erase a customer from the targets, prove it, and store and return every table's totals.
 
-    A store with another table that names customers is refused, as the erasure would be incomplete.
+    By default, the targets are all tables that know customers or derive from orders. One commit
+    takes the customer's rows out of their buckets and rebuilds the derived targets; remaining
+    dimension members keep their keys. A target that can't be rebuilt is refused beforehand.
+
+    The superseded folders are then deleted, if this run wrote them. Otherwise the erasure fails and
+    names those that the storage's clean-up must remove. It can be started again at any point.
     """
     state = store.latest()
-    holders = _tables_with(state, "customer_id")
-    derived = [name for name in _DERIVED if name in state]
+    targets = dict.fromkeys(_tables_about_customers(state)) if targets is None else targets
+    holders = [name for name in targets if _has_column(state, name, "customer_id")]
+    derived = [name for name in targets if name not in holders and _is_derived(state, name)]
+    if stuck := [name for name in derived if not derivations.derivation_of(name, state.tables)]:
+        raise JobError(f"cannot rebuild {', '.join(sorted(stuck))} without the customer")
+    is_subject, before = F.col("customer_id").eqNullSafe(customer_id), _totals(state)
+
+    if state.progress.get(_LAST_ERASURE) != _receipt(state, customer_id, targets) or state.draft:
+        with store.transaction() as changes:
+
+            def delete(name: str) -> None:
+                buckets = derivations.buckets_of(changes, name, customer_id)
+                delete_where(changes, name, is_subject, buckets)
+
+            in_parallel(store.spark, delete, holders)
+            remaining = _WithoutCustomer(**vars(changes), customer_id=customer_id)
+            derivations.derive(changes, derived, as_of, remaining)
+            # An unfinished job would bring the customer back, so it has to start again.
+            changes.draft = {}
+            changes.progress[_LAST_ERASURE] = _receipt(changes, customer_id, targets)
+
+    state, left = store.latest(), {name: store.free(name) for name in holders + derived}
+    after = _totals(state)
+    if unclean := _tables_with_traces(state, customer_id, holders, derived, after):
+        raise JobError(f"customer {customer_id} is still in {', '.join(unclean)}")
+
+    rows = [(n, targets.get(n), *sum(zip(before[n], after[n], strict=True), ())) for n in before]
+    report = store.replace(REPORT, small_frame(store.spark, rows, _REPORT_SCHEMA).coalesce(1))
+    for name in holders:
+        left[name] = folders_where(state, name, left[name], lambda old: old.where(is_subject))
+    if paths := [f"{store.root}/{name}/{folder}" for name in left for folder in left[name]]:
+        raise JobError("\n".join(["have these unused folders removed, then run again:", *paths]))
+    return report
+
+
+def _tables_about_customers(state: Snapshot) -> list[str]:
+    holders = [name for name in state.tables if _has_column(state, name, "customer_id")]
     if not holders:
-        raise MissingInputError(f"no table with a customer_id in {store.root}")
-    if others := set(_tables_with(state, "customer_name")) - {*holders, *derived}:
-        raise JobError(f"cannot rebuild {', '.join(sorted(others))} without the customer")
-    is_subject = F.col("customer_id").eqNullSafe(customer_id)
-    before = materialize(_totals(state, holders + derived, "before"), "before-erasure")
+        raise MissingInputError(f"no table with a customer_id in {state.root}")
+    return holders + [name for name in state.tables if _is_derived(state, name)]
 
-    with store.transaction() as changes:
-        in_parallel(store.spark, lambda name: delete_where(changes, name, is_subject), holders)
-        changes.replace_tables({n: _DERIVED[n](Shop.read(changes), as_of) for n in derived})
 
-    state = store.latest()
-    if derived:
-        # Only older versions of the customer table still tell the name, so that one goes later.
-        names = _every_version(state, "shop_customers").where(is_subject).select("name").distinct()
-        has_name = F.col("customer_name").isin([row.name for row in names.collect()])
-        in_parallel(store.spark, lambda name: _redact_history(state, name, has_name), derived)
-    in_parallel(store.spark, lambda name: _redact_history(state, name, is_subject), holders)
+def _is_derived(state: Snapshot, name: str) -> bool:
+    knows_customers = (_has_column(state, name, c) for c in ("customer_name", "customer_key"))
+    return name in derivations.DERIVATIONS or any(knows_customers)
 
-    traces = {name: _every_version(state, name).where(is_subject).select() for name in holders}
-    if remaining := stack(traces, "table_name").distinct().collect():
-        raise JobError(f"customer {customer_id} is still in {[row[0] for row in remaining]}")
-    return before.join(_totals(state, holders + derived, "after"), "table_name").select(
-        "table_name", "rows_before", "rows_after", "amount_before", "amount_after"
-    )
 
+def _has_column(state: Snapshot, name: str, column: str) -> bool:
+    return column in map(str.lower, state.schema(name).names)
 
-def _tables_with(state: Snapshot, column: str) -> list[str]:
-    return [name for name in state.tables if column in map(str.lower, state.schema(name).names)]
 
+def _receipt(state: Snapshot, customer_id: int, targets: Collection[str]) -> list:
+    """Identify an erasure and the tables that it left, so that a second run rewrites nothing."""
+    return [customer_id, {name: state.entry(name).written_at for name in targets}]
 
-def _totals(state: Snapshot, names: list[str], moment: str) -> DataFrame:
-    totals = table_totals({name: state.read(name) for name in names})
-    return totals.toDF("table_name", f"rows_{moment}", f"amount_{moment}")
 
+def _totals(state: Snapshot) -> dict[str, list]:
+    tables = {name: state.read(name) for name in state.table_names()}
+    return {name: totals for name, *totals in table_totals(tables, if_none=None).collect()}
 
-def _every_version(state: Snapshot, name: str) -> DataFrame:
-    return state.scan(name, state.folders(name) + state.unused_folders(name))
 
+def _tables_with_traces(
+    state: Snapshot, customer_id: int, holders: list[str], derived: list[str], totals: dict
+) -> list[str]:
+    """Look for the id, for names of nobody who remains, and for revenue of no remaining order."""
+    remaining = _WithoutCustomer(**vars(state), customer_id=customer_id)
+    traces = {name: state.read(name).where(F.col("customer_id") == customer_id) for name in holders}
+    for name in derived:
+        if _has_column(state, name, "customer_name"):
+            known = remaining.read("shop_customers").select(F.col("name").alias("customer_name"))
+            named = state.read(name).where(F.col("customer_name") != UNKNOWN)
+            traces[name] = named.select("customer_name").distinct().subtract(known)
+    if not traces:
+        return []
+    found = stack({name: rows.select() for name, rows in traces.items()}, "name").distinct()
+    unclean = {row.name for row in found.collect()}
 
-def _redact_history(state: Snapshot, name: str, unwanted: Column) -> None:
-    """Rewrite the folders that only older commits name, keeping all but the unwanted rows."""
-    older = state.unused_folders(name)
-    partition_by = state.entry(name).partition_by or WRITE_ID
-    for folder in folders_where(state, name, older, lambda rows: rows.where(unwanted)):
-        kept = state.scan(name, [folder]).where(~unwanted.eqNullSafe(True))
-        copy = materialize(kept.drop(WRITE_ID, partition_by), "redacted")
-        copy.write.mode("overwrite").parquet(f"{state.root}/{name}/{folder}")
+    if derived:
+        (due,) = without_cancelled(remaining.read("raw_orders")).agg(F.sum("total_amount")).first()
+        unclean |= {n for n in derived if amount_column(state.read(n)) and totals[n][1] != due}
+    if FACT_ORDERS in derived and unresolved_keys(state):
+        unclean.add(FACT_ORDERS)
+    return sorted(unclean)

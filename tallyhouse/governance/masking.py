@@ -1,32 +1,54 @@
 """Copies of tables in which the columns that the catalog flags as personal are masked."""
 
-from pyspark.sql import DataFrame
+import secrets
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import hmac_sha256
 from tallyhouse.governance.catalog import personal_columns
+from tallyhouse.sources import files
 from tallyhouse.sources.store import TableStore
 
 SECRET_SETTING = "spark.tallyhouse.masking.secret"
 
 
+def kept_secret(spark: SparkSession, folder: str) -> str:
+    """Return the random secret that a folder keeps, and make one on first use."""
+    path = f"{folder}/masking.key"
+    if not files.exists(spark, path):
+        files.make_private_folder(spark, folder)
+        files.publish_text(spark, path, secrets.token_hex())
+    return files.read_text(spark, path)
+
+
 def columns_to_mask(rows: DataFrame, table: str, datasets: DataFrame) -> list[str]:
-    """Return the sorted text columns that any catalog entry of the table's name flags."""
-    texts = [column for column, kind in rows.dtypes if kind == "string"]
+    """Return the sorted columns that any catalog entry of the table's name flags."""
     flagged = personal_columns(datasets.where(F.col("name") == table)).select("column_name")
-    found = flagged.where(F.col("column_name").isin(texts)).distinct().collect()
+    found = flagged.where(F.col("column_name").isin(rows.columns)).distinct().collect()
     return sorted(row.column_name for row in found)
 
 
 def publish_masked(
-    store: TableStore, rows: DataFrame, table: str, datasets: DataFrame, secret: str
+    store: TableStore,
+    rows: DataFrame,
+    table: str,
+    datasets: DataFrame,
+    secret: str,
+    keep: Collection[str] = (),
 ) -> DataFrame:
     """Store a masked copy as `<table>_masked`, with the masked names in `masked_columns`.
 
-    A mask is a keyed hash. Equal values get equal masks, so joins and counts still work, but
-    without the secret a guessed value can't be confirmed.
+    A mask is a keyed hash, as text whatever the column's type. Equal values get equal masks, so
+    joins and counts still work, but without the secret a guessed value can't be confirmed. Only
+    the columns in `keep` stay readable in spite of a flag.
     """
-    columns = columns_to_mask(rows, table, datasets)
-    masks = {column: hmac_sha256(F.col(column), secret.encode()) for column in columns}
+    columns = columns_to_mask(rows.drop(*keep), table, datasets)
+    masks = {}
+    for column in columns:
+        is_time = dict(rows.dtypes)[column] == "timestamp"
+        value = F.unix_micros(column) if is_time else F.col(column)
+        masks[column] = hmac_sha256(value.cast("string"), secret.encode())
     masks["masked_columns"] = F.lit(columns).cast("array<string>")
     return store.replace(f"{table}_masked", rows.withColumns(masks))

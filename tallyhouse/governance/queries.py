@@ -1,19 +1,23 @@
 """Governance jobs run on a folder of source tables. What they write goes to scratch."""
 
-import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.defaults import NOW, RUN_DATE
-from tallyhouse.governance import catalog, erasure, lineage, masking
+from tallyhouse.functions.clock import DAY, HOUR
+from tallyhouse.functions.measures import or_zero
+from tallyhouse.governance import catalog, derivations, erasure, lineage, masking, retention
+from tallyhouse.operators.joins import union_all
+from tallyhouse.sensors.series import store_readings
+from tallyhouse.serving.cache import Cache, customer_entries
+from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import shared_folder
 from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.tables import ParquetFolder, read_table
-
-log = logging.getLogger(__name__)
-
-# Not a secret: it only lets `mask_pii` show its result in a session that has none.
-_PREVIEW_KEY = "preview"
+from tallyhouse.sources.tables import SHOP_TABLES, ParquetFolder, Shop, read_shop, read_table
+from tallyhouse.warehouse.revenue import customer_revenue
 
 
 def _datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,15 +101,16 @@ def pii_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_pii(spark: SparkSession, data_dir: str, table: str = "shop_customers") -> DataFrame:
     """Show a copy of a table in which the columns that the catalog flags are masked.
 
-    Masks are keyed hashes, so the copy can still be joined and counted. Without a secret in the
-    session, a known key is used and a warning logged.
+    Masks are keyed hashes, so the copy can still be joined and counted. Ids and creation times
+    stay. Without a secret in the session, a random one is made once and kept in the shared folder.
     """
     secret = spark.conf.get(masking.SECRET_SETTING, None)
     if not secret:
-        log.warning("%s is not set, so these masks must not be published", masking.SECRET_SETTING)
+        keys = f"{shared_folder(spark)}/tallyhouse-keys-{spark.sparkContext.sparkUser()}"
+        secret = masking.kept_secret(spark, keys)
     rows, datasets = read_table(spark, data_dir, table), _datasets(spark, data_dir)
-    store = TableStore.scratch(spark)
-    return masking.publish_masked(store, rows, table, datasets, secret or _PREVIEW_KEY)
+    store, keep = TableStore.scratch(spark), ["customer_id", "created_at"]
+    return masking.publish_masked(store, rows, table, datasets, secret, keep)
 
 
 def erase_subject(spark: SparkSession, data_dir: str, customer_id: int = 42) -> DataFrame:
@@ -113,6 +118,46 @@ def erase_subject(spark: SparkSession, data_dir: str, customer_id: int = 42) ->
 
     One row per table. Namesakes stay, and the revenue table is rebuilt from the remaining orders.
     """
-    store = TableStore.scratch(spark)
-    erasure.store_customer_tables(store, ParquetFolder(spark, data_dir), RUN_DATE)
-    return erasure.erase_customer(store, customer_id, RUN_DATE)
+    store, source = TableStore.scratch(spark), ParquetFolder(spark, data_dir)
+    derivations.build(store, source, derivations.CUSTOMER_TABLES, ["revenue_by_customer"], RUN_DATE)
+    report = erasure.erase_customer(store, customer_id, RUN_DATE)
+    has_amounts = ~F.col("table_name").isin("shop_customers", "customer_snapshots")
+    amounts = {n: F.when(has_amounts, or_zero(n)) for n in ("amount_before", "amount_after")}
+    return report.drop("hops").withColumns(amounts)
+
+
+def erase_by_lineage(spark: SparkSession, data_dir: str, customer_id: int = 42) -> DataFrame:
+    """Build a warehouse with a star schema, and erase a customer wherever personal data flows.
+
+    The targets are the copies that the catalog flags and all that was derived from them. One row
+    per table, with its `hops` from a flagged copy, which are null if it was left alone.
+    """
+    store, source = TableStore.scratch(spark), ParquetFolder(spark, data_dir)
+    copies = [*SHOP_TABLES, "customer_snapshots"]
+    datasets = _datasets(spark, data_dir)
+    derivations.build(store, source, copies, derivations.CUSTOMER_MARTS, RUN_DATE, datasets)
+    targets = erasure.exposed_tables(store.latest())
+    return erasure.erase_customer(store, customer_id, RUN_DATE, targets).drop("amount_before")
+
+
+def store_expiry_sweep(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, days_later: Sequence[int] = (0, 3, 30)
+) -> DataFrame:
+    """Fill a document store and a cache, and then sweep both at noon of some later days.
+
+    The cache is loaded 18 hours before `now` with the names of the last customer extract, and at
+    `now` with the current ones. One row per store and sweep, with what is left in all its files.
+    """
+    documents, cache = TableStore.scratch(spark), TableStore.scratch(spark)
+    shop, extracts = read_shop(spark, data_dir), read_table(spark, data_dir, "customer_snapshots")
+    last_extract = extracts.where(F.col("load_date") == extracts.agg(F.max("load_date")).scalar())
+
+    def fill_cache() -> None:
+        for customers, time in ((last_extract.distinct(), now - 18 * HOUR), (shop.customers, now)):
+            revenue = customer_revenue(Shop(shop.orders, customers, shop.products), time.date())
+            Cache(cache).put(customer_entries(revenue), time)
+
+    readings = read_table(spark, data_dir, "sensor_readings")
+    run_together(spark, fill_cache, lambda: store_readings(documents, readings))
+    times = [now + days * DAY + 12 * HOUR for days in days_later]
+    return union_all([retention.sweep(documents, cache, time) for time in times])

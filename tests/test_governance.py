@@ -1,21 +1,45 @@
-"""Registration payloads, masks and erasure."""
+"""Registration payloads, masks, erasure and expiry."""
 
 import json
+import shutil
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import DEFAULT, patch
 
-import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.defaults import RUN_DATE
+from tallyhouse.defaults import NOW, RUN_DATE
 from tallyhouse.errors import JobError
-from tallyhouse.governance import catalog, erasure, lineage, masking, queries
-from tallyhouse.sources.tables import read_table
+from tallyhouse.functions.clock import DAY, HOUR
+from tallyhouse.governance import (
+    catalog,
+    derivations,
+    erasure,
+    lineage,
+    masking,
+    queries,
+    retention,
+)
+from tallyhouse.sensors.series import store_readings
+from tallyhouse.serving.cache import Cache, customer_entries
+from tallyhouse.sources import files
+from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.tables import SHOP_TABLES, ParquetFolder, Shop, read_table
 from tallyhouse.sql_specs import sql_spec
 from tallyhouse.warehouse.orders import enrich_orders
-from tallyhouse.warehouse.revenue import customer_revenue
+from tallyhouse.warehouse.revenue import customer_revenue, rebuild_warehouse
+from tallyhouse.warehouse.star import write_order_star
 from tests.compare import assert_matches_sql
-from tests.rows import bag, frame, listed, read_records, records, stopped_at_commit
+from tests.rows import (
+    bag,
+    frame,
+    later_run,
+    listed,
+    read_records,
+    records,
+    rows_in_files,
+    stopped_at_commit,
+    write_tables,
+)
 
 
 def test_every_dataset_gets_its_payload_in_the_listing_and_in_a_file(spark, data_dir, store):
@@ -91,37 +115,128 @@ def test_masks_repeat_under_one_secret_and_differ_under_another(spark, shop, sto
     assert not set(first) & set(other)
 
 
+def test_a_flagged_column_of_any_type_is_masked_unless_it_is_kept(spark, shop, store):
+    flags = [dict(name=name, is_pii=True) for name in ("order_id", "order_date", "total_amount")]
+    datasets = frame(spark, "catalog_datasets", dict(name="orders", column_list=flags))
+    masked = masking.publish_masked(store, shop.orders, "orders", datasets, "made up", ["order_id"])
+    row = masked.where("order_id = 1").first()
+    assert row.masked_columns == ["order_date", "total_amount"]
+    assert len(row.order_date) == len(row.total_amount) == 64
+
+
+def test_a_secret_is_made_once_per_folder_and_kept_from_others(spark, tmp_path):
+    one, again, other = (masking.kept_secret(spark, str(tmp_path / name)) for name in "aab")
+    assert one == again != other and len(one) == 64
+    assert (tmp_path / "a").stat().st_mode & 0o077 == 0
+
+
+# Made-up customers. Each has one order, whose id and amount are 100 times the customer's id.
+NAMESAKES = {1: ("Ann", "UK"), 2: ("Ann", "UK"), 3: ("Ann", "NL"), 4: (None, "IS"), 5: ("Bo", "UK")}
+
+
 @pytest.fixture
-def customer_store(shop, store):
-    """A store with two versions of the shop's tables and of those derived from them."""
-    derived = {
-        "orders_enriched": enrich_orders(shop),
-        "revenue_by_customer": customer_revenue(shop, RUN_DATE),
-    }
+def namesakes(spark, tmp_path):
+    customers = [dict(customer_id=key, name=n, country=c) for key, (n, c) in NAMESAKES.items()]
+    orders = [
+        dict(order_id=100 * key, customer_id=key, total_amount=100 * key, status="pending")
+        for key in NAMESAKES
+    ]
+    tables = {"shop_customers": customers, "raw_orders": orders, "shop_products": []}
+    return ParquetFolder(spark, write_tables(tmp_path, tables))
+
+
+@pytest.fixture
+def customer_store(namesakes, store):
+    """A store with two versions of the shop's tables, the star schema and the revenue tables."""
     for _ in range(2):
-        store.replace_tables(shop.tables() | derived)
+        with store.transaction() as changes:
+            changes.replace_tables(Shop.read(namesakes).tables())
+            tables = rebuild_warehouse(changes, enrich_orders(Shop.read(changes)), RUN_DATE)
+            write_order_star(changes, tables["orders_enriched"])
     return store
 
 
-def traces_of_ann(store):
-    files = Path(store.root).rglob("*.parquet")
-    rows = [row for path in files for row in pq.ParquetFile(path).read().to_pylist()]
-    return [row for row in rows if row.get("customer_id") == 1 or "Ann Lee" in row.values()]
+@pytest.mark.parametrize(
+    ("subject", "revenue"),
+    [
+        (1, [(None, "IS", 400), ("Ann", "NL", 300), ("Ann", "UK", 200), ("Bo", "UK", 500)]),
+        (4, [("Ann", "NL", 300), ("Ann", "UK", 300), ("Bo", "UK", 500)]),
+    ],
+    ids=["with namesakes", "without a name"],
+)
+def test_a_twice_stopped_erasure_leaves_no_trace_in_any_file(customer_store, subject, revenue):
+    store, members = customer_store, set(listed(customer_store.read("dim_customer")))
+    with stopped_at_commit():
+        erasure.erase_customer(store, subject, RUN_DATE)
+    stop_at_third = [DEFAULT, DEFAULT, JobError]
+    with patch.object(files, "delete_folder", wraps=files.delete_folder, side_effect=stop_at_third):
+        with pytest.raises(JobError):
+            erasure.erase_customer(store, subject, RUN_DATE)
+    assert any(row.get("order_id") == 100 * subject for row in rows_in_files(store.root))
+
+    report = erasure.erase_customer(store, subject, RUN_DATE)
+    assert report.where("rows_before <> rows_after").isEmpty()
+    for name, count in listed(report, "table_name", "rows_after"):
+        assert len(rows_in_files(f"{store.root}/{name}")) == count
+    others = [100 * key for key in NAMESAKES if key != subject]
+    for name in ("raw_orders", "orders_enriched", "fact_orders"):
+        assert bag(store.read(name), "order_id") == others
+    by_customer = store.read("revenue_by_customer")
+    assert bag(by_customer, "customer_name", "country", "total_revenue") == revenue
+    remaining = set(listed(store.read("dim_customer")))
+    assert remaining <= members and len(remaining) == len(revenue)
+
+
+def test_lineage_decides_the_targets_and_only_one_bucket_is_rewritten(spark, namesakes, store):
+    entry = dict(name="shop_customers", column_list=[dict(name="name", is_pii=True)])
+    datasets = frame(spark, "catalog_datasets", entry)
+    derivations.build(store, namesakes, SHOP_TABLES, derivations.CUSTOMER_MARTS, RUN_DATE, datasets)
+    buckets = set(store.latest().folders("shop_customers"))
+
+    report = erasure.erase_customer(store, 5, RUN_DATE, erasure.exposed_tables(store.latest()))
+    assert bag(report, "table_name", "hops", "rows_before", "rows_after", "amount_after") == [
+        ("agg_daily_orders", 3, 1, 1, 1000),
+        ("dim_customer", 2, 4, 3, None),
+        ("fact_orders", 2, 5, 4, 1000),
+        ("orders_enriched", 1, 5, 4, 1000),
+        ("raw_orders", None, 5, 5, 1500),
+        ("revenue_by_customer", 2, 4, 3, 1000),
+        ("shop_customers", 0, 5, 4, None),
+        ("shop_products", None, 0, 0, None),
+    ]
+    assert len(buckets) > len(buckets - set(store.latest().folders("shop_customers"))) == 1
 
 
-def test_an_erasure_that_was_stopped_twice_leaves_no_trace_in_any_file(customer_store):
-    with stopped_at_commit():
-        erasure.erase_customer(customer_store, 1, RUN_DATE)
-    with patch.object(erasure, "_redact_history", side_effect=JobError), pytest.raises(JobError):
-        erasure.erase_customer(customer_store, 1, RUN_DATE)
-    assert traces_of_ann(customer_store)
+def test_a_later_run_fails_until_the_folders_that_it_names_are_gone(namesakes, store):
+    derivations.build(store, namesakes, SHOP_TABLES, ["revenue_by_customer"], RUN_DATE)
+    with later_run(), pytest.raises(JobError, match="unused folders") as failure:
+        erasure.erase_customer(store, 5, RUN_DATE)
+    assert "Bo" in str(rows_in_files(store.root))
 
-    report = erasure.erase_customer(customer_store, 1, RUN_DATE)
-    assert traces_of_ann(customer_store) == []
-    assert report.where("rows_before <> rows_after").isEmpty()
-    for state in (customer_store.latest(), customer_store.at_version(1)):
-        assert bag(state.read("raw_orders"), "order_id") == [3, 4, 5]
-        assert bag(state.read("revenue_by_customer"), "customer_name") == ["Bo Park", "Cy Diaz"]
+    for folder in str(failure.value).splitlines()[1:]:
+        shutil.rmtree(folder)
+    with later_run():
+        erasure.erase_customer(store, 5, RUN_DATE)
+    assert "Bo" not in str(rows_in_files(store.root))
+    assert bag(store.read("raw_orders"), "customer_id") == [1, 2, 3, 4]
+
+
+def test_a_sweep_expires_by_the_clock_and_tells_what_the_files_still_hold(spark, shop, store):
+    readings = (dict(reading_id=age, event_time=NOW - age * DAY) for age in (8, 7, 1))
+    store_readings(store, frame(spark, "sensor_readings", *readings))
+    cache = TableStore.scratch(spark)
+    Cache(cache).put(customer_entries(customer_revenue(shop, RUN_DATE)), NOW - DAY)
+
+    def sweep(now):
+        return listed(retention.sweep(store, cache, now).drop("store", "swept_at"))
+
+    with stopped_at_commit():
+        sweep(NOW)
+    assert sweep(NOW) == [(1, 2, NOW), (0, 3, NOW)]
+    assert sweep(NOW + HOUR) == [(1, 1, NOW + 6 * DAY), (3, 0, None)]
+    assert sweep(NOW + HOUR) == [(0, 1, NOW + 6 * DAY), (0, 0, None)]
+    with later_run():
+        assert sweep(NOW + 7 * DAY)[0] == (1, 1, NOW + 6 * DAY)
 
 
 def test_an_erasure_refuses_a_store_that_it_could_not_clean(shop, store):
