@@ -11,6 +11,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_ZONELESS_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def utc_now() -> datetime:
@@ -61,6 +62,16 @@ def shifted(timestamp: Column | str, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(timestamp) + span // timedelta(microseconds=1))
 
 
+def without_zone(timestamp: Column | str) -> Column:
+    """Return an instant as the zoneless time that UTC clocks show at it."""
+    return F.expr(_ZONELESS_EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(timestamp)
+
+
+def as_utc(zoneless: Column) -> Column:
+    """Return the instant at which UTC clocks show a zoneless time."""
+    return F.timestamp_seconds((zoneless - F.expr(_ZONELESS_EPOCH)).cast("decimal(20,6)"))
+
+
 def within_days(timestamp: str, first: date, end: date) -> Column:
     """Test that a timestamp's UTC day is from `first` up to `end`, in a form that scans can use."""
     column = F.col(timestamp)

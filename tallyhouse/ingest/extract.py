@@ -18,11 +18,16 @@ def land_shop(source: Source, raw: RawDay) -> None:
     in_parallel(raw.spark, lambda name: raw.land(name, source.read(name)), SHOP_TABLES)
 
 
-def require_rows(shop: Shop) -> None:
-    """Refuse an extract in which a table has no row, as it would wipe out the warehouse."""
+def empty_tables(shop: Shop) -> list[str]:
+    """Name the tables of an extract that have no row."""
     tables = shop.tables()
     is_empty = in_parallel(shop.orders.sparkSession, lambda rows: rows.isEmpty(), tables.values())
-    if empty := [name for name, found in zip(tables, is_empty, strict=True) if found]:
+    return [name for name, found in zip(tables, is_empty, strict=True) if found]
+
+
+def require_rows(shop: Shop) -> None:
+    """Refuse an extract in which a table has no row, as it would wipe out the warehouse."""
+    if empty := empty_tables(shop):
         raise MissingInputError(f"no data rows in {', '.join(empty)}")
 
 

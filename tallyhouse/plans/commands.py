@@ -1,12 +1,14 @@
 """Commands for a scheduler. A source is a Parquet folder or a JDBC URL."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.batch import run_batch_etl, run_daily_ingestion
+from tallyhouse.plans.feed import FeedRun
 from tallyhouse.plans.nightly import NightlyRun
+from tallyhouse.plans.relocation import migrate_warehouse
 from tallyhouse.sources.locations import open_source, open_target
 from tallyhouse.sources.raw_zone import RawDay
 from tallyhouse.sources.store import TableStore
@@ -34,9 +36,23 @@ def nightly(
     run_date: date,
     resume: bool = True,
 ) -> DataFrame:
-    """Run all steps from extract to star schema and revenue; by default only the unfinished."""
+    """Run all steps from extract to star schema and revenue; by default only the unfinished.
+
+    An empty extract, or one without a usable order, fails the run and leaves the tables alone.
+    """
     raw = RawDay(spark, raw_zone, run_date)
     run = NightlyRun(open_source(spark, source), raw, TableStore(spark, warehouse))
     if not resume:
         run.reset()
     return run.run()
+
+
+def order_feed(spark: SparkSession, source: str, warehouse: str, now: datetime) -> DataFrame:
+    """Take the feed's new batches through validation and staging to facts and daily summary."""
+    feed = open_source(spark, source).read("order_batches")
+    return FeedRun(feed, TableStore(spark, warehouse), now).run()
+
+
+def migrate(spark: SparkSession, old: str, new: str) -> DataFrame:
+    """Copy all tables to a new warehouse, and open it only if every one is proven equal."""
+    return migrate_warehouse(TableStore(spark, old).latest(), TableStore(spark, new))

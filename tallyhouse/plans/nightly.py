@@ -1,34 +1,33 @@
 """The nightly run: raw zone, enrichment, quarantine, star schema and revenue, step by step.
 
-Each step commits its tables together with its lineage. A run that is started again for the same
-date finds there which steps are finished, and goes on with the next.
+The steps work in the store's draft, so that readers keep the last good night until this one has
+passed its checks. A run that is started again for the same date goes on with the first open step.
 """
 
-import json
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from tallyhouse.functions.clock import utc_now
-from tallyhouse.ingest.extract import land_shop
-from tallyhouse.operators.summary import table_totals
+from tallyhouse.errors import JobError
+from tallyhouse.functions.measures import money_sum, or_zero
+from tallyhouse.ingest.extract import empty_tables, land_shop
+from tallyhouse.plans.steps import Journal, Tables
 from tallyhouse.quality.checks import Between, InSet, NotNull
-from tallyhouse.quality.suites import assert_all_passed, run_suite, split_by_checks
+from tallyhouse.quality.suites import split_by_checks
+from tallyhouse.session import small_frame
 from tallyhouse.sources.raw_zone import RawDay
 from tallyhouse.sources.store import Snapshot, TableStore, Transaction
 from tallyhouse.sources.tables import Shop, Source
 from tallyhouse.warehouse.orders import ACTIVE_STATUSES, enrich_orders
 from tallyhouse.warehouse.revenue import category_revenue
-from tallyhouse.warehouse.star import FACT_ORDERS, star_as_shop, write_order_star
-
-log = logging.getLogger(__name__)
+from tallyhouse.warehouse.star import FACT_ORDERS, star_as_shop, unresolved_keys, write_order_star
 
 LINEAGE = "_lineage"
+ALERTS = "_nightly_alerts"
+QUARANTINE = "orders_quarantine"
 
 # What an enriched order must satisfy to become a fact.
 FACT_RULES = [
@@ -40,45 +39,60 @@ FACT_RULES = [
     InSet("status", ACTIVE_STATUSES),
 ]
 
-_SOURCE_ORDERS = "source.raw_orders"
-_LINEAGE_SCHEMA = (
-    "run_date date, process_name string, source_table string, target_table string, "
-    "records_in bigint, records_out bigint, revenue decimal(18,2), executed_at timestamp"
-)
+_LOADED_NIGHT = "loaded_night"
+
+
+class RefusedNight(JobError):
+    """A night's extract must not replace the warehouse. `outcome` names the kind of cause."""
 
-Tables = dict[str, DataFrame]
+    def __init__(self, outcome: str, cause: str):
+        self.outcome = outcome
+        super().__init__(cause)
 
 
 @dataclass(frozen=True)
 class NightlyRun:
-    """The run for the date of `raw`."""
+    """The run for the date of `raw`.
+
+    A night with an empty extract, or without facts, is refused. With `may_start_empty` that holds
+    only once the warehouse has facts to lose.
+    """
 
     source: Source
     raw: RawDay
     warehouse: TableStore
+    may_start_empty: bool = False
 
     def run(self) -> DataFrame:
-        """Do the steps that are still open, and return the run's lineage, one row per table."""
-        self._step(self.land, reads=_SOURCE_ORDERS)
-        self._step(self.enrich, reads="raw_orders")
-        self._step(self.quarantine, reads="orders_enriched")
-        self._step(self.load_star, reads="orders_enriched")
-        self._step(self.sum_revenue, reads=FACT_ORDERS)
+        """Do the steps that are still open, and return the run's lineage, one row per table.
+
+        A refused night leaves an alert and nothing else, so the next run starts afresh.
+        """
+        try:
+            self._step(self.land, reads="source.raw_orders")
+            self._step(self.enrich, reads="raw_orders")
+            self._step(self.quarantine, reads="orders_enriched")
+            self._step(self.load_star, reads="orders_enriched")
+            self._step(self.sum_revenue, reads=FACT_ORDERS)
+        except RefusedNight as refusal:
+            self._give_up(refusal)
+            raise
         with self.warehouse.transaction() as changes:
-            records = F.lit(json.dumps(self._lineage(changes)))
-            rows = changes.spark.range(1).select(
-                F.inline(F.from_json(records, ArrayType(StructType.fromDDL(_LINEAGE_SCHEMA))))
-            )
-            return changes.replace_partitions(LINEAGE, rows, "run_date", [self.raw.day])
+            changes.publish_draft()
+            changes.progress[_LOADED_NIGHT] = self.raw.day.isoformat()
+            return self._journal.write_lineage(changes)
 
     def reset(self) -> None:
         """Forget which steps are finished, so that the next run starts with a new extract."""
         with self.warehouse.transaction() as changes:
-            changes.progress.pop(LINEAGE, None)
+            changes.draft = {}
+            self._journal.forget(changes)
 
     def land(self, changes: Transaction) -> Tables:
-        """Extract the source tables to the raw zone."""
+        """Extract the source tables to the raw zone, and check that each has rows."""
         land_shop(self.source, self.raw)
+        if empty := empty_tables(Shop.read(self.raw)):
+            self._refuse_emptiness("empty_extract", f"no data rows in {', '.join(empty)}")
         return {"raw_orders": self.raw.read("raw_orders")}
 
     def enrich(self, changes: Transaction) -> Tables:
@@ -88,43 +102,62 @@ class NightlyRun:
     def quarantine(self, changes: Transaction) -> Tables:
         """Set aside the orders that break a rule, with their reasons."""
         _, bad = split_by_checks(changes.read("orders_enriched"), FACT_RULES)
-        return changes.replace_tables({"orders_quarantine": bad})
+        return changes.replace_tables({QUARANTINE: bad})
 
     def load_star(self, changes: Transaction) -> Tables:
-        """Validate the other orders, and only then load them into the star schema."""
+        """Write the other orders as a star schema, and check it as it was written."""
         good, _ = split_by_checks(changes.read("orders_enriched"), FACT_RULES)
-        assert_all_passed(run_suite({"orders_enriched": FACT_RULES}, {"orders_enriched": good}))
-        return write_order_star(changes, good)
+        star = write_order_star(changes, good)
+        facts, sizes = star[FACT_ORDERS].count(), self._journal.sizes(changes)
+        if facts + sizes[QUARANTINE] != sizes["orders_enriched"]:
+            raise RefusedNight("inconsistent", "facts and quarantine don't add up to the orders")
+        if keys := unresolved_keys(changes):
+            raise RefusedNight("inconsistent", f"some facts have an unknown {' or '.join(keys)}")
+        if not facts:
+            self._refuse_emptiness("no_facts", "no order is fit to become a fact")
+        return star
 
     def sum_revenue(self, changes: Transaction) -> Tables:
         """Total the facts by category."""
         revenue = category_revenue(star_as_shop(changes), self.raw.day)
         return changes.replace_tables({"revenue_by_category": revenue})
 
+    @property
+    def _journal(self) -> Journal:
+        return Journal(LINEAGE, "run_date", self.raw.day)
+
     def _step(self, step: Callable[[Transaction], Tables], reads: str) -> None:
-        name, lineage = step.__name__, self._lineage(self.warehouse.latest())
-        if any(record["process_name"] == name for record in lineage):
-            log.info("step %s for %s is finished already", name, self.raw.day)
+        finished = self._journal.finished_steps(self.warehouse.latest().with_draft())
+        if step.__name__ in finished:
             return
-        sizes = {record["target_table"]: record["records_out"] for record in lineage}
-        rows_in = sizes[reads] if reads in sizes else self.source.read("raw_orders").count()
         with self.warehouse.transaction() as changes:
-            for table, rows_out, revenue in table_totals(step(changes)).collect():
-                log.info("step %s: %d rows in, %d rows to %s", name, rows_in, rows_out, table)
-                record = dict(
-                    run_date=self.raw.day.isoformat(),
-                    process_name=name,
-                    source_table=reads,
-                    target_table=table,
-                    records_in=rows_in,
-                    records_out=rows_out,
-                    revenue=None if revenue is None else str(revenue),
-                    executed_at=utc_now().isoformat(),
-                )
-                lineage.append(record)
-            changes.progress[LINEAGE] = lineage
-
-    def _lineage(self, state: Snapshot) -> list[dict[str, Any]]:
-        """Return the lineage that this date's finished steps have committed."""
-        records = state.progress.get(LINEAGE, [])
-        return [record for record in records if record["run_date"] == self.raw.day.isoformat()]
+            if not finished:
+                changes.draft = {}
+            with changes.drafting() as draft:
+                self._journal.run_step(draft, step, reads, lambda: self.source.read("raw_orders"))
+
+    def _refuse_emptiness(self, outcome: str, cause: str) -> None:
+        state = self.warehouse.latest()
+        has_facts = FACT_ORDERS in state and not state.read(FACT_ORDERS).isEmpty()
+        if has_facts or not self.may_start_empty:
+            raise RefusedNight(outcome, cause)
+
+    def _give_up(self, refusal: RefusedNight) -> None:
+        alert = [(refusal.outcome, str(refusal), self.raw.day)]
+        with self.warehouse.transaction() as changes:
+            changes.draft = {}
+            rows = small_frame(changes.spark, alert, "outcome string, cause string, run_date date")
+            changes.replace_partitions(ALERTS, rows, "run_date", [self.raw.day])
+
+
+def describe_load(state: Snapshot) -> DataFrame:
+    """Return the last loaded night of a warehouse, with its facts, quarantine and revenue."""
+    schema = "as_of_date date, fact_rows bigint, quarantine_rows bigint, revenue decimal(18,2)"
+    if _LOADED_NIGHT not in state.progress:
+        return small_frame(state.spark, [(None, 0, 0, 0)], schema)
+    return state.read(FACT_ORDERS).agg(
+        F.lit(date.fromisoformat(state.progress[_LOADED_NIGHT])).alias("as_of_date"),
+        F.count("*").alias("fact_rows"),
+        F.lit(state.read(QUARANTINE).count()).cast("bigint").alias("quarantine_rows"),
+        or_zero(money_sum("total_amount")).alias("revenue"),
+    )

@@ -1,18 +1,26 @@
 """The scheduled runs on a folder of source tables, with raw zone and warehouse in scratch."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import RUN_DATE
+from tallyhouse.defaults import JUNE_FIRST, NOW, RUN_DATE
+from tallyhouse.functions.clock import instant, midnight
 from tallyhouse.ingest.extract import land_shop
+from tallyhouse.operators.joins import join_salted, union_all
 from tallyhouse.plans.batch import run_batch_etl, run_daily_ingestion
-from tallyhouse.plans.nightly import NightlyRun
+from tallyhouse.plans.feed import DAILY_SUMMARY, FeedRun
+from tallyhouse.plans.nightly import NightlyRun, RefusedNight, describe_load
+from tallyhouse.plans.relocation import migrate_warehouse
 from tallyhouse.sources.raw_zone import RawDay
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.tables import ParquetFolder
+from tallyhouse.sources.tables import AsLanded, ParquetFolder, read_shop, read_table
+from tallyhouse.warehouse.orders import enrich_orders
+from tallyhouse.warehouse.revenue import rebuild_warehouse
+from tallyhouse.warehouse.star import write_order_star
 
 
 def _scratch_day(spark: SparkSession, run_date: date) -> RawDay:
@@ -52,9 +60,60 @@ def nightly_warehouse_run(
     dimensions have no revenue.
     """
     source, raw = ParquetFolder(spark, data_dir), _scratch_day(spark, run_date)
-    lineage = NightlyRun(source, raw, TableStore.scratch(spark)).run()
+    lineage = NightlyRun(source, raw, TableStore.scratch(spark), may_start_empty=True).run()
     return lineage.select(
         F.col("target_table").alias("table_name"),
         F.col("records_out").alias("row_count"),
         "revenue",
     )
+
+
+def nightly_extract_guard(
+    spark: SparkSession,
+    data_dir: str,
+    nights: Sequence[date] = (date(2025, 6, 1), date(2025, 6, 2), date(2025, 6, 30)),
+) -> DataFrame:
+    """Reload one warehouse on several past nights, and show how it stood after each.
+
+    A night without a customer extract, or without a usable order, is refused. The warehouse then
+    still shows the last night that was loaded.
+    """
+    source, warehouse = ParquetFolder(spark, data_dir), TableStore.scratch(spark)
+    raw_zone, reports = scratch_folder(spark, "raw-zone"), []
+    for night in nights:
+        try:
+            NightlyRun(AsLanded(source, night), RawDay(spark, raw_zone, night), warehouse).run()
+            outcome = "loaded"
+        except RefusedNight as refusal:
+            outcome = refusal.outcome
+        labels = F.lit(night).alias("run_date"), F.lit(outcome).alias("outcome")
+        reports.append(describe_load(warehouse.latest()).select(*labels, "*"))
+    return union_all(reports)
+
+
+def order_feed_warehouse_run(
+    spark: SparkSession, data_dir: str, first_run: date = JUNE_FIRST
+) -> DataFrame:
+    """Take the order feed to the daily summary in two runs, and show the summary.
+
+    The first run sees the batches that were complete before its day, and the second all. Failing
+    batches are held back, and late rows correct their own day.
+    """
+    feed, warehouse = read_table(spark, data_dir, "order_batches"), TableStore.scratch(spark)
+    is_later = F.col("processed_timestamp") >= instant(midnight(first_run))
+    unfinished = feed.where(is_later).select("batch_id").distinct()
+    FeedRun(join_salted(feed, unfinished, "batch_id", "anti"), warehouse, midnight(first_run)).run()
+    FeedRun(feed, warehouse, NOW).run()
+    return warehouse.read(DAILY_SUMMARY)
+
+
+def warehouse_migration(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Build the six warehouse tables, move them to a new warehouse, and show the proof.
+
+    One row per table of the new warehouse, with the rows in which it differs from the old one.
+    """
+    old = TableStore.scratch(spark)
+    with old.transaction() as changes:
+        tables = rebuild_warehouse(changes, enrich_orders(read_shop(spark, data_dir)), run_date)
+        write_order_star(changes, tables["orders_enriched"])
+    return migrate_warehouse(old.latest(), TableStore.scratch(spark))

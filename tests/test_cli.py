@@ -99,14 +99,17 @@ def test_a_migration_is_proved_by_audits_and_by_rows(spark, run, warehouse, tmp_
     run(f"{compare} --table orders_enriched --key order_id", status=1)
     differences = run("warehouse read --store ~/reports --table orders_enriched_differences")
     assert "[country]" in differences
+    assert "ORDERS_ENRICHED" in run("plans migrate --old ~/dw --new ~/moved")
 
 
 def test_serving_and_scoring(run, warehouse):
     run(f"serving load-cache {warehouse} --cache ~/cache")
     assert "|cache" in run(f"serving category-revenue {warehouse} --cache ~/cache")
     assert "Bo Park" in run(f"serving customer-revenue {warehouse} --show 1")
-    assert "Cy Diaz" in run("serving next-page --source @shop --last-id 3")
-    assert "false" in run("serving look-up --source @shop --order-ids 1 4")
+    assert "Cy Diaz" in run(f"serving next-page {warehouse} --last-id 3")
+    assert "Whisk" in run(f"serving page {warehouse} --limit 1 --offset 1")
+    assert "|hit" in run(f"serving cache-reads {warehouse}")
+    assert "false" in run(f"serving look-up {warehouse} --order-ids 1 4")
     assert "revenue_by_category" in run(f"serving tables --data-dir @shop {warehouse}")
     sql = "SELECT sum(total_amount) FROM raw_orders"
     assert "520.50" in run(f"serving sql --data-dir @shop --text '{sql}'")
@@ -164,6 +167,8 @@ def test_masks_are_not_published_without_a_secret(spark, run, tables):
         ("warehouse cluster-facts --source @shop --warehouse", "fact_orders_clustered"),
         ("warehouse load-sensor-star --source @odd --since 2025-06-28 --warehouse", "dim_devices"),
         ("warehouse merge-extracts --source @odd --since 20250601 --warehouse", "customer_history"),
+        ("plans order-feed --source @odd --warehouse", "agg_daily_feed_orders"),
+        ("governance store-customers --source @odd --store", "agg_daily_orders"),
         ("quality gate-feed --source @odd --warehouse", "feed_alerts"),
         ("quality quarantine --source @shop --warehouse", "orders_screened"),
         ("sensors load --source @odd --store", "readings"),

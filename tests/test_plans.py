@@ -2,21 +2,24 @@
 
 from datetime import timedelta
 from decimal import Decimal
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.defaults import RUN_DATE
-from tallyhouse.errors import MissingInputError
+from tallyhouse.defaults import NOW, RUN_DATE
+from tallyhouse.errors import MissingInputError, QualityError
 from tallyhouse.ingest.extract import land_shop
+from tallyhouse.plans import feed, nightly, relocation
 from tallyhouse.plans.batch import RUN_SUMMARY, run_batch_etl, run_daily_ingestion
-from tallyhouse.plans.nightly import LINEAGE, NightlyRun
+from tallyhouse.plans.nightly import LINEAGE, NightlyRun, RefusedNight
 from tallyhouse.sources.raw_zone import RawDay
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import ParquetFolder
 from tallyhouse.sql_specs import sql_spec
+from tallyhouse.warehouse import star
 from tests.compare import assert_matches_sql
-from tests.rows import bag, listed, stopped_at_commit
+from tests.rows import at, bag, frame, listed, stopped_at_commit
 
 ROW_COUNTS = {"orders_enriched": 4, "revenue_by_customer": 3, "revenue_by_category": 2}
 
@@ -98,3 +101,88 @@ def test_a_reset_nightly_run_extracts_anew(spark, source, odd_dir, raw, store):
     with stopped_at_commit(2):
         run.run()
     assert raw.read("raw_orders").count() == 5
+
+
+@pytest.mark.parametrize(
+    ("spoil", "outcome"),
+    [
+        (lambda rows: rows.limit(0), "empty_extract"),
+        (lambda rows: rows.withColumn("name", F.lit(None).cast("string")), "no_facts"),
+    ],
+)
+def test_a_useless_extract_leaves_yesterdays_tables(spark, source, raw, store, spoil, outcome):
+    NightlyRun(source, raw, store).run()
+    yesterday = store.latest().tables
+    tonight = RawDay(spark, raw.root, RUN_DATE + timedelta(days=1))
+
+    def read(name):
+        return spoil(source.read(name)) if name == "shop_customers" else source.read(name)
+
+    with pytest.raises(RefusedNight):
+        NightlyRun(MagicMock(read=read), tonight, store, may_start_empty=True).run()
+    assert {name: store.latest().tables[name] for name in yesterday} == yesterday
+    assert bag(store.read("fact_orders"), "order_id") == [1, 2, 3, 5]
+    assert bag(store.read(nightly.ALERTS), "outcome", "run_date") == [(outcome, tonight.day)]
+
+
+@pytest.mark.parametrize(
+    ("damage", "cause"),
+    [
+        (lambda facts: facts.where("order_id > 1"), "don't add up"),
+        (lambda facts: facts.withColumn("product_key", -F.col("product_key")), "product_key"),
+    ],
+)
+def test_facts_that_were_written_wrongly_are_not_published(source, raw, store, damage, cause):
+    keyed_orders = star.keyed_orders
+    with patch.object(star, "keyed_orders", lambda *inputs: damage(keyed_orders(*inputs))):
+        with pytest.raises(RefusedNight, match=cause):
+            NightlyRun(source, raw, store).run()
+    assert store.latest().table_names() == []
+
+
+def test_the_feed_resumes_after_any_step_and_late_rows_correct_their_day(spark, store):
+    def batches(*rows):
+        names = ["batch_id", "order_id", "customer_id", "amount", "processed_timestamp"]
+        return frame(spark, "order_batches", *(dict(zip(names, row)) for row in rows))
+
+    day = at("2025-06-01T23:59")
+    first = [(1, 1, 7, Decimal("0.01"), day), (1, 2, 8, 5, None), (2, 3, 0, 9, day)]
+    for _ in range(4):
+        with stopped_at_commit(2):
+            feed.FeedRun(batches(*first), store, NOW).run()
+    lineage = feed.FeedRun(batches(*first, (3, 1, 7, Decimal("0.02"), day)), store, NOW).run()
+
+    cents = Decimal("0.03"), Decimal("0.02")
+    assert bag(store.read(feed.DAILY_SUMMARY)) == [(None, 1, 1, 5, 5), (20250601, 2, 1, *cents)]
+    assert len(set(listed(store.read(feed.FACTS), "order_key"))) == 3
+    assert listed(store.read("feed_alerts"), "batch_id") == [2]
+    staged = lineage.where(F.col("target_table") == feed.STAGING)
+    assert listed(staged, "run", "records_in", "records_out") == [(2, 4, 1)]
+
+
+def test_a_migration_resumes_and_opens_the_new_warehouse_only_at_its_end(spark, shop, store):
+    times = [at("1969-12-31T23:59:59.999999"), at("2025-03-09T02:30"), at("2025-11-02T08:30")]
+    orders = frame(spark, "raw_orders", {}, *(dict(order_date=time) for time in times))
+    store.replace_tables({"orders": orders, "products": shop.products})
+    old, new = store.latest(), TableStore.scratch(spark)
+    for _ in range(3):
+        with stopped_at_commit(2):
+            relocation.migrate_warehouse(old, new)
+        assert new.latest().table_names() == []
+
+    report = relocation.migrate_warehouse(old, new)
+    assert bag(report) == [("ORDERS", 4, 0, 0), ("PRODUCTS", 3, None, 0)]
+    zoneless = [time.replace(tzinfo=None) for time in times]
+    assert bag(new.read("ORDERS"), "ORDER_DATE") == [None, *zoneless]
+    assert (store.latest().version, new.latest().version) == (1, 4)
+
+
+def test_a_migration_that_alters_a_value_fails(spark, shop, store):
+    store.replace("orders", shop.orders)
+    new, convert = TableStore.scratch(spark), relocation.in_new_terms
+    recased = {"pending": "Pending"}
+    with patch.object(relocation, "in_new_terms", lambda rows: convert(rows.replace(recased))):
+        with pytest.raises(QualityError, match="2 differing rows"):
+            relocation.migrate_warehouse(store.latest(), new)
+    assert new.latest().table_names() == []
+    assert listed(relocation.migrate_warehouse(store.latest(), new), "differing_rows") == [0]
