@@ -3,7 +3,8 @@
 from collections.abc import Hashable, Sequence
 
 _FIRST_BAND = 64
-_COLUMNS_AT_ONCE = 256
+# The band moves on after so many columns. More columns mean fewer moves, but more masks in memory.
+_FEWEST_COLUMNS, _MOST_COLUMNS = 256, 2048
 
 
 def within_edits(a: Sequence[Hashable], b: Sequence[Hashable], limit: int) -> bool:
@@ -29,8 +30,9 @@ def banded_distance(a: Sequence[Hashable], b: Sequence[Hashable], band: int) ->
     from `top` to `bottom` at which the cost goes up or down, and `cost` is the cost at `top`.
     """
     top = bottom = rises = falls = cost = 0
-    for left in range(0, len(b), _COLUMNS_AT_ONCE):
-        columns = b[left : left + _COLUMNS_AT_ONCE]
+    stride = min(max(band, _FEWEST_COLUMNS), _MOST_COLUMNS)
+    for left in range(0, len(b), stride):
+        columns = b[left : left + stride]
 
         entering = min(len(a), left + len(columns) + band) - bottom
         rises |= _ones(entering) << (bottom - top)

@@ -17,8 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(_downward(links, F.col("node"), F.col("parent")), "links")
     while not _are_stars(edges):
         hooks = edges.groupBy("node").agg(F.min("parent").alias("hook"))
-        hooks_above = hooks.toDF("parent", "grandparent")
-        known = join_salted(join_salted(edges, hooks_above, "parent", "left"), hooks, "node", "left")
+        known = join_salted(edges, hooks.toDF("parent", "grandparent"), "parent", "left")
+        known = join_salted(known, hooks, "node", like=edges)
         lower_end = F.when(F.col("parent") == F.col("hook"), F.col("node")).otherwise(F.col("hook"))
         upper_end = F.coalesce("grandparent", "parent")
         edges = materialize(_downward(known, lower_end, upper_end), "links")

@@ -71,7 +71,8 @@ def remove_repeated_paragraphs(
     spans = keyed_texts(docs).mapInArrow(partial(_paragraphs, method, banding), SPAN_SCHEMA)
     classes = classify_spans(docs, spans, method.measure, method.block_items)
     is_later = (F.col("doc") != F.col("first.doc")) | (F.col("start") >= F.col("first.end"))
-    repeats = materialize(classes.where(is_later).select("doc", "start", "end").distinct(), "repeats")
+    repeats = classes.where(is_later).select("doc", "start", "end").distinct()
+    repeats = materialize(repeats, "repeats")
     cleaned = F.when(F.isnotnull("text"), F.col("kept_bytes").cast("string"))
     return remove_spans(docs, repeats).withColumn("text", cleaned).drop("kept_bytes")
 

@@ -36,6 +36,7 @@ SPAN_SCHEMA = f"{DOC_FIELD}, start int, end int, content binary, keys array<bigi
 BLOCK_ITEMS = 256
 # A long item counts towards its block once for each so many bytes.
 _ITEM_BYTES = 8192
+_ITEMS_PER_BRIDGE = 16
 
 
 @dataclass(frozen=True)
@@ -123,28 +124,28 @@ def _distinct_items(spans: DataFrame) -> DataFrame:
 
 def _bucket_members(items: DataFrame, block_items: int) -> DataFrame:
     """Return the items of each shared `key`. Of buckets with the same items, one is enough."""
-    weight = (F.floor((F.col("first.end") - F.col("first.start")) / _ITEM_BYTES) + 1).alias("weight")
-    entries = items.select("item", weight, F.explode("keys").alias("key"))
+    weight = F.floor((F.col("first.end") - F.col("first.start")) / _ITEM_BYTES) + 1
+    entries = items.select("item", weight.alias("weight"), F.explode("keys").alias("key"))
     buckets = (
         entries.groupBy("key")
         .agg(
-            F.min("item").alias("pivot"),
-            F.max("item").alias("last"),
+            F.min("item").alias("lowest"),
+            F.max("item").alias("highest"),
             F.bit_xor(F.xxhash64("item")).alias("membership"),
             F.ceil(F.sum("weight") / block_items).alias("blocks"),
         )
-        .where("pivot < last")
-        .groupBy("pivot", "membership", "blocks")
+        .where("lowest < highest")
+        .groupBy("lowest", "membership", "blocks")
         .agg(F.min("key").alias("key"))
     )
-    return join_salted(entries, buckets.drop("membership"), "key")
+    return join_salted(entries, buckets.select("key", "blocks"), "key")
 
 
 def _blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Deal each bucket's items into blocks. One item joins them all, so that they can connect."""
-    numbers = F.when(F.col("item") == F.col("pivot"), _below(F.col("blocks"))).otherwise(
-        F.array(_drawn_below(F.col("blocks")))
-    )
+    """Deal each bucket's items into blocks. A few go to a second one, so that blocks connect."""
+    draw, own = F.xxhash64("item", "key"), _drawn_below(F.col("blocks"))
+    second = F.when(draw % _ITEMS_PER_BRIDGE == 0, F.pmod(F.xxhash64(draw), "blocks"))
+    numbers = F.array_distinct(F.array(own, F.coalesce(second, own)))
     placed = members.join(texts, "item").withColumn("number", F.explode(numbers))
     return placed.select(F.xxhash64("key", "number"), "item", "text").toDF("block", "label", "text")
 

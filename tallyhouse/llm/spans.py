@@ -13,7 +13,9 @@ def read_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     wanted = spans.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct(*others))).alias("spans"))
 
     def read_all(data: Column) -> Column:
-        return F.transform("spans", lambda s: s.withField("bytes", byte_range(data, s.start, s.end)))
+        return F.transform(
+            "spans", lambda span: span.withField("bytes", byte_range(data, span.start, span.end))
+        )
 
     contents = let(F.col("text").cast("binary"), read_all)
     return distinct_texts(docs).join(wanted, "doc").select("doc", F.inline_outer(contents))

@@ -77,7 +77,7 @@ def test_classes_equal_brute_force_whatever_the_block_size(spark, corpus, block_
 
 def test_a_third_of_the_rows_may_be_copies_of_one_text(spark):
     base = words(120, "hot")
-    rows = [base if n % 3 == 0 else edited(base, 1, n) if n % 3 == 1 else words(60, n) for n in range(1500)]
+    rows = [row for n in range(500) for row in (base, edited(base, 1, n), words(60, n))]
     kept = drop_near_duplicates(documents(spark, enumerate(map(" ".join, rows))))
     assert bag(kept, "doc_id") == [0, *range(2, 1500, 3)]
 
