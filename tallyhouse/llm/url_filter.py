@@ -6,7 +6,7 @@ from typing import Literal
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,6 @@ from tallyhouse.llm.expressions import ascii_lower
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _GRAM_LENGTHS = (3, 4, 5)
-_PARTS = ("host", "path")
 
 
 @dataclass(frozen=True)
@@ -37,27 +36,20 @@ class UrlRule:
 
 
 def train_url_model(
-    labelled: DataFrame, hash_buckets: int = 1 << 15, penalty: float = 1e-3
+    labelled: DataFrame, hash_buckets: int = 1 << 17, penalty: float = 1e-3
 ) -> PipelineModel:
     """Fit a logistic regression on the hashed 3- to 5-grams of hosts and paths.
 
-    `labelled` has `url` and the boolean `is_blocked`; rows that lack either are left out. Host and
-    path are scaled separately, so that a long path can't drown the host.
+    `labelled` has `url` and the boolean `is_blocked`; rows that lack either are left out. An n-gram
+    counts once, and has separate weights in the host and in the path.
     """
     label = F.col("is_blocked").cast("double").alias("label")
     known = labelled.dropna(subset=["url", "is_blocked"])
     examples = _with_grams(known.select(*_host_and_path(), label))
     if examples.select("label").distinct().count() < 2:
         raise UsageError("training needs both allowed and blocked URLs")
-    stages = []
-    for part in _PARTS:
-        grams, hashed = f"{part}_grams", f"{part}_hashed"
-        stages += [
-            HashingTF(numFeatures=hash_buckets, binary=True, inputCol=grams, outputCol=hashed),
-            Normalizer(inputCol=hashed, outputCol=f"{part}_scaled"),
-        ]
-    stages += [
-        VectorAssembler(inputCols=[f"{part}_scaled" for part in _PARTS], outputCol="features"),
+    stages = [
+        HashingTF(numFeatures=hash_buckets, binary=True, inputCol="grams", outputCol="features"),
         LogisticRegression(regParam=penalty, standardization=False, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(examples)
@@ -101,4 +93,5 @@ def _with_grams(parsed: DataFrame) -> DataFrame:
         patterns = (F.lit(f"(?s)(?=(.{{{length}}})).") for length in _GRAM_LENGTHS)
         return F.concat(*(F.regexp_extract_all(marked, pattern, 1) for pattern in patterns))
 
-    return parsed.withColumns({f"{part}_grams": grams(part) for part in _PARTS})
+    in_path = F.transform(grams("path"), lambda gram: F.concat(F.lit("/"), gram))
+    return parsed.withColumn("grams", F.concat(grams("host"), in_path))

@@ -11,6 +11,7 @@ from tests.llm import texts
 from tests.llm.texts import words
 from tests.rows import listed, records
 
+LABELLED = "url string, is_blocked boolean"
 RULES = [
     UrlRule("block", "net"),
     UrlRule("allow", "example.net", "/en/"),
@@ -27,12 +28,12 @@ def labelled(spark, numbers):
         if number % 3 == 0:
             parts[random.randrange(3)] += random.choice(["casino", "pills", "jackpot"])
         rows.append(("https://{}.{}.example/{}".format(*parts), number % 3 == 0))
-    return small_frame(spark, rows, "url string, is_blocked boolean").coalesce(1)
+    return small_frame(spark, rows, LABELLED).coalesce(1)
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    unusable = small_frame(spark, [(None, True), ("http://a", None)], "url string, is_blocked boolean")
+    unusable = small_frame(spark, [(None, True), ("http://a", None)], LABELLED)
     return train_url_model(labelled(spark, range(600)).union(unusable))
 
 
@@ -43,7 +44,12 @@ def test_held_out_urls_are_judged_well(spark, model):
 
 def test_parsing_and_the_longest_rule(spark, model):
     cases = {
-        "http://WWW.Example.NET/en/Casino?x#y": ("www.example.net", "/en/Casino", "example.net/en/", "allow"),
+        "http://WWW.Example.NET/en/Casino?x#y": (
+            "www.example.net",
+            "/en/Casino",
+            "example.net/en/",
+            "allow",
+        ),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://example.net?to=http://b.net/": ("example.net", "", None, "allow"),
@@ -64,7 +70,8 @@ def test_long_and_repeated_urls_extra_columns_and_no_rows(spark, model):
     pages = texts.with_clashing_columns(pages, "host", "verdict", "features", "probability")
     judged = records(judge_urls(pages, model, RULES))
     texts.assert_extras_survive(judged)
-    assert [(r["host"], len(r["path"]), r["verdict"]) for r in judged] == [("a.net", 300_001, "block")] * 2
+    found = [(row["host"], len(row["path"]), row["verdict"]) for row in judged]
+    assert found == [("a.net", 300_001, "block")] * 2
     assert listed(judge_urls(pages.limit(0), model, RULES), "verdict") == []
 
 
