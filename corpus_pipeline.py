@@ -1,50 +1,66 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, all that the stage before it kept, and the data folder. All but the
-last return the columns that they were given, extra ones included. Null and empty texts fail the
-quality rules, of repeated rows one stays, a null id is an id that comes last, long texts are
-processed whole, and no documents give no sequences.
+last return the columns that they were given, extra ones included, whatever their names. All work on
+whole texts of any length, and give no rows for no rows.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import read_corpus
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
-from tallyhouse.llm.packing import packing_manifest
+from tallyhouse.llm.packing import pack_pieces
 from tallyhouse.llm.quality_rules import keep_quality
 from tallyhouse.llm.surrogates import replace_personal_data
+from tallyhouse.llm.tokens import tokenize_pieces
 from tallyhouse.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
+    """Drop the documents that break a quality rule.
+
+    Null and empty texts are too short. Every row is judged alone, by nothing but its text.
+    """
     return keep_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies.
+
+    That is the one with the smallest id, null being last. Of repeated rows one stays, and so does
+    one of all null and empty texts.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that give away an item of the folder's benchmark."""
+    """Drop the documents that give away an item of the folder's benchmark.
+
+    Null and empty texts are clean. Rows with a null or repeated id each go by their own text.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def anonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and correct `n_chars` where a text changed."""
-    rest = F.struct("*").dropFields("text").alias("rest")
-    replaced = replace_personal_data(docs.select("text", rest))
-    n_chars = F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("rest.n_chars"))
-    counted = replaced.withColumn("rest", F.col("rest").withField("n_chars", n_chars))
-    return counted.select("text", "rest.*").to(docs.schema)
+    """Put surrogates in place of personal data, and correct `n_chars` where a text changed.
+
+    Every row stays. Null and empty texts are unchanged, and repeated rows change alike.
+    """
+    count = f"n_replaced_{uuid4().hex}"
+    n_chars = F.when(F.col(count) > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return replace_personal_data(docs, count_as=count).withColumn("n_chars", n_chars).drop(count)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences, and list where each piece lies."""
-    return packing_manifest(docs)
+    """Return each piece of a document with its token ids, their checksum and its sequence.
+
+    A null or empty text is the end id alone. Rows with a null or repeated id are packed each.
+    """
+    return pack_pieces(tokenize_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tokens import SEQUENCE_LENGTH, tokenize_pieces
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.llm.tokens import SEQUENCE_LENGTH
+from tallyhouse.sources.scratch import materialize, temporarily_stored
 
 # A level hands on at most one bin in so many, which keeps the tree shallow.
 _FAN_IN = 4
@@ -43,12 +43,13 @@ def pack_pieces(
         F.monotonically_increasing_id().alias("item"),
         F.col("length").cast("bigint").alias("size"),
     )
-    items = materialize(items, "pieces")
-    leaves = items.mapInArrow(partial(_place_each, fit), f"{items.schema.toDDL()}, {_PLACEMENT}")
+    with temporarily_stored(items, "pieces") as items:
+        schema = f"{items.schema.toDDL()}, {_PLACEMENT}"
+        levels = [materialize(items.mapInArrow(partial(_place_each, fit), schema), "bins")]
 
-    levels, groups = [materialize(leaves, "bins")], math.inf
+    groups = math.inf
     while groups > 1:
-        items = levels[-1].where("is_open AND item = bin").select("item", F.col("fill").alias("size"))
+        items = levels[-1].where("is_open AND item = bin").selectExpr("item", "fill AS size")
         groups = max(math.ceil(items.count() / max(group_items, _FAN_IN)), 1)
         grouped = items.withColumn("group", F.pmod(F.xxhash64("item"), F.lit(groups)))
         level = grouped.groupBy("group").applyInArrow(
@@ -60,12 +61,6 @@ def pack_pieces(
     return placed.select("row.*", F.col("bin").alias("sequence_id"), "offset")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Tokenize and pack documents, and list each piece's place with a checksum for its ids."""
-    pieces = tokenize_pieces(docs, tokenizer_file)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Join packed pieces into sequences, with the `offsets` at which attention should restart."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")

@@ -7,12 +7,13 @@ from tallyhouse.llm.chats import format_chats
 from tallyhouse.llm.corpus import read_corpus, whole_text
 from tallyhouse.llm.decontamination import mark_contaminated
 from tallyhouse.llm.near_duplicates import mark_near_duplicates
-from tallyhouse.llm.packing import packing_manifest
+from tallyhouse.llm.packing import pack_pieces
 from tallyhouse.llm.paragraphs import remove_repeated_paragraphs
 from tallyhouse.llm.quality_rules import BASE_THRESHOLDS, COUNTS, judge_quality
 from tallyhouse.llm.repeated_windows import remove_repeated_windows
 from tallyhouse.llm.sharding import shard_documents, with_positions
 from tallyhouse.llm.surrogates import replace_personal_data
+from tallyhouse.llm.tokens import tokenize_pieces
 from tallyhouse.sources.scratch import scratch_folder
 
 
@@ -55,7 +56,8 @@ def deduplicated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences, and list where each piece lies, with its checksum."""
-    return packing_manifest(_texts(spark, data_dir))
+    pieces = tokenize_pieces(_texts(spark, data_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def deduplicated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,19 +45,23 @@ _HEX_STAND_INS = {r"\d": digits, "[a-f]": "abcdef"}
 _GENDERED_ENDING = "(?<=..)(?:[eo]va?|sk[ai]|a|[ео]ва?|ина?|ая|ий|а|[οηα]ς|ου)$"
 _ISSUER_PREFIX = "^(?:akia|gh[opsu]_)"
 
+_EMAIL_PARTS = r"(.*)(@.*)(\..*)"
 
-def replace_personal_data(docs: DataFrame, secret: str | None = None) -> DataFrame:
-    """Replace the entities in `text`, and add their number as `n_replaced`.
+
+def replace_personal_data(
+    docs: DataFrame, secret: str | None = None, count_as: str = "n_replaced"
+) -> DataFrame:
+    """Replace the entities in `text`, and add their number as the column `count_as`.
 
     Runs with the same `secret`, by default that of `SECRET_SETTING`, agree except where a collision
     made an entity draw again. Without one, the key is a digest of all entities found, which takes
     the original corpus to work out; that is too weak if all of them could be guessed at once.
 
     Null and empty texts stay as they are, and long ones are searched whole. Ids play no part, so
-    repeated rows get the same text. A column `n_replaced` is replaced, and no rows give no rows.
+    repeated rows get the same text. A column of that name is replaced, and no rows give no rows.
     Only texts with something to replace are shuffled.
     """
-    docs = docs.drop("n_replaced")
+    docs = docs.drop(count_as)
     is_suspect = entities.may_hold_entities(whole_text())
     suspects = materialize(_find_mentions(docs.where(is_suspect)), "suspects")
     mentions = suspects.select("row_id", F.posexplode("mentions").alias("place", "mention"))
@@ -76,7 +80,7 @@ def replace_personal_data(docs: DataFrame, secret: str | None = None) -> DataFra
     changed = suspects.join(fillings, "row_id").withColumn(
         "row", F.col("row").withField("text", rewritten)
     )
-    untouched = docs.where(~is_suspect).withColumn("n_replaced", F.lit(0).cast("bigint"))
+    untouched = docs.where(~is_suspect).withColumn(count_as, F.lit(0).cast("bigint"))
     return untouched.union(changed.select("row.*", "n_replaced"))
 
 
@@ -145,7 +149,7 @@ def _draw(entity: Column, secret: str, attempt: int) -> Column:
 
         ending, stem = around(_GENDERED_ENDING)
         issuer, token = around(_ISSUER_PREFIX)
-        mailbox, domain, suffix = (F.regexp_extract(value, r"(.*)(@.*)(\..*)", n) for n in (1, 2, 3))
+        mailbox, domain, suffix = (F.regexp_extract(value, _EMAIL_PARTS, n) for n in (1, 2, 3))
         # Addresses of one domain keep sharing one.
         email = _scramble(F.concat(growth, mailbox), seed), _scramble(domain, keyed(domain)), suffix
         return (
