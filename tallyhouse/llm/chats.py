@@ -15,6 +15,8 @@ from tallyhouse.sources.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
+_TURN_KEY = "struct<conv_id: bigint, turn: bigint, digest: string>"
+
 
 def format_chats(turns: DataFrame, turns_per_part: int = 1024) -> DataFrame:
     """Render the maximal conversations of a log (`conv_id`, `turn`, `role`, `text`).
@@ -54,7 +56,7 @@ def _rendered_turns(turns: DataFrame) -> DataFrame:
     role = defused(F.coalesce(F.lower(F.trim("role")), F.lit("unknown")))
     parts = F.lit(TURN_START), role, F.lit("\n"), defused(whole_text()), F.lit(f"{TURN_END}\n")
     rows = turns.select("conv_id", "turn", role.alias("role"), F.concat(*parts).alias("rendered"))
-    key = F.struct("conv_id", "turn", F.md5("rendered").alias("digest")).alias("key")
+    key = F.struct("conv_id", "turn", F.md5("rendered")).cast(_TURN_KEY).alias("key")
     return rows.select(key, "role", "rendered")
 
 

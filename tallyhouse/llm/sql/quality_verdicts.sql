@@ -13,7 +13,8 @@ placed AS (
     SELECT row_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ),
 triples AS (
-    SELECT row_id, place, word, lead(word, 1) OVER later AS word_2, lead(word, 2) OVER later AS word_3
+    SELECT row_id, place, word,
+           lead(word, 1) OVER later AS word_2, lead(word, 2) OVER later AS word_3
     FROM placed
     WINDOW later AS (PARTITION BY row_id ORDER BY place)
 ),

@@ -8,7 +8,8 @@ WITH turns AS (
     FROM conversations
 ),
 placed AS (
-    SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, md5(rendered)) AS place
+    SELECT *,
+           row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, md5(rendered)) AS place
     FROM turns
 ),
 wholes AS (
@@ -17,7 +18,8 @@ wholes AS (
 -- In sorted order, whatever continues or repeats a conversation follows it directly.
 maximal AS (
     SELECT conv_id FROM wholes
-    QUALIFY NOT starts_with(lead(whole, 1, '') OVER (ORDER BY whole, conv_id DESC NULLS FIRST), whole)
+    WINDOW sorted AS (ORDER BY whole, conv_id DESC NULLS FIRST)
+    QUALIFY NOT starts_with(lead(whole, 1, '') OVER sorted, whole)
 ),
 kept AS (
     SELECT

@@ -22,9 +22,9 @@ def test_only_maximal_conversations_are_rendered(spark):
     said = {1: "ab", 2: "abcd", 3: "abcd", 4: "abx", 5: "a", 6: "cbad", 7: "bc"}
     rows = [row for key, letters in said.items() for row in turns_of(key, letters, first_turn=key)]
     chats = records(format_chats(log(spark, rows)).orderBy("conv_id"))
-    assert [(chat["conv_id"], chat["n_turns"]) for chat in chats] == [(2, 4), (4, 3), (6, 4), (7, 2)]
+    assert {chat["conv_id"]: chat["n_turns"] for chat in chats} == {2: 4, 4: 3, 6: 4, 7: 2}
     assert chats[3]["text"] == "<|im_start|>user\nb<|im_end|>\n<|im_start|>assistant\nc<|im_end|>\n"
-    replies = [chats[0]["text"][span["start"] : span["end"]] for span in chats[0]["assistant_spans"]]
+    replies = [chats[0]["text"][at["start"] : at["end"]] for at in chats[0]["assistant_spans"]]
     assert replies == ["b<|im_end|>", "d<|im_end|>"]
 
 

@@ -33,9 +33,10 @@ def test_verbatim_and_consistently_reparameterised_copies_leak_and_others_do_not
         TABLE.replace("1", "9"),
         "what is the capital of the smallest country",
     ]
-    docs = documents(spark, [(n, f"{prose(9, n)} {case} {prose(9, -n)}") for n, case in enumerate(cases)])
+    docs = documents(spark, enumerate(f"{prose(9, 0)} {case} {prose(9, 1)}" for case in cases))
     items = benchmark(spark, (1, ORIGINAL), (2, TABLE), (3, f"{cases[-1]}?"), (4, "the"))
-    assert bag(find_leaks(docs, items), "doc.id", "item_id", "first_word", "n_words", "is_verbatim") == [
+    leaks = find_leaks(docs, items)
+    assert bag(leaks, "doc.id", "item_id", "first_word", "n_words", "is_verbatim") == [
         (0, 1, 9, 32, True),
         (1, 1, 9, 32, True),
         (2, 1, 9, 32, False),
@@ -57,7 +58,8 @@ def test_the_query_finds_exactly_the_items_that_the_sample_contains(spark, sampl
 
 
 def test_odd_rows_and_extra_columns(spark):
-    rows = [(1, None), (2, ""), (None, ORIGINAL), (3, "clean"), (3, f"{prose(90_000, 0)} {ORIGINAL}")]
+    rows = [(1, None), (2, ""), (None, ORIGINAL), (3, "clean")]
+    rows += [(3, f"{prose(90_000, 0)} {ORIGINAL}")]
     docs = documents(spark, rows + [(4, ORIGINAL)] * 400)
     docs = texts.with_clashing_columns(docs, "leaked_items", "item_id", "window")
     items = benchmark(spark, (1, ORIGINAL), (1, ORIGINAL), (None, ORIGINAL), (2, None), (3, ""))

@@ -46,7 +46,7 @@ def test_very_long_texts_and_groups_that_span_slices(spark, group_windows):
     long = " ".join(words(25_000, "long"))
     rows = [(1, long), (2, "z" * 1_500_000), (3, "<" + long[65_450:131_200] + ">"), (4, "z" * 100)]
     cleaned = remove_repeated_windows(documents(spark, rows), group_windows=group_windows)
-    assert bag(cleaned, "doc_id", "kept_bytes") == [(1, long.encode()), (2, b"z"), (3, b"<>"), (4, b"")]
+    assert listed(cleaned.orderBy("doc_id"), "kept_bytes") == [long.encode(), b"z", b"<>", b""]
 
 
 def test_the_query_on_the_sample(spark, sample_dir):
