@@ -8,6 +8,7 @@ that outweighs a whole shard: its records are dealt out again by their ids.
 
 import json
 from dataclasses import asdict, dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,12 +34,12 @@ class ShardMap:
     overweight: list[int]
 
     @classmethod
-    def blank(cls, slots: int = VIRTUAL_SLOTS) -> "ShardMap":
+    def blank(cls, slots: int = VIRTUAL_SLOTS) -> Self:
         """Return version 0, in which no slot has a shard yet."""
         return cls(0, 0, [_NO_SHARD] * slots, [])
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> "ShardMap | None":
+    def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> Self | None:
         """Read a version, by default the newest. Returns None if the folder holds no such map."""
         names = files.list_names(spark, folder, "map-" if version is None else _file_name(version))
         return cls(**json.loads(files.read_text(spark, f"{folder}/{names[-1]}"))) if names else None
@@ -107,7 +108,7 @@ def rebalance(old: ShardMap, docs: DataFrame, shards: int, tolerance: float = 0.
 
 
 def _adopt_orphans(owners: np.ndarray, loads: np.ndarray, shards: int) -> None:
-    """Give the slots without a shard, heaviest first, to the lightest shard. Empty ones go round."""
+    """Give slots without a shard, heaviest first, to the lightest shard. Empty ones go round."""
     is_orphan = owners == _NO_SHARD
     totals = np.bincount(owners[~is_orphan], loads[~is_orphan], shards).astype(float)
     for slot in sorted(np.flatnonzero(is_orphan), key=lambda slot: -loads[slot]):
