@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import instant
+from tallyhouse.functions.clock import HOUR, instant
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.session import cached, only_row
 from tallyhouse.sources.store import (
@@ -30,6 +30,28 @@ def partitions_of(rows: DataFrame, column: str) -> list[Partition]:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
+def neighbourhood(rows: DataFrame, partition_by: str, time: str) -> tuple[set[Partition], Column]:
+    """Return the partitions of some rows, and a test for the spans of time that they cover.
+
+    An hour without rows ends a span, so a single late row widens nothing. Scans use the test to
+    skip the row groups of other times.
+    """
+    micros = F.unix_micros(time)
+    hours = rows.groupBy(F.floor(F.unix_seconds(time) / HOUR.total_seconds())).agg(
+        F.min(micros), F.max(micros), F.collect_set(partition_by)
+    )
+    partitions, spans_by_last_hour = set(), {}
+    for hour, first, last, found in sorted(hours.collect()):
+        partitions.update(found)
+        start, _ = spans_by_last_hour.pop(hour - 1, (first, None))
+        spans_by_last_hour[hour] = start, last
+    spans = (
+        f"{time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+        for first, last in spans_by_last_hour.values()
+    )
+    return partitions, F.expr(" OR ".join(spans) or "false")
+
+
 def not_yet_stored(
     state: Snapshot, name: str, rows: DataFrame, keys: Sequence[str], near: Sequence[str]
 ) -> DataFrame:
@@ -62,12 +84,14 @@ def upsert(
     keys: Sequence[str],
     resolve: Transform | None = None,
     partition_by: str | None = None,
+    time: str | None = None,
 ) -> DataFrame:
     """Merge updates into a table by key, and return the rows that were written.
 
     By default, updates take the place of the stored rows with their keys. With `resolve`, stored
     rows and updates are put together, and it reduces them to one row per key. A table without
     partitions is rewritten whole. `updates` is read up to three times; cache it if it is costly.
+    If the keys include the partition and a `time`, only the updates' own hours are searched.
     """
     if name not in changes:
         return changes.replace(name, resolve(updates) if resolve else updates, partition_by)
@@ -75,10 +99,14 @@ def upsert(
     def matching(stored: DataFrame, how: str = "left_semi") -> DataFrame:
         return join_null_safe(stored, updates.select(*keys).distinct(), keys, how)
 
-    partitions = partitions_of(updates, partition_by) if partition_by in keys else None
+    partitions, is_near = None, F.lit(True)
+    if time:
+        partitions, is_near = neighbourhood(updates, partition_by, time)
+    elif partition_by in keys:
+        partitions = partitions_of(updates, partition_by)
     touched = changes.folders(name, partitions)
     if partition_by:
-        touched = folders_where(changes, name, touched, matching)
+        touched = folders_where(changes, name, touched, lambda rows: matching(rows.where(is_near)))
     stored = changes.scan(name, touched).drop(WRITE_ID)
     if resolve:
         merged = resolve(stored.unionByName(updates))

@@ -122,15 +122,18 @@ class Snapshot:
         progress = self.progress | self.draft.get("progress", {})
         return Snapshot(self.spark, self.root, self.version, self.tables | drafted, progress)
 
+    def used_folders(self, name: str) -> set[str]:
+        """Return the folders that a table, or its draft, consists of."""
+        states = (state for state in (self, self.with_draft()) if name in state)
+        return {folder for state in states for folder in state.folders(name)}
+
     def unused_folders(self, name: str) -> list[str]:
         """Return the folders of a table that earlier commits or failed runs have left behind."""
         base, on_disk = f"{self.root}/{name}", set()
         for write in files.list_names(self.spark, base, prefix=f"{WRITE_ID}="):
             parts = files.list_names(self.spark, f"{base}/{write}", prefix="*=")
-            if parts or files.has_match(self.spark, f"{base}/{write}", "{*.parquet,_temporary}"):
-                on_disk.update([f"{write}/{part}" for part in parts] or [write])
-        in_use = (state.folders(name) for state in (self, self.with_draft()) if name in state)
-        return sorted(on_disk.difference(*in_use))
+            on_disk.update([f"{write}/{part}" for part in parts] or [write])
+        return sorted(on_disk - self.used_folders(name))
 
 
 class Transaction(Snapshot):
@@ -270,9 +273,13 @@ class TableStore:
         """
         base, left = f"{self.root}/{name}", []
         with self._turn:
-            for folder in self.latest().unused_folders(name):
-                if f"{base}/{folder.partition('/')[0]}" in _own_writes:
-                    files.delete_folder(self.spark, f"{base}/{folder}")
+            state = self.latest()
+            partly_used = {folder.partition("/")[0] for folder in state.used_folders(name)}
+            for folder in state.unused_folders(name):
+                write = folder.partition("/")[0]
+                if f"{base}/{write}" in _own_writes:
+                    spent = folder if write in partly_used else write
+                    files.delete_folder(self.spark, f"{base}/{spent}")
                 else:
                     left.append(folder)
         return left

@@ -8,10 +8,9 @@ A copy carries its original's time, so a batch opens only its own days and reads
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import HOUR, utc_day, window_start
-from tallyhouse.sources.changes import without_known
+from tallyhouse.functions.clock import utc_day
+from tallyhouse.sources.changes import neighbourhood, without_known
 from tallyhouse.sources.store import Snapshot, Transaction
 
 
@@ -29,18 +28,8 @@ class Ledger:
         dated = batch.withColumn(self.day, utc_day(self.time))
         if self.table not in state:
             return dated
-        micros = F.unix_micros(self.time)
-        hours = (
-            dated.groupBy(F.col(self.day).alias("day"), window_start(self.time, HOUR))
-            .agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
-            .collect()
-        )
-        spans = (
-            f"{self.time} BETWEEN timestamp_micros({hour.first}) AND timestamp_micros({hour.last})"
-            for hour in hours
-        )
-        nearby = state.read(self.table, {hour.day for hour in hours})
-        return without_known(dated, nearby.where(" OR ".join(spans) or "false"), self.keys)
+        days, is_near = neighbourhood(dated, self.day, self.time)
+        return without_known(dated, state.read(self.table, days).where(is_near), self.keys)
 
     def record(self, changes: Transaction, rows: DataFrame, *further: str) -> DataFrame:
         """Enter distinct unseen rows, with some further columns, and return them as written."""

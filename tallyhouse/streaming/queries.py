@@ -56,7 +56,7 @@ def stream_timeseries_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     read.
     """
     points = _drain(spark, data_dir, "sensor_messages", topic.timeseries_sink).read(topic.POINTS)
-    return points.drop("point_day", *topic.RECORD_KEY)
+    return points.drop(topic.POINT_BUCKET, *topic.RECORD_KEY)
 
 
 def stream_start_latest(

@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 DECODED = "decoded_readings"
 DOCUMENTS = "documents"
 POINTS = "points"
+POINT_BUCKET = "point_bucket"
 KEY_COUNTS = "records_per_key"
 REJECTS = "rejected_messages"
 
@@ -104,20 +105,27 @@ def document_sink(
     return TendedSink(_consume(messages, store, ["timestamp"], write, keep_text=True), expire)
 
 
-def timeseries_sink(messages: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Keep one point per sensor, location and second: that of the last record in the topic."""
-    point = ["sensor_id", "location", "point_time", "point_day"]
+def timeseries_sink(messages: DataFrame, store: TableStore, buckets: int = 4) -> DataStreamWriter:
+    """Keep one point per sensor, location and second: that of the last record in the topic.
+
+    Each day's points lie in so many `buckets`, and an overwritten point rewrites only its own. A
+    store keeps the number that it started with; choose about one per gigabyte and day.
+    """
+    point = ["sensor_id", "location", "point_time"]
 
     def last_record(rows: DataFrame) -> DataFrame:
-        return greatest_per_key(rows, point, ["msg_offset", "topic_partition"])
+        return greatest_per_key(rows, [*point, POINT_BUCKET], ["msg_offset", "topic_partition"])
 
     def write(changes: Transaction, records: DataFrame) -> DataFrame:
-        times = {
-            "point_time": window_start("event_time", timedelta(seconds=1)),
-            "point_day": utc_day("event_time"),
-        }
-        points = records.withColumns(times).select(*point, *FIELDS, *RECORD_KEY)
-        return upsert(changes, POINTS, points, point, last_record, "point_day")
+        per_day = changes.progress.setdefault("buckets_per_day", buckets)
+        day = F.unix_date(utc_day("point_time")).cast("bigint")
+        points = (
+            records.withColumn("point_time", window_start("event_time", timedelta(seconds=1)))
+            .select(*point, *FIELDS, *RECORD_KEY)
+            .withColumn(POINT_BUCKET, day * per_day + F.pmod(F.hash(*point), F.lit(per_day)))
+        )
+        keys = [*point, POINT_BUCKET]
+        return upsert(changes, POINTS, points, keys, last_record, POINT_BUCKET, time="point_time")
 
     return _consume(messages, store, list(MESSAGE_FIELDS), write)
 

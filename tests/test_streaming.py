@@ -1,5 +1,6 @@
 """Streams that are cut into batches, stopped and replayed end like one pass over all rows."""
 
+import json
 import signal
 from datetime import timedelta
 from functools import partial
@@ -171,6 +172,21 @@ def test_a_batch_opens_only_its_own_days_of_the_ledger(spark, store):
     assert opened == {"request_day=2025-07-01", "request_day=2025-06-11"}
 
 
+def test_an_overwritten_point_rewrites_only_its_own_bucket(store, deliver):
+    def point(offset, sensor):
+        measures = dict(location="hall", temperature=offset, humidity=0)
+        value = dict(sensor_id=str(sensor), timestamp="2025-06-30T12:00:00Z", **measures)
+        return message(offset, json.dumps(value))
+
+    def consume(*messages):
+        run_sinks({"points": topic.timeseries_sink(deliver("sensor_messages", messages), store)})
+        return set(store.latest().folders(topic.POINTS))
+
+    before, after = consume(*(point(n, n) for n in range(40))), consume(point(99, 0))
+    assert (len(before), len(after), len(before & after)) == (4, 4, 3)
+    assert bag(store.read(topic.POINTS), "temperature") == [*range(1, 40), 99]
+
+
 def test_a_reading_is_diverted_only_if_it_is_more_than_ten_minutes_late(store, deliver):
     stored = [at("2025-07-01T00:10"), at("2025-07-01T00:10:00.000001")]
     rows = [dict(reading_id=n, event_time=NOW, stored_at=time) for n, time in enumerate(stored)]
