@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.ordering import nulls_last, with_running_totals
 from tallyhouse.sources.scratch import materialize
 
@@ -80,10 +80,13 @@ def number_levels(cells: DataFrame) -> DataFrame:
 
 def look_up_levels(rows: DataFrame, levels: DataFrame, value: str) -> DataFrame:
     """Add `<feature>_<value>` from a table of levels, or null for a level that it lacks."""
-    for feature in CATEGORICAL:
-        own = levels.where(F.col("feature") == feature).select("level", value)
-        rows = join_null_safe(rows, own.toDF(feature, f"{feature}_{value}"), [feature], "left")
-    return rows
+    # Wrapped in an array, a null level equals a null level.
+    keys = {f"_{feature}": F.array(feature) for feature in CATEGORICAL}
+    rows = keyed = rows.withColumns(keys)
+    for feature, key in zip(CATEGORICAL, keys, strict=True):
+        own = levels.where(F.col("feature") == feature).select(F.array("level"), value)
+        rows = join_salted(rows, own.toDF(key, f"{feature}_{value}"), key, "left", like=keyed)
+    return rows.drop(*keys)
 
 
 @dataclass(frozen=True)

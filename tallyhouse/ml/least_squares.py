@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import JobError
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.session import run_together
 
 GROUPS = 256
@@ -67,9 +68,10 @@ def _multiply(rows: DataFrame, width: int, vectors: np.ndarray) -> np.ndarray:
     values = pa.ListArray.from_arrays(np.arange(size + 1) * count, vectors.ravel())
     table = rows.sparkSession.createDataFrame(pa.table({"key": np.arange(size), "values": values}))
     terms = [F.col("terms")[place] for place in range(width)]
-    for place, term in enumerate(terms):
+    rows = keyed = rows.withColumns({f"key_{n}": term.unknown for n, term in enumerate(terms)})
+    for place in range(width):
         looked_up = table.toDF(f"key_{place}", f"values_{place}")
-        rows = rows.join(looked_up, term.unknown == F.col(f"key_{place}"))
+        rows = join_salted(rows, looked_up, f"key_{place}", like=keyed)
     predictions = [
         sum(term.factor * F.col(f"values_{place}")[n] for place, term in enumerate(terms))
         for n in range(count)

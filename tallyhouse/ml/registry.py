@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, astuple
+from dataclasses import asdict, astuple, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from tallyhouse.ml.features import (
 )
 from tallyhouse.ml.ridge import RidgeModel, evaluate, fit_ridge
 from tallyhouse.operators.joins import union_all
-from tallyhouse.session import run_together, small_frame
+from tallyhouse.session import small_frame
 from tallyhouse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -73,11 +73,9 @@ def sweep(store: TableStore, enriched: DataFrame, alphas: Sequence[float] = ALPH
     with store.transaction() as changes:
         versions = dict(enumerate(models, start=changes.progress.get(_LAST_VERSION, 0) + 1))
         weights = (m.level_weights.withColumn("version", F.lit(v)) for v, m in versions.items())
-        measured, _ = run_together(
-            store.spark,
-            lambda: evaluate(models, examples.where(~is_training())),
-            lambda: changes.append(WEIGHTS, union_all(weights).hint("rebalance")),
-        )
+        stored = changes.append(WEIGHTS, union_all(weights).hint("rebalance"))
+        saved = [replace(m, level_weights=_of_version(stored, v)) for v, m in versions.items()]
+        measured = evaluate(saved, examples.where(~is_training()))
         scores = dict(zip(versions, measured, strict=True))
         best, runs = min(versions, key=lambda version: scores[version]["mae"] or 0), []
         for version, model in versions.items():
@@ -94,14 +92,18 @@ def load_model(store: TableStore, version: int | None = None) -> RidgeModel:
     state = store.latest()
     runs = state.read(RUNS)
     wanted = version or state.progress[BEST_VERSION]
-    run = runs.where(F.col("version") == wanted).first()
+    run = _of_version(runs, wanted).first()
     if run is None:
         raise MissingInputError(f"no model of version {wanted} in {store.root}")
-    weights = state.read(WEIGHTS).where(F.col("version") == wanted).drop("version")
+    weights = _of_version(state.read(WEIGHTS), wanted)
     intercept, quantity_weight, *scaling = run.model
     return RidgeModel(run.alpha, intercept, quantity_weight, Scaling(*scaling), weights)
 
 
+def _of_version(rows: DataFrame, version: int) -> DataFrame:
+    return rows.where(F.col("version") == version).drop("version")
+
+
 def score_orders(store: TableStore, enriched: DataFrame, version: int | None = None) -> DataFrame:
     """Predict the amount of every scorable order with a registered model, and store the result."""
     return store.replace(PREDICTIONS, load_model(store, version).predict(scorable(enriched)))

@@ -1,15 +1,10 @@
 """Joins and unions.
 
 No join in this library forces a broadcast of data that grows. Spark broadcasts a side once it has
-measured it to be small. Otherwise it shuffles, and adaptive execution splits the partitions of hot
-keys. Two habits keep that splitting possible, and `tests/test_scale.py` checks them:
-
-* The table with repeated keys stands on the left, the side that outer, semi and anti joins split.
-* A join never shares its shuffle with an aggregate by the same key, for then Spark won't split it.
-  The aggregate is stored first, or the join is a `join_null_safe`, which has a shuffle of its own.
-
-Adaptive execution goes by compressed bytes, so it can overlook a hot key whose rows are narrow and
-alike. Such joins use `join_salted`, which counts rows instead.
+measured it to be small, and otherwise shuffles. Its adaptive execution can then split a hot key,
+but it goes by compressed bytes and so overlooks rows that are narrow and alike. Therefore a table
+in which one key may have a large share is either aggregated by that key before it is joined, or
+goes through `join_salted`, which counts rows.
 """
 
 import math

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import names_where
-from tallyhouse.operators.joins import flag_known
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import Shop
@@ -21,9 +21,14 @@ def with_reasons(shop: Shop) -> DataFrame:
     """Add to each order the sorted names of all rules that it breaks."""
     copies = shop.orders.groupBy("order_id").count()
     repeated = materialize(copies.where(F.col("count") > 1).select("order_id"), "repeated-ids")
-    flagged = flag_known(shop.orders, "order_id", repeated, "is_repeated")
-    flagged = flag_known(flagged, "customer_id", shop.customers, "has_customer")
-    flagged = flag_known(flagged, "product_id", shop.products, "has_product")
+    flagged = shop.orders
+    for key, parent, flag in (
+        ("order_id", repeated, "is_repeated"),
+        ("customer_id", shop.customers, "has_customer"),
+        ("product_id", shop.products, "has_product"),
+    ):
+        known = parent.select(key, F.lit(True).alias(flag))
+        flagged = join_salted(flagged, known, key, "left", like=shop.orders).fillna({flag: False})
 
     def is_unknown(key: str, flag: str) -> Column:
         return F.isnotnull(key) & ~F.col(flag)

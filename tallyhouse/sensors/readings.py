@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import instant
 from tallyhouse.functions.measures import is_finite
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.sources.scratch import materialize
 
 # A reading that lies exactly on the limit must not be flagged through a rounding error.
@@ -61,7 +62,7 @@ def temperature_anomalies(readings: DataFrame, deviations: float) -> DataFrame:
     )
     z_score = F.try_divide(F.col("temperature") - F.col("sensor_mean"), "sensor_stddev")
     return (
-        usable.join(materialize(spread.where("varies"), "sensor-spread"), "sensor_id")
+        join_salted(usable, materialize(spread.where("varies"), "sensor-spread"), "sensor_id")
         .where(F.abs(z_score) > deviations + _ROUNDING_ALLOWANCE)
         .select(
             "reading_id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import UsageError
 from tallyhouse.operators.dedup import greatest_per_key
-from tallyhouse.operators.joins import join_null_safe, join_salted
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.ordering import nulls_last, with_running_totals
 from tallyhouse.schemas import MONEY
 from tallyhouse.session import in_parallel
@@ -142,10 +142,9 @@ def answer_requests(enriched: DataFrame, requests: DataFrame) -> DataFrame:
 def look_up_orders(shop: Shop, wanted: DataFrame) -> DataFrame:
     """Return the newest version of each distinct `order_id` in `wanted`, or that it isn't found."""
     ids = wanted.select("order_id").where(F.isnotnull("order_id")).distinct()
-    versions = join_null_safe(without_cancelled(shop.orders), ids, ["order_id"], "left_semi")
-    newest = greatest_per_key(
-        versions.select("order_id", *_VERSION_ORDER), ["order_id"], _VERSION_ORDER
-    )
+    versions = without_cancelled(shop.orders).select("order_id", *_VERSION_ORDER)
+    versions = join_salted(versions, ids, "order_id", "left_semi")
+    newest = materialize(greatest_per_key(versions, ["order_id"], _VERSION_ORDER), "newest")
     return ids.join(with_attributes(newest, shop), "order_id", "left").select(
         "order_id", F.isnotnull("status").alias("found"), *SERVED[1:]
     )

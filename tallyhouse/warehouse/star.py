@@ -75,9 +75,9 @@ def load_order_star(
 
 def order_facts(state: Snapshot) -> DataFrame:
     """Return the stored order facts with their members' attributes."""
-    facts = state.read(FACT_ORDERS)
+    facts = stored = state.read(FACT_ORDERS)
     for dimension in (CUSTOMER, PRODUCT):
-        facts = facts.join(state.read(dimension.table), dimension.key, "left")
+        facts = join_salted(facts, state.read(dimension.table), dimension.key, "left", like=stored)
     attributes = CUSTOMER.attributes + PRODUCT.attributes
     return facts.select("order_id", CUSTOMER.key, PRODUCT.key, *attributes, *ORDER_DETAILS)
 
@@ -119,6 +119,6 @@ def load_sensor_star(store: TableStore, readings: DataFrame) -> None:
 
 def reading_facts(state: Snapshot) -> DataFrame:
     """Return the stored reading facts with their device's attributes."""
-    facts = state.read(FACT_READINGS).join(state.read(DEVICE.table), DEVICE.key, "left")
+    facts = join_salted(state.read(FACT_READINGS), state.read(DEVICE.table), DEVICE.key, "left")
     measures = ["temperature", "humidity", "event_time"]
     return facts.select("reading_id", DEVICE.key, "date_key", *DEVICE.attributes, *measures)

@@ -74,7 +74,7 @@ def skewed_shop(spark, shop):
         yield shop.with_orders(orders)
 
 
-def anomalies(shop):
+def anomalies(shop, store):
     readings = shop.orders.select(
         F.xxhash64("quantity").alias("reading_id"),
         F.col("customer_id").cast("string").alias("sensor_id"),
@@ -84,17 +84,10 @@ def anomalies(shop):
     return temperature_anomalies(readings, deviations=1)
 
 
-def lookups(shop):
+def lookups(shop, store):
     return look_up_orders(shop, shop.orders)
 
 
-@pytest.mark.parametrize(("job", "hot_joins"), [(with_reasons, 3), (anomalies, 1), (lookups, 1)])
-def test_joins_split_their_hot_key(skewed_shop, plan_of, job, hot_joins):
-    result = job(skewed_shop)
-    result.toArrow()
-    assert plan_of(result).count("(skew=true)") >= hot_joins
-
-
 def busiest_task(rows):
     """Return how many rows the fullest task of their last stage produces."""
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
@@ -121,15 +114,18 @@ def gated_feed(shop, store):
 
 
 @pytest.mark.parametrize(
-    ("module", "job"),
+    ("module", "job", "joins"),
     [
-        ("warehouse.orders", lambda shop, store: enrich_orders(shop)),
-        ("warehouse.marts", facts_of_marts),
-        ("warehouse.star", lambda shop, store: load_order_star(store, named(shop))),
-        ("quality.batches", gated_feed),
+        ("warehouse.orders", lambda shop, store: enrich_orders(shop), 2),
+        ("warehouse.marts", facts_of_marts, 2),
+        ("warehouse.star", lambda shop, store: load_order_star(store, named(shop)), 2),
+        ("quality.batches", gated_feed, 2),
+        ("quality.quarantine", lambda shop, store: with_reasons(shop), 3),
+        ("sensors.readings", anomalies, 1),
+        ("serving.orders", lookups, 1),
     ],
 )
-def test_salted_joins_spread_a_hot_key_on_their_own(spark, skewed_shop, store, module, job):
+def test_joins_split_their_hot_key_unaided(spark, skewed_shop, store, module, job, joins):
     loads = []
 
     def measured(*arguments, **options):
@@ -140,7 +136,7 @@ def test_salted_joins_spread_a_hot_key_on_their_own(spark, skewed_shop, store, m
     with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
         with patch(f"tallyhouse.{module}.join_salted", measured):
             job(skewed_shop, store)
-    assert len(loads) == 2 and max(loads) < ROWS / 4
+    assert len(loads) == joins and max(loads) < ROWS / 4
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
