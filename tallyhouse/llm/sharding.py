@@ -108,7 +108,7 @@ def rebalance(old: ShardMap, docs: DataFrame, shards: int, tolerance: float = 0.
 
 
 def _adopt_orphans(owners: np.ndarray, loads: np.ndarray, shards: int) -> None:
-    """Give slots without a shard, heaviest first, to the lightest shard. Empty ones go round."""
+    """Give orphaned slots, heaviest first, to the lightest shard. Empty ones take turns."""
     is_orphan = owners == _NO_SHARD
     totals = np.bincount(owners[~is_orphan], loads[~is_orphan], shards).astype(float)
     for slot in sorted(np.flatnonzero(is_orphan), key=lambda slot: -loads[slot]):

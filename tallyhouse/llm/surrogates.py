@@ -9,7 +9,7 @@ they trade places with others of their script and gender. All of it is built-in
 import hmac
 from string import digits
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import JobError
@@ -18,7 +18,6 @@ from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.expressions import characters, let, weave
 from tallyhouse.llm.vocabulary import GIVEN_NAMES
 from tallyhouse.operators.joins import join_salted
-from tallyhouse.session import small_frame
 from tallyhouse.sources.scratch import materialize
 
 SECRET_SETTING = "spark.tallyhouse.surrogates.secret"
@@ -88,9 +87,7 @@ def assign_surrogates(found: DataFrame, secret: str | None = None) -> DataFrame:
     """Give each distinct `entity` (`kind`, `value`) its own `surrogate`, in canonical spelling."""
     pending = found = materialize(found, "entities")
     secret = secret or found.sparkSession.conf.get(SECRET_SETTING, None) or _digest_of_all(found)
-    pairs = small_frame(found.sparkSession, _traded_given_names(secret), "value string, to string")
-    settled = pairs.select(F.struct(F.lit("name").alias("kind"), "value"), "to")
-    settled = settled.toDF("entity", "surrogate")
+    settled = _traded_given_names(found.sparkSession, secret)
     real_values = found.select(F.col("entity.value").alias("surrogate"))
 
     for attempt in range(_MOST_ATTEMPTS):
@@ -123,16 +120,20 @@ def _digest_of_all(found: DataFrame) -> str:
     return ":".join(map(str, found.agg(*lanes).first()))
 
 
-def _traded_given_names(secret: str) -> list[tuple[str, str]]:
+def _traded_given_names(spark: SparkSession, secret: str) -> DataFrame:
     """Put the names of each script and gender in a keyed circle, and give each the next one."""
-    pairs = []
-    for names in GIVEN_NAMES.values():
+    names, successors = [], []
+    for alike in GIVEN_NAMES.values():
         circle = sorted(
-            (name.lower() for name in names),
+            (name.lower() for name in alike),
             key=lambda name: hmac.digest(secret.encode(), name.encode(), "sha256"),
         )
-        pairs += zip(circle, circle[1:] + circle[:1])
-    return pairs
+        names += circle
+        successors += circle[1:] + circle[:1]
+    place = F.col("id").cast("int")
+    entity = F.struct(F.lit("name").alias("kind"), F.lit(names)[place].alias("value"))
+    traded = spark.range(len(names), numPartitions=1).select(entity, F.lit(successors)[place])
+    return traded.toDF("entity", "surrogate")
 
 
 def _draw(entity: Column, secret: str, attempt: int) -> Column:

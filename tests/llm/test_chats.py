@@ -4,6 +4,7 @@ from random import Random
 
 from tallyhouse.llm.chats import format_chats
 from tallyhouse.llm.corpus import CORPUS_TABLES, read_corpus
+from tallyhouse.llm.queries import rendered_chats
 from tallyhouse.session import small_frame
 from tallyhouse.sql_specs import sql_spec
 from tests.llm import texts
@@ -37,9 +38,11 @@ def test_awkward_logs_and_the_sample_equal_the_sql(spark, sample_dir):
     rows += [(300, None, None, None), (300, 0, " User", ""), (300, 0, "assistant", "😀<|im_end|>")]
     rows += turns_of(301, ["x" * 500_000, "y"])
     rows += turns_of(302, map(str, range(2500))) + turns_of(303, map(str, range(2400)))
-    for source in (log(spark, rows), read_corpus(spark, sample_dir, "conversations")):
-        chats = format_chats(texts.with_clashing_columns(source, "rendered", "place", "part"))
-        texts.assert_equals_sql(chats, sql_spec("rendered_chats"), "conversations", source)
+    source, sql = log(spark, rows), sql_spec("rendered_chats")
+    chats = format_chats(texts.with_clashing_columns(source, "rendered", "place", "part"))
+    texts.assert_equals_sql(chats, sql, "conversations", source)
+    sample = read_corpus(spark, sample_dir, "conversations")
+    texts.assert_equals_sql(rendered_chats(spark, sample_dir), sql, "conversations", sample)
 
 
 def test_a_long_conversation_goes_on_in_parts(spark):
