@@ -18,7 +18,8 @@ CORPUS_TABLES = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
-DOC_FIELD = "doc struct<has_no_id: boolean, id: bigint, text_hash: bigint>"
+_DOC_TYPE = "struct<has_no_id: boolean, id: bigint, text_hash: bigint>"
+DOC_FIELD = f"doc {_DOC_TYPE}"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,11 +34,9 @@ def whole_text() -> Column:
 
 def doc_key() -> Column:
     """Return `doc`, which identifies and orders documents and is never null."""
-    return F.struct(
-        F.isnull("doc_id").alias("has_no_id"),
-        F.col("doc_id").cast("bigint").alias("id"),
-        F.xxhash64(whole_text()).alias("text_hash"),
-    ).alias("doc")
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(whole_text()))
+    # The cast also makes the fields nullable, like stored ones. Else a join would shuffle anew.
+    return key.cast(_DOC_TYPE).alias("doc")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -54,4 +53,5 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     """Join the rows with `findings`, unique by `doc`, whose columns replace any of their name."""
     added = [name for name in findings.columns if name != "doc"]
     rows = docs.drop(*added).select(doc_key(), F.struct("*").alias("row"))
-    return join_salted(rows, findings, "doc", how, spot_by="doc.id").select("row.*", *added)
+    ids = docs.select(F.struct(F.col("doc_id").cast("bigint").alias("id")).alias("doc"))
+    return join_salted(rows, findings, "doc", how, ids, spot_by="doc.id").select("row.*", *added)
