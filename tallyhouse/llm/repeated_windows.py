@@ -28,7 +28,7 @@ from tallyhouse.llm.corpus import DOC_FIELD, keyed_texts
 from tallyhouse.llm.expressions import byte_range, let
 from tallyhouse.llm.spans import read_spans, remove_spans
 from tallyhouse.operators.joins import join_salted
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, temporarily_stored
 
 _DIGIT_BYTES = 8
 _ANCHOR_BYTES = 32
@@ -50,15 +50,19 @@ def remove_repeated_windows(
     """
     if depth < _DIGIT_BYTES:
         raise UsageError(f"the depth must be at least {_DIGIT_BYTES} bytes")
-    runs = materialize(_runs_that_may_repeat(docs, depth, group_windows), "runs")
-    pieces = materialize(read_spans(docs, runs), "pieces")
+    runs = _runs_that_may_repeat(docs, depth, group_windows)
+    with temporarily_stored(read_spans(docs, runs), "pieces") as pieces:
+        repeats = materialize(_later_copies(pieces, depth), "repeats")
+    return remove_spans(docs, repeats)
 
+
+def _later_copies(pieces: DataFrame, depth: int) -> DataFrame:
     crowded = pieces.where("is_crowded").sortWithinPartitions(*_PIECE_ORDER)
     thinned = crowded.mapInArrow(partial(_thin_out, depth), f"{_SPAN}, bytes binary")
     thinned = materialize(thinned, "thinned")
     singles = thinned.where("bytes IS NOT NULL").withColumn("anchor", F.xxhash64("bytes"))
 
-    repeats = (
+    return (
         pieces.where("NOT is_crowded")
         .select(*_PIECE_ORDER, "bytes")
         .unionByName(singles.drop("end"))
@@ -67,10 +71,11 @@ def remove_repeated_windows(
         .mapInArrow(partial(_find_repeats, depth), _SPAN)
         .unionByName(thinned.where("bytes IS NULL").drop("bytes"))
     )
-    return remove_spans(docs, materialize(repeats, "repeats"))
 
 
-def radix_repeats(data: np.ndarray, starts: np.ndarray, begins: np.ndarray, depth: int) -> np.ndarray:
+def radix_repeats(
+    data: np.ndarray, starts: np.ndarray, begins: np.ndarray, depth: int
+) -> np.ndarray:
     """Return the starts whose `depth` bytes equal those of a start listed earlier in their group.
 
     `begins` marks the first start of each group. Every pass orders the groups by one more digit,
@@ -100,16 +105,16 @@ def _digit_shifts(length: int) -> list[int]:
 
 def _runs_that_may_repeat(docs: DataFrame, depth: int, group_windows: int) -> DataFrame:
     schema = f"{_SPAN}, anchor bigint, sightings int"
-    runs = _segments(docs, depth).mapInArrow(partial(_anchored_runs, depth), schema)
-    runs = materialize(runs, "anchors")
+    anchored = _segments(docs, depth).mapInArrow(partial(_anchored_runs, depth), schema)
     windows = F.sum(F.col("end") - F.col("start") - depth + 1)
-    repeated = (
-        runs.groupBy("anchor")
-        .agg(F.sum("sightings").alias("total"), (windows > group_windows).alias("is_crowded"))
-        .where("total > 1")
-    )
-    found = join_salted(runs.drop("sightings"), repeated, "anchor")
-    return found.select("doc", "start", "end", "anchor", "is_crowded")
+    with temporarily_stored(anchored, "anchors") as runs:
+        repeated = (
+            runs.groupBy("anchor")
+            .agg(F.sum("sightings").alias("total"), (windows > group_windows).alias("is_crowded"))
+            .where("total > 1")
+        )
+        found = join_salted(runs.drop("sightings"), repeated, "anchor")
+        return materialize(found.select("doc", "start", "end", "anchor", "is_crowded"), "runs")
 
 
 def _segments(docs: DataFrame, depth: int) -> DataFrame:
