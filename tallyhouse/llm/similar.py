@@ -9,7 +9,8 @@ connected components of all such links. No bucket is capped and no list of pairs
    all of a large group of near copies in one class.
 3. In the larger buckets, items that share too few shingles with other classes can have no further
    link and drop out. This clears buckets that only boilerplate has filled.
-4. What is still outside its bucket's main class is compared, block by block, with all the rest.
+4. Most of such a bucket then needs no comparisons within: it is one class, or items that share too
+   little to match each other, like filled-in forms. The rest is compared with all, block by block.
 """
 
 from collections.abc import Iterable, Iterator
@@ -37,6 +38,7 @@ BLOCK_ITEMS = 256
 # A long item counts towards its block once for each so many bytes.
 _ITEM_BYTES = 8192
 _ITEMS_PER_BRIDGE = 16
+_ROUNDING_ALLOWANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,11 @@ class Jaccard:
     threshold: float = 0.8
     shingle_words: int = 5
 
+    @property
+    def needed_share(self) -> float:
+        """Of two similar texts, at least one has this share of its tokens in the other."""
+        return 2 * self.threshold / (1 + self.threshold)
+
     def tokens(self, rows: Ragged) -> Ragged:
         """Return each row of shingles as a set."""
         is_first = occurrence_numbers(rows) == 0
@@ -67,6 +74,11 @@ class EditSimilarity:
     threshold: float = 0.8
     shingle_words: int = 5
 
+    @property
+    def needed_share(self) -> float:
+        """Of two similar texts, at least one has this share of its tokens in the other."""
+        return self.threshold
+
     def tokens(self, rows: Ragged) -> Ragged:
         """Label each shingle with its occurrence number, which makes a set of the sequence."""
         return Ragged(arrays.mix_with(rows.values, occurrence_numbers(rows)), rows.offsets)
@@ -153,46 +165,58 @@ def _blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
 def _block_pairs(
     crowded: DataFrame, texts: DataFrame, stars: DataFrame, measure: Measure, block_items: int
 ) -> DataFrame:
-    """Pair each block of a bucket's stragglers with itself and all the bucket's later blocks."""
+    """Pair each block outside a bucket's bulk with itself and with all the bucket's others."""
     labelled = _with_labels(texts.join(crowded, "item", "left_semi"), stars)
     linkable = materialize(_linkable(materialize(labelled, "crowded"), measure), "linkable")
     members = crowded.select("key", "item", "weight").join(linkable, "item")
 
+    bulk = F.greatest("main.weight", "weak")
     buckets = (
         members.groupBy("key", "label")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.sum(F.when(F.col("is_weak"), F.col("weight"))).alias("weak"),
+        )
         .groupBy("key")
-        .agg(F.max(F.struct("weight", "label")).alias("main"), F.sum("weight").alias("weight"))
+        .agg(
+            F.max(F.struct("weight", "label")).alias("main"),
+            *(F.sum(name).alias(name) for name in ("weight", "weak")),
+        )
         .select(
             "key",
-            F.col("main.label").alias("main_label"),
-            F.ceil(F.col("main.weight") / block_items).alias("main_blocks"),
-            F.ceil((F.col("weight") - F.col("main.weight")) / block_items).alias("stray_blocks"),
+            F.when(F.col("main.weight") == bulk, F.col("main.label")).alias("bulk_label"),
+            F.ceil(bulk / block_items).alias("bulk_blocks"),
+            F.ceil((F.col("weight") - bulk) / block_items).alias("stray_blocks"),
         )
         .where("stray_blocks > 0")
     )
-    strays, mains = F.col("stray_blocks"), F.col("main_blocks")
-    is_main = F.col("label") == F.col("main_label")
-    own = F.when(is_main, strays + _drawn_below(mains)).otherwise(_drawn_below(strays))
-    partners = _below(F.when(is_main, strays).otherwise(strays + mains))
+    strays, bulks = F.col("stray_blocks"), F.col("bulk_blocks")
+    in_bulk = F.coalesce(F.col("label") == F.col("bulk_label"), "is_weak")
+    own = F.when(in_bulk, strays + _drawn_below(bulks)).otherwise(_drawn_below(strays))
+    partners = _below(F.when(in_bulk, strays).otherwise(strays + bulks))
     placed = join_salted(members, buckets, "key").withColumn("partner", F.explode(partners))
     block = F.xxhash64("key", F.least(own, "partner"), F.greatest(own, "partner"))
     return placed.select(block.alias("block"), "label", "text")
 
 
 def _linkable(texts: DataFrame, measure: Measure) -> DataFrame:
-    """Keep the items that share enough tokens with other classes to be similar to one of them."""
+    """Keep the items that share enough tokens with other classes to be similar to one of them.
+
+    An item `is_weak` if it shares so few that it can't be similar to another weak one.
+    """
     listed = texts.mapInArrow(
         partial(_list_tokens, measure), "item bigint, label bigint, size bigint, token bigint"
     )
     shared = listed.groupBy("token").agg((F.min("label") < F.max("label")).alias("is_shared"))
+    share = F.col("count") / F.col("size")
     enough = (
         join_salted(listed, shared.where("is_shared"), "token", "left_semi")
         .groupBy("item", "size")
         .count()
-        .where(F.col("count") / F.col("size") >= measure.threshold)
+        .where(share >= measure.threshold)
     )
-    return texts.join(enough, "item", "left_semi")
+    is_weak = share < measure.needed_share - _ROUNDING_ALLOWANCE
+    return texts.join(enough.select("item", is_weak.alias("is_weak")), "item")
 
 
 def _describe_classes(items: DataFrame, stars: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Repeated paragraphs and passages go, and their first copies stay. All texts are made up."""
 
+from unittest.mock import patch
+
 import pytest
 
 from tallyhouse.errors import UsageError
+from tallyhouse.llm import similar
 from tallyhouse.llm.paragraphs import ParagraphMinHash, remove_repeated_paragraphs, tune_bands
 from tests.llm import texts
 from tests.llm.texts import documents, edited, shingled, smallest_connected, words
@@ -38,6 +41,19 @@ def test_removed_lines_equal_brute_force_jaccard_components(spark, block_items):
     assert bag(cleaned, "doc_id", "text") == joined(lambda at: lines[at] * (first[at] == at))
 
 
+@pytest.mark.parametrize("has_blank", [False, True])
+def test_filled_in_forms_are_not_compared_with_each_other_but_match_a_blank_one(spark, has_blank):
+    form = words(89, "form")
+    rows = [form + words(15, n) for n in range(400)] + [form] * has_blank
+    whole_lines = ParagraphMinHash(recall=0.99999, passage_words=1000, block_items=8)
+    with patch.object(similar, "_link", wraps=similar._link) as link:
+        docs = documents(spark, enumerate(map(" ".join, rows)))
+        cleaned = remove_repeated_paragraphs(docs, whole_lines)
+    assert cleaned.where("text <> ''").count() == (1 if has_blank else 400)
+    in_blocks, in_block_pairs = (call.args[0].count() for call in link.call_args_list)
+    assert in_block_pairs < 3 * in_blocks if has_blank else in_block_pairs == 0
+
+
 def test_a_passage_of_51_words_is_found_inside_lines_however_it_is_wrapped(spark):
     rows = []
     for n in range(40):
