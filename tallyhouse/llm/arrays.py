@@ -29,6 +29,11 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
         return cls(values, offsets - offsets[0])
 
+    def to_bytes(self) -> pa.Array:
+        """Return each row's values as one binary value."""
+        buffers = map(pa.py_buffer, (self.offsets * self.values.itemsize, self.values))
+        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), [None, *buffers])
+
     @property
     def starts(self) -> np.ndarray:
         return self.offsets[:-1]

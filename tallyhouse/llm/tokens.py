@@ -2,13 +2,14 @@
 
 import json
 import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.errors import MissingInputError
 from tallyhouse.llm import arrays
+from tallyhouse.llm.arrays import Ragged
 from tallyhouse.llm.corpus import whole_text
 
 SEQUENCE_LENGTH = 2048
@@ -23,14 +25,14 @@ ID_TYPE = np.dtype("<u4")
 
 _DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _MOST_REMEMBERED = 600_000
+_SLICE_BYTES = 1 << 22
 
-# Unicode's white space. Byte-level BPE never merges it with what precedes, nor a letter with a stop.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_CHUNK = re.compile(f"[{_SPACE}]*+(?:[A-Za-zß-öø-ÿ]++(?=[ .,])|[^{_SPACE}]+)|[{_SPACE}]+")
+# Byte-level BPE never merges a space with a visible character before it, nor a sign with a letter.
+_SPACES, _SIGNS = " \n", ".,!?;:#$%&*"
 
 
 class Encoder:
-    """Gives the ids that a `tokenizers` definition gives, as bytes of `ID_TYPE`.
+    """Gives the ids that a `tokenizers` definition gives.
 
     Most words of a corpus recur. Where the tokenizer is plain byte-level BPE, which encodes them
     independently, their ids are remembered. Any other tokenizer is given whole texts.
@@ -43,22 +45,32 @@ class Encoder:
         self._by_chunks = _is_plain_byte_level(json.loads(definition))
         self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Encode texts without adding special tokens."""
-        if not self._by_chunks:
-            found = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-            return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in found]
-        if len(self._known) > _MOST_REMEMBERED:
+    def encode(self, texts: pa.Array) -> Ragged:
+        """Return a row of ids for each text, without added special tokens."""
+        data = Ragged.of_bytes(texts)
+        is_cut = np.zeros(len(data.values) + 1, bool)
+        is_cut[2:-1] = self._by_chunks and _is_safe_cut(data.values)
+        is_cut[data.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        chunks = pa.LargeStringArray.from_buffers(
+            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data.values)
+        ).dictionary_encode()
+        ids = Ragged.of_bytes(self._ids_of(chunks.dictionary).take(chunks.indices))
+        offsets = ids.offsets[np.searchsorted(cuts, data.offsets)]
+        return Ragged(ids.values.view(ID_TYPE), offsets // ID_TYPE.itemsize)
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        if len(self._known) > _MOST_REMEMBERED or not self._by_chunks:
             self._known.clear()
-        chunked = [_CHUNK.findall(text) for text in texts]
-        self._learn(list(set().union(*chunked).difference(self._known)))
-        return [b"".join(map(self._known.__getitem__, chunks)) for chunks in chunked]
+        chunks = distinct.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._known.get, chunks)), pa.large_binary())
+        new = chunks[np.asarray(known.is_null())].tolist()
 
-    def _learn(self, chunks: list[str]) -> None:
-        found = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, ID_TYPE).tobytes()
-        ends = (np.searchsorted(found.word_ids, range(len(chunks) + 1)) * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(chunks, (ids[a:b] for a, b in zip(ends, ends[1:]))))
+        found = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(found.word_ids, np.arange(len(new) + 1))
+        learned = Ragged(np.array(found.ids, ID_TYPE), offsets).to_bytes()
+        self._known.update(zip(new, learned.to_numpy(zero_copy_only=False)))
+        return pc.replace_with_mask(known, known.is_null(), learned)
 
 
 def tokenize_pieces(
@@ -93,17 +105,30 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(token["lstrip"] or token["rstrip"] for token in added)
-        and not any(re.search(f"[{_SPACE}.,]", token["content"]) for token in added)
+        and not any(set(token["content"]) & set(_SPACES + _SIGNS) for token in added)
     )
 
 
+def _is_safe_cut(data: np.ndarray) -> np.ndarray:
+    """Mark, from the third byte on, those before which a cut changes no byte-level token."""
+
+    def is_among(values: np.ndarray, listed: str) -> np.ndarray:
+        return np.isin(np.arange(256), list(listed.encode()))[values]
+
+    lead, before, after = data[:-2], data[1:-1], data[2:]
+    # No character of two bytes is white space, except among those that begin with 0xC2.
+    is_visible = ((before > 0x20) & (before < 0x7F)) | ((lead > 0xC2) & (lead < 0xE0))
+    ends_word = is_visible & is_among(after, _SPACES)
+    return ends_word | (is_among(before, ascii_letters) & is_among(after, _SIGNS))
+
+
 def _cut_pieces(
     definition: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end, width = Encoder(definition.value), ID_TYPE.type(end_id).tobytes(), ID_TYPE.itemsize
-    for part in arrays.slices(batches, "text"):
-        encoded = [ids + end for ids in encoder.encode(part["text"].to_pylist())]
-        lengths = np.array([len(ids) // width for ids in encoded])
+    encoder = Encoder(definition.value)
+    for part in arrays.slices(batches, "text", _SLICE_BYTES):
+        encoded = encoder.encode(part["text"])
+        ids, lengths = np.insert(encoded.values, encoded.offsets[1:], end_id), encoded.sizes + 1
         counts = -(-lengths // capacity)
         rows, numbers = np.repeat(np.arange(len(part)), counts), arrays.ranges(0, counts)
         ends = lengths[rows] - (counts[rows] - 1 - numbers) * capacity
@@ -114,6 +139,6 @@ def _cut_pieces(
                 "piece": numbers.astype(np.int32),
                 "start": starts,
                 "length": ends - starts,
-                "ids": [encoded[r][a * width : b * width] for r, a, b in zip(rows, starts, ends)],
+                "ids": Ragged(ids, arrays.offsets_of(ends - starts)).to_bytes().cast(pa.binary()),
             }
         )

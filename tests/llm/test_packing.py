@@ -9,6 +9,7 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,14 +45,16 @@ def fills(placed):
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join))
 def test_remembered_words_give_the_ids_of_the_whole_text(text):
-    assert ENCODER.encode([text, ""]) == [plain_ids(text), b""]
+    encoded = ENCODER.encode(pa.array([text, "", text])).to_bytes()
+    assert encoded.to_pylist() == [plain_ids(text), b"", plain_ids(text)]
 
 
 def test_another_kind_of_tokenizer_is_given_whole_texts():
     definition = json.loads(DEFINITION)
     definition["pre_tokenizer"]["add_prefix_space"] = True
     other = json.dumps(definition)
-    assert Encoder(other).encode(["a\nb."]) == [plain_ids("a\nb.", Tokenizer.from_str(other))]
+    encoded = Encoder(other).encode(pa.array(["one\ntwo."])).to_bytes()
+    assert encoded.to_pylist() == [plain_ids("one\ntwo.", Tokenizer.from_str(other))]
 
 
 def test_an_item_goes_to_the_fullest_bin_that_has_room():
@@ -69,7 +72,8 @@ def test_the_tree_merges_what_many_partitions_leave_underfull(spark):
 
 
 def test_the_query_places_every_token_of_the_sample(spark, sample_dir):
-    ids = {r["doc_id"]: plain_ids(r["text"]) + bytes(4) for r in read_records(sample_dir, "documents")}
+    docs = read_records(sample_dir, "documents")
+    ids = {row["doc_id"]: plain_ids(row["text"]) + bytes(4) for row in docs}
     placed, done = records(packed_pieces(spark, sample_dir).orderBy("piece")), defaultdict(int)
     for row in placed:
         assert row["start"] == done[row["doc_id"]] and (row["length"] == 2048 or not row["piece"])
@@ -92,7 +96,8 @@ def test_odd_documents_come_back_out_of_their_sequences(spark):
     placed, found = records(packed.orderBy("piece")), defaultdict(bytes)
     texts.assert_extras_survive(placed)
     for row in placed:
-        found[row["doc_id"]] += sequences[row["sequence_id"]][4 * row["offset"] :][: 4 * row["length"]]
+        from_offset = sequences[row["sequence_id"]][4 * row["offset"] :]
+        found[row["doc_id"]] += from_offset[: 4 * row["length"]]
     assert found == {n: (plain_ids(text) + bytes(4)) * rows.count((n, text)) for n, text in rows}
     lengths = [(row["doc_id"], row["length"]) for row in placed if row["doc_id"] in (5, 6)]
     assert sorted(lengths) == [(5, 64), (6, 1), (6, 64)]
