@@ -1,7 +1,8 @@
 """A warehouse that knows how its tables came about, so that an erasure can follow the data.
 
-Copies of source tables are bucketed by customer. The derived tables are declared here, each with
-what it reads, and a build records a catalog entry and lineage for every table.
+Copies of source tables are bucketed by customer, and so are the tables that have a row per order.
+The derived tables are declared here, each with what it reads, and a build records a catalog entry
+and lineage for every table.
 """
 
 import math
@@ -40,42 +41,57 @@ _ROWS_PER_BUCKET = 20_000_000
 
 @dataclass(frozen=True)
 class Derivation:
-    """One way to compute a table from those that it `reads`."""
+    """One way to compute a table from those that it `reads`. `select` gets the first one's rows.
+
+    A table that follows its first input `row_for_row` can be rebuilt one bucket at a time.
+    """
 
     reads: Sequence[str]
-    select: Callable[[Snapshot, date], DataFrame]
+    select: Callable[[DataFrame, Snapshot, date], DataFrame]
+    row_for_row: bool = False
+
+
+def _enriched(orders: DataFrame, state: Snapshot, as_of: date) -> DataFrame:
+    return enrich_orders(Shop.read(state).with_orders(orders), further=_bucket_column(orders))
+
+
+def _facts(enriched: DataFrame, state: Snapshot, as_of: date) -> DataFrame:
+    return keyed_orders(state, enriched, *_bucket_column(enriched))
+
+
+def _bucket_column(rows: DataFrame) -> list[str]:
+    return [_BUCKET] if _BUCKET in rows.columns else []
 
 
 def _revenue(table: str, keys: Sequence[str]) -> Derivation:
-    def select(state: Snapshot, as_of: date) -> DataFrame:
-        orders = state.read(table).withColumn("order_day", utc_day("order_date"))
-        return revenue_table(tally(orders, *keys), keys, as_of)
+    def select(orders: DataFrame, state: Snapshot, as_of: date) -> DataFrame:
+        dated = orders.withColumn("order_day", utc_day("order_date"))
+        return revenue_table(tally(dated, *keys), keys, as_of)
 
     return Derivation([table], select)
 
 
-def _revenue_of_raw_orders(state: Snapshot, as_of: date) -> DataFrame:
-    tallies = tally(without_cancelled(state.read("raw_orders")), "customer_id")
+def _revenue_of_raw_orders(orders: DataFrame, state: Snapshot, as_of: date) -> DataFrame:
+    tallies = tally(without_cancelled(orders), "customer_id")
     named = with_customer(tallies, state.read("shop_customers"))
     return revenue_table(named, CUSTOMER.attributes, as_of)
 
 
 def _members(dimension: Dimension) -> Derivation:
-    def select(state: Snapshot, as_of: date) -> DataFrame:
-        orders = state.read(ENRICHED).fillna(UNKNOWN, dimension.attributes)
-        return dimension.members_of(state, orders)
+    def select(enriched: DataFrame, state: Snapshot, as_of: date) -> DataFrame:
+        return dimension.members_of(state, enriched.fillna(UNKNOWN, dimension.attributes))
 
     return Derivation([ENRICHED], select)
 
 
 # Of a table's derivations, the first whose inputs the store holds is used.
 DERIVATIONS = {
-    ENRICHED: [Derivation(SHOP_TABLES, lambda state, _: enrich_orders(Shop.read(state)))],
+    ENRICHED: [Derivation(SHOP_TABLES, _enriched, row_for_row=True)],
     CUSTOMER.table: [_members(CUSTOMER)],
     PRODUCT.table: [_members(PRODUCT)],
     FACT_ORDERS: [
-        Derivation([ENRICHED, *tables], lambda state, _: keyed_orders(state, state.read(ENRICHED)))
-        for tables in ([CUSTOMER.table, PRODUCT.table], [CUSTOMER.table])
+        Derivation([ENRICHED, CUSTOMER.table, PRODUCT.table], _facts, row_for_row=True),
+        Derivation([ENRICHED, CUSTOMER.table], _facts, row_for_row=True),
     ],
     "revenue_by_customer": [
         _revenue(ENRICHED, REVENUE_KEYS["revenue_by_customer"]),
@@ -91,13 +107,34 @@ def derivation_of(name: str, present: Collection[str]) -> Derivation | None:
     return next((way for way in DERIVATIONS.get(name, []) if set(way.reads) <= set(present)), None)
 
 
-def derive(changes: Transaction, names: Collection[str], as_of: date, inputs: Snapshot) -> None:
-    """Replace derived tables, each after those it reads. `inputs` is a view of the changes."""
+def derive(
+    changes: Transaction,
+    names: Collection[str],
+    as_of: date,
+    inputs: Snapshot,
+    customer_id: int | None = None,
+) -> None:
+    """Replace derived tables, each after those it reads. `inputs` is a view of the changes.
+
+    If only one customer's orders have changed, just that bucket of a bucketed table is replaced.
+    """
     ways = {name: derivation_of(name, [*changes.tables, *names]) for name in names}
+
+    def write(name: str) -> None:
+        way, buckets = ways[name], None
+        is_bucketed = way.row_for_row and changes.entry(way.reads[0]).partition_by == _BUCKET
+        if is_bucketed and customer_id is not None and changes.entry(name).partition_by == _BUCKET:
+            buckets = buckets_of(changes, "raw_orders", customer_id)
+        rows = way.select(inputs.read(way.reads[0], buckets), inputs, as_of)
+        if buckets:
+            changes.replace_partitions(name, rows, _BUCKET, buckets)
+        else:
+            changes.replace(name, rows, _BUCKET if is_bucketed else None)
+
     order = TopologicalSorter({name: set(way.reads) & set(names) for name, way in ways.items()})
     order.prepare()
     while ready := order.get_ready():
-        changes.replace_tables({name: ways[name].select(inputs, as_of) for name in ready})
+        in_parallel(changes.spark, write, ready)
         order.done(*ready)
 
 

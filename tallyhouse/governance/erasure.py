@@ -1,7 +1,6 @@
 """Erasure of one customer from a table store, derived tables and older versions included."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from tallyhouse.errors import JobError, MissingInputError
 from tallyhouse.functions.text import UNKNOWN
 from tallyhouse.governance import derivations
 from tallyhouse.operators.graph import nearest_origins
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import join_salted, stack
 from tallyhouse.operators.summary import amount_column, table_totals
 from tallyhouse.session import in_parallel, small_frame
 from tallyhouse.sources.changes import delete_where, folders_where
@@ -21,6 +20,7 @@ from tallyhouse.warehouse.star import FACT_ORDERS, unresolved_keys
 
 REPORT = "_erasure_report"
 
+_ERASED = "_erased_customers"
 _LAST_ERASURE = "last_erasure"
 _REPORT_SCHEMA = (
     "table_name string, hops int, rows_before bigint, rows_after bigint, "
@@ -28,17 +28,17 @@ _REPORT_SCHEMA = (
 )
 
 
-@dataclass
-class _WithoutCustomer(Snapshot):
-    """The tables of a store, read as if a customer had never been in them."""
+class _WithoutErased(Snapshot):
+    """The tables of a store, read as if no erased customer had ever been in them.
 
-    customer_id: int = 0
+    A table that is no target keeps their rows, and must not hand them on at a later rebuild.
+    """
 
     def read(self, name: str, partitions: Collection[Partition] | None = None) -> DataFrame:
         rows = super().read(name, partitions)
         if not _has_column(self, name, "customer_id"):
             return rows
-        return rows.where(~F.col("customer_id").eqNullSafe(self.customer_id))
+        return join_salted(rows, super().read(_ERASED).toDF("customer_id"), "customer_id", "anti")
 
 
 def exposed_tables(state: Snapshot) -> dict[str, int]:
@@ -80,8 +80,9 @@ def erase_customer(
                 delete_where(changes, name, is_subject, buckets)
 
             in_parallel(store.spark, delete, holders)
-            remaining = _WithoutCustomer(**vars(changes), customer_id=customer_id)
-            derivations.derive(changes, derived, as_of, remaining)
+            changes.append(_ERASED, small_frame(store.spark, [(customer_id,)], "erased_id bigint"))
+            remaining = _WithoutErased(**vars(changes))
+            derivations.derive(changes, derived, as_of, remaining, customer_id)
             # An unfinished job would bring the customer back, so it has to start again.
             changes.draft = {}
             changes.progress[_LAST_ERASURE] = _receipt(changes, customer_id, targets)
@@ -130,7 +131,7 @@ def _tables_with_traces(
     state: Snapshot, customer_id: int, holders: list[str], derived: list[str], totals: dict
 ) -> list[str]:
     """Look for the id, for names of nobody who remains, and for revenue of no remaining order."""
-    remaining = _WithoutCustomer(**vars(state), customer_id=customer_id)
+    remaining = _WithoutErased(**vars(state))
     traces = {name: state.read(name).where(F.col("customer_id") == customer_id) for name in holders}
     for name in derived:
         if _has_column(state, name, "customer_name"):

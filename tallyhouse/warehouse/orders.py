@@ -1,5 +1,7 @@
 """Orders joined with their customer and product. Nearly every other table derives from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,10 +55,13 @@ def with_attributes(orders: DataFrame, shop: Shop, how: str = "left") -> DataFra
     return join_salted(named, product_attributes(shop.products), "product_id", how, like=orders)
 
 
-def enrich_orders(shop: Shop, keep_null_status: bool = False) -> DataFrame:
+def enrich_orders(
+    shop: Shop, keep_null_status: bool = False, further: Sequence[str] = ()
+) -> DataFrame:
     """Return `orders_enriched`: the orders not cancelled, with names in place of ids.
 
-    No order is lost to an unknown customer or product; its attributes are null instead.
+    No order is lost to an unknown customer or product; its attributes are null instead. `further`
+    columns of the orders are kept as well.
     """
     return with_attributes(without_cancelled(shop.orders, keep_null_status), shop).select(
         "order_id",
@@ -66,6 +71,7 @@ def enrich_orders(shop: Shop, keep_null_status: bool = False) -> DataFrame:
         "product_name",
         "category",
         *ORDER_DETAILS,
+        *further,
     )
 
 

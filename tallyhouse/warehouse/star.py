@@ -43,14 +43,15 @@ def write_order_star(
     return {CUSTOMER.table: customers, PRODUCT.table: products, FACT_ORDERS: stored}
 
 
-def keyed_orders(state: Snapshot, enriched: DataFrame) -> DataFrame:
+def keyed_orders(state: Snapshot, enriched: DataFrame, *further: str) -> DataFrame:
     """Return one fact per enriched order, with its keys in the dimensions that are stored."""
     dimensions = [dimension for dimension in (CUSTOMER, PRODUCT) if dimension.table in state]
     facts = orders = enriched.fillna(UNKNOWN, CUSTOMER.attributes + PRODUCT.attributes)
     for dimension in dimensions:
         members = state.read(dimension.table)
         facts = join_salted(facts, members, dimension.attributes, "left", like=orders)
-    return facts.select("order_id", *(dimension.key for dimension in dimensions), *ORDER_DETAILS)
+    keys = (dimension.key for dimension in dimensions)
+    return facts.select("order_id", *keys, *ORDER_DETAILS, *further)
 
 
 def unresolved_keys(state: Snapshot) -> list[str]:

@@ -191,9 +191,10 @@ def test_lineage_decides_the_targets_and_only_one_bucket_is_rewritten(spark, nam
     entry = dict(name="shop_customers", column_list=[dict(name="name", is_pii=True)])
     datasets = frame(spark, "catalog_datasets", entry)
     derivations.build(store, namesakes, SHOP_TABLES, derivations.CUSTOMER_MARTS, RUN_DATE, datasets)
-    buckets = set(store.latest().folders("shop_customers"))
+    before = store.latest()
+    targets = erasure.exposed_tables(before)
 
-    report = erasure.erase_customer(store, 5, RUN_DATE, erasure.exposed_tables(store.latest()))
+    report = erasure.erase_customer(store, 5, RUN_DATE, targets)
     assert bag(report, "table_name", "hops", "rows_before", "rows_after", "amount_after") == [
         ("agg_daily_orders", 3, 1, 1, 1000),
         ("dim_customer", 2, 4, 3, None),
@@ -204,7 +205,12 @@ def test_lineage_decides_the_targets_and_only_one_bucket_is_rewritten(spark, nam
         ("shop_customers", 0, 5, 4, None),
         ("shop_products", None, 0, 0, None),
     ]
-    assert len(buckets) > len(buckets - set(store.latest().folders("shop_customers"))) == 1
+    for name in ("shop_customers", "orders_enriched", "fact_orders"):
+        buckets = set(before.folders(name))
+        assert len(buckets) > len(buckets - set(store.latest().folders(name))) == 1
+
+    erasure.erase_customer(store, 4, RUN_DATE, targets)
+    assert bag(store.read("fact_orders"), "order_id") == [100, 200, 300]
 
 
 def test_a_later_run_fails_until_the_folders_that_it_names_are_gone(namesakes, store):
