@@ -3,12 +3,15 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import DAY, within_days
+from tallyhouse.functions.clock import DAY, HOUR, instant, midnight, within_days
+from tallyhouse.operators.ordering import sort_rows
 from tallyhouse.sensors import series
 from tallyhouse.sensors.replay import to_messages, write_outbox
 from tallyhouse.sources.feeds import kafka_records, send_to_kafka
 from tallyhouse.sources.locations import kafka_address, open_source
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 
 
@@ -40,7 +43,14 @@ def fill_outbox(spark: SparkSession, source: str, store: str) -> None:
 
 
 def replay(spark: SparkSession, source: str, topic: str, day: date) -> None:
-    """Send one day's readings to `kafka://<servers>/<topic>`, each sensor's in time order."""
+    """Send one day's readings to `kafka://<servers>/<topic>`, each sensor's in time order.
+
+    A sensor's messages must share a task, so the day is sent one hour after the other.
+    """
     readings = open_source(spark, source).read("sensor_readings")
     messages = to_messages(readings.where(within_days("event_time", day, day + DAY)))
-    send_to_kafka(kafka_records(messages, "event_time", "reading_id"), *kafka_address(topic))
+    messages = materialize(sort_rows(messages, "event_time"), "replay")
+    for start in (midnight(day) + hour * HOUR for hour in range(24)):
+        time = F.col("event_time")
+        due = messages.where((time >= instant(start)) & (time < instant(start + HOUR)))
+        send_to_kafka(kafka_records(due, "event_time", "reading_id"), *kafka_address(topic))

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tallyhouse.sensors import queries, replay, series
+from tallyhouse.sensors import commands, queries, replay, series
 from tallyhouse.sensors.delivery import audit_delivery
 from tallyhouse.sources.feeds import kafka_records
 from tallyhouse.sources.tables import read_table
@@ -20,6 +20,7 @@ from tests.rows import (
     records,
     rows_in_files,
     stopped_at_commit,
+    write_tables,
 )
 
 
@@ -59,6 +60,15 @@ def test_one_task_sends_all_messages_of_a_sensor_in_time_order(spark):
     assert sent.selectExpr("spark_partition_id()").distinct().count() == 1
 
 
+def test_a_replay_sends_the_hours_of_its_day_in_order(spark, tmp_path, monkeypatch):
+    times = ["2025-06-02T23:59", "2025-06-03T00:00", "2025-06-02T01:00", "2025-06-02T00:00"]
+    readings = [dict(sensor_id="s", event_time=at(time)) for time in times]
+    source, sent = write_tables(tmp_path, {"sensor_readings": readings}), []
+    monkeypatch.setattr(commands, "send_to_kafka", lambda rows, *_: sent.extend(records(rows)))
+    commands.replay(spark, source, "kafka://unused:9092/topic", date(2025, 6, 2))
+    assert [json.loads(row["value"])["timestamp"][:16] for row in sent] == sorted(times)[:3]
+
+
 def test_a_purge_rewrites_only_the_day_of_its_cutoff_and_can_be_repeated(spark, store):
     times = ["2025-06-01", "2025-06-02T11:59:59.999999", "2025-06-02T12:00", "2025-06-03"]
     rows = (dict(reading_id=number, event_time=at(time)) for number, time in enumerate(times))
