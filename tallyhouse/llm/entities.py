@@ -12,15 +12,17 @@ from tallyhouse.llm.vocabulary import GIVEN_NAMES, TITLES
 
 _BEGIN, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"[0-9A-Fa-f]{1,4}+"
 _SECRET = r"[\w+/-]"
 
 # The formats, in the order in which they are tried.
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": (
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+[1-9](?:[ .-]?\(?\d\)?){7,12}(?<=\d)(?!\.\d)"
     ),
     "card": r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{15,16}",
@@ -31,10 +33,11 @@ PATTERNS = {
     ),
 }
 
-_NAME = r"\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
+_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
+_NEXT_NAME = rf" (?:\p{{Lu}}\. )?{_NAME}"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_INTRODUCTION = rf"(?:{'|'.join(TITLES)})\.? |(?=(?:{_GIVEN}) {_NAME}{_END})"
-_PERSON = rf"(?=\p{{Lu}})(?:{_INTRODUCTION})({_NAME}(?: {_NAME})?)"
+_INTRODUCTION = rf"(?:{'|'.join(TITLES)})\.? |(?=(?:{_GIVEN}){_NEXT_NAME}{_END})"
+_PERSON = rf"(?=\p{{Lu}})(?:{_INTRODUCTION})({_NAME}(?:{_NEXT_NAME}){{0,2}})"
 _FORMATS = "|".join(PATTERNS.values())
 
 # Kinds whose mentions may differ in their separators.
@@ -49,8 +52,9 @@ def may_hold_entities(text: Column) -> Column:
 def mention_pattern(text: Column) -> Column:
     """Return the pattern of all formats, and of the names of the persons in this text."""
     persons = F.regexp_extract_all(text, F.lit(f"{_BEGIN}{_PERSON}{_END}"), 1)
-    names = F.array_distinct(F.flatten(F.transform(persons, lambda person: F.split(person, " "))))
-    alternatives = F.concat_ws("|", F.lit(_FORMATS), F.sort_array(names, asc=False))
+    names = F.array_distinct(F.regexp_extract_all(F.array_join(persons, " "), F.lit(_NAME), 0))
+    spellings = F.transform(names, lambda name: F.concat_ws("|", name, F.upper(name)))
+    alternatives = F.concat_ws("|", F.lit(_FORMATS), F.sort_array(spellings, asc=False))
     return F.concat(F.lit(f"{_BEGIN}(?:"), alternatives, F.lit(f"){_END}"))
 
 
@@ -63,7 +67,7 @@ def entity_of(mention: Column) -> Column:
     def is_like(pattern: str) -> Column:
         return mention.rlike(f"^(?:{pattern})$")
 
-    shapes = {**PATTERNS, "name": _NAME}
+    shapes = {**PATTERNS, "name": r"\p{Lu}[\p{L}'’-]+"}
     kind_found = F.coalesce(*(F.when(is_like(p), k) for k, p in shapes.items()), F.lit("secret"))
 
     def entity(kind: Column) -> Column:

@@ -159,7 +159,7 @@ def _draw(entity: Column, secret: str, attempt: int) -> Column:
             .when(kind == "ip", _address(value, seed, attempt < _ATTEMPTS_PER_LENGTH))
             .when(kind == "card", _card(value, seed))
             .when(kind == "iban", _account(value, seed))
-            .when(value.rlike("^[a-f0-9]+$"), _scramble(value, seed, _HEX_STAND_INS))
+            .when(value.rlike("^[a-f0-9:]+$"), _scramble(value, seed, _HEX_STAND_INS))
             .otherwise(F.concat(issuer, _scramble(token, seed)))
         )
 
