@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays
 from tallyhouse.llm.arrays import Ragged
 from tallyhouse.llm.corpus import DOC_FIELD, keyed_texts, whole_text, with_findings
-from tallyhouse.llm.vocabulary import ALL_STOP_WORDS, UNITS
+from tallyhouse.llm.vocabulary import ALL_STOP_WORDS, NUMBER_WORDS, PRONOUNS, UNITS
 from tallyhouse.llm.words import Words, hash_words
 from tallyhouse.operators.joins import join_salted
 from tallyhouse.sources.scratch import materialize
 
 _WINDOW = "window bigint, place int, n_words int, slots array<bigint>"
-_NUMBER, _NAME, _UNIT = arrays.multipliers(3)
+_NUMBER, _NAME, _UNIT, _PRONOUN = arrays.multipliers(4)
 
 # The sieve is broadcast, so it stops growing at 32 MB. A fuller one only lets more through.
 _SIEVE_BITS_PER_WINDOW = 4096
@@ -151,7 +151,8 @@ def _template_windows(
     for part in arrays.slices(batches, "text"):
         words = Words.of(part["text"], _is_in_word)
         literal, template = words.hashes.values, _template(words)
-        slots = np.where(template == literal, 0, literal).view(np.int64)
+        # Pronouns are no slots, as "her" may rightly become both "him" and "his".
+        slots = np.where((template == literal) | (template == _PRONOUN), 0, literal).view(np.int64)
 
         # A window of mostly placeholders fits any table or title, so it must match verbatim.
         starts, slots_before = words.hashes.window_starts(width), arrays.offsets_of(slots != 0)
@@ -176,7 +177,7 @@ def _template_windows(
 
 
 def _template(words: Words) -> np.ndarray:
-    """Return the hashes of the words, with placeholders for numbers, names and units."""
+    """Return the hashes of the words, with placeholders for numbers, names, units and pronouns."""
     literal, spelled = words.hashes.values, Ragged.of_bytes(words.spelled)
 
     def is_among(listed: Iterable[str]) -> np.ndarray:
@@ -186,7 +187,8 @@ def _template(words: Words) -> np.ndarray:
     is_capitalized = np.asarray(pc.utf8_is_title(words.spelled)) & (spelled.sizes > 1)
     template[is_capitalized & ~is_among(ALL_STOP_WORDS)] = _NAME
     template[is_among(UNITS)] = _UNIT
-    template[_is_digit(spelled.values[spelled.starts])] = _NUMBER
+    template[is_among(PRONOUNS)] = _PRONOUN
+    template[_is_digit(spelled.values[spelled.starts]) | is_among(NUMBER_WORDS)] = _NUMBER
     return template
 
 

@@ -9,6 +9,13 @@ STOP_WORDS = {
 }
 ALL_STOP_WORDS = tuple(sorted({word for words in STOP_WORDS.values() for word in words}))
 
+# English numbers as words, and the pronouns that change along with a person's name.
+NUMBER_WORDS = """
+    zero one two three four five six seven eight nine ten eleven twelve fifteen twenty thirty forty
+    fifty sixty seventy eighty ninety hundred thousand million
+""".split()
+PRONOUNS = "he she him her his hers himself herself".split()
+
 # Units of length, mass, volume, time, speed, temperature and money.
 UNITS = """
     mm cm km meter meters metre metres kilometer kilometers inch inches foot feet yard yards

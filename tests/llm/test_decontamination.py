@@ -46,6 +46,13 @@ def test_verbatim_and_consistently_reparameterised_copies_leak_and_others_do_not
     ]
 
 
+def test_numbers_as_words_and_pronouns_that_follow_the_name(spark):
+    item = "Mia gave her brother three pears and he gave her 2 plums. How many has she got now?"
+    copy = "Leo gave his brother 14 pears and he gave him nine plums. How many has he got now?"
+    leaks = find_leaks(documents(spark, [(1, copy)]), benchmark(spark, (1, item)))
+    assert listed(leaks, "n_words", "is_verbatim") == [(18, False)]
+
+
 def test_the_query_finds_exactly_the_items_that_the_sample_contains(spark, sample_dir):
     def plain(row):
         return " ".join(re.findall(r"\w+", row["text"].lower()))
