@@ -16,7 +16,8 @@ from tallyhouse.errors import JobError
 from tallyhouse.operators.joins import join_salted
 from tallyhouse.session import run_together
 
-GROUPS = 256
+# So many first unknowns have a group each. The others take turns in as many further groups.
+_SINGLES = 128
 MOST_PASSES = 500
 _TOLERANCE = 1e-12
 
@@ -93,17 +94,18 @@ def _pooled_products(rows: DataFrame) -> np.ndarray:
     found = (
         rows.withColumn("one", F.explode("terms"))
         .withColumn("other", F.explode("terms"))
-        .groupBy(one.unknown % GROUPS, other.unknown % GROUPS)
+        .groupBy(*(F.least(t.unknown, _SINGLES + t.unknown % _SINGLES) for t in (one, other)))
         .agg(F.sum(F.col("weight") * one.factor * other.factor))
         .toArrow()
     )
-    products = np.zeros((GROUPS, GROUPS))
+    products = np.zeros((2 * _SINGLES, 2 * _SINGLES))
     products[found[0].to_numpy(), found[1].to_numpy()] = found[2].to_numpy()
     return products
 
 
 def _pooled_solver(pooled: np.ndarray, penalties: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    groups = np.arange(len(penalties)) % GROUPS
+    unknowns = np.arange(len(penalties))
+    groups = np.minimum(unknowns, _SINGLES + unknowns % _SINGLES)
     used = pooled[: len(groups), : len(groups)]
     matrices = [used + np.diag(np.bincount(groups, column)) for column in penalties.T]
 
