@@ -13,7 +13,13 @@ from tallyhouse.session import is_local, settings
 from tallyhouse.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_WHILE_WRITING = {
+    # The shuffles behind a stored frame are never read again, so their disk is freed at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Executors hold several copies of each Arrow batch, and all of them outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 * 2**20),
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,8 +47,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Write a frame to scratch and read it back.
 
     This cuts its lineage in a way that survives lost executors, fixes any values that depend on
-    partitioning, and tells the optimizer its true size. The shuffles that led to it are never
-    read again, so Spark is told to free their disk space at once.
+    partitioning, and tells the optimizer its true size.
     """
     return _write_and_read(frame, scratch_folder(frame.sparkSession, label))
 
@@ -59,6 +64,6 @@ def temporarily_stored(frame: DataFrame, label: str) -> Iterator[DataFrame]:
 
 def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
     spark = frame.sparkSession
-    with settings(spark, _RELEASE_SHUFFLES):
+    with settings(spark, _WHILE_WRITING):
         frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
