@@ -3,7 +3,7 @@
 from collections.abc import Collection, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import JobError, MissingInputError
@@ -92,7 +92,10 @@ def erase_customer(
     if unclean := _tables_with_traces(state, customer_id, holders, derived, after):
         raise JobError(f"customer {customer_id} is still in {', '.join(unclean)}")
 
-    rows = [(n, targets.get(n), *sum(zip(before[n], after[n], strict=True), ())) for n in before]
+    rows = [
+        (name, targets.get(name), was.row_count, now.row_count, was.revenue, now.revenue)
+        for name, was, now in ((name, before[name], after[name]) for name in before)
+    ]
     report = store.replace(REPORT, small_frame(store.spark, rows, _REPORT_SCHEMA).coalesce(1))
     for name in holders:
         left[name] = folders_where(state, name, left[name], lambda old: old.where(is_subject))
@@ -122,9 +125,9 @@ def _receipt(state: Snapshot, customer_id: int, targets: Collection[str]) -> lis
     return [customer_id, {name: state.entry(name).written_at for name in targets}]
 
 
-def _totals(state: Snapshot) -> dict[str, list]:
+def _totals(state: Snapshot) -> dict[str, Row]:
     tables = {name: state.read(name) for name in state.table_names()}
-    return {name: totals for name, *totals in table_totals(tables, if_none=None).collect()}
+    return {row.table_name: row for row in table_totals(tables, if_none=None).collect()}
 
 
 def _tables_with_traces(
@@ -145,7 +148,7 @@ def _tables_with_traces(
 
     if derived:
         (due,) = without_cancelled(remaining.read("raw_orders")).agg(F.sum("total_amount")).first()
-        unclean |= {n for n in derived if amount_column(state.read(n)) and totals[n][1] != due}
+        unclean |= {n for n in derived if amount_column(state.read(n)) and totals[n].revenue != due}
     if FACT_ORDERS in derived and unresolved_keys(state):
         unclean.add(FACT_ORDERS)
     return sorted(unclean)

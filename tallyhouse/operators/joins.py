@@ -44,16 +44,23 @@ def join_salted(
     from its values and its partition, so a task that is run again deals its rows alike.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*([spot_by] if spot_by else keys))
-    hot = {} if _will_be_broadcast(right) else hot_keys(left if like is None else like, key_hash)
+    spotted = [spot_by] if spot_by else keys
+    left_hash = F.xxhash64(*spotted)
+    hot = {} if _will_be_broadcast(right) else hot_keys(left if like is None else like, left_hash)
     if not hot:
         return left.join(right, keys, how)
 
-    salts_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    salts = F.when(key_hash.isin(list(hot)), salts_of[key_hash])
-    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *_hashable_columns(left)), salts)
+    def salts(key_hash: Column) -> Column:
+        salts_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        return F.when(key_hash.isin(list(hot)), salts_of[key_hash])
+
+    row_hash = F.xxhash64(F.spark_partition_id(), *_hashable_columns(left))
+    own_salt = F.pmod(row_hash, salts(left_hash))
     dealt = left.withColumn("_salt", F.coalesce(own_salt.cast("int"), F.lit(0)))
-    every_salt = F.sequence(F.lit(0), F.coalesce(salts - 1, F.lit(0)))
+    # Equal values of different types have different hashes.
+    kinds = (kind for _, kind in left.select(*spotted).dtypes)
+    right_hash = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in zip(spotted, kinds)))
+    every_salt = F.sequence(F.lit(0), F.coalesce(salts(right_hash) - 1, F.lit(0)))
     copied = right.withColumn("_salt", F.explode(every_salt))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -140,9 +140,9 @@ def test_joins_split_their_hot_key_unaided(spark, skewed_shop, store, module, jo
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_changes_no_row_even_if_null_is_the_hot_key(spark, skewed_shop, how):
+def test_salting_changes_no_row_with_hot_nulls_and_unlike_types(spark, skewed_shop, how):
     left = spark.range(ROWS).selectExpr("CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END key", "id")
-    right = spark.range(0, 4000).selectExpr("nullif(id DIV 2, 0) AS key", "-id AS value")
+    right = spark.range(0, 4000).selectExpr("int(nullif(id DIV 2, 0)) AS key", "-id AS value")
     assert len(hot_keys(left, F.xxhash64("key"))) == 2
     assert bag(join_salted(left, right, "key", how)) == bag(left.join(right, "key", how))
 
