@@ -3,6 +3,8 @@
 Ids may be null or repeat, so a document is known by its id together with a hash of its text. Rows
 that agree in both are one document and get the same result. Documents are ordered by id, null
 last, and those that share an id by the hash. A null text counts as an empty one throughout.
+
+Operators that compare documents read their input more than once, so it should be a stored table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -7,12 +7,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.alignment import banded_distance, within_edits
 from tallyhouse.llm.components import connected_components
+from tallyhouse.llm.corpus import doc_key, with_findings
 from tallyhouse.llm.near_duplicates import OrderMinHash, drop_near_duplicates, mark_near_duplicates
 from tallyhouse.llm.words import Words
-from tallyhouse.session import small_frame
+from tallyhouse.session import settings, small_frame
 from tests.llm import texts
 from tests.llm.texts import documents, edit_distance, edited, shingled, smallest_connected, words
 from tests.rows import bag, listed, records
@@ -78,8 +80,19 @@ def test_classes_equal_brute_force_whatever_the_block_size(spark, corpus, block_
 def test_a_third_of_the_rows_may_be_copies_of_one_text(spark):
     base = words(120, "hot")
     rows = [row for n in range(500) for row in (base, edited(base, 1, n), words(60, n))]
-    kept = drop_near_duplicates(documents(spark, enumerate(map(" ".join, rows))))
-    assert bag(kept, "doc_id") == [0, *range(2, 1500, 3)]
+    docs = documents(spark, enumerate(map(" ".join, rows)))
+    with settings(spark, texts.NO_BROADCASTS):
+        assert bag(drop_near_duplicates(docs), "doc_id") == [0, *range(2, 1500, 3)]
+
+
+def test_findings_reach_a_document_that_fills_a_third_of_the_rows_in_many_tasks(spark):
+    docs = spark.range(6000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "'a' AS text", "id")
+    findings = docs.select(doc_key(), F.lit(True).alias("is_found")).distinct()
+    with settings(spark, texts.NO_BROADCASTS):
+        joined = with_findings(docs, findings).withColumn("task", F.spark_partition_id())
+        loads = Counter(listed(joined, "task", "is_found"))
+    assert all(is_found for _, is_found in loads)
+    assert loads.total() == 6000 and max(loads.values()) < 6000 / 4
 
 
 def test_odd_rows_and_extra_columns(spark):

@@ -15,6 +15,13 @@ from tests.rows import records
 # Names that the operators use on the way, for extra columns that must come through unharmed.
 CLASHING = "row doc key start end item label content bytes pattern mentions bin _salt".split()
 
+# Makes Spark join a few rows as it would join large tables.
+NO_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "12",
+}
+
 
 def words(count: int, seed: Hashable) -> list[str]:
     """Return random words, the same for the same seed."""
