@@ -14,6 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.errors import MissingInputError
 from tallyhouse.llm import arrays
@@ -26,6 +27,7 @@ ID_TYPE = np.dtype("<u4")
 _DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _MOST_REMEMBERED = 600_000
 _SLICE_BYTES = 1 << 22
+_CHUNKS_PER_RUN = 512
 
 # Byte-level BPE never merges a space with a visible character before it, nor a sign with a letter.
 _SPACES, _SIGNS = " \n", ".,!?;:#$%&*"
@@ -42,35 +44,46 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_chunks = _is_plain_byte_level(json.loads(definition))
+        self._token_bytes = _token_bytes(json.loads(definition))
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Return a row of ids for each text, without added special tokens."""
+        if self._token_bytes is None:
+            rows = [self._encode_apart([text]) for text in texts.to_pylist()]
+            return Ragged(np.concatenate(rows), arrays.offsets_of([len(row) for row in rows]))
         data = Ragged.of_bytes(texts)
-        is_cut = np.zeros(len(data.values) + 1, bool)
-        is_cut[2:-1] = self._by_chunks and _is_safe_cut(data.values)
+        is_cut = _is_safe_cut(data.values)
         is_cut[data.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = pa.LargeStringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data.values)
-        ).dictionary_encode()
+        chunks = _between(data, cuts).dictionary_encode()
         ids = Ragged.of_bytes(self._ids_of(chunks.dictionary).take(chunks.indices))
         offsets = ids.offsets[np.searchsorted(cuts, data.offsets)]
         return Ragged(ids.values.view(ID_TYPE), offsets // ID_TYPE.itemsize)
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _MOST_REMEMBERED or not self._by_chunks:
-            self._known.clear()
+        if len(self._known) > _MOST_REMEMBERED:
+            # The newest quarter goes, as frequent chunks tend to be met first.
+            for _ in range(len(self._known) - _MOST_REMEMBERED * 3 // 4):
+                self._known.popitem()
         chunks = distinct.to_numpy(zero_copy_only=False)
         known = pa.array(list(map(self._known.get, chunks)), pa.large_binary())
-        new = chunks[np.asarray(known.is_null())].tolist()
+        is_new = known.is_null()
+        learned = self._learn(Ragged.of_bytes(distinct.filter(is_new)))
+        self._known.update(zip(chunks[np.asarray(is_new)], learned.to_numpy(zero_copy_only=False)))
+        return pc.replace_with_mask(known, is_new, learned)
 
-        found = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(found.word_ids, np.arange(len(new) + 1))
-        learned = Ragged(np.array(found.ids, ID_TYPE), offsets).to_bytes()
-        self._known.update(zip(new, learned.to_numpy(zero_copy_only=False)))
-        return pc.replace_with_mask(known, known.is_null(), learned)
+    def _learn(self, chunks: Ragged) -> pa.Array:
+        """Encode chunks in runs, which is twice as fast, and part the ids by their bytes."""
+        must_part = ~_is_safe_cut(chunks.values)[chunks.offsets]
+        must_part[::_CHUNKS_PER_RUN] = True
+        ids = self._encode_apart(_between(chunks, chunks.offsets[must_part]).to_pylist())
+        token_starts = arrays.offsets_of(self._token_bytes[ids])
+        return Ragged(ids, np.searchsorted(token_starts, chunks.offsets)).to_bytes()
+
+    def _encode_apart(self, texts: list[str]) -> np.ndarray:
+        options = dict(is_pretokenized=True, add_special_tokens=False)
+        return np.array(self._tokenizer.encode_batch_fast([texts], **options)[0].ids, ID_TYPE)
 
 
 def tokenize_pieces(
@@ -89,43 +102,61 @@ def tokenize_pieces(
     if not tokenizer_file and "TOKENIZER_DIR" not in os.environ:
         raise MissingInputError("name a tokenizer file, or set TOKENIZER_DIR")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], _DEFAULT_TOKENIZER))
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"json": path.read_text(encoding="utf-8")})
     return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).mapInArrow(
-        partial(_cut_pieces, definition, capacity, end_id),
+        partial(_cut_pieces, shared, capacity, end_id),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
     )
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """Return how many bytes each id stands for, if the tokenizer is plain byte-level BPE."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     added = definition.get("added_tokens", [])
-    return (
+    is_plain = (
         not definition.get("normalizer")
-        and splitter.get("type") == "ByteLevel"
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(token["lstrip"] or token["rstrip"] for token in added)
         and not any(set(token["content"]) & set(_SPACES + _SIGNS) for token in added)
     )
+    if not is_plain:
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
 def _is_safe_cut(data: np.ndarray) -> np.ndarray:
-    """Mark, from the third byte on, those before which a cut changes no byte-level token."""
+    """Mark the places, from 0 to the length, at which a cut changes no byte-level token."""
 
     def is_among(values: np.ndarray, listed: str) -> np.ndarray:
-        return np.isin(np.arange(256), list(listed.encode()))[values]
+        table = bytes(byte in listed.encode() for byte in range(256))
+        return np.frombuffer(values.tobytes().translate(table), bool)
 
     lead, before, after = data[:-2], data[1:-1], data[2:]
     # No character of two bytes is white space, except among those that begin with 0xC2.
     is_visible = ((before > 0x20) & (before < 0x7F)) | ((lead > 0xC2) & (lead < 0xE0))
-    ends_word = is_visible & is_among(after, _SPACES)
-    return ends_word | (is_among(before, ascii_letters) & is_among(after, _SIGNS))
+    is_safe = np.zeros(len(data) + 1, bool)
+    is_safe[2:-1] = is_visible & is_among(after, _SPACES)
+    is_safe[2:-1] |= is_among(before, ascii_letters) & is_among(after, _SIGNS)
+    return is_safe
+
+
+def _between(data: Ragged, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data.values)))
 
 
 def _cut_pieces(
-    definition: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
+    shared: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(definition.value)
+    # A worker keeps a broadcast value from task to task, and with it what the encoder has learned.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["json"])
+    encoder = shared.value["encoder"]
     for part in arrays.slices(batches, "text", _SLICE_BYTES):
         encoded = encoder.encode(part["text"])
         ids, lengths = np.insert(encoded.values, encoded.offsets[1:], end_id), encoded.sizes + 1
