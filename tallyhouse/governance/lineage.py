@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.governance.catalog import has_pii
 from tallyhouse.operators import graph
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import join_salted, stack
 from tallyhouse.session import small_frame
 from tallyhouse.sources.store import TableStore
 
@@ -60,7 +60,7 @@ def analyse_impact(store: TableStore, datasets: DataFrame, runs: DataFrame) -> D
         F.col("dataset_id").alias("dependant_id"), "owner"
     )
     reach = (
-        dependants.join(owners, "dependant_id", "left")
+        join_salted(dependants, owners, "dependant_id", "left")
         .groupBy("dataset_id")
         .agg(
             F.count_if(F.col("hops") == 1).alias("direct_count"),
@@ -108,5 +108,5 @@ def step_summary(datasets: DataFrame, runs: DataFrame) -> DataFrame:
     steps = runs.distinct().groupBy(*step).agg(*(m.alias(name) for name, m in measures.items()))
     for end in ("source", "target"):
         names = datasets.select("dataset_id", "name").toDF(f"{end}_id", f"{end}_name")
-        steps = steps.join(names, f"{end}_id", "left")
+        steps = join_salted(steps, names, f"{end}_id", "left", like=runs)
     return steps.select(*step, "source_name", "target_name", *measures)

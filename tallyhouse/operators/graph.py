@@ -2,6 +2,7 @@
 
 Each operator repeats a join until nothing changes, at any depth and in spite of cycles. Every
 pass is written to shared scratch, so plans stay small and a lost executor costs one pass at most.
+A hub's links, incoming or outgoing, are dealt over many tasks.
 """
 
 from collections.abc import Callable
@@ -10,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_many_to_many, join_salted
 from tallyhouse.sources.scratch import materialize
 
 _LONGEST = 2**31 - 1
@@ -28,9 +29,9 @@ def shortest_paths(
     known = newest = write(links.select("source_id", "target_id", F.lit(1).alias("hops")))
     reach = 1
     while not (heads := newest.where(F.col("hops") == reach)).isEmpty():
+        arriving = heads.select("source_id", F.col("target_id").alias("via"))
         longer = (
-            heads.select("source_id", F.col("target_id").alias("via"))
-            .join(known.withColumnRenamed("source_id", "via"), "via")
+            join_many_to_many(arriving, known.withColumnRenamed("source_id", "via"), "via")
             .groupBy("source_id", "target_id")
             .agg((F.min("hops") + reach).alias("hops"))
         )
@@ -46,7 +47,7 @@ def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     working set never outgrows the links plus the nodes.
     """
     # A link into an origin can't bring anything nearer.
-    useful = links.join(origins, F.col("target_id") == F.col("node_id"), "left_anti")
+    useful = join_salted(links, origins.toDF("target_id"), "target_id", "left_anti")
     state = _as_state(useful, origins)
     while True:
         state = materialize(_advance(state, F.min), "origins")
@@ -141,7 +142,7 @@ def _follow_links(state: DataFrame) -> DataFrame:
         F.when(feeders == 1, moved_link).when(feeders > 1, same_link),
     )
     links = state.where(F.isnotnull("source_id"))
-    return join_null_safe(links, _describe_sources(state), ["source_id"], "left").select(
+    return join_salted(links, _describe_sources(state), "source_id", "left").select(
         "target_id",
         F.inline(F.array_compact(outcomes)),
         F.lit(True).alias("is_new"),

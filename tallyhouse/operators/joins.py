@@ -65,6 +65,19 @@ def join_salted(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """Inner join on a key of one type, which may be hot on either side.
+
+    The keys that are hot on the right are joined apart, with the sides swapped.
+    """
+    if _will_be_broadcast(left) or _will_be_broadcast(right):
+        return left.join(right, on)
+    is_swapped = F.xxhash64(on).isin(list(hot_keys(right, F.xxhash64(on))))
+    straight = join_salted(left.where(~is_swapped), right.where(~is_swapped), on)
+    swapped = join_salted(right.where(is_swapped), left.where(is_swapped), on)
+    return straight.unionByName(swapped)
+
+
 def hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """Return the hash of each key that would fill half a task, and the salts that it needs.
 

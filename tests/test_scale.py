@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import NOW, RUN_DATE
-from tallyhouse.operators.joins import hot_keys, join_salted
+from tallyhouse.governance import lineage
+from tallyhouse.operators import graph
+from tallyhouse.operators.joins import hot_keys, join_many_to_many, join_salted
 from tallyhouse.operators.ordering import sort_rows, with_rank
 from tallyhouse.quality.batches import load_through_gate
 from tallyhouse.quality.declared import WAREHOUSE_CHECKS
@@ -74,6 +76,15 @@ def skewed_shop(spark, shop):
         yield shop.with_orders(orders)
 
 
+@pytest.fixture
+def hub_links(spark):
+    """A third of the links leave node -1 and a third enter node -2. Paths lead through both."""
+    source = "CASE WHEN id = 2 THEN -2 WHEN id % 3 = 0 THEN -1 ELSE id END AS source_id"
+    target = f"CASE WHEN id = 5 THEN -1 WHEN id % 3 = 1 THEN -2 ELSE id + {ROWS} END AS target_id"
+    with settings(spark, LARGE_TABLES | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        yield spark.range(ROWS, numPartitions=8).selectExpr(source, target)
+
+
 def anomalies(shop, store):
     readings = shop.orders.select(
         F.xxhash64("quantity").alias("reading_id"),
@@ -91,7 +102,7 @@ def lookups(shop, store):
 def busiest_task(rows):
     """Return how many rows the fullest task of their last stage produces."""
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
-    return max(tasks.value_counts().field("counts").to_pylist())
+    return max(tasks.value_counts().field("counts").to_pylist(), default=0)
 
 
 def named(shop):
@@ -147,6 +158,46 @@ def test_salting_changes_no_row_with_hot_nulls_and_unlike_types(spark, skewed_sh
     assert bag(join_salted(left, right, "key", how)) == bag(left.join(right, "key", how))
 
 
+def test_paths_through_hubs_of_either_direction_are_spread_over_tasks(hub_links):
+    arriving, leaving = hub_links.toDF("source_id", "via"), hub_links.toDF("via", "target_id")
+    joined = join_many_to_many(arriving, leaving, "via")
+    assert bag(joined) == bag(arriving.join(leaving, "via"))
+    assert busiest_task(joined) < ROWS / 4 < busiest_task(arriving.join(leaving, "via"))
+
+    lengths = graph.shortest_paths(hub_links).groupBy("hops").count()
+    assert bag(lengths) == [(1, ROWS), (2, 2 * ROWS // 3)]
+
+
+def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark, hub_links):
+    side = spark.range(600).selectExpr("if(id % 2 = 0, -1, id) AS key", "id")
+    left, right = side.toDF("key", "left"), side.toDF("key", "right")
+    assert hot_keys(side, F.xxhash64("key"))
+    assert bag(join_many_to_many(left, right, "key")) == bag(left.join(right, "key"))
+
+
+def test_labels_pass_through_a_hub_in_many_tasks(spark, hub_links):
+    loads = []
+
+    def measured(*arguments, **options):
+        joined = join_salted(*arguments, **options)
+        loads.append(busiest_task(joined))
+        return joined
+
+    with patch("tallyhouse.operators.graph.join_salted", measured):
+        reached = graph.nearest_origins(hub_links, spark.range(5, 6).toDF("node_id"))
+    assert bag(reached.groupBy("hops").count()) == [(0, 1), (1, 1), (2, ROWS // 3)]
+    assert max(loads) < ROWS / 4
+
+
+def test_the_steps_of_a_hub_are_named_in_many_tasks(spark, hub_links):
+    details = ["process_name", "process_type", "records_in", "records_out", "executed_at"]
+    runs = hub_links.withColumns(dict.fromkeys(details, F.lit(1)))
+    datasets = spark.range(-2, 2 * ROWS).selectExpr("id AS dataset_id", "string(id) AS name")
+    steps = lineage.step_summary(datasets, runs)
+    assert busiest_task(steps) < ROWS / 4
+    assert steps.where("source_name = source_id AND target_name = target_id").count() == ROWS
+
+
 @pytest.mark.parametrize(
     "job",
     [
