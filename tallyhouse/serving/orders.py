@@ -1,16 +1,16 @@
 """Pages of enriched orders, and lookups by order id."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import UsageError
+from tallyhouse.errors import JobError, UsageError
 from tallyhouse.operators.dedup import greatest_per_key
 from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.ordering import nulls_last, with_running_totals
 from tallyhouse.schemas import MONEY
-from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Shop
 from tallyhouse.warehouse.orders import enrich_orders, with_attributes, without_cancelled
@@ -34,12 +34,30 @@ SERVED = [
     "status",
 ]
 
-# A pass over the ids counts them in up to 2**12 ranges, so any id is found in six passes at most.
+# A pass counts the ids around each end of a page in 2**12 parts, so six passes find any two ids.
 _RANGE_BITS = 12
 
 _VERSION_ORDER = ["load_date", "status", "total_amount", "quantity", "customer_id", "product_id"]
 
 
+@dataclass(frozen=True)
+class _IdRange:
+    """The ids from `low` through `high`, and the number of rows `before` them."""
+
+    low: int
+    high: int
+    before: int
+
+    def narrowed(self, place: int, parts: Sequence[tuple[int, int, int]]) -> "_IdRange":
+        """Return the one of some sorted parts (low, high, rows) that holds the row at a place."""
+        before = self.before
+        for low, high, rows in (part for part in parts if part[0] >= self.low):
+            if before + rows > place:
+                return _IdRange(low, high, before)
+            before += rows
+        raise JobError("the orders changed while a page was sought")
+
+
 def page_of_orders(shop: Shop, limit: int = DEFAULT_PAGE_SIZE, offset: int = 0) -> DataFrame:
     """Serve a page from the source tables. Only the orders with the page's own ids are joined."""
     orders = without_cancelled(shop.orders)
@@ -88,20 +106,15 @@ def _ids_of_places(ids: DataFrame, first: int, last: int) -> tuple[Column, int]:
     if first >= count:
         return key.isNull(), count
 
-    def find(place: int) -> tuple[int, int]:
-        low, high, before = lowest, highest, 0
-        while low < high:
-            shift = max((high - low).bit_length() - _RANGE_BITS, 0)
-            ranges = ids.where(key.between(low, high)).groupBy(F.shiftright(key, shift)).count()
-            for number, rows in sorted(ranges.collect()):
-                if before + rows > place:
-                    low, high = number << shift, ((number + 1) << shift) - 1
-                    break
-                before += rows
-        return low, before
-
-    (start, skipped), (end, _) = in_parallel(ids.sparkSession, find, [first, min(last, count - 1)])
-    return key.between(start, end) | (key.isNull() & F.lit(last >= count)), skipped
+    places = first, min(last, count - 1)
+    start = end = _IdRange(lowest, highest, 0)
+    while width := max(start.high - start.low, end.high - end.low):
+        is_near = key.between(start.low, start.high) | key.between(end.low, end.high)
+        part = F.shiftright(key, max(width.bit_length() - _RANGE_BITS, 0))
+        parts = ids.where(is_near).groupBy(part).agg(F.min(key), F.max(key), F.count(key))
+        counted = sorted(row[1:] for row in parts.collect())
+        start, end = (side.narrowed(place, counted) for side, place in zip((start, end), places))
+    return key.between(start.low, end.high) | (key.isNull() & F.lit(last >= count)), start.before
 
 
 def first_rows(enriched: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -53,6 +53,14 @@ def test_a_deep_page_joins_only_its_own_ids(spark, offset, ids, joined):
     assert listed(page, "position", "order_id") == list(enumerate(ids, start=offset + 1))
 
 
+@pytest.mark.parametrize("offset", [0, 2, 4, 7])
+def test_a_page_is_found_among_ids_that_span_all_64_bits(spark, offset):
+    ids = [-(2**63), -5, -5, -1, 0, 2**40, 2**40 + 1, 2**63 - 1, None]
+    stored = spark.createDataFrame([(key,) for key in ids], "order_id bigint")
+    stored = stored.withColumns(dict.fromkeys(orders.SERVED[1:], F.lit("any")))
+    assert listed(orders.page_of(stored, 3, offset), "order_id") == ids[offset : offset + 3]
+
+
 def test_requests_are_answered_from_the_stored_table(spark, shop, store):
     asked = [("/orders", 2), ("/orders/{order_id}", 2), ("/orders/{order_id}", 4), ("/health", 2)]
     rows = [dict(request_id=n, endpoint=to, order_id=key) for n, (to, key) in enumerate(asked)]
