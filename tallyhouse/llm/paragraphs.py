@@ -6,7 +6,8 @@ exact Jaccard similarity, and of each connected component only the first stays.
 A passage that was pasted into the middle of a line, or wrapped anew, makes no similar line. So
 texts are also cut into floating paragraphs, which begin wherever a stretch of words has the least
 hash among its neighbours. Those begin at the same words in every copy, whatever surrounds it. They
-are too short to absorb an edit, so they skip the bands and match only the same words.
+are too short to absorb an edit, so they skip the bands and match only the same words. Their matches
+then grow to the ends of the passage.
 """
 
 import math
@@ -23,10 +24,10 @@ from tallyhouse.errors import UsageError
 from tallyhouse.llm import arrays
 from tallyhouse.llm.arrays import Ragged
 from tallyhouse.llm.corpus import keyed_texts
+from tallyhouse.llm.margins import grow_matches
 from tallyhouse.llm.similar import BLOCK_ITEMS, SPAN_SCHEMA, Jaccard, classify_spans
 from tallyhouse.llm.spans import remove_spans
 from tallyhouse.llm.words import Words, digests, shingles
-from tallyhouse.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,8 @@ class ParagraphMinHash:
 
     Nothing shorter than `paragraph_words` is removed. A pair of paragraphs right at the threshold
     collides with a probability of `recall`. A verbatim repeat of `passage_words` is always found.
+    Floating paragraphs miss up to `passage_words - paragraph_words` words at either end of it, and
+    those are sought within `margin_bytes`.
     """
 
     measure: Jaccard = Jaccard()
@@ -42,6 +45,7 @@ class ParagraphMinHash:
     most_hashes: int = 48
     paragraph_words: int = 32
     passage_words: int = 51
+    margin_bytes: int = 512
     block_items: int = BLOCK_ITEMS
 
 
@@ -61,9 +65,9 @@ def remove_repeated_paragraphs(
     """Cut from `text` every paragraph that repeats an earlier one, in this or another document.
 
     Adds `removed_spans` and `n_removed`, in UTF-8 bytes of the input; columns of these names and
-    `kept_bytes` give way. Up to `passage_words - paragraph_words` words may stay at either end of
-    a pasted passage. Null and empty texts stay as they are, and long ones are searched whole. A
-    null id comes last, repeated rows get the same result, and no rows give no rows.
+    `kept_bytes` give way. A cut that would end within a line goes on while the words are those
+    around the first copy. Null and empty texts stay as they are, and long ones are searched whole.
+    A null id comes last, repeated rows get the same result, and no rows give no rows.
     """
     if not 0 < method.paragraph_words <= method.passage_words:
         raise UsageError("paragraph_words must lie between 1 and passage_words")
@@ -71,8 +75,8 @@ def remove_repeated_paragraphs(
     spans = keyed_texts(docs).mapInArrow(partial(_paragraphs, method, banding), SPAN_SCHEMA)
     classes = classify_spans(docs, spans, method.measure, method.block_items)
     is_later = (F.col("doc") != F.col("first.doc")) | (F.col("start") >= F.col("first.end"))
-    repeats = classes.where(is_later).select("doc", "start", "end").distinct()
-    repeats = materialize(repeats, "repeats")
+    matches = classes.where(is_later).select("doc", "start", "end", "first").distinct()
+    repeats = grow_matches(docs, matches, method.margin_bytes)
     cleaned = F.when(F.isnotnull("text"), F.col("kept_bytes").cast("string"))
     return remove_spans(docs, repeats).withColumn("text", cleaned).drop("kept_bytes")
 

@@ -26,7 +26,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     Adds `removed_spans` (the maximal runs, in order), `n_removed` and `kept_bytes`.
     """
-    found = with_findings(docs, _maximal_runs(spans))
+    listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_spans")
+    found = with_findings(docs, merge_spans(spans).groupBy("doc").agg(listed))
     no_runs = F.array().cast(found.schema["removed_spans"].dataType)
     runs = F.coalesce("removed_spans", no_runs)
 
@@ -46,7 +47,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def _maximal_runs(spans: DataFrame) -> DataFrame:
+def merge_spans(spans: DataFrame, *aggregates: Column) -> DataFrame:
+    """Return the maximal runs (`doc`, `start`, `end`), each with some aggregates of its spans."""
     in_order = Window.partitionBy("doc").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -54,7 +56,6 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
         spans.withColumn("after_gap", F.col("start") > reached)
         .withColumn("run", F.count_if("after_gap").over(so_far))
         .groupBy("doc", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_spans"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *aggregates)
+        .drop("run")
     )
